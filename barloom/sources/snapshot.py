@@ -1,0 +1,60 @@
+"""A folder that holds the landed feeds and the bronze layer, as one Parquet table each."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from barloom import schemas
+from barloom.operators.features import daily_returns, gold_features, silver_bars
+
+
+@dataclass(frozen=True)
+class Snapshot:
+    """Read-only access to ``<folder>/<table>.parquet`` with declared schemas."""
+
+    spark: SparkSession
+    folder: str
+
+    def path(self, table: str) -> str:
+        """Where a table lies."""
+        return f"{self.folder}/{table}.parquet"
+
+    def _read(self, table: str, schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(self.path(table))
+
+    def quote_payloads(self) -> DataFrame:
+        """Replies of the quote feed that are still to be loaded."""
+        return self._read("quote_payloads", schemas.QUOTE_PAYLOADS)
+
+    def bar_history(self) -> DataFrame:
+        """Downloaded daily bars that are still to be loaded."""
+        return self._read("bar_history", schemas.BAR_HISTORY)
+
+    def history_files(self) -> DataFrame:
+        """Downloads that were saved as CSV text, one row per file."""
+        return self._read("history_files", schemas.HISTORY_FILES)
+
+    def watchlists(self) -> DataFrame:
+        """The entries of the hand-kept ticker lists."""
+        return self._read("watchlists", schemas.WATCHLISTS)
+
+    def quotes(self) -> DataFrame:
+        """The stored quote log."""
+        return self._read("bronze_quotes", schemas.BRONZE_QUOTES)
+
+    def bars(self) -> DataFrame:
+        """The stored bars, unique on ticker and date."""
+        return self._read("bronze_ohlcv", schemas.BRONZE_BARS)
+
+    def silver(self) -> DataFrame:
+        """The usable ones among the stored bars."""
+        return silver_bars(self.bars())
+
+    def gold(self) -> DataFrame:
+        """The features of every usable bar."""
+        return gold_features(self.silver())
+
+    def returns(self) -> DataFrame:
+        """The return of every usable bar against its ticker's previous one."""
+        return daily_returns(self.silver())
