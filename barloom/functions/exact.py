@@ -2,9 +2,11 @@
 
 A tick is a ten-thousandth of a currency unit, so every stored price is a whole number of ticks
 below 10^12. Means of prices often land exactly on a rounding tie, which doubles misplace. Whole
-ticks get those right and are much cheaper than decimal division.
+ticks get those right, and 64-bit integers are several times faster than wide decimals.
 """
 
+from collections.abc import Iterable
+
 
 def ticks(price: str) -> str:
     """A four-place decimal price as a whole number of ticks."""
@@ -16,26 +18,51 @@ def from_ticks(count: str, precision: int = 13) -> str:
     return f"CAST(CAST({count} AS DECIMAL(13, 0)) * 0.0001 AS DECIMAL({precision}, 4))"
 
 
-def mean_price(total: str, weight: str) -> str:
-    """``total`` ticks over ``weight``, rounded half away from zero; null if the weight is 0."""
-    half = f"IF({total} < 0, -{weight}, {weight})"
-    return from_ticks(f"(2 * {total} + {half}) div (2 * nullif({weight}, 0))")
+def digit_groups(count: str) -> list[str]:
+    """A tick count as three digits to base 10,000, each small enough to multiply by a volume."""
+    return [f"({count} div 100000000)", f"({count} div 10000 % 10000)", f"({count} % 10000)"]
+
+
+def mean_price(total: str, count: str) -> str:
+    """A ``total`` of ticks that is not negative over a positive ``count``, rounded half up."""
+    return from_ticks(f"(2 * {total} + {count}) div (2 * {count})")
+
+
+def weighted_mean_price(totals: Iterable[str], weight: str) -> str:
+    """A total over ``weight``, rounded half away from zero; null if the weight is 0.
+
+    The total may exceed 64 bits, so it is given as the ``totals`` of its `digit_groups`, and long
+    division carries the remainder from each to the next.
+    """
+    divisor, quotient, remainder = f"nullif({weight}, 0)", "0L", "0L"
+    for total in totals:
+        dividend = f"({remainder} * 10000 + {total})"
+        quotient = f"({quotient} * 10000 + {dividend} div {divisor})"
+        remainder = f"({dividend} % {divisor})"
+    # Lending the remainder one unit gives it the sign of the whole, and so the right way to round.
+    sign = f"IF({quotient} + {remainder} / {divisor} < 0, -1, 1)"
+    rounded_rest = f"(2 * {remainder} + 3 * {sign} * {divisor}) div (2 * {divisor})"
+    return from_ticks(f"{quotient} - {sign} + {rounded_rest}")
 
 
 def relative_change(new: str, old: str) -> str:
-    """``new / old - 1`` for two tick counts, rounded once so that equal moves give equal doubles."""
+    """``new / old - 1`` for tick counts, rounded once so that equal moves give equal doubles."""
     return f"({new} - {old}) / {old}"
 
 
-def ratio_order(numerator: str, denominator: str) -> str:
-    """A sort key that orders ratios of positive tick counts exactly.
+def change_tiebreak(new: str, old: str) -> str:
+    """A whole number that puts in exact order those `relative_change`s that share a double.
 
-    Two different ratios can share a double, but they always differ within 24 decimal places.
-    Long division yields those places six at a time without leaving 64 bits.
+    Different ratios of positive tick counts differ within 24 decimal places. This is the change to
+    that many places, by long division, less the millionths that the double already accounts for.
     """
-    digits, remainder = [], numerator
+    digits, remainder = [], new
     for _ in range(4):
-        digits.append(f"({remainder} * 1000000 div {denominator})")
-        remainder = f"({remainder} * 1000000 % {denominator})"
-    tail = f"({digits[1]} * 1000000 + {digits[2]}) * 1000000 + {digits[3]}"
-    return f"named_struct('head', {digits[0]}, 'tail', {tail})"
+        digits.append(f"({remainder} * 1000000 div {old})")
+        remainder = f"({remainder} * 1000000 % {old})"
+    known = f"floor({relative_change(new, old)} * 1000000) + 1000000"
+    # Only billionfold changes exceed these bounds, and no two of those share a double.
+    rest = f"greatest(least({digits[0]} - ({known}), 8), -8)"
+    for digit in digits[1:]:
+        rest = f"({rest} * 1000000 + {digit})"
+    return rest

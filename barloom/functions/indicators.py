@@ -1,133 +1,175 @@
-"""Rolling indicators as SQL window expressions, shared by the DataFrame API and the SQL views.
+"""Rolling indicators as SQL window expressions, for `barloom.functions.windows` to apply.
 
 A frame is the last ``n`` rows of a series, the current one included. It is shorter at the start
-of the series and takes no notice of gaps between dates. All windows share one partitioning and
-order, so any set of indicators costs one shuffle and one sort.
+of the series and takes no notice of gaps between dates.
 
-Spark aggregates a sliding frame afresh for every row. Exact sums are therefore taken as the
-difference of two running totals, which costs the same for any ``n``. Doubles are never summed
-that way, because rounding errors would build up along the series.
+Spark aggregates a sliding frame afresh for every row. Sums of integers are therefore taken as the
+difference of two running totals, which costs the same for any ``n``. Doubles would pile up rounding
+errors that way, so their long frames are pieced together from short blocks instead.
 """
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
-from itertools import zip_longest
 from math import isqrt
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from barloom.functions.exact import (
+    change_tiebreak,
+    digit_groups,
+    from_ticks,
+    mean_price,
+    relative_change,
+    ticks,
+    weighted_mean_price,
+)
+from barloom.functions.windows import SHORT_FRAME, Indicator, Step, lag, running_sum, sliding
+
+_CLOSE = {"_close": ticks("close")}
+_PRICES = {**_CLOSE, "_high": ticks("high"), "_low": ticks("low")}
+_ROWS = {"_rows": "row_number() OVER ({series})"}
+_RETURN = {"_return": relative_change("_close", lag("_close", 1))}
+_TRUE_RANGE = {
+    "_true_range": "greatest(abs(_high - _low),"
+    f" abs(_high - {lag('_close', 1)}), abs(_low - {lag('_close', 1)}))"
+}
 
-from barloom.functions.exact import from_ticks, mean_price, ratio_order, relative_change, ticks
 
-Step = Mapping[str, str]
+def _frame_sums(n: int, totals: Step) -> Step:
+    """Turn running totals into sums over the last ``n`` rows, named ``<total>_<n>``."""
+    return {f"{total}_{n}": f"{total} - {lag(total, n, '0')}" for total in totals}
 
 
-@dataclass(frozen=True)
-class Indicator:
-    """A formula over helper columns.
+def _blocks(n: int, aggregates: Step, neutral: str = "0") -> tuple[list[Step], list[str]]:
+    """Tile the frame with equal blocks, so that a row costs about 2 * sqrt(n) steps and not n.
 
-    ``steps`` define the helpers by name; each step may use those before it, and ``{series}``
-    stands for the window's partitioning and order. Indicators share helpers of the same name.
-    ``lookback`` is the number of earlier rows that a value depends on.
+    Returns the steps that aggregate the blocks, and each block's suffix to the aggregates' names.
+    A block without values gets the ``neutral`` one.
     """
+    size = n if n <= SHORT_FRAME else next(x for x in range(isqrt(n), n + 1) if n % x == 0)
+    newest = {
+        f"{name}_{size}": f"coalesce({sliding(aggregate, size)}, {neutral})"
+        for name, aggregate in aggregates.items()
+    }
+    offsets = range(size, n, size)
+    older = {f"{name}_{back}": lag(name, back, neutral) for name in newest for back in offsets}
+    return [newest, older], [f"_{size}", *(f"_{size}_{offset}" for offset in offsets)]
 
-    formula: str
-    lookback: int
-    steps: Sequence[Step]
 
-    def rounded(self, places: int) -> "Indicator":
-        """The same indicator, rounded half away from zero."""
-        return replace(self, formula=f"round({self.formula}, {places})")
+def _covariance(x: str, y: str, n: int) -> tuple[list[Step], str]:
+    """The steps and the formula for the sample covariance of columns with nulls in the same rows.
 
+    Blocks are merged by the spread within and between them (Chan, Golub and LeVeque, 1979).
+    """
+    kind, arguments, pair = ("var", x, x) if x == y else ("covar", f"{x}, {y}", f"{x}_{y}")
+    if n <= SHORT_FRAME:
+        return [{f"_cov_{pair}_{n}": sliding(f"{kind}_samp({arguments})", n)}], f"_cov_{pair}_{n}"
+    means = {f"_mean_{name}": f"avg({name})" for name in (x, y)}
+    spread = {f"_count_{y}": f"count({y})", f"_within_{pair}": f"{kind}_pop({arguments})"}
+    steps, blocks = _blocks(n, {**means, **spread})
+    dx, dy = (f"(_mean_{name}{{block}} - _mean_{name}{blocks[0]})" for name in (x, y))
 
-def _lag(value: str, n: int, default: str = "NULL") -> str:
-    if n < 1:
-        raise ValueError(f"a frame needs at least one row, got {n}")
-    return f"lag({value}, {n}, {default}) OVER ({{series}})"
+    def weighted(term: str) -> str:
+        terms = (f"_count_{y}{block} * {term.format(block=block)}" for block in blocks)
+        return f"({' + '.join(terms)})"
 
+    count, products = weighted("1"), weighted(f"(_within_{pair}{{block}} + {dx} * {dy})")
+    centred = f"{products} - {weighted(dx)} * {weighted(dy)} / {count}"
+    return steps, f"IF({count} > 1, ({centred}) / ({count} - 1), NULL)"
 
-def _sliding(aggregate: str, n: int) -> str:
-    if n < 1:
-        raise ValueError(f"a frame needs at least one row, got {n}")
-    return f"{aggregate} OVER ({{series}} ROWS {n - 1} PRECEDING)"
 
+def simple_return(n: int) -> Indicator:
+    """The close relative to the close ``n`` rows earlier, minus 1; null without that row."""
+    earlier = {f"_close_{n}_ago": lag("_close", n)}
+    return Indicator(relative_change("_close", f"_close_{n}_ago"), n, [_CLOSE, earlier])
 
-def _running(value: str) -> str:
-    return f"sum({value}) OVER ({{series}} ROWS UNBOUNDED PRECEDING)"
 
+def return_tiebreak(n: int) -> Indicator:
+    """A sort key that tells apart those ``n``-row returns that share a double."""
+    return Indicator(change_tiebreak("_close", f"_close_{n}_ago"), n, simple_return(n).steps)
 
-def _frame_sums(n: int, *totals: str) -> Step:
-    """Turn running totals into sums over the last ``n`` rows, named ``<total>_<n>``."""
-    return {f"{total}_{n}": f"{total} - {_lag(total, n, '0')}" for total in totals}
 
+def volatility(n: int) -> Indicator:
+    """Sample deviation of the one-row returns in the frame; null below two returns."""
+    steps, variance = _covariance("_return", "_return", n)
+    return Indicator(f"sqrt({variance})", n, [_CLOSE, _RETURN, *steps])
 
-_CLOSE = {"_close": ticks("close")}
-_HIGH_LOW = {"_high": ticks("high"), "_low": ticks("low")}
-_ROWS = {"_rows": "row_number() OVER ({series})"}
-_VOLUME = {"_volume": _running("volume")}
-_RETURN = {"_return": relative_change("_close", _lag("_close", 1))}
-_TRUE_RANGE = {
-    "_true_range": "greatest(abs(_high - _low),"
-    f" abs(_high - {_lag('_close', 1)}), abs(_low - {_lag('_close', 1)}))"
-}
 
+def covariance(x: str, y: str, n: int) -> Indicator:
+    """Sample covariance of two double columns over the frame; null below two rows."""
+    steps, formula = _covariance(x, y, n)
+    return Indicator(formula, n - 1, [{}, *steps])
 
-def simple_return(n: int) -> Indicator:
-    """The close relative to the close ``n`` rows earlier, minus 1; null without that row."""
-    earlier = {f"_close_{n}_ago": _lag("_close", n)}
-    return Indicator(relative_change("_close", f"_close_{n}_ago"), n, [_CLOSE, earlier])
 
+def frame_size(n: int) -> Indicator:
+    """The number of rows in the frame."""
+    return Indicator(f"least(_rows, {n})", n - 1, [{}, _ROWS])
 
-def return_order(n: int) -> Indicator:
-    """A sort key that tells apart even those ``n``-row returns that share a double."""
-    return replace(simple_return(n), formula=ratio_order("_close", f"_close_{n}_ago"))
 
-
-def volatility(n: int) -> Indicator:
-    """Sample deviation of the one-row returns in the frame; null below two returns."""
-    deviation = {f"_return_sd_{n}": _sliding("stddev_samp(_return)", n)}
-    return Indicator(f"_return_sd_{n}", n, [_CLOSE, _RETURN, deviation])
+def flagged_rows(flag: str, n: int) -> Indicator:
+    """How many rows of the frame have the boolean column ``flag`` set."""
+    totals = {f"_{flag}": running_sum(f"CAST({flag} AS INT)")}
+    return Indicator(f"CAST(_{flag}_{n} AS INT)", n - 1, [{}, totals, _frame_sums(n, totals)])
 
 
 def moving_average(n: int) -> Indicator:
     """Mean close of the frame, rounded to four places."""
-    totals = {**_ROWS, "_closes": _running("_close")}
+    totals = {**_ROWS, "_closes": running_sum("_close")}
     formula = mean_price(f"_closes_{n}", f"_rows_{n}")
-    return Indicator(formula, n - 1, [_CLOSE, totals, _frame_sums(n, *totals)])
+    return Indicator(formula, n - 1, [_CLOSE, totals, _frame_sums(n, totals)])
+
+
+def _volume_weighted(prices: Step, n: int) -> Indicator:
+    """The volume-weighted mean of the mean of some prices."""
+    factors = [*digit_groups(f"({' + '.join(prices)})"), f"{len(prices)}L"]
+    totals = {
+        f"_weighted{''.join(prices)}_{place}": running_sum(f"{factor} * volume")
+        for place, factor in enumerate(factors)
+    }
+    sums = _frame_sums(n, totals)
+    *turnover, weight = sums
+    return Indicator(weighted_mean_price(turnover, weight), n - 1, [prices, totals, sums])
 
 
 def vwap(n: int) -> Indicator:
     """Volume-weighted mean close, rounded to four places; null if nothing was traded."""
-    totals = {**_VOLUME, "_turnover": _running("CAST(_close AS DECIMAL(12, 0)) * volume")}
-    formula = mean_price(f"_turnover_{n}", f"_volume_{n}")
-    return Indicator(formula, n - 1, [_CLOSE, totals, _frame_sums(n, *totals)])
+    return _volume_weighted(_CLOSE, n)
+
+
+def typical_vwap(n: int) -> Indicator:
+    """As `vwap`, but of (high + low + close) / 3."""
+    return _volume_weighted(_PRICES, n)
 
 
 def volume_zscore(n: int) -> Indicator:
     """Sample deviations by which the volume exceeds the frame's mean; null if all are equal."""
-    totals = {**_ROWS, **_VOLUME}
-    frame = {**_frame_sums(n, *totals), f"_volume_sd_{n}": _sliding("stddev_samp(volume)", n)}
-    excess = f"(CAST(volume AS BIGINT) * _rows_{n} - _volume_{n}) / _rows_{n}"
-    return Indicator(f"try_divide({excess}, _volume_sd_{n})", n - 1, [{}, totals, frame])
+    # With volume = 65536 * a + b, the sums of squares fit 64 bits and the variance is exact.
+    a, b = "(volume div 65536)", "(volume % 65536L)"
+    terms = {"_a": a, "_b": b, "_aa": f"{a} * {a}", "_ab": f"{a} * {b}", "_bb": f"{b} * {b}"}
+    totals = {**_ROWS, **{name: running_sum(term) for name, term in terms.items()}}
+    sums = _frame_sums(n, totals)
+    rows, a, b, aa, ab, bb = sums
+    spread = (
+        f"({rows} * {aa} - {a} * {a}) * 65536D * 65536"
+        f" + ({rows} * {ab} - {a} * {b}) * 65536D * 2 + ({rows} * {bb} - {b} * {b})"
+    )
+    excess = f"{rows} * CAST(volume AS BIGINT) - 65536 * {a} - {b}"
+    formula = f"({excess}) * sqrt(try_divide({rows} - 1, {rows} * ({spread})))"
+    return Indicator(formula, n - 1, [{}, totals, sums])
 
 
 def _of_gains_and_losses(formula: str, n: int) -> Indicator:
-    frame = {
-        **_frame_sums(n, "_rows"),
-        f"_gains_{n}": _sliding("sum(greatest(_return, 0))", n),
-        f"_losses_{n}": _sliding("sum(greatest(-_return, 0))", n),
-    }
-    return Indicator(formula, n, [_CLOSE, {**_ROWS, **_RETURN}, frame])
+    moves = {"_gains": "sum(greatest(_return, 0))", "_losses": "sum(greatest(-_return, 0))"}
+    steps, blocks = _blocks(n, moves)
+    gains, losses = (" + ".join(name + block for block in blocks) for name in moves)
+    formula = formula.format(gains=f"({gains})", losses=f"({losses})")
+    return Indicator(formula, n, [_CLOSE, {**_ROWS, **_RETURN}, *steps])
 
 
 def mean_gain(n: int) -> Indicator:
     """Mean positive one-row return, with every other row of the frame counting as 0."""
-    return _of_gains_and_losses(f"_gains_{n} / _rows_{n}", n)
+    return _of_gains_and_losses(f"{{gains}} / least(_rows, {n})", n)
 
 
 def mean_loss(n: int) -> Indicator:
     """Mean size of the negative one-row returns, with every other row counting as 0."""
-    return _of_gains_and_losses(f"_losses_{n} / _rows_{n}", n)
+    return _of_gains_and_losses(f"{{losses}} / least(_rows, {n})", n)
 
 
 def relative_strength(n: int) -> Indicator:
@@ -135,42 +177,26 @@ def relative_strength(n: int) -> Indicator:
 
     Unlike Wilder's index, this uses returns rather than price changes and does not smooth them.
     """
-    gains, losses = f"_gains_{n}", f"_losses_{n}"
-    share = f"100 * {gains} / ({gains} + {losses})"
-    return _of_gains_and_losses(f"IF({gains} > 0 AND {losses} > 0, {share}, NULL)", n)
+    formula = "IF({gains} > 0 AND {losses} > 0, 100 * {gains} / ({gains} + {losses}), NULL)"
+    return _of_gains_and_losses(formula, n)
 
 
 def true_range() -> Indicator:
     """The bar's range, stretched to take in the previous close."""
-    return Indicator(from_ticks("_true_range"), 1, [{**_CLOSE, **_HIGH_LOW}, _TRUE_RANGE])
+    return Indicator(from_ticks("_true_range"), 1, [_PRICES, _TRUE_RANGE])
 
 
 def average_true_range(n: int) -> Indicator:
     """Plain mean of the true range, rounded to four places."""
-    frame = {**_frame_sums(n, "_rows"), f"_true_range_{n}": _sliding("sum(_true_range)", n)}
-    steps = [{**_CLOSE, **_HIGH_LOW}, {**_ROWS, **_TRUE_RANGE}, frame]
-    return Indicator(mean_price(f"_true_range_{n}", f"_rows_{n}"), n, steps)
+    frame = {f"_true_range_{n}": sliding("sum(_true_range)", n)}
+    formula = mean_price(f"_true_range_{n}", f"least(_rows, {n})")
+    return Indicator(formula, n, [_PRICES, {**_ROWS, **_TRUE_RANGE}, frame])
 
 
-def typical_vwap(n: int) -> Indicator:
-    """Volume-weighted mean of (high + low + close) / 3; null if nothing was traded."""
-    tripled = "CAST(_high + _low + _close AS DECIMAL(13, 0))"
-    totals = {**_VOLUME, "_typical": _running(f"{tripled} * volume")}
-    formula = mean_price(f"_typical_{n}", f"(3 * _volume_{n})")
-    return Indicator(formula, n - 1, [{**_CLOSE, **_HIGH_LOW}, totals, _frame_sums(n, *totals)])
-
-
-def _extreme(value: str, aggregate: str, pick: str, n: int) -> Indicator:
-    """Cover the frame with short blocks, so a row costs about 2 * sqrt(n) steps instead of n."""
-    size = isqrt(n)
-    block = f"{value}_block_{size}"
-    earlier = [_lag(block, min(start, n - size)) for start in range(size, n, size)]
-    steps = [
-        _HIGH_LOW,
-        {block: _sliding(f"{aggregate}({value})", size)},
-        {f"{value}_{n}": f"{pick}({', '.join([value, block, *earlier])})"},
-    ]
-    return Indicator(from_ticks(f"{value}_{n}", precision=12), n - 1, steps)
+def _extreme(price: str, aggregate: str, pick: str, n: int) -> Indicator:
+    steps, blocks = _blocks(n, {price: f"{aggregate}({price})"}, neutral=price)
+    candidates = ", ".join(f"{price}{block}" for block in ["", *blocks])
+    return Indicator(from_ticks(f"{pick}({candidates})", precision=12), n - 1, [_PRICES, *steps])
 
 
 def highest_high(n: int) -> Indicator:
@@ -181,71 +207,3 @@ def highest_high(n: int) -> Indicator:
 def lowest_low(n: int) -> Indicator:
     """The least low in the frame."""
     return _extreme("_low", "min", "least", n)
-
-
-def flagged_rows(flag: str, n: int) -> Indicator:
-    """How many rows of the frame have the boolean column ``flag`` set."""
-    totals = {f"_{flag}": _running(f"CAST({flag} AS INT)")}
-    return Indicator(f"CAST(_{flag}_{n} AS INT)", n - 1, [{}, totals, _frame_sums(n, *totals)])
-
-
-def lookback(indicators: Mapping[str, Indicator]) -> int:
-    """The number of earlier rows that the indicators need between them."""
-    return max(indicator.lookback for indicator in indicators.values())
-
-
-def _select_lists(
-    columns: Sequence[str], indicators: Mapping[str, Indicator], keys: Sequence[str], order: str
-) -> list[list[str]]:
-    series = f"PARTITION BY {', '.join(keys)} ORDER BY {order}"
-    lists = []
-    for steps in zip_longest(*(item.steps for item in indicators.values()), fillvalue={}):
-        helpers = {name: sql.format(series=series) for step in steps for name, sql in step.items()}
-        lists.append(["*", *(f"{sql} AS {name}" for name, sql in helpers.items())])
-    formulas = [f"{item.formula} AS `{name}`" for name, item in indicators.items()]
-    return [*lists, [*(f"`{name}`" for name in columns), *formulas]]
-
-
-def with_indicators(
-    bars: DataFrame,
-    indicators: Mapping[str, Indicator],
-    keys: Sequence[str] = ("ticker",),
-    order: str = "dt",
-) -> DataFrame:
-    """Add one column per indicator. Closes must be positive and ``order`` unique in a series."""
-    for select_list in _select_lists(bars.columns, indicators, keys, order):
-        bars = bars.selectExpr(*select_list)
-    return bars
-
-
-def indicators_where(
-    bars: DataFrame,
-    indicators: Mapping[str, Indicator],
-    wanted: Column,
-    keys: Sequence[str] = ("ticker",),
-) -> DataFrame:
-    """The ``wanted`` rows of `with_indicators`, sparing the history that they cannot see."""
-    series = Window.partitionBy(*keys).orderBy("dt")
-    whole = series.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    wanted_position = F.when(F.col("_wanted"), F.col("_position"))
-    in_reach = F.col("_position").between(
-        F.min(wanted_position).over(whole) - lookback(indicators),
-        F.max(wanted_position).over(whole),
-    )
-    needed = (
-        bars.withColumns({"_wanted": wanted, "_position": F.row_number().over(series)})
-        .withColumn("_in_reach", in_reach)
-        .where("_in_reach")
-        .drop("_position", "_in_reach")
-    )
-    return with_indicators(needed, indicators, keys).where("_wanted").drop("_wanted")
-
-
-def indicator_query(
-    source: str, columns: Sequence[str], indicators: Mapping[str, Indicator]
-) -> str:
-    """`with_indicators` over the table or view ``source``, as the text of a SQL query."""
-    query = f"SELECT * FROM {source}"
-    for select_list in _select_lists(columns, indicators, ("ticker",), "dt"):
-        query = f"SELECT {', '.join(select_list)}\nFROM ({query})"
-    return query

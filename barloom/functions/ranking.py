@@ -32,7 +32,7 @@ def with_ranks(
     whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     below, tied = _below_and_tied(ordered)
     return rows.withColumns(
-        {"below": below, "tied": tied, **{name: total.over(whole) for name, total in totals.items()}}
+        {"below": below, "tied": tied, **{name: x.over(whole) for name, x in totals.items()}}
     )
 
 

@@ -47,6 +47,11 @@ def salted_join(
     return left.drop("_parts").join(right.drop("_parts"), [*keys, "_salt"], how).drop("_salt")
 
 
+def with_merger(rows: DataFrame, mergers: int = 256) -> DataFrame:
+    """Add a ``merger`` key to group by first, so that no task merges the sketches of all others."""
+    return rows.withColumn("merger", F.spark_partition_id() % mergers)
+
+
 def split_into_tiles(
     members: DataFrame, group: Sequence[str], member: str, part_size: int
 ) -> DataFrame:

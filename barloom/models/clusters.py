@@ -57,7 +57,8 @@ def _best_centres(points: DataFrame, k: int, restarts: int) -> list[list[float]]
         @inheritable_thread_target(points.sparkSession)
         def fit(seed: int) -> tuple[float, list[list[float]]]:
             model = KMeans(k=k, seed=seed, maxIter=30, tol=1e-2).fit(vectors)
-            return model.summary.trainingCost, [centre.tolist() for centre in model.clusterCenters()]
+            centres = [centre.tolist() for centre in model.clusterCenters()]
+            return model.summary.trainingCost, centres
 
         with ThreadPoolExecutor(restarts) as pool:
             return min(pool.map(fit, range(restarts)))[1]

@@ -34,7 +34,8 @@ def market_factor(returns: DataFrame, one_pass_days: int = ONE_PASS_DAYS) -> Dat
 
     @F.pandas_udf("double")
     def loading(day: pd.Series, ret: pd.Series) -> pd.Series:
-        products = [values @ factor[np.searchsorted(calendar, own)] for own, values in zip(day, ret)]
+        weights = (factor[np.searchsorted(calendar, own)] for own in day)
+        products = list(map(np.dot, ret, weights))
         return pd.Series(products).clip(-1, 1)
 
     loadings = series.select(

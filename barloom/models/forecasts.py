@@ -20,6 +20,9 @@ from barloom.sources.scratch import materialize
 _MIN_VOLATILITY = 1e-6
 _MAX_VOLATILITY = 1e12
 
+# Neighbouring examples share most of their bars, so fewer than this support only a single input.
+_MIN_EXAMPLES_FOR_ALL_INPUTS = 8000
+
 
 def next_bar_direction(gold: DataFrame, cutoff: date) -> DataFrame:
     """The chance ``p_up`` that a ticker's next close is higher, by logistic regression."""
@@ -69,9 +72,9 @@ def volatility_forecast(gold: DataFrame, cutoff: date, horizon: int = 20) -> Dat
         .select("ticker", "dt", *inputs, "outcome_dt", "actual_vol")
     )
     training, scored = _split(examples, F.log("actual_vol"), cutoff)
-    if training.isEmpty():
-        forecast = F.col("current")
-    else:
+    count, forecast = training.count(), F.col("current")
+    if count:
+        inputs = inputs if count >= _MIN_EXAMPLES_FOR_ALL_INPUTS else ["current"]
         forecast = _linear(LinearRegression().fit(_vectors(training, inputs)), inputs)
     predicted = F.least(F.greatest(F.exp(forecast), F.lit(_MIN_VOLATILITY)), F.lit(_MAX_VOLATILITY))
     return scored.select("ticker", "dt", "actual_vol", predicted.alias("predicted_vol"))

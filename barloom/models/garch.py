@@ -36,7 +36,7 @@ def fit_garch(returns: DataFrame, min_returns: int = 250) -> DataFrame:
 
 
 def _fit(series: list[np.ndarray]) -> np.ndarray:
-    """Fit several series, the longest first, in lockstep. Variances are in units of ``base_var``."""
+    """Fit several series in lockstep, the longest first. Variances count in ``base_var``."""
     lengths = np.array([len(values) for values in series])
     base_var = np.array([values.var() for values in series])
     shocks = np.zeros((lengths[0], len(series), 1))

@@ -45,4 +45,5 @@ def _distance_from(training: DataFrame) -> Column:
         return undefined
     centred = [F.col(name) - mean for name, mean in zip(names, means)]
     whitening = (axes / np.sqrt(variances)).T / deviations
-    return sum(sum(x * weight for x, weight in zip(centred, row)) ** 2 for row in whitening.tolist())
+    along_axes = (sum(x * weight for x, weight in zip(centred, row)) for row in whitening.tolist())
+    return sum(distance**2 for distance in along_axes)

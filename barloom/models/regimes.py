@@ -2,34 +2,36 @@
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Bounds each ticker's return, so that one false jump cannot make a day look turbulent.
-_MAX_MOVE = 0.25
+_MEDIAN_ACCURACY = 1000
 # Days of staying put that are credited to each state beforehand, which makes states last.
 _STICKINESS = 50
-_MIN_VARIANCE = 0.05
+# Volatility hardly changes from day to day. A floor keeps it from outvoting the other statistics.
+_MIN_VARIANCE = 0.5
 _MAX_ITERATIONS = 200
 _TOLERANCE = 1e-6
 
+_STATES = np.array(["calm", "turbulent"])
 _LABELS = "regime string, p_turbulent double, regime_start date"
 
 
 def daily_market_state(gold: DataFrame) -> DataFrame:
-    """Per day with returns: breadth, the mean return, the mean size of moves and volatility."""
-    move = F.least(F.greatest("ret_1d", F.lit(-_MAX_MOVE)), F.lit(_MAX_MOVE))
-    volatility = F.when(F.col("vol_20d") > _MAX_MOVE, _MAX_MOVE).otherwise(F.col("vol_20d"))
-    return (
-        gold.where("ret_1d IS NOT NULL")
-        .groupBy("dt")
-        .agg(
-            F.count("*").alias("ticker_count"),
-            F.avg(F.signum("ret_1d")).alias("breadth"),
-            F.avg(move).alias("mean_ret"),
-            F.avg(F.abs(move)).alias("mean_move"),
-            F.avg(volatility).alias("mean_vol"),
-        )
+    """Per day: the net share of risers, and the median return, size of move and volatility.
+
+    With medians, a few false jumps cannot make a day look turbulent.
+    """
+
+    def median(value: Column | str) -> Column:
+        return F.percentile_approx(value, 0.5, _MEDIAN_ACCURACY)
+
+    return gold.groupBy("dt").agg(
+        F.count("*").alias("ticker_count"),
+        F.avg(F.signum("ret_1d")).alias("breadth"),
+        median("ret_1d").alias("median_ret"),
+        median(F.abs("ret_1d")).alias("median_move"),
+        median("vol_20d").alias("median_vol"),
     )
 
 
@@ -45,37 +47,42 @@ def market_regimes(gold: DataFrame) -> DataFrame:
 
 def _label_days(days: pd.DataFrame) -> pd.DataFrame:
     days = days.sort_values("dt", ignore_index=True)
-    sizes = np.column_stack([days.mean_move, days.mean_vol.fillna(days.mean_move)])
-    signs = np.column_stack([days.breadth, days.mean_ret])
-    observed = np.hstack([np.log(sizes + sizes.mean() / 10 + 1e-12), signs])
-    spread = observed.std(axis=0)
-    standardised = (observed - observed.mean(axis=0)) / np.where(spread > 1e-12, spread, np.inf)
-    p_turbulent = _turbulence(standardised)
-    regime = pd.Series(np.where(p_turbulent > 0.5, "turbulent", "calm"))
+    sizes = days[["median_move", "median_vol"]]
+    observed = np.log1p(10 * sizes / sizes.mean()).join(days[["breadth", "median_ret"]])
+    spread = observed.std()
+    # A statistic that is missing or never varies counts as average.
+    standardised = ((observed - observed.mean()) / spread.where(spread > 1e-12)).fillna(0)
+    model = _fit(standardised.to_numpy())
+    regime = pd.Series(_STATES[_likeliest_path(*model)])
     spell = (regime != regime.shift()).cumsum()
-    start = days.dt.groupby(spell).transform("first")
-    return days.assign(regime=regime, p_turbulent=p_turbulent, regime_start=start)
+    return days.assign(
+        regime=regime,
+        p_turbulent=_forward_backward(*model)[0][:, 1].clip(0, 1),
+        regime_start=days.dt.groupby(spell).transform("first"),
+    )
 
 
-def _turbulence(observed: np.ndarray) -> np.ndarray:
-    """Fit two Gaussian states by Baum-Welch; the one higher in the first column is turbulent."""
-    if not observed[:, 0].any():
-        return np.zeros(len(observed))
-    high = np.where(observed[:, 0] > 0, 0.9, 0.1)
-    states = np.column_stack([1 - high, high])
-    switches = np.zeros((2, 2))
+def _fit(observed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Fit two Gaussian states by Baum-Welch, the one lower in the first two columns first.
+
+    Returns each day's likelihood under either state, and the chances of moving between them.
+    """
+    high = np.where(observed[:, :2].sum(axis=1) > 0, 0.9, 0.1)
+    states, switches = np.column_stack([1 - high, high]), np.zeros((2, 2))
     for _ in range(_MAX_ITERATIONS):
         weights = (states + 1e-12) / (states + 1e-12).sum(axis=0)
         means = weights.T @ observed
         variances = np.maximum(weights.T @ observed**2 - means**2, _MIN_VARIANCE)
         transitions = switches + 1 + _STICKINESS * np.eye(2)
         transitions /= transitions.sum(axis=1, keepdims=True)
-        surprise = ((observed[:, None] - means) ** 2 / variances + np.log(variances)).sum(axis=2) / 2
-        likelihoods = np.exp(surprise.min(axis=1, keepdims=True) - surprise)
+        # The statistics largely repeat each other, so together they count as one observation.
+        deviance = ((observed[:, None] - means) ** 2 / variances + np.log(variances)).mean(axis=2)
+        likelihoods = np.exp((deviance.min(axis=1, keepdims=True) - deviance) / 2)
         previous, (states, switches) = states, _forward_backward(likelihoods, transitions)
         if np.abs(states - previous).max() < _TOLERANCE:
             break
-    return states[:, means[:, 0].argmax()].clip(0, 1)
+    order = np.argsort(means[:, :2].sum(axis=1), kind="stable")
+    return likelihoods[:, order], transitions[np.ix_(order, order)]
 
 
 def _forward_backward(
@@ -91,3 +98,16 @@ def _forward_backward(
     for day in reversed(range(1, len(scaled))):
         backward[day - 1] = transitions @ (scaled[day] * backward[day])
     return forward * backward, transitions * (forward[:-1].T @ (scaled * backward)[1:])
+
+
+def _likeliest_path(likelihoods: np.ndarray, transitions: np.ndarray) -> list[int]:
+    """The Viterbi path, which does not flicker as the likelier state of each day can."""
+    best, came_from = likelihoods[0], []
+    for likelihood in likelihoods[1:]:
+        ways = best[:, None] / best.max() * transitions
+        came_from.append(ways.argmax(axis=0))
+        best = ways.max(axis=0) * likelihood
+    path = [best.argmax()]
+    for origins in reversed(came_from):
+        path.append(origins[path[-1]])
+    return path[::-1]

@@ -44,11 +44,12 @@ def check_bars(history: DataFrame) -> Checked:
     """Normalise landed bars and check them against the bar contract."""
     bars = normalize_bars(history.withColumn("raw", F.struct(*history.columns)))
     columns = ["arrival_seq", "fetch_id", *BAR_COLUMNS]
-    return Checked.of("bars", evaluated_once(bars, BAR_PRICES), columns, BAR_CONTRACT.failures())
+    failures = {**BAR_CONTRACT.failures(), "arrival_seq": F.col("arrival_seq").isNull()}
+    return Checked.of("bars", evaluated_once(bars, BAR_PRICES), columns, failures)
 
 
 def _file_lines(files: DataFrame) -> DataFrame:
-    """One row per data line, with the ``labels`` after its file's first; one per unreadable file."""
+    """A row per data line, with its file's ``labels`` but the date's; one per unreadable file."""
     lines, labels, readable = F.col("lines"), F.col("labels"), F.col("readable")
     header = F.split(lines[0], ",")
     missing_labels = F.array_except(F.lit(list(CSV_LABELS.values())), labels)
@@ -132,8 +133,20 @@ def last_arrivals(bars: DataFrame) -> DataFrame:
 
 
 def unseen_bars(bars: DataFrame, bronze: DataFrame) -> DataFrame:
-    """The bars whose key is not stored. Even an unusable stored bar holds its key."""
-    return bars.join(bronze.select(*BAR_KEY), BAR_KEY, "left_anti")
+    """Of bars that are unique by key, those not stored. Even an unusable bar holds its key.
+
+    The stored dates are first packed into one word per ticker and 64 days, which on a bucketed
+    table takes no shuffle and leaves the join a small fraction of the rows.
+    """
+    period = F.expr("shiftright(unix_date(dt), 6)")
+    day_bit = F.expr("shiftleft(1L, unix_date(dt) & 63)")
+    stored = bronze.groupBy("ticker", period.alias("period")).agg(F.bit_or(day_bit).alias("days"))
+    return (
+        bars.withColumn("period", period)
+        .join(stored, ["ticker", "period"], "left")
+        .where(F.col("days").isNull() | (F.col("days").bitwiseAND(day_bit) == 0))
+        .select(*bars.columns)
+    )
 
 
 def preview_bars(bars: DataFrame, n: int = 5) -> DataFrame:

@@ -79,7 +79,8 @@ def _correlate_tile(tile: pd.DataFrame, min_days: int) -> pd.DataFrame:
         with np.errstate(invalid="ignore"):
             correlation = product / np.sqrt(np.vecdot(left, left) * np.vecdot(right, right))
         pair = (np.full(len(others), one), others)
-        pieces.append((*tickers[np.array(pair)], days, product / (days - 1), correlation.clip(-1, 1)))
+        covariance = product / (days - 1)
+        pieces.append((*tickers[np.array(pair)], days, covariance, correlation.clip(-1, 1)))
     columns = [tile.list_id[0], *map(np.concatenate, zip(*pieces))]
     return pd.DataFrame(dict(zip(_CORRELATIONS, columns)))
 
@@ -119,7 +120,7 @@ def groups_of(tickers: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _block_size(series: DataFrame, tickers: int, span: int) -> int:
-    """As large as memory allows, since series are copied once per block, yet enough for all cores."""
+    """As large as memory allows, as series are copied per block, yet with work for all cores."""
     cores = series.sparkSession.sparkContext.defaultParallelism
     for_all_cores = max(ceil(tickers / sqrt(2 * cores)), _MIN_BLOCK_SERIES)
     return max(min(for_all_cores, BLOCK_CELLS // span), 1)
@@ -183,7 +184,7 @@ def _spanning_links(series: DataFrame, threshold: float, block_size: int | None)
 
 def _tile_forest(tile: pd.DataFrame, threshold: float) -> pd.DataFrame:
     """Tie each ticker to the first of those it is connected with, however many links there are."""
-    hosts, guests = np.flatnonzero(tile.block == tile.host), np.flatnonzero(tile.block == tile.guest)
+    hosts, guests = (np.flatnonzero(tile.block == side) for side in (tile.host, tile.guest))
     matrix = on_calendar(tile.day, tile.ret, calendar_of(tile.day[hosts]))
     host_columns = matrix[hosts].T
     root = np.arange(len(tile))

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from barloom.functions import indicators
-from barloom.functions.indicators import indicators_where, with_indicators
+from barloom.functions.windows import indicators_where, with_indicators
 from barloom.operators.selection import Tickers, keep_tickers
 from barloom.schemas import BAR_COLUMNS, GOLD_FEATURES
 
@@ -80,7 +80,11 @@ def gain_loss_means(silver: DataFrame, n: int = 14) -> DataFrame:
 
 def features_by_length(silver: DataFrame, lengths: Sequence[int] = (5, 20, 250)) -> DataFrame:
     """Every feature family at each frame length ``n``, one row per bar and length."""
-    wide = {f"{name}_{n}": family(n) for n in lengths for name, family in FEATURE_FAMILIES.items()}
+    wide = {
+        f"{name}_{n}": family(n).compiled_apart()
+        for n in lengths
+        for name, family in FEATURE_FAMILIES.items()
+    }
     rows = [
         F.struct(F.lit(n).alias("n"), *(F.col(f"{x}_{n}").alias(x) for x in FEATURE_FAMILIES))
         for n in lengths

@@ -11,10 +11,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barloom.functions import indicators
-from barloom.functions.exact import ratio_order
-from barloom.functions.indicators import with_indicators
 from barloom.functions.ranking import with_ranks
 from barloom.functions.skew import ROWS_PER_TASK
+from barloom.functions.windows import with_indicators
 from barloom.operators.features import (
     GOLD_INDICATORS,
     GOLD_INPUTS,
@@ -25,11 +24,7 @@ from barloom.operators.screens import is_overbought, is_volume_anomaly
 from barloom.sources.scratch import materialize
 
 # Returns are unrounded, so they need these keys to be compared as exact fractions.
-_RETURN_ORDERS = {
-    "ret_1d_order": indicators.return_order(1),
-    "ret_5d_order": indicators.return_order(5),
-    "ret_20d_order": indicators.return_order(20),
-}
+_TIEBREAKS = {f"ret_{n}d": indicators.return_tiebreak(n) for n in (1, 5, 20)}
 
 # A spread this small, relative to the values, is only the rounding noise of their means.
 _NOISE = 1e-14
@@ -53,11 +48,11 @@ def market_breadth(gold: DataFrame) -> DataFrame:
 
 def top_movers(silver: DataFrame, n: int = 10) -> DataFrame:
     """Each day's ``n`` biggest gainers and losers. Tasks shuffle only their own best ``n``."""
-    moves = {"ret_1d": GOLD_INDICATORS["ret_1d"], "ratio": indicators.return_order(1)}
+    moves = {"ret_1d": GOLD_INDICATORS["ret_1d"], "tiebreak": _TIEBREAKS["ret_1d"]}
     gained = F.col("ret_1d") > 0
     sign = F.when(gained, -1).otherwise(1)
     biggest_first = Window.partitionBy("dt", "side").orderBy(
-        sign * F.col("ratio.head"), sign * F.col("ratio.tail"), "ticker"
+        sign * F.col("ret_1d"), sign * F.col("tiebreak"), "ticker"
     )
     return (
         with_indicators(silver, moves)
@@ -74,12 +69,10 @@ def _slices_per_day(silver: DataFrame, rows_per_task: int) -> int:
     return ceil((largest_day or 1) / rows_per_task)
 
 
-def _features_with_order(silver: DataFrame, features: Sequence[str], slices: int) -> DataFrame:
+def _rankable_features(silver: DataFrame, features: Sequence[str], slices: int) -> DataFrame:
     """The features and their exact sort keys, stored if ranking will read them repeatedly."""
     wanted = {name: GOLD_INDICATORS[name] for name in features}
-    wanted |= {
-        name: key for name, key in _RETURN_ORDERS.items() if name.removesuffix("_order") in wanted
-    }
+    wanted |= {f"{name}_tiebreak": key for name, key in _TIEBREAKS.items() if name in features}
     wide = with_indicators(silver.select(*GOLD_INPUTS), wanted).select("ticker", "dt", *wanted)
     return materialize(wide, "ranked-features") if slices > 1 else wide
 
@@ -88,8 +81,8 @@ def _one_row_per_feature(features: Sequence[str]) -> Column:
     """Generate ``slot``, the feature's position in the list, its ``value`` and its ``tiebreak``."""
     entries = []
     for slot, name in enumerate(features):
-        order = f"{name}_order" if f"{name}_order" in _RETURN_ORDERS else ratio_order("1L", "1L")
-        entries.append(f"named_struct('slot', {slot}, 'value', {name}, 'tiebreak', {order})")
+        tiebreak = f"{name}_tiebreak" if name in _TIEBREAKS else "0L"
+        entries.append(f"named_struct('slot', {slot}, 'value', {name}, 'tiebreak', {tiebreak})")
     return F.inline(F.expr(f"array({', '.join(entries)})"))
 
 
@@ -105,7 +98,7 @@ def feature_ranks(
     """The percent rank and z-score of each gold feature among all tickers of the same day."""
     slices = _slices_per_day(silver, rows_per_task)
     values = (
-        _features_with_order(silver, features, slices)
+        _rankable_features(silver, features, slices)
         .select("dt", "ticker", _one_row_per_feature(features))
         .where("value IS NOT NULL")
     )
@@ -128,17 +121,17 @@ def feature_predictive_power(
     """Per day and feature, the Spearman correlation across tickers with their next returns."""
     slices = _slices_per_day(silver, rows_per_task)
     rows = (
-        _features_with_order(silver, ["ret_1d", *features], slices)
+        _rankable_features(silver, ["ret_1d", *features], slices)
         .withColumns(
             {
                 "next_ret": F.lead("ret_1d").over(by_ticker()),
-                "next_order": F.lead("ret_1d_order").over(by_ticker()),
+                "next_tiebreak": F.lead("ret_1d_tiebreak").over(by_ticker()),
             }
         )
-        .select("dt", "next_ret", "next_order", _one_row_per_feature(features))
+        .select("dt", "next_ret", "next_tiebreak", _one_row_per_feature(features))
         .where("value IS NOT NULL AND next_ret IS NOT NULL")
     )
-    for value, tiebreak in [("value", "tiebreak"), ("next_ret", "next_order")]:
+    for value, tiebreak in [("value", "tiebreak"), ("next_ret", "next_tiebreak")]:
         if slices > 1:
             rows = materialize(rows, "ranked-pairs")
         rows = (
@@ -161,14 +154,12 @@ def feature_predictive_power(
 def rolling_beta(returns: DataFrame, n: int = 60, min_pairs: int = 20) -> DataFrame:
     """The slope of each ticker's last ``n`` returns on the equal-weighted market's."""
     market = returns.groupBy("dt").agg(F.avg("ret").alias("market_ret"))
-    frame = by_ticker().rowsBetween(1 - n, Window.currentRow)
-    paired = returns.join(F.broadcast(market), "dt").withColumns(
-        {
-            "pair_count": F.least(F.row_number().over(by_ticker()), F.lit(n)),
-            "covariance": F.covar_pop("ret", "market_ret").over(frame),
-            "variance": F.var_pop("market_ret").over(frame),
-        }
-    )
+    moments = {
+        "pair_count": indicators.frame_size(n),
+        "covariance": indicators.covariance("ret", "market_ret", n),
+        "variance": indicators.covariance("market_ret", "market_ret", n),
+    }
+    paired = with_indicators(returns.join(F.broadcast(market), "dt"), moments)
     market_moved = F.sqrt("variance") > _NOISE * F.abs("market_ret")
     beta = F.when(
         (F.col("pair_count") >= min_pairs) & market_moved, F.col("covariance") / F.col("variance")

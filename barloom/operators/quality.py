@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barloom.functions.exact import ticks
+from barloom.functions.skew import with_merger
 from barloom.operators.features import (
     GOLD_INDICATORS,
     SCALE_FREE_FEATURES,
@@ -132,23 +133,31 @@ def feature_profile(gold: DataFrame) -> DataFrame:
 
 
 def feature_quantiles(
-    gold: DataFrame, percents: Sequence[int] = (1, 5, 25, 50, 75, 95, 99), accuracy: int = 4000
+    gold: DataFrame, percents: Sequence[int] = (1, 5, 25, 50, 75, 95, 99), sketch_size: int = 16384
 ) -> DataFrame:
-    """Yearly quantiles over all tickers, from sketches with a rank error of ``1 / accuracy``."""
-    fractions = [percent / 100 for percent in percents]
+    """Yearly quantiles over all tickers, from KLL sketches that are merged in two stages.
+
+    At the default size, 99 estimates in 100 are within 0.02% of their rank.
+    """
     sketches = [
         F.struct(
             F.lit(name).alias("feature"),
-            F.count(name).alias("value_count"),
-            F.percentile_approx(name, fractions, accuracy).alias("estimate"),
+            F.count(name).alias("values"),
+            F.kll_sketch_agg_double(name, sketch_size).alias("sketch"),
         )
         for name in SCALE_FREE_FEATURES
     ]
+    merged = F.kll_merge_agg_double("sketch", sketch_size)
+    estimates = F.kll_sketch_get_quantile_double(merged, F.lit([pct / 100 for pct in percents]))
     return (
-        gold.groupBy(F.year("dt").alias("dt_year"))
+        with_merger(gold)
+        .groupBy(F.year("dt").alias("dt_year"), "merger")
         .agg(F.array(*sketches).alias("sketches"))
-        .select("dt_year", F.inline("sketches"), F.lit(list(percents)).alias("pct"))
-        .where("value_count > 0")
+        .select("dt_year", F.inline("sketches"))
+        .where(F.col("values") > 0)
+        .groupBy("dt_year", "feature")
+        .agg(F.sum("values").alias("value_count"), estimates.alias("estimate"))
+        .withColumn("pct", F.lit(list(percents)))
         .select("dt_year", "feature", "value_count", F.inline(F.arrays_zip("pct", "estimate")))
         .select("dt_year", "feature", "pct", "value_count", "estimate")
     )

@@ -39,9 +39,10 @@ def _json_items(payload: Column) -> Column:
     Spark's parser ignores whatever follows a complete value. The hash arrives as the second item
     only if the payload was exactly one value. Variants keep the JSON type of each field.
     """
-    seal = F.format_string(f',{{"{PRICE_FIELD}":%d}}]}}', F.xxhash64(payload))
-    schema = f"items array<struct<{PRICE_FIELD}: variant, {VOLUME_FIELD}: variant>>"
-    return F.from_json(F.concat(F.lit('{"items":['), payload, seal), schema, _STRICT_JSON)["items"]
+    seal = F.to_json(F.struct(F.xxhash64(payload).alias(PRICE_FIELD)))
+    items = F.concat(F.lit("["), payload, F.lit(","), seal, F.lit("]"))
+    schema = f"array<struct<{PRICE_FIELD}: variant, {VOLUME_FIELD}: variant>>"
+    return F.from_json(items, schema, _STRICT_JSON)
 
 
 def _read_items(items: Column, payload: Column) -> Column:

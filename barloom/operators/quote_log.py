@@ -10,10 +10,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barloom.functions import indicators
-from barloom.functions.indicators import indicators_where, lookback, with_indicators
-from barloom.functions.skew import heavy_keys, salted_join
+from barloom.functions.skew import heavy_keys, salted_join, with_merger
+from barloom.functions.windows import indicators_where, lookback, with_indicators
 from barloom.operators.features import GOLD_INDICATORS, GOLD_INPUTS, by_ticker
 from barloom.schemas import BAR_KEY
+from barloom.sources.scratch import materialize
 
 QUOTES_PER_CHUNK = 100_000
 
@@ -25,7 +26,6 @@ QUOTE_INDICATORS = {
 
 # 2^14 hashes per sketch: exact up to that many tickers, and a standard error of 0.8% beyond.
 _SKETCH_BITS = 14
-_SKETCH_MERGERS = 64
 
 
 def quote_day() -> Column:
@@ -150,8 +150,9 @@ def rolling_quote_features(quotes: DataFrame, chunk_size: int = QUOTES_PER_CHUNK
     points = points.withColumn("minute", time_bucket("ts", 1))
     busy = heavy_keys(priced, ["ticker"], chunk_size)
     plan = _chunk_plan(points, busy, chunk_size, lookback(QUOTE_INDICATORS))
+    # Once the plan is stored Spark knows its size, and shuffles the points for it only if it must.
     chunks = (
-        points.join(plan, ["ticker", "minute"], "left")
+        points.join(materialize(plan, "chunk-plan"), ["ticker", "minute"], "left")
         .fillna(0, ["own_chunk", "last_chunk"])
         .withColumn("chunk", F.explode(F.sequence("own_chunk", "last_chunk")))
         .withColumn("is_own", F.col("chunk") == F.col("own_chunk"))
@@ -171,8 +172,7 @@ def quoted_tickers(quotes: DataFrame) -> DataFrame:
     would ignore the empty one.
     """
     parts = (
-        quotes.where("price > 0")
-        .withColumn("merger", F.spark_partition_id() % _SKETCH_MERGERS)
+        with_merger(quotes.where("price > 0"))
         .groupBy(quote_day(), "merger")
         .agg(
             F.count("*").alias("quotes"),

@@ -75,7 +75,7 @@ def candles(quotes: DataFrame, minutes: int = CANDLE_MINUTES) -> DataFrame:
 
 
 def merge_candles(rows: DataFrame) -> DataFrame:
-    """Merge candles of the same window. Of equal times the least price opens and the most closes."""
+    """Merge candles of the same window, ordering prices by time and then by size."""
     return (
         rows.groupBy("dt", "ticker", "window_start")
         .agg(

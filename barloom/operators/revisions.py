@@ -5,14 +5,9 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barloom.functions.indicators import (
-    Indicator,
-    flagged_rows,
-    indicators_where,
-    lookback,
-    with_indicators,
-)
+from barloom.functions.indicators import flagged_rows
 from barloom.functions.skew import salted_join
+from barloom.functions.windows import Indicator, indicators_where, lookback, with_indicators
 from barloom.operators.bar_feed import first_arrivals, last_arrivals
 from barloom.operators.features import GOLD_INDICATORS, GOLD_INPUTS, USABLE_BAR, by_ticker
 from barloom.schemas import BAR_COLUMNS, BAR_KEY, BAR_VALUES, GOLD_FEATURES
@@ -149,7 +144,8 @@ def features_as_loaded(bronze: DataFrame) -> DataFrame:
         .agg(F.min("age").alias("youngest"), F.max("age").alias("oldest"))
         .withColumn("oldest", F.col("oldest") + lookback(GOLD_INDICATORS) + still_missing)
     )
-    histories = bars.join(eras, "ticker").where("own_era <= era AND age BETWEEN youngest AND oldest")
+    visible = "own_era <= era AND age BETWEEN youngest AND oldest"
+    histories = bars.join(eras, "ticker").where(visible)
     loaded_in_era = (F.col("own_era") == F.col("era")) & F.col("loaded_at").isNotNull()
     features = indicators_where(histories, GOLD_INDICATORS, loaded_in_era, ["ticker", "era"])
     return features.select(*GOLD_FEATURES.names, "loaded_at")

@@ -50,14 +50,19 @@ def latest_sample(silver: DataFrame, n: int = SAMPLE_SIZE) -> DataFrame:
 def overbought(gold: DataFrame, threshold: float = OVERBOUGHT_RSI) -> DataFrame:
     """The days on which a ticker was overbought, newest first."""
     hits = gold.where(is_overbought(threshold)).select("ticker", "dt", "close", "rsi_14")
-    return hits.orderBy(F.desc("dt"), "ticker")
+    return _in_order(hits, F.desc("dt"), "ticker")
 
 
 def volume_anomalies(gold: DataFrame, threshold: float = ANOMALY_ZSCORE) -> DataFrame:
     """The days with unusually high volume, the most unusual first."""
     hits = gold.where(is_volume_anomaly(threshold))
     hits = hits.select("ticker", "dt", "close", "volume", "vol_zscore")
-    return hits.orderBy(F.desc("vol_zscore"), "ticker", "dt")
+    return _in_order(hits, F.desc("vol_zscore"), "ticker", "dt")
+
+
+def _in_order(hits: DataFrame, *order: Column | str) -> DataFrame:
+    """A sort reads its input twice. Shuffling the few hits first lets the windows run only once."""
+    return hits.hint("rebalance", "ticker").orderBy(*order)
 
 
 def signals(gold: DataFrame) -> DataFrame:

@@ -7,9 +7,9 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barloom.functions.exact import ratio_order, relative_change, ticks
-from barloom.functions.indicators import with_indicators
+from barloom.functions.exact import change_tiebreak, relative_change, ticks
 from barloom.functions.series import collect_series, smooth
+from barloom.functions.windows import with_indicators
 from barloom.operators.features import GOLD_INDICATORS, by_ticker
 
 _BASELINE = "kept_count long, rounds int, mean_volume double, stddev_volume double, max_kept int"
@@ -111,16 +111,16 @@ def max_drawdown(silver: DataFrame) -> DataFrame:
         .withColumn("recovery_dt", F.lead("peak_dt").over(ticker.orderBy("peak_dt")))
         .withColumn("trough_dt", F.col("trough.dt"))
     )
-    deepest_first = ticker.orderBy(F.expr(ratio_order("trough.price", "peak")), "peak_dt")
-    fall = F.col("peak") - F.col("trough.price")
+    change = F.expr(relative_change("trough.price", "peak"))
+    tiebreak = F.expr(change_tiebreak("trough.price", "peak"))
     dates = ["peak_dt", "trough_dt", "recovery_dt"]
     return (
-        spells.withColumn("place", F.row_number().over(deepest_first))
+        spells.withColumn("place", F.row_number().over(ticker.orderBy(change, tiebreak, "peak_dt")))
         .where("place = 1")
         .select(
             "ticker",
-            (fall / F.col("peak")).alias("max_drawdown"),
-            *(F.when(fall > 0, F.col(name)).alias(name) for name in dates),
+            F.abs(change).alias("max_drawdown"),
+            *(F.when(change < 0, F.col(name)).alias(name) for name in dates),
         )
     )
 

@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barloom.functions.indicators import indicator_query
+from barloom.functions.windows import indicator_query
 from barloom.operators.contracts import BAR_CONTRACT, QUOTE_CONTRACT, Contract
 from barloom.operators.features import GOLD_INDICATORS, GOLD_INPUTS, USABLE_BAR
 from barloom.schemas import BAR_COLUMNS

@@ -1,18 +1,17 @@
 """Maintenance jobs that revise stored bars, which ordinary loads never do.
 
 Parquet files cannot be updated, so these jobs copy the untouched bars bucket by bucket into a new
-generation of the table. They write nothing if nothing changes.
+generation of the table. They leave the table alone if nothing changes.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from barloom.operators.contracts import Checked
 from barloom.operators.revisions import latest_changes, replacement_histories
 from barloom.plans.loads import Load, admit
 from barloom.plans.refresh import recompute_tickers
-from barloom.schemas import BAR_COLUMNS, BAR_KEY
+from barloom.schemas import BAR_COLUMNS
 from barloom.sources.scratch import cached, materialize
 from barloom.sources.warehouse import Warehouse
 
@@ -23,7 +22,14 @@ def upsert_latest_bars(warehouse: Warehouse, bars: Checked, load: Load | None =
         summary = admit(warehouse, bars, load)
         changes = latest_changes(bars.valid, summary.within_span(warehouse.bars()))
         changes = materialize(changes, "bar-changes")
-    _substitute(warehouse, changes, BAR_KEY, summary.load)
+    # A join on the ticker alone can use the buckets; the calendar bounds each list of dates.
+    changed = changes.groupBy("ticker").agg(F.collect_list("dt").alias("changed"))
+    kept = (
+        warehouse.bars()
+        .join(changed, "ticker", "left")
+        .where("changed IS NULL OR NOT array_contains(changed, dt)")
+    )
+    _revise(warehouse, kept, changes, summary.load)
     return changes
 
 
@@ -32,15 +38,16 @@ def rebuild_histories(warehouse: Warehouse, bars: Checked, load: Load | None = N
     with cached(bars.rows):
         summary = admit(warehouse, bars, load)
         histories = materialize(replacement_histories(bars.valid, warehouse.bars()), "histories")
-    _substitute(warehouse, histories, ["ticker"], summary.load)
+    kept = warehouse.bars().join(histories.select("ticker").distinct(), "ticker", "left_anti")
+    _revise(warehouse, kept, histories, summary.load)
     return histories
 
 
-def _substitute(warehouse: Warehouse, bars: DataFrame, scope: Sequence[str], load: Load) -> None:
-    """Store ``bars`` in place of all stored bars that match one of them on the ``scope`` columns."""
-    if bars.isEmpty():
+def _revise(warehouse: Warehouse, kept: DataFrame, new: DataFrame, load: Load) -> None:
+    """The bars go last, so that a job which fails midway finds the same work when run again."""
+    if new.isEmpty():
         return
-    kept = warehouse.bars().join(bars.select(*scope), list(scope), "left_anti")
-    warehouse.replace_bars(kept.unionByName(load.stamped(bars.select(*BAR_COLUMNS))))
     if warehouse.stored_features.exists():
-        recompute_tickers(warehouse, bars)
+        revised = kept.select(*BAR_COLUMNS).union(new.select(*BAR_COLUMNS))
+        recompute_tickers(warehouse, revised, tickers=new)
+    warehouse.replace_bars(kept, load.stamped(new))

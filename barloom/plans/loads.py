@@ -37,13 +37,13 @@ class Load:
         """``rows`` with this load's ``loaded_at``."""
         return rows.withColumn("loaded_at", self._literal())
 
-    def own_rows(self, table: DataFrame) -> DataFrame:
-        """The rows of ``table`` that this load wrote."""
-        return table.where(F.col("loaded_at") == self._literal())
+    def wrote_row(self) -> Column:
+        """Whether a stored row came from this load."""
+        return F.col("loaded_at").eqNullSafe(self._literal())
 
     def still_missing(self, stamped: DataFrame, table: DataFrame) -> DataFrame:
         """The stamped rows that an earlier attempt has not put in ``table``, repeats counted."""
-        return stamped.exceptAll(self.own_rows(table).select(*stamped.columns))
+        return stamped.exceptAll(table.where(self.wrote_row()).select(*stamped.columns))
 
     def _literal(self) -> Column:
         return F.lit(self.stamp.isoformat()).cast("timestamp_ntz")
@@ -65,7 +65,7 @@ class LoadSummary:
 
     def inserted_bars(self, warehouse: Warehouse) -> DataFrame:
         """The bars that this load stored, read back."""
-        return self.load.own_rows(self.within_span(warehouse.bars()))
+        return self.within_span(warehouse.bars()).where(self.load.wrote_row())
 
 
 def admit(

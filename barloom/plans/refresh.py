@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from barloom.operators.features import gold_features, silver_bars
 from barloom.operators.revisions import restated_features
 from barloom.operators.selection import Tickers, keep_tickers
+from barloom.schemas import BAR_KEY
 from barloom.sources.warehouse import Warehouse
 
 
@@ -25,8 +26,18 @@ def refresh_features(warehouse: Warehouse, inserted: DataFrame) -> None:
     warehouse.stored_features.upsert(restated_features(silver_bars(warehouse.bars()), inserted))
 
 
-def recompute_tickers(warehouse: Warehouse, tickers: Tickers) -> None:
-    """Redo the stored features of tickers whose bars were updated or deleted."""
+def catch_up_features(warehouse: Warehouse, bars: DataFrame | None = None) -> None:
+    """Refresh for those of the stored ``bars``, by default all, that have no feature row yet.
+
+    This needs no record of what was inserted, so it also repairs the table after a failed job.
+    """
+    candidates = silver_bars(warehouse.bars() if bars is None else bars)
+    stored = warehouse.stored_features.read()
+    refresh_features(warehouse, candidates.join(stored, BAR_KEY, "left_anti"))
+
+
+def recompute_tickers(warehouse: Warehouse, bars: DataFrame, tickers: Tickers) -> None:
+    """Redo the stored features of tickers whose ``bars`` are being updated or deleted."""
     table = warehouse.stored_features
-    current = gold_features(keep_tickers(silver_bars(warehouse.bars()), tickers))
+    current = gold_features(keep_tickers(silver_bars(bars), tickers))
     table.replace(keep_tickers(table.read(), tickers), current)

@@ -16,6 +16,7 @@ from barloom.operators.screens import SAMPLE_COLUMNS, SAMPLE_SIZE, newest
 from barloom.operators.selection import Tickers, keep_tickers, select_history, ticker_table
 from barloom.plans.catalog import publish_views
 from barloom.plans.loads import Load, LoadSummary, admit, insert_unseen_bars, load_quotes
+from barloom.plans.refresh import catch_up_features
 from barloom.sources.landing import Landing
 from barloom.sources.scratch import cached, materialize
 from barloom.sources.warehouse import Warehouse
@@ -109,10 +110,12 @@ def run_market(
     """Load both feeds, publish the views and return the newest rows of the gold view.
 
     A run that stopped can simply be started again: no bar is stored twice. The quote log has no
-    key, and keeps the quotes of both attempts.
+    key, and keeps the quotes of both attempts. Stored features, if any, are brought up to date.
     """
-    with _loaded_feeds(warehouse, request, progress):
+    with _loaded_feeds(warehouse, request, progress) as loaded:
         publish_views(warehouse)
+    if warehouse.stored_features.exists():
+        catch_up_features(warehouse, loaded.bar_load.within_span(warehouse.bars()))
     return newest_from_view(warehouse, SAMPLE_SIZE).select(*SAMPLE_COLUMNS)
 
 

@@ -54,7 +54,9 @@ newest AS (
     FROM bronze_quotes WHERE price > 0 AND volume >= 0
     QUALIFY row_number() OVER (PARTITION BY ticker ORDER BY ts DESC, price DESC, volume DESC) = 1
 ),
-provisional AS (SELECT n.* FROM newest n ANTI JOIN silver s ON s.ticker = n.ticker AND s.dt >= n.dt),
+provisional AS (
+    SELECT n.* FROM newest n ANTI JOIN silver s ON s.ticker = n.ticker AND s.dt >= n.dt
+),
 bars AS (SELECT ticker, dt, close, volume FROM silver UNION ALL SELECT * FROM provisional)
 SELECT * FROM ({features_of("bars")}) SEMI JOIN provisional USING (ticker, dt)
 """

@@ -72,21 +72,21 @@ def history_files_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bars_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge in the feed's latest corrections, and return every bar with its ``outcome``."""
-    snapshot = Snapshot(spark, data_dir)
+    snapshot, load = Snapshot(spark, data_dir), Load.now(spark)
     with trial_warehouse(spark, bars=snapshot.bars()) as warehouse:
-        changes = upsert_latest_bars(warehouse, check_bars(snapshot.bar_history()))
-        merged = warehouse.bars().join(changes.select(*BAR_KEY, "outcome"), BAR_KEY, "left")
-        return merged.select(*BAR_COLUMNS, F.coalesce("outcome", F.lit("kept")).alias("outcome"))
+        changes = upsert_latest_bars(warehouse, check_bars(snapshot.bar_history()), load)
+        bars = warehouse.bars()
+    kept = bars.where(~load.wrote_row()).withColumn("outcome", F.lit("kept"))
+    written = bars.where(load.wrote_row()).join(changes.select(*BAR_KEY, "outcome"), BAR_KEY)
+    return kept.unionByName(written).select(*BAR_COLUMNS, "outcome")
 
 
 def ticker_history_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace histories that were downloaded in full, and return every bar, flagged if replaced."""
-    snapshot = Snapshot(spark, data_dir)
+    snapshot, load = Snapshot(spark, data_dir), Load.now(spark)
     with trial_warehouse(spark, bars=snapshot.bars()) as warehouse:
-        histories = rebuild_histories(warehouse, check_bars(snapshot.bar_history()))
-        rebuilt = histories.select("ticker", F.lit(True).alias("rebuilt")).distinct()
-        bars = warehouse.bars().join(rebuilt, "ticker", "left").fillna(False, "rebuilt")
-        return bars.select(*BAR_COLUMNS, "rebuilt")
+        rebuild_histories(warehouse, check_bars(snapshot.bar_history()), load)
+        return warehouse.bars().select(*BAR_COLUMNS, load.wrote_row().alias("rebuilt"))
 
 
 def features_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,6 +99,15 @@ def features_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
         return warehouse.stored_features.read()
 
 
+def features_after_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the features, merge in the feed's latest corrections, and return the revised table."""
+    snapshot = Snapshot(spark, data_dir)
+    with trial_warehouse(spark, bars=snapshot.bars()) as warehouse:
+        store_features(warehouse)
+        upsert_latest_bars(warehouse, check_bars(snapshot.bar_history()))
+        return warehouse.stored_features.read()
+
+
 def _bars_after_loading(snapshot: Snapshot, history: DataFrame) -> DataFrame:
     with trial_warehouse(snapshot.spark, bars=snapshot.bars()) as warehouse:
         load_bars(warehouse, check_bars(history))

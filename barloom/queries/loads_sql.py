@@ -73,7 +73,7 @@ UNION ALL SELECT *, 'inserted' FROM changes ANTI JOIN bronze_ohlcv USING (ticker
 
 TICKER_HISTORY_REBUILD = f"""
 WITH {LANDED_BARS},
-stored AS (SELECT ticker, min(dt) AS first_dt, max(dt) AS last_dt FROM bronze_ohlcv GROUP BY ticker),
+stored AS (SELECT ticker, min(dt) AS first_dt, max(dt) AS last_dt FROM bronze_ohlcv GROUP BY ALL),
 chosen AS (
     SELECT ticker, fetch_id FROM valid_bars JOIN stored USING (ticker)
     GROUP BY ticker, fetch_id HAVING bool_or(dt <= first_dt) AND bool_or(dt >= last_dt)
@@ -89,3 +89,8 @@ FEATURES_REFRESH = f"""
 WITH {LANDED_BARS}, usable AS (SELECT * FROM all_loaded WHERE {USABLE})
 {features_of("usable")}
 """
+
+FEATURES_AFTER_CORRECTIONS = f"""
+WITH usable AS (SELECT * FROM ({BARS_UPSERT_LATEST}) WHERE {USABLE})
+{features_of("usable")}
+"""

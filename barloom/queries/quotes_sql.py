@@ -21,7 +21,9 @@ FROM bronze_quotes q ASOF LEFT JOIN gold g ON g.ticker = q.ticker AND g.dt < q.t
 _BY_TIME = "WINDOW w AS (PARTITION BY ticker ORDER BY ts)"
 
 QUOTES_ROLLING_FEATURES = f"""
-WITH points AS (SELECT ticker, ts, max(price) AS close FROM bronze_quotes WHERE price > 0 GROUP BY ALL)
+WITH points AS (
+    SELECT ticker, ts, max(price) AS close FROM bronze_quotes WHERE price > 0 GROUP BY ALL
+)
 SELECT ticker, ts, close AS price, r AS ret_1, {feature_formulas(20)["volatility"]} AS vol_20,
     {feature_formulas(50)["ma"]} AS ma_50
 FROM (SELECT *, {feature_formulas(1)["ret"]} AS r FROM points {_BY_TIME}) {_BY_TIME}
@@ -34,7 +36,8 @@ FROM quote_payloads WHERE ticker IS NOT NULL GROUP BY ticker QUALIFY 100 * estim
 
 EXACT_QUOTED_TICKERS = """
 WITH quoted AS (
-    SELECT ts::DATE AS dt, ticker, count(*) AS quotes FROM bronze_quotes WHERE price > 0 GROUP BY ALL
+    SELECT ts::DATE AS dt, ticker, count(*) AS quotes
+    FROM bronze_quotes WHERE price > 0 GROUP BY ALL
 )
 SELECT dt, sum(quotes)::BIGINT AS quote_count, count(*) AS tickers_day,
     (SELECT count(DISTINCT ticker) FROM quoted WHERE dt BETWEEN q.dt - 6 AND q.dt) AS tickers_7d

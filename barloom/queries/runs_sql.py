@@ -58,7 +58,9 @@ WHERE c.table_name = '{table}'
 
 
 LAYER_CATALOG = f"""
-{_described("bronze.quotes", "bronze_quotes")} UNION ALL {_described("bronze.ohlcv", "bronze_ohlcv")}
+{_described("bronze.quotes", "bronze_quotes")}
+UNION ALL
+{_described("bronze.ohlcv", "bronze_ohlcv")}
 """
 
 PUBLISH_VIEWS = f"WITH {GOLD} SELECT * FROM gold"

@@ -9,10 +9,14 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Joins on (ticker, dt) may then use the bars table's ticker buckets instead of shuffling it.
-    "spark.sql.requireAllClusterKeysForCoPartition": "false",
+    # Otherwise Spark may shuffle a salted join by the ticker alone, which undoes the salting.
+    "spark.sql.requireAllClusterKeysForCoPartition": "true",
     # A century of one ticker's bars fits the window buffer's fast path.
     "spark.sql.windowExec.buffer.in.memory.threshold": "262144",
+    # The JVM only interprets larger methods, which is slower than not fusing operators at all.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # One micro-batch can generate more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -80,13 +80,17 @@ class Warehouse:
         """Append stamped bars whose keys the caller knows to be unique and not yet stored."""
         self._insert_bars(bars, self.bars_table, self.bars_folder)
 
-    def replace_bars(self, bars: DataFrame) -> None:
-        """Write ``bars`` to a new folder and then switch the table over to it in one step."""
+    def replace_bars(self, *parts: DataFrame) -> None:
+        """Write the bars of all ``parts`` to a new folder, then switch the table over to it.
+
+        A part that comes from the table itself is copied bucket by bucket, without a shuffle.
+        """
         folder = self._next_generation(_bucket_count(self.bars_folder))
         staging = f"{self.bars_table}_{uuid4().hex}"
         self._declare_bars(staging, folder)
         try:
-            self._insert_bars(bars, staging, folder)
+            for bars in parts:
+                self._insert_bars(bars, staging, folder)
         finally:
             self.spark.sql(f"DROP TABLE {staging}")
         files.seal(self.spark, folder)
@@ -119,7 +123,8 @@ class Warehouse:
         return f"{self._bar_generations}/{number:06d}-buckets-{buckets}"
 
     def _declare_bars(self, table: str, folder: str) -> None:
-        layout = f"CLUSTERED BY (ticker) SORTED BY (ticker, dt) INTO {_bucket_count(folder)} BUCKETS"
+        buckets = _bucket_count(folder)
+        layout = f"CLUSTERED BY (ticker) SORTED BY (ticker, dt) INTO {buckets} BUCKETS"
         self._declare(table, BRONZE_BARS, folder, layout)
 
     def _declare(self, table: str, schema: StructType, folder: str, layout: str = "") -> None:

@@ -19,8 +19,8 @@ from barloom.streaming.batches import start_table_stream
 
 
 def board_table(spark: SparkSession, path: str) -> KeyedTable:
-    """The table that `stream_board` maintains."""
-    return KeyedTable(spark, path, rollups.BOARD, ["ticker"])
+    """The table that `stream_board` maintains. Most rows change each time, so it compacts often."""
+    return KeyedTable(spark, path, rollups.BOARD, ["ticker"], compact_after=5)
 
 
 def candle_table(spark: SparkSession, path: str) -> KeyedTable:
