@@ -1,5 +1,8 @@
-"""Compare a Spark result with what DuckDB computes from the same Parquet tables."""
+"""Compare results, with each other or with what DuckDB computes from the same tables."""
 
+from collections.abc import Sequence
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -8,14 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-TABLES = [
-    "quote_payloads",
-    "bar_history",
-    "history_files",
-    "watchlists",
-    "bronze_ohlcv",
-    "bronze_quotes",
-]
+from tests.builders import SNAPSHOT_SCHEMAS
 
 # Doubles that are rounded may fall on either side of a tie, which moves them by one last place.
 LAST_PLACE = {"vol_20d": 1e-6, "vol_zscore": 1e-4, "rsi_14": 1e-2}
@@ -24,14 +20,24 @@ LAST_PLACE = {"vol_20d": 1e-6, "vol_zscore": 1e-4, "rsi_14": 1e-2}
 def run_sql(sql: str, folder: str | Path) -> pa.Table:
     """Run DuckDB SQL with the snapshot's tables registered under their names."""
     with duckdb.connect() as connection:
-        for table in TABLES:
-            path = Path(folder, f"{table}.parquet")
-            if path.exists():
-                source = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {table} AS SELECT * FROM '{source}'")
+        for table in SNAPSHOT_SCHEMAS:
+            connection.execute(f"CREATE VIEW {table} AS SELECT * FROM '{folder}/{table}.parquet'")
         return pa.table(connection.sql(sql))
 
 
+def physical_plan(rows: DataFrame) -> str:
+    """What ``explain`` prints."""
+    with redirect_stdout(StringIO()) as text:
+        rows.explain()
+    return text.getvalue()
+
+
+def assert_close(actual: Sequence, expected: Sequence, tolerance: float) -> None:
+    """Require numbers to agree within a relative tolerance, and nulls to be in the same places."""
+    actual, expected = np.array(actual, dtype=float), np.array(expected, dtype=float)
+    np.testing.assert_allclose(actual, expected, rtol=tolerance, atol=1e-12)
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Require the same columns, types and rows in any order, allowing doubles rounding noise."""
     actual, expected = (
@@ -47,7 +53,8 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         wrong = np.flatnonzero(~_agree(field.name, actual[field.name], expected[field.name]))
         assert not len(wrong), (
             f"{field.name} differs in {len(wrong)} rows:"
-            f" {actual.take(wrong[:1]).to_pylist()} instead of {expected.take(wrong[:1]).to_pylist()}"
+            f" {actual.take(wrong[:1]).to_pylist()}"
+            f" instead of {expected.take(wrong[:1]).to_pylist()}"
         )
 
 
