@@ -84,8 +84,7 @@ def _init(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         if not (warehouse.quotes().isEmpty() and warehouse.bars().isEmpty()):
             raise SystemExit("only an empty warehouse can take over a snapshot")
         snapshot = Snapshot(spark, args.snapshot)
-        warehouse.append_quotes(snapshot.quotes())
-        warehouse.append_bars(snapshot.bars())
+        warehouse.take_over(snapshot.quotes(), snapshot.bars())
     publish_views(warehouse)
     return describe_bronze(warehouse)
 

@@ -1,0 +1,15 @@
+"""Run independent Spark jobs side by side, so that none leaves the cluster idle in its tail."""
+
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+
+def run_together(spark: SparkSession, *jobs: Callable[[], object]) -> list:
+    """The results of all ``jobs``. If one fails, the others finish before its error is raised."""
+    with ThreadPoolExecutor(max(len(jobs), 1)) as pool:
+        # Each thread needs its own copy of the caller's job group and other local properties.
+        futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+    return [future.result() for future in futures]

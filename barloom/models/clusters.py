@@ -1,14 +1,14 @@
 """Peer groups of tickers that behave alike."""
 
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barloom.functions.jobs import run_together
 from barloom.operators.screens import is_overbought
 from barloom.sources.scratch import cached, materialize
 
@@ -54,14 +54,13 @@ def cluster_tickers(profiles: DataFrame, k: int = 8, restarts: int = 8) -> DataF
 def _best_centres(points: DataFrame, k: int, restarts: int) -> list[list[float]]:
     with cached(points.select(array_to_vector(F.col("point")).alias("features"))) as vectors:
 
-        @inheritable_thread_target(points.sparkSession)
         def fit(seed: int) -> tuple[float, list[list[float]]]:
             model = KMeans(k=k, seed=seed, maxIter=30, tol=1e-2).fit(vectors)
             centres = [centre.tolist() for centre in model.clusterCenters()]
             return model.summary.trainingCost, centres
 
-        with ThreadPoolExecutor(restarts) as pool:
-            return min(pool.map(fit, range(restarts)))[1]
+        fits = run_together(points.sparkSession, *(partial(fit, seed) for seed in range(restarts)))
+    return min(fits)[1]
 
 
 def _nearest(centres: Sequence[Sequence[float]]) -> Column:

@@ -9,7 +9,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barloom.functions.series import on_calendar, strips, unit_series
+from barloom.functions.series import calendar_of, on_calendar, strips, unit_series
 
 # Up to this many trading days, a single pass sums the whole day-by-day matrix.
 ONE_PASS_DAYS = 1500
@@ -56,9 +56,11 @@ def _gram_product(series: DataFrame, calendar: np.ndarray, directions: np.ndarra
     def partial_products(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros(directions.shape)
         for batch in batches:
-            for strip in strips(len(batch)):
-                matrix = on_calendar(batch.day[strip], batch.ret[strip], calendar)
-                total += matrix.T @ (matrix @ directions)
+            for strip in strips(len(batch), height=256):
+                own_days = calendar_of(batch.day[strip])
+                matrix = on_calendar(batch.day[strip], batch.ret[strip], own_days)
+                rows = np.searchsorted(calendar, own_days)
+                total[rows] += matrix.T @ (matrix @ directions[rows])
         yield pd.DataFrame({"day": calendar, "product": list(total)})
 
     total = vector_to_array(Summarizer.sum(array_to_vector(F.col("product"))))

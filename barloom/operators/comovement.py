@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from barloom.functions.components import connected_components
 from barloom.functions.series import calendar_of, on_calendar, return_series, strips, unit_series
 from barloom.functions.skew import salted_join, split_into_tiles
+from barloom.operators.selection import keep_tickers
 from barloom.sources.scratch import materialize
 
 MIN_SIMILARITY = 0.8
@@ -22,6 +23,7 @@ MIN_SIMILARITY = 0.8
 # A task lays out two blocks of series as matrices, of at most this many doubles each.
 BLOCK_CELLS = 6_000_000
 _MIN_BLOCK_SERIES = 512
+_SERIES_PER_TASK = 10_000
 _ROUNDING = 1e-12
 
 _WORDS = 16
@@ -50,9 +52,8 @@ def watchlist_correlations(
     """
     entries = watchlists.where("ticker IS NOT NULL").select("list_id", "ticker").distinct()
     tiles = split_into_tiles(entries, ["list_id"], "ticker", part_size)
-    members = salted_join(
-        tiles, return_series(returns, min_days, varying=False), ["ticker"], rows_per_task=10_000
-    )
+    series = return_series(keep_tickers(returns, watchlists), min_days, varying=False)
+    members = salted_join(tiles, series, ["ticker"], rows_per_task=_SERIES_PER_TASK)
 
     def correlate(tile: pd.DataFrame) -> pd.DataFrame:
         return _correlate_tile(tile.sort_values("ticker", ignore_index=True), min_days)
@@ -232,13 +233,12 @@ def _signatures(series: DataFrame, seed: int) -> DataFrame:
 
     @F.pandas_udf("array<long>")
     def signature(day: pd.Series, ret: pd.Series) -> pd.Series:
-        calendar = calendar_of(day)
-        planes = np.stack([planes_on(number) for number in calendar.tolist()])
-        words = []
-        for strip in strips(len(day)):
-            sides = on_calendar(day[strip], ret[strip], calendar) @ planes > 0
-            words.extend(np.packbits(sides, axis=1).view(np.int64))
-        return pd.Series(words)
+        calendar, projections = calendar_of(day), np.zeros((len(day), _WORDS * _WORD_BITS))
+        for period in strips(len(calendar), height=2048):
+            planes = np.stack([planes_on(number) for number in calendar[period].tolist()])
+            for strip in strips(len(day)):
+                projections[strip] += on_calendar(day[strip], ret[strip], calendar[period]) @ planes
+        return pd.Series(list(np.packbits(projections > 0, axis=1).view(np.int64)))
 
     return series.select("ticker", signature("day", "ret").alias("words"))
 

@@ -10,6 +10,7 @@ from barloom.functions.skew import salted_join
 
 Tickers = DataFrame | Collection[str]
 
+MAX_FILTER_TICKERS = 200
 MAX_BROADCAST_BYTES = 32 * 2**20
 _ROW_OVERHEAD_BYTES = 32
 
@@ -47,6 +48,15 @@ def keep_tickers(
     return kept.select(*rows.columns)
 
 
+def pruned_to(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """At least the rows of the tickers in ``wanted``, ahead of a join that picks them exactly.
+
+    Unlike a join, a filter skips whole buckets, so a small batch need not scan a large table.
+    """
+    few = ticker_table(rows.sparkSession, wanted).take(MAX_FILTER_TICKERS + 1)
+    return rows if len(few) > MAX_FILTER_TICKERS else keep_tickers(rows, [x.ticker for x in few])
+
+
 def in_range(day: Column, start: date, end: date) -> Column:
     """Whether ``day`` lies from ``start`` up to but excluding ``end``."""
     return (day >= F.lit(start)) & (day < F.lit(end))

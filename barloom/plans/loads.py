@@ -1,5 +1,6 @@
 """Load checked rows into the bronze tables, and the rejected ones into the quarantine."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date, datetime
 
@@ -12,6 +13,8 @@ from barloom.operators.contracts import Checked
 from barloom.sources.scratch import cached, materialize
 from barloom.sources.warehouse import Warehouse
 
+Progress = Callable[[int, int], None]
+
 
 @dataclass(frozen=True)
 class Load:
@@ -102,23 +105,37 @@ def load_quotes(
     return summary
 
 
-def insert_unseen_bars(warehouse: Warehouse, valid: DataFrame, summary: LoadSummary) -> None:
-    """Store the first arrival of each ticker and date that the table lacks, in one commit."""
-    if summary.landed > summary.rejected:
-        unseen = unseen_bars(first_arrivals(valid), summary.within_span(warehouse.bars()))
-        warehouse.append_bars(summary.load.stamped(unseen))
-
-
 def load_bars(
-    warehouse: Warehouse, bars: Checked, load: Load | None = None, strict: bool = False
+    warehouse: Warehouse,
+    bars: Checked,
+    load: Load | None = None,
+    strict: bool = False,
+    commits: int = 1,
+    progress: Progress | None = None,
 ) -> LoadSummary:
-    """Insert the valid bars with unseen keys. Stored bars never change, so a replay adds none."""
+    """Store the first valid arrival of each ticker and date that the table lacks.
+
+    Stored bars never change, so loading the same rows again adds none. The tickers are divided
+    among ``commits``, and after each ``progress`` is told how many of how many are done.
+    """
     with cached(bars.rows):
         summary = admit(warehouse, bars, load, strict)
-        insert_unseen_bars(warehouse, bars.valid, summary)
+        for done, valid in enumerate(_split_by_ticker(bars.valid, commits), start=1):
+            if summary.landed > summary.rejected:
+                unseen = unseen_bars(first_arrivals(valid), summary.within_span(warehouse.bars()))
+                warehouse.append_bars(summary.load.stamped(unseen))
+            if progress:
+                progress(done, commits)
     return summary
 
 
+def _split_by_ticker(bars: DataFrame, parts: int) -> list[DataFrame]:
+    if parts == 1:
+        return [bars]
+    part = F.width_bucket(F.hash("ticker"), F.lit(-(2**31)), F.lit(2**31), parts)
+    return [bars.where(part == number) for number in range(1, parts + 1)]
+
+
 def load_whole_downloads(
     warehouse: Warehouse, bars: Checked, load: Load | None = None
 ) -> DataFrame:

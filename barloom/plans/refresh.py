@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 
 from barloom.operators.features import gold_features, silver_bars
 from barloom.operators.revisions import restated_features
-from barloom.operators.selection import Tickers, keep_tickers
+from barloom.operators.selection import Tickers, keep_tickers, pruned_to
 from barloom.schemas import BAR_KEY
+from barloom.sources.scratch import cached
 from barloom.sources.warehouse import Warehouse
 
 
@@ -23,7 +24,9 @@ def refresh_features(warehouse: Warehouse, inserted: DataFrame) -> None:
     if not warehouse.stored_features.exists():
         store_features(warehouse)
         return
-    warehouse.stored_features.upsert(restated_features(silver_bars(warehouse.bars()), inserted))
+    with cached(inserted.select(*BAR_KEY)) as keys:
+        history = pruned_to(silver_bars(warehouse.bars()), keys)
+        warehouse.stored_features.upsert(restated_features(history, keys))
 
 
 def catch_up_features(warehouse: Warehouse, bars: DataFrame | None = None) -> None:

@@ -1,6 +1,6 @@
 """The scheduled runs: load both feeds for a list of tickers, then publish the features."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
@@ -9,20 +9,19 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barloom.functions.jobs import run_together
 from barloom.operators.bar_feed import check_bars
 from barloom.operators.contracts import Checked
 from barloom.operators.quote_feed import QUOTE_SOURCE, check_quotes
 from barloom.operators.screens import SAMPLE_COLUMNS, SAMPLE_SIZE, newest
 from barloom.operators.selection import Tickers, keep_tickers, select_history, ticker_table
 from barloom.plans.catalog import publish_views
-from barloom.plans.loads import Load, LoadSummary, admit, insert_unseen_bars, load_quotes
+from barloom.plans.loads import Load, LoadSummary, Progress, load_bars, load_quotes
 from barloom.plans.refresh import catch_up_features
 from barloom.sources.landing import Landing
 from barloom.sources.scratch import cached, materialize
 from barloom.sources.warehouse import Warehouse
 
-Progress = Callable[[int, int], None]
-
 
 @dataclass(frozen=True)
 class RunRequest:
@@ -66,14 +65,12 @@ def _loaded_feeds(
             quotes.require_valid()
             bars.require_valid()
         warehouse.create()
-        load = Load.now(spark)
-        load_quotes(warehouse, quotes, load)
-        bar_load = admit(warehouse, bars, load)
-        commit_of_ticker = F.pmod(F.xxhash64("ticker"), F.lit(request.bar_commits))
-        for commit in range(request.bar_commits):
-            insert_unseen_bars(warehouse, bars.valid.where(commit_of_ticker == commit), bar_load)
-            if progress:
-                progress(commit + 1, request.bar_commits)
+        load, commits = Load.now(spark), request.bar_commits
+        _, bar_load = run_together(
+            spark,
+            lambda: load_quotes(warehouse, quotes, load),
+            lambda: load_bars(warehouse, bars, load, commits=commits, progress=progress),
+        )
         yield _Loaded(quotes, bars, bar_load)
 
 

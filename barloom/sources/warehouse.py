@@ -2,11 +2,13 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from barloom.functions.jobs import run_together
 from barloom.schemas import BAR_KEY, BRONZE_BARS, BRONZE_QUOTES, GOLD_FEATURES
 from barloom.sources import files
 from barloom.sources.keyed_table import KeyedTable
@@ -80,6 +82,11 @@ class Warehouse:
         """Append stamped bars whose keys the caller knows to be unique and not yet stored."""
         self._insert_bars(bars, self.bars_table, self.bars_folder)
 
+    def take_over(self, quotes: DataFrame | None = None, bars: DataFrame | None = None) -> None:
+        """Fill new tables with the rows of another bronze layer, unchanged."""
+        copies = [(self.append_quotes, quotes), (self.append_bars, bars)]
+        run_together(self.spark, *(partial(add, rows) for add, rows in copies if rows is not None))
+
     def replace_bars(self, *parts: DataFrame) -> None:
         """Write the bars of all ``parts`` to a new folder, then switch the table over to it.
 
@@ -170,10 +177,7 @@ def trial_warehouse(
     warehouse = Warehouse(spark, scratch_folder(spark, "trial"), f"trial_{uuid4().hex[:12]}_")
     try:
         warehouse.create()
-        if quotes is not None:
-            warehouse.append_quotes(quotes)
-        if bars is not None:
-            warehouse.append_bars(bars)
+        warehouse.take_over(quotes, bars)
         yield warehouse
     finally:
         for namespace in warehouse.namespaces:
