@@ -1 +1 @@
-"""Building blocks that know nothing of tables: expressions, ranks, joins and series helpers."""
+"""Building blocks for the operators: expressions, windows, balanced joins, ranks and series."""

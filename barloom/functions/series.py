@@ -5,14 +5,18 @@ works on an Arrow batch of tickers at a time.
 """
 
 from collections.abc import Sequence
+from math import ceil, sqrt
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barloom.sources.scratch import materialize
 
+_MIN_BLOCK_SERIES = 512
+_MAX_BLOCK_CELLS = 6_000_000
+
 
 def collect_series(rows: DataFrame, *columns: str) -> DataFrame:
     """One row per ticker, with ``dt`` and each of ``columns`` as an array in date order."""
@@ -60,6 +64,15 @@ def smooth(values: np.ndarray, lengths: np.ndarray, weight: float) -> np.ndarray
     return averages
 
 
+def series_per_block(spark: SparkSession, tickers: int, days: int) -> int:
+    """How many series to put in a block, when a task lays out two blocks as matrices.
+
+    Series are copied once per block, so blocks are as large as memory and the cores allow.
+    """
+    for_all_cores = ceil(tickers / sqrt(2 * spark.sparkContext.defaultParallelism))
+    return min(max(for_all_cores, _MIN_BLOCK_SERIES), ceil(_MAX_BLOCK_CELLS / days))
+
+
 def strips(rows: int, height: int = 512) -> list[slice]:
     """Cut a number of rows into slices, to keep the matrices made from them small."""
     return [slice(start, start + height) for start in range(0, rows, height)]

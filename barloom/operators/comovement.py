@@ -1,11 +1,11 @@
-"""Find tickers whose daily returns move together.
+"""Group the tickers whose daily returns move together, without missing a link.
 
 The similarity of two tickers is the dot product of their `unit_series`. It equals the correlation
 of their returns when they trade on the same days, and is lower when they do not.
 """
 
-from itertools import accumulate, count
-from math import acos, ceil, comb, log, pi, sqrt
+from dataclasses import dataclass
+from math import ceil
 
 import numpy as np
 import pandas as pd
@@ -13,84 +13,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barloom.functions.components import connected_components
-from barloom.functions.series import calendar_of, on_calendar, return_series, strips, unit_series
-from barloom.functions.skew import salted_join, split_into_tiles
-from barloom.operators.selection import keep_tickers
+from barloom.functions.series import calendar_of, on_calendar, series_per_block, strips, unit_series
+from barloom.functions.skew import salted_join
 from barloom.sources.scratch import materialize
 
 MIN_SIMILARITY = 0.8
 
-# A task lays out two blocks of series as matrices, of at most this many doubles each.
-BLOCK_CELLS = 6_000_000
-_MIN_BLOCK_SERIES = 512
-_SERIES_PER_TASK = 10_000
 _ROUNDING = 1e-12
 
-_WORDS = 16
-_WORD_BITS = 64
-# How often unrelated tickers agree on a signature bit, given that they share the market's moves.
-_BACKGROUND_AGREEMENT = 0.6
-_BUCKET_SIZE = 32
-_BUCKET_PART = 2048
 
-_CORRELATIONS = {
-    "list_id": "long",
-    "ticker_a": "string",
-    "ticker_b": "string",
-    "common_days": "int",
-    "covariance": "double",
-    "correlation": "double",
-}
+@dataclass(frozen=True)
+class _Cohort:
+    """The tickers whose first and last returns fall in the same two years."""
 
-
-def watchlist_correlations(
-    returns: DataFrame, watchlists: DataFrame, min_days: int = 60, part_size: int = 256
-) -> DataFrame:
-    """Covariance and correlation of tickers that share a list, over the days they have in common.
-
-    Each series travels once per list rather than once per pair, and a long list is cut into tiles.
-    """
-    entries = watchlists.where("ticker IS NOT NULL").select("list_id", "ticker").distinct()
-    tiles = split_into_tiles(entries, ["list_id"], "ticker", part_size)
-    series = return_series(keep_tickers(returns, watchlists), min_days, varying=False)
-    members = salted_join(tiles, series, ["ticker"], rows_per_task=_SERIES_PER_TASK)
-
-    def correlate(tile: pd.DataFrame) -> pd.DataFrame:
-        return _correlate_tile(tile.sort_values("ticker", ignore_index=True), min_days)
-
-    schema = ", ".join(f"{name} {kind}" for name, kind in _CORRELATIONS.items())
-    return members.groupBy("list_id", "low_part", "high_part").applyInPandas(correlate, schema)
-
-
-def _correlate_tile(tile: pd.DataFrame, min_days: int) -> pd.DataFrame:
-    matrix = on_calendar(tile.day, tile.ret, calendar_of(tile.day), fill=np.nan)
-    traded, tickers, parts = ~np.isnan(matrix), tile.ticker.to_numpy(), tile.part.to_numpy()
-    single_part = tile.low_part[0] == tile.high_part[0]
-    pieces = []
-    for one in range(len(tile)):
-        later = one + 1 + np.flatnonzero(single_part | (parts[one + 1 :] != parts[one]))
-        own_days = np.flatnonzero(traded[one])
-        common = traded[later][:, own_days]
-        enough = common.sum(axis=1) >= min_days
-        others, common = later[enough], common[enough]
-        days = common.sum(axis=1)
-        left = _deviations(np.broadcast_to(matrix[one, own_days], common.shape), common, days)
-        right = _deviations(matrix[others][:, own_days], common, days)
-        product = np.vecdot(left, right)
-        with np.errstate(invalid="ignore"):
-            correlation = product / np.sqrt(np.vecdot(left, left) * np.vecdot(right, right))
-        pair = (np.full(len(others), one), others)
-        covariance = product / (days - 1)
-        pieces.append((*tickers[np.array(pair)], days, covariance, correlation.clip(-1, 1)))
-    columns = [tile.list_id[0], *map(np.concatenate, zip(*pieces))]
-    return pd.DataFrame(dict(zip(_CORRELATIONS, columns)))
-
-
-def _deviations(values: np.ndarray, common: np.ndarray, days: np.ndarray) -> np.ndarray:
-    """Each row less its mean over the common days. A constant row gives exact zeros."""
-    first = values[np.arange(len(values)), common.argmax(axis=1)]
-    shifted = np.where(common, values - first[:, None], 0)
-    return (shifted - (shifted.sum(axis=1) / days)[:, None]) * common
+    first_day: int
+    last_day: int
+    blocks: range
 
 
 def comoving_groups(
@@ -98,17 +36,28 @@ def comoving_groups(
 ) -> DataFrame:
     """Group tickers that are linked, directly or in chains, by a similarity of ``threshold``.
 
-    No link is missed, which has a price: among tickers with the same lifespan the arithmetic grows
-    with the square of their number. Beyond some millions of them, use `groups_of` with the links
-    that `comoving_pairs` finds.
+    Missing no link has a price: among tickers with the same lifespan the arithmetic grows with the
+    square of their number. Beyond some millions, give `groups_of` the links that hashing finds.
     """
     series = unit_series(returns)
-    return groups_of(series, _spanning_links(series, threshold, block_size))
+
+    def spanning_links(tile: pd.DataFrame) -> pd.DataFrame:
+        return _spanning_links(tile.sort_values("ticker", ignore_index=True), threshold)
+
+    links = (
+        series.join(_tile_members(series, threshold, block_size).hint("shuffle_hash"), "ticker")
+        .groupBy("host", "guest")
+        .applyInPandas(spanning_links, "ticker string, root string")
+    )
+    return groups_of(series, links)
 
 
 def groups_of(tickers: DataFrame, links: DataFrame) -> DataFrame:
-    """For each of ``tickers``, the first ticker and the size of its group under the ``links``."""
-    roots = connected_components(links).toDF("ticker", "root")
+    """For each of the distinct ``tickers``, the first ticker and the size of its group.
+
+    The first two columns of ``links`` name the tickers that are linked.
+    """
+    roots = connected_components(links.select(*links.columns[:2])).toDF("ticker", "root")
     members = (
         tickers.select("ticker")
         .join(roots, "ticker", "left")
@@ -120,206 +69,72 @@ def groups_of(tickers: DataFrame, links: DataFrame) -> DataFrame:
     )
 
 
-def _block_size(series: DataFrame, tickers: int, span: int) -> int:
-    """As large as memory allows, as series are copied per block, yet with work for all cores."""
-    cores = series.sparkSession.sparkContext.defaultParallelism
-    for_all_cores = max(ceil(tickers / sqrt(2 * cores)), _MIN_BLOCK_SERIES)
-    return max(min(for_all_cores, BLOCK_CELLS // span), 1)
-
-
-def _spanning_links(series: DataFrame, threshold: float, block_size: int | None) -> DataFrame:
-    """Enough of the links to connect every group.
+def _tile_members(series: DataFrame, threshold: float, block_size: int | None) -> DataFrame:
+    """Which tickers go to which tile, the meeting of a ``host`` block with a ``guest`` block.
 
-    Tickers form cohorts by the years of their first and last return, and cohorts are cut into
-    blocks. By the Cauchy-Schwarz inequality, a series can reach the threshold with a member of a
-    cohort only if its own part inside that cohort's lifespan is at least that long. It visits the
-    blocks of such cohorts alone, where one matrix product compares it with all their members.
+    By the Cauchy-Schwarz inequality, a series can reach the threshold with a member of a cohort
+    only if its own part within that cohort's lifespan is at least that long. It visits the blocks
+    of such cohorts alone, and of those only the ones up to its own ``block``.
     """
-    first, last = F.element_at("day", 1), F.element_at("day", -1)
-    years = [F.year(F.date_from_unix_date(day)) for day in (first, last)]
+    years = (F.year(F.date_from_unix_date(F.element_at("day", end))) for end in (1, -1))
     series = series.withColumn("cohort", F.concat_ws("/", *years))
-    # One row per pair of years, so the calendar bounds what is collected.
-    cohorts = (
-        series.groupBy("cohort")
-        .agg(F.min(first).alias("first"), F.max(last).alias("last"), F.count("*").alias("size"))
-        .collect()
-    )
-    if not cohorts:
-        return series.select("ticker", F.col("ticker").alias("root"))
-    cohorts.sort(key=lambda cohort: (cohort.last - cohort.first, cohort.cohort))
-    longest = cohorts[-1].last - cohorts[-1].first + 1
-    block_size = block_size or _block_size(series, sum(x.size for x in cohorts), longest)
-    widths = [ceil(cohort.size / block_size) for cohort in cohorts]
-    blocks = {
-        cohort.cohort: range(end - width, end)
-        for cohort, width, end in zip(cohorts, widths, accumulate(widths))
-    }
-    spans = np.repeat([(cohort.first, cohort.last + 1) for cohort in cohorts], widths, axis=0)
+    cohorts = _cohorts(series, block_size)
+    spans = np.array([(x.first_day, x.last_day + 1) for x in cohorts.values() for _ in x.blocks])
 
     @F.pandas_udf("array<int>")
     def hosts(cohort: pd.Series, code: pd.Series, day: pd.Series, ret: pd.Series) -> pd.Series:
-        """The blocks worth visiting up to the series' own, which comes last."""
         visits = []
         for name, number, days, values in zip(cohort, code, day, ret):
-            own = blocks[name][number % len(blocks[name])]
+            blocks = cohorts[name].blocks
+            own = blocks[number % len(blocks)]
             squares = np.append(0, np.cumsum(values**2))[np.searchsorted(days, spans[:own])]
             in_reach = squares[:, 1] - squares[:, 0] >= threshold**2 - _ROUNDING
             visits.append(np.append(np.flatnonzero(in_reach), own))
         return pd.Series(visits)
 
-    def forest(tile: pd.DataFrame) -> pd.DataFrame:
-        return _tile_forest(tile.sort_values("ticker", ignore_index=True), threshold)
-
     routes = series.select("ticker", hosts("cohort", F.hash("ticker"), "day", "ret").alias("hosts"))
     routes = materialize(routes, "routes").withColumn("block", F.element_at("hosts", -1))
     guests = routes.selectExpr("ticker", "block", "explode(hosts) AS host", "block AS guest")
     meetings = guests.where("host != guest").selectExpr("host AS block", "host", "guest").distinct()
-    members = guests.unionByName(routes.drop("hosts").join(meetings, "block"))
-    return (
-        series.select("ticker", "day", "ret")
-        .join(members.hint("shuffle_hash"), "ticker")
-        .groupBy("host", "guest")
-        .applyInPandas(forest, "ticker string, root string")
-    )
+    return guests.unionByName(routes.drop("hosts").join(meetings, "block"))
 
 
-def _tile_forest(tile: pd.DataFrame, threshold: float) -> pd.DataFrame:
-    """Tie each ticker to the first of those it is connected with, however many links there are."""
+def _cohorts(series: DataFrame, block_size: int | None) -> dict[str, _Cohort]:
+    """Number the blocks of each cohort, the short-lived first, as they turn most visitors away."""
+    first, last = F.min(F.element_at("day", 1)), F.max(F.element_at("day", -1))
+    # One row per pair of years, so the calendar bounds what is collected.
+    rows = series.groupBy("cohort").agg(last - first + 1, first, last, F.count("*")).collect()
+    cohorts, start = {}, 0
+    longest, tickers = max((row[1] for row in rows), default=1), sum(row[-1] for row in rows)
+    block_size = block_size or series_per_block(series.sparkSession, tickers, longest)
+    for name, _, first_day, last_day, members in sorted(rows, key=lambda row: (row[1], row[0])):
+        blocks = range(start, start + ceil(members / block_size))
+        cohorts[name], start = _Cohort(first_day, last_day, blocks), blocks.stop
+    return cohorts
+
+
+def _spanning_links(tile: pd.DataFrame, threshold: float) -> pd.DataFrame:
+    """Tie each ticker of a sorted tile to the first one that it is connected with in the tile.
+
+    That is at most one row per ticker, even if all of them are copies of each other.
+    """
     hosts, guests = (np.flatnonzero(tile.block == side) for side in (tile.host, tile.guest))
     matrix = on_calendar(tile.day, tile.ret, calendar_of(tile.day[hosts]))
     host_columns = matrix[hosts].T
     root = np.arange(len(tile))
     for strip in strips(len(guests)):
         left, right = np.nonzero(matrix[guests[strip]] @ host_columns >= threshold - _ROUNDING)
-        ends = root[np.stack([guests[strip][left], hosts[right]])]
-        while (ends := ends[:, ends[0] != ends[1]]).size:
-            np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
-            while not np.array_equal(root, root[root]):
-                root = root[root]
-            ends = root[ends]
+        root = _united(root, np.stack([guests[strip][left], hosts[right]]))
     tickers, linked = tile.ticker.to_numpy(), root != np.arange(len(tile))
     return pd.DataFrame({"ticker": tickers[linked], "root": tickers[root[linked]]})
 
 
-def comoving_pairs(
-    returns: DataFrame,
-    threshold: float = MIN_SIMILARITY,
-    miss_rate: float = 0.01,
-    seed: int = 0,
-    block_size: int | None = None,
-) -> DataFrame:
-    """Pairs of tickers with a similarity of at least ``threshold``, found by hashing.
-
-    Signs of random projections (Charikar, 2002) bring similar series into common buckets, and each
-    candidate is then measured exactly. A pair right at the threshold is missed with a chance of
-    about ``miss_rate``, and closer pairs far less often.
-    """
-    series = unit_series(returns)
-    span = F.max(F.element_at("day", -1)) - F.min(F.element_at("day", 1)) + 1
-    tickers, days = series.agg(F.count("*"), span).first()
-    signatures = materialize(_signatures(series, seed), "signatures")
-    disagreement = acos(threshold) / pi
-    masks = _band_masks(tickers, disagreement, miss_rate, seed)
-    candidates = _candidates(signatures, masks, disagreement, block_size or _BUCKET_PART)
-    blocks = ceil(tickers / (block_size or _block_size(series, tickers, days or 1)))
-    return _measure(candidates, series, max(blocks, 1)).where(F.col("similarity") >= threshold)
-
-
-def _signatures(series: DataFrame, seed: int) -> DataFrame:
-    """Per ticker, the side of 1024 random planes on which its series lies, in 64-bit words."""
-
-    def planes_on(day: int) -> np.ndarray:
-        return np.random.default_rng([seed, day % 2**32]).standard_normal(_WORDS * _WORD_BITS)
-
-    @F.pandas_udf("array<long>")
-    def signature(day: pd.Series, ret: pd.Series) -> pd.Series:
-        calendar, projections = calendar_of(day), np.zeros((len(day), _WORDS * _WORD_BITS))
-        for period in strips(len(calendar), height=2048):
-            planes = np.stack([planes_on(number) for number in calendar[period].tolist()])
-            for strip in strips(len(day)):
-                projections[strip] += on_calendar(day[strip], ret[strip], calendar[period]) @ planes
-        return pd.Series(list(np.packbits(projections > 0, axis=1).view(np.int64)))
-
-    return series.select("ticker", signature("day", "ret").alias("words"))
-
-
-def _band_masks(tickers: int, disagreement: float, miss_rate: float, seed: int) -> list[int]:
-    """Choose the bits of each band, taken from the words in turn.
-
-    Bands are just wide enough to keep buckets small, and just many enough to meet the miss rate.
-    """
-    crowding = max(tickers / _BUCKET_SIZE, 2)
-    width = min(ceil(log(crowding) / -log(_BACKGROUND_AGREEMENT)), _WORD_BITS // 2)
-
-    def missed_in_one_word(bands: int) -> float:
-        return sum(
-            comb(_WORD_BITS, differing)
-            * disagreement**differing
-            * (1 - disagreement) ** (_WORD_BITS - differing)
-            * (1 - comb(_WORD_BITS - differing, width) / comb(_WORD_BITS, width)) ** bands
-            for differing in range(_WORD_BITS + 1)
-        )
-
-    per_word = next(bands for bands in count(1) if missed_in_one_word(bands) ** _WORDS <= miss_rate)
-    chosen = np.tile(np.arange(_WORD_BITS) < width, (per_word * _WORDS, 1))
-    shuffled = np.random.default_rng(seed).permuted(chosen, axis=1)
-    return np.packbits(shuffled, axis=1).view(np.int64).ravel().tolist()
-
-
-def _candidates(
-    signatures: DataFrame, masks: list[int], disagreement: float, part_size: int
-) -> DataFrame:
-    """Pairs with close signatures, each reported by the first band in which it shares a bucket."""
-    bits = _WORDS * _WORD_BITS
-    max_distance = ceil(bits * disagreement + 3 * sqrt(bits * disagreement * (1 - disagreement)))
-    all_masks = f"array({', '.join(f'{mask}L' for mask in masks)})"
-    word = f"words[position % {_WORDS}]"
-    buckets = signatures.selectExpr(
-        "*",
-        f"posexplode_outer(transform({all_masks}, (mask, position) -> {word} & mask))"
-        " AS (band, bucket)",
-    )
-    tiles = split_into_tiles(buckets, ["band", "bucket"], "ticker", part_size)
-    distance = " + ".join(f"bit_count(a.words[{at}] ^ b.words[{at}])" for at in range(_WORDS))
-    met_before = (
-        f"exists(sequence(0, band), position -> position < band"
-        f" AND (a.{word} ^ b.{word}) & {all_masks}[position] = 0)"
-    )
-    return (
-        tiles.alias("a")
-        .join(tiles.alias("b").hint("merge"), ["bucket", "band", "low_part", "high_part"])
-        .where("a.ticker < b.ticker AND (a.part != b.part OR low_part = high_part)")
-        .where(f"{distance} <= {max_distance} AND NOT {met_before}")
-        .selectExpr("a.ticker AS ticker_a", "b.ticker AS ticker_b")
-    )
-
-
-def _measure(pairs: DataFrame, series: DataFrame, blocks: int) -> DataFrame:
-    """Add the exact similarity. Pairs are tiled so that a series serves many of them per copy."""
-
-    def similarities(tile: pd.DataFrame) -> pd.DataFrame:
-        matrix = on_calendar(tile.day, tile.ret, calendar_of(tile.day))
-        left = np.repeat(np.arange(len(tile)), tile.partners.map(len))
-        right = pd.Index(tile.ticker).get_indexer(np.concatenate(tile.partners.tolist()))
-        products = [np.vecdot(matrix[left[at]], matrix[right[at]]) for at in strips(len(left))]
-        tickers = tile.ticker.to_numpy()
-        return pd.DataFrame(
-            {
-                "ticker_a": tickers[left],
-                "ticker_b": tickers[right],
-                "similarity": np.concatenate(products).clip(max=1),
-            }
-        )
-
-    ends = pairs.selectExpr(
-        f"pmod(hash(ticker_a), {blocks}) AS block_a",
-        f"pmod(hash(ticker_b), {blocks}) AS block_b",
-        "stack(2, ticker_a, ticker_b, ticker_b, NULL) AS (ticker, partner)",
-    )
-    return (
-        ends.groupBy("block_a", "block_b", "ticker")
-        .agg(F.collect_list("partner").alias("partners"))
-        .join(series.hint("merge"), "ticker")
-        .groupBy("block_a", "block_b")
-        .applyInPandas(similarities, "ticker_a string, ticker_b string, similarity double")
-    )
+def _united(root: np.ndarray, links: np.ndarray) -> np.ndarray:
+    """Each row's least connected row, once the two rows in every column of ``links`` are joined."""
+    root, ends = root.copy(), root[links]
+    while (ends := ends[:, ends[0] != ends[1]]).size:
+        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+        while not np.array_equal(root, root[root]):
+            root = root[root]
+        ends = root[ends]
+    return root

@@ -69,12 +69,15 @@ def _slices_per_day(silver: DataFrame, rows_per_task: int) -> int:
     return ceil((largest_day or 1) / rows_per_task)
 
 
-def _rankable_features(silver: DataFrame, features: Sequence[str], slices: int) -> DataFrame:
-    """The features and their exact sort keys, stored if ranking will read them repeatedly."""
+def _rankable_features(silver: DataFrame, features: Sequence[str]) -> DataFrame:
     wanted = {name: GOLD_INDICATORS[name] for name in features}
     wanted |= {f"{name}_tiebreak": key for name, key in _TIEBREAKS.items() if name in features}
-    wide = with_indicators(silver.select(*GOLD_INPUTS), wanted).select("ticker", "dt", *wanted)
-    return materialize(wide, "ranked-features") if slices > 1 else wide
+    return with_indicators(silver.select(*GOLD_INPUTS), wanted).select("ticker", "dt", *wanted)
+
+
+def _ready_to_rank(rows: DataFrame, slices: int) -> DataFrame:
+    """Bring whole days together if they fit a task, or else store the rows for several passes."""
+    return rows.repartition("dt") if slices == 1 else materialize(rows, "ranking")
 
 
 def _one_row_per_feature(features: Sequence[str]) -> Column:
@@ -98,7 +101,7 @@ def feature_ranks(
     """The percent rank and z-score of each gold feature among all tickers of the same day."""
     slices = _slices_per_day(silver, rows_per_task)
     values = (
-        _rankable_features(silver, features, slices)
+        _ready_to_rank(_rankable_features(silver, features), slices)
         .select("dt", "ticker", _one_row_per_feature(features))
         .where("value IS NOT NULL")
     )
@@ -120,28 +123,32 @@ def feature_predictive_power(
 ) -> DataFrame:
     """Per day and feature, the Spearman correlation across tickers with their next returns."""
     slices = _slices_per_day(silver, rows_per_task)
-    rows = (
-        _rankable_features(silver, ["ret_1d", *features], slices)
-        .withColumns(
-            {
-                "next_ret": F.lead("ret_1d").over(by_ticker()),
-                "next_tiebreak": F.lead("ret_1d_tiebreak").over(by_ticker()),
-            }
-        )
+    wide = _rankable_features(silver, ["ret_1d", *features]).withColumns(
+        {
+            "next_ret": F.lead("ret_1d").over(by_ticker()),
+            "next_tiebreak": F.lead("ret_1d_tiebreak").over(by_ticker()),
+        }
+    )
+    pairs = (
+        _ready_to_rank(wide.drop("ticker").where("next_ret IS NOT NULL"), slices)
         .select("dt", "next_ret", "next_tiebreak", _one_row_per_feature(features))
-        .where("value IS NOT NULL AND next_ret IS NOT NULL")
+        .where("value IS NOT NULL")
     )
-    for value, tiebreak in [("value", "tiebreak"), ("next_ret", "next_tiebreak")]:
-        if slices > 1:
-            rows = materialize(rows, "ranked-pairs")
-        rows = (
+
+    def ranked(rows: DataFrame, value: str, tiebreak: str) -> DataFrame:
+        return (
             with_ranks(rows, ["dt", "slot"], value, tiebreak, slices)
             .withColumn(f"{value}_rank", F.col("below") + (F.col("tied") + 1) / 2)
             .drop(value, tiebreak, "below", "tied", "peers")
         )
+
+    pairs = ranked(pairs, "value", "tiebreak")
+    if slices > 1:
+        pairs = materialize(pairs, "ranking")
     spread = F.sqrt(F.var_pop("value_rank") * F.var_pop("next_ret_rank"))
     return (
-        rows.groupBy("dt", "slot")
+        ranked(pairs, "next_ret", "next_tiebreak")
+        .groupBy("dt", "slot")
         .agg(
             F.count("*").alias("ticker_count"),
             F.try_divide(F.covar_pop("value_rank", "next_ret_rank"), spread).alias("rank_corr"),

@@ -90,19 +90,24 @@ def merge_candles(rows: DataFrame) -> DataFrame:
 
 
 def sessions(quotes: DataFrame) -> DataFrame:
-    """Each ticker's unbroken spells of polling, filed under the date ``dt`` on which they end.
+    """Each ticker's unbroken spells of polling, filed under the date ``dt`` on which they end."""
+    return merge_sessions(session_pieces(quotes))
 
-    Quotes in one bucket as long as the allowed gap always share a session. They are aggregated
-    first, which leaves even the busiest ticker 48 rows a day.
+
+def session_pieces(quotes: DataFrame) -> DataFrame:
+    """Summarise buckets as long as the allowed gap, whose quotes always share a session.
+
+    This leaves even the busiest ticker only 48 rows a day to be sorted.
     """
-    pieces = quotes.groupBy("ticker", time_bucket("ts", SESSION_GAP_MINUTES)).agg(
+    bucket = time_bucket("ts", SESSION_GAP_MINUTES).alias("bucket")
+    pieces = quotes.groupBy("ticker", bucket).agg(
         F.min("ts").alias("first_ts"),
         F.max("ts").alias("last_ts"),
         F.min("price").alias("low"),
         F.max("price").alias("high"),
         F.count("*").alias("quote_count"),
     )
-    return merge_sessions(pieces)
+    return pieces.drop("bucket")
 
 
 def merge_sessions(rows: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barloom.operators import comovement, market
+from barloom.operators import comovement, correlations, market, similar_pairs
 from barloom.sources.snapshot import Snapshot
 
 
@@ -34,7 +34,7 @@ def rolling_beta(spark: SparkSession, data_dir: str) -> DataFrame:
 def watchlist_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The covariance and correlation matrices of each watchlist, one row per pair of tickers."""
     snapshot = Snapshot(spark, data_dir)
-    return comovement.watchlist_correlations(snapshot.returns(), snapshot.watchlists())
+    return correlations.watchlist_correlations(snapshot.returns(), snapshot.watchlists())
 
 
 def comoving_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,4 +44,4 @@ def comoving_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def comoving_pairs_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearly all pairs of tickers that move almost alike, found by hashing."""
-    return comovement.comoving_pairs(Snapshot(spark, data_dir).returns())
+    return similar_pairs.comoving_pairs(Snapshot(spark, data_dir).returns())

@@ -14,7 +14,7 @@ from barloom.operators import quote_rollups as rollups
 from barloom.operators.quote_log import standing_features, stands_since
 from barloom.plans.loads import Load
 from barloom.sources.keyed_table import KeyedTable
-from barloom.sources.scratch import cached, materialize
+from barloom.sources.scratch import materialize
 from barloom.streaming.batches import start_table_stream
 
 
@@ -69,9 +69,9 @@ def stream_sessions(
     def step(batch: DataFrame, load: Load) -> None:
         first_day, _ = _day_span(batch)
         within_reach = table.read().where(F.col("dt") >= F.date_sub(first_day, 1))
-        with cached(rollups.sessions(batch)) as fresh:
-            old = within_reach.join(fresh, "ticker", "left_semi")
-            table.replace(old, rollups.merge_sessions(old.unionByName(fresh)), load.tag)
+        old = within_reach.join(batch.select("ticker").distinct(), "ticker", "left_semi")
+        pieces = rollups.session_pieces(batch)
+        table.replace(old, rollups.merge_sessions(old.drop("dt").unionByName(pieces)), load.tag)
 
     return start_table_stream(quotes, table, checkpoint, step, every)
 
@@ -113,6 +113,5 @@ def _merge_into(
     merge: Callable[[DataFrame], DataFrame],
     load: Load,
 ) -> None:
-    with cached(fresh):
-        touched = stored.join(fresh, list(table.keys), "left_semi")
-        table.upsert(merge(touched.unionByName(fresh)), load.tag)
+    touched = stored.join(fresh, list(table.keys), "left_semi")
+    table.upsert(merge(touched.unionByName(fresh)), load.tag)

@@ -5,7 +5,8 @@ import pandas as pd
 import pytest
 
 from barloom.models.factor import market_factor
-from barloom.operators.comovement import comoving_groups, comoving_pairs
+from barloom.operators.comovement import comoving_groups, groups_of
+from barloom.operators.similar_pairs import comoving_pairs
 from barloom.sources.scratch import materialize
 from tests.builders import day
 
@@ -73,6 +74,11 @@ def test_hashing_finds_nearly_all_pairs_and_only_true_ones(returns, units, block
     assert found == pytest.approx({pair: true[pair] for pair in found})
 
 
+def test_hashed_pairs_can_be_grouped_too(returns):
+    groups = groups_of(returns.select("ticker").distinct(), comoving_pairs(returns))
+    assert {("CHAIN07", "CHAIN00", 8), ("COPY9", "COPY0", 12)} <= set(groups.collect())
+
+
 @pytest.mark.parametrize("one_pass_days", [0, 1000], ids=["iterated", "one-pass"])
 def test_the_factor_is_the_first_singular_vector(returns, table, units, one_pass_days):
     loadings = units.T @ np.linalg.svd(units, full_matrices=False).U[:, 0]

@@ -11,7 +11,7 @@ from barloom.functions.medians import exact_medians
 from barloom.functions.ranking import with_ranks
 from barloom.functions.skew import salted_join
 from barloom.operators import market
-from barloom.operators.comovement import watchlist_correlations
+from barloom.operators.correlations import watchlist_correlations
 from barloom.operators.quote_log import rolling_quote_features
 from barloom.operators.selection import keep_tickers
 from tests.compare import assert_same_rows
