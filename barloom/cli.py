@@ -9,6 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from barloom.operators.bar_feed import check_bars, check_history_files
+from barloom.operators.contracts import ContractViolation
 from barloom.operators.features import silver_bars
 from barloom.operators.quote_feed import QUOTE_SOURCE
 from barloom.plans.catalog import describe_bronze, publish_views
@@ -64,7 +65,10 @@ def named_queries() -> dict[str, Query]:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command, then show its result or write it to a new folder."""
     args = _parser().parse_args(argv)
-    result = args.command(build_session(args.master), args)
+    try:
+        result = args.command(build_session(args.master), args)
+    except ContractViolation as violation:
+        raise SystemExit(f"nothing was loaded; {violation}") from violation
     if result is None:
         return
     if args.output:
@@ -146,8 +150,9 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load landed files as they arrive."""
     warehouse, (landing, start) = _warehouse(spark, args), _INGEST_STREAMS[args.job]
     files = landing(args.landing, args.format) if args.format else landing(args.landing)
+    rows = files.stream(spark, args.batch_bytes)
     checkpoint = f"{warehouse.root}/checkpoints/{args.job}"
-    start(files.stream(spark), warehouse, checkpoint, args.every).awaitTermination()
+    start(rows, warehouse, checkpoint, args.every).awaitTermination()
 
 
 def _follow(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -234,6 +239,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("job", choices=_INGEST_STREAMS)
     stream.add_argument("--landing", required=True, help="the folder to watch")
     stream.add_argument("--format", choices=FILE_FORMATS, help="by default JSON only for quotes")
+    stream.add_argument("--batch-bytes", type=int, help="how much input to take in one batch")
     follow = command("follow", _follow, store, trigger)
     follow.add_argument("table", choices=["signals", *_QUOTE_STREAMS])
     command("sql", _sql, store).add_argument("statement")

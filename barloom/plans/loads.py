@@ -75,14 +75,15 @@ def admit(
     warehouse: Warehouse, checked: Checked, load: Load | None = None, strict: bool = False
 ) -> LoadSummary:
     """Begin a load: count its rows and quarantine the invalid ones, or fail if ``strict``."""
+    if strict:
+        checked.require_valid()
+    warehouse.settle(checked.feed)
     load = load or Load.now(warehouse.spark)
     time = "dt" if "dt" in checked.rows.columns else "ts"
     day = F.when(F.col("reasons").isNull(), F.col(time).cast("date"))
     counts = checked.rows.agg(F.count("*"), F.count("reasons"), F.min(day), F.max(day))
     summary = LoadSummary(load, *counts.first())
     if summary.rejected:
-        if strict:
-            checked.require_valid()
         rejected = load.stamped(checked.rejected)
         if load.resumed:
             written = warehouse.quarantined(checked.feed, rejected.schema)

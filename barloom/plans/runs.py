@@ -41,6 +41,8 @@ class RunRequest:
     bar_commits: int = 1
 
     def __post_init__(self) -> None:
+        if self.end < self.start:
+            raise ValueError(f"the date range ends on {self.end}, before it starts")
         if self.bar_commits < 1:
             raise ValueError("a run needs at least one commit for its bars")
 

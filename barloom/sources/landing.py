@@ -30,12 +30,14 @@ FILE_FORMATS = tuple(_READ_OPTIONS)
 class Landing:
     """Landed files of one feed. The schema is always declared, never inferred.
 
-    A field that cannot be read as its type becomes null, and so is quarantined by the contract.
+    A record that does not fit the schema fails the job, since without a ticker and a date it would
+    drop out of a run unnoticed. If ``lenient``, its unreadable fields become null instead.
     """
 
     path: str
     schema: StructType
     file_format: str = "parquet"
+    lenient: bool = False
 
     def __post_init__(self) -> None:
         if self.file_format not in FILE_FORMATS:
@@ -58,12 +60,11 @@ class Landing:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All rows landed so far."""
-        options = _READ_OPTIONS[self.file_format]
-        return spark.read.load(self.path, self.file_format, self.schema, **options)
+        return spark.read.load(self.path, self.file_format, self.schema, **self._read_options())
 
     def stream(self, spark: SparkSession, max_bytes_per_batch: int | None = None) -> DataFrame:
         """The rows as a stream, the oldest files first."""
-        reader = spark.readStream.options(**_READ_OPTIONS[self.file_format])
+        reader = spark.readStream.options(**self._read_options())
         if max_bytes_per_batch:
             reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
         return reader.load(self.path, self.file_format, self.schema)
@@ -72,3 +73,7 @@ class Landing:
         """Add rows as new files."""
         options = _WRITE_OPTIONS[self.file_format]
         rows.select(*self.schema.names).write.save(self.path, self.file_format, "append", **options)
+
+    def _read_options(self) -> dict[str, str]:
+        mode = "PERMISSIVE" if self.lenient else "FAILFAST"
+        return {**_READ_OPTIONS[self.file_format], "mode": mode}

@@ -103,17 +103,25 @@ class Warehouse:
         files.seal(self.spark, folder)
         self._declare_bars(self.bars_table, folder)
 
+    def settle(self, feed: str) -> None:
+        """Conclude any append of the feed's rows that was killed, before loading more of them."""
+        files.settle(self.spark, self.quotes_folder if feed == "quotes" else self.bars_folder)
+        files.settle(self.spark, self._quarantine_folder(feed))
+
     def quarantine(self, feed: str, rows: DataFrame) -> None:
         """Append rejected rows to the feed's quarantine."""
-        rows.write.mode("append").parquet(f"{self.root}/quarantine/{feed}")
+        rows.write.mode("append").parquet(self._quarantine_folder(feed))
 
     def quarantined(self, feed: str, schema: StructType | None = None) -> DataFrame:
         """The rejected rows of a feed. With a ``schema``, a feed without any reads as empty."""
-        folder = f"{self.root}/quarantine/{feed}"
+        folder = self._quarantine_folder(feed)
         if schema and not files.exists(self.spark, folder):
             return no_rows(self.spark, schema)
         return self.spark.read.load(folder, "parquet", schema)
 
+    def _quarantine_folder(self, feed: str) -> str:
+        return f"{self.root}/quarantine/{feed}"
+
     def _current(self, table: str) -> DataFrame:
         self.spark.catalog.refreshTable(table)
         return self.spark.table(table)

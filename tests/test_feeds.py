@@ -1,5 +1,6 @@
 """Parsing and checking the landed feeds. The broken replies and files are made up for the tests."""
 
+from dataclasses import replace
 from math import inf, nan
 
 import pytest
@@ -211,3 +212,11 @@ def test_landed_rows_survive_each_format(spark, awkward, tmp_path, table, file_f
     landing = Landing(str(tmp_path), rows.schema, file_format)
     landing.land(rows)
     assert_same_rows(landing.read(spark), rows)
+
+
+def test_a_damaged_landed_record_never_vanishes(spark, tmp_path):
+    (tmp_path / "cut-off.json").write_text('{"ticker":"A","payl')
+    landing = Landing.quotes(str(tmp_path))
+    with pytest.raises(Exception, match="MALFORMED_RECORD"):
+        landing.read(spark).collect()
+    assert check_quotes(replace(landing, lenient=True).read(spark)).rejected.count() == 1

@@ -1,7 +1,9 @@
 """Loads, corrections and the stored features."""
 
+import shutil
 from datetime import datetime
 from math import nan
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,6 +16,7 @@ from barloom.operators.revisions import restated_features
 from barloom.plans.corrections import rebuild_histories, upsert_latest_bars
 from barloom.plans.loads import Load, load_bars, load_quotes, load_whole_downloads
 from barloom.plans.refresh import catch_up_features, refresh_features, store_features
+from barloom.sources.warehouse import trial_warehouse
 from tests.builders import (
     STORED_AT,
     bar,
@@ -57,6 +60,25 @@ def test_a_resumed_load_completes_a_partly_written_one(spark, warehouse):
     assert (warehouse.quotes().count(), warehouse.quarantined("quotes").count()) == (1 + 3, 1 + 2)
 
 
+def test_files_left_by_a_killed_load_are_not_stored_twice(spark, warehouse):
+    quotes = check_quotes(replies(spark, reply("A", '{"c":1}'), reply("A", None)))
+    downloads = check_bars(history(spark, landed(1, "A", 0, 5.0)))
+    with trial_warehouse(spark) as finished:
+        load_quotes(finished, quotes, LOAD)
+        load_bars(finished, downloads, LOAD)
+    # A job that is killed after its tasks end, but before it commits, leaves its files like this.
+    source, target = (Path(x.root.removeprefix("file:")) for x in (finished, warehouse))
+    for file in source.rglob("*.parquet"):
+        task = target / file.parent.relative_to(source) / "_temporary/0/task_1_0001_m_000000"
+        task.mkdir(parents=True, exist_ok=True)
+        shutil.copy(file, task)
+
+    load_quotes(warehouse, quotes, Load(LOAD.stamp, resumed=True))
+    load_bars(warehouse, downloads)
+    tables = [warehouse.quotes(), warehouse.quarantined("quotes"), warehouse.bars()]
+    assert [table.count() for table in tables] == [1, 1, 1]
+
+
 def test_the_first_write_wins_even_if_it_is_unusable(spark, warehouse):
     warehouse.append_bars(bars(spark, bar("A", 0, 0)))
     rows = history(

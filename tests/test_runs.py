@@ -65,6 +65,12 @@ def test_a_strict_run_checks_the_bars_before_it_writes_the_quotes(warehouse, run
     assert warehouse.quotes().isEmpty()
 
 
+@pytest.mark.parametrize("mistake", [{"end": day(0)}, {"bar_commits": 0}])
+def test_a_request_that_could_load_no_bar_is_refused(run_request, mistake):
+    with pytest.raises(ValueError):
+        replace(run_request, **mistake)
+
+
 def test_views_follow_bronze_without_being_defined_again(spark, warehouse):
     publish_views(warehouse)
     publish_views(warehouse)
