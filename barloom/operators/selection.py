@@ -48,13 +48,15 @@ def keep_tickers(
     return kept.select(*rows.columns)
 
 
-def pruned_to(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """At least the rows of the tickers in ``wanted``, ahead of a join that picks them exactly.
+def may_join(batch: DataFrame) -> Column:
+    """A filter to put before a join with ``batch``: its tickers if they are few, or else all.
 
-    Unlike a join, a filter skips whole buckets, so a small batch need not scan a large table.
+    Unlike the join, a filter skips whole buckets, so a small batch need not scan a large table.
     """
-    few = ticker_table(rows.sparkSession, wanted).take(MAX_FILTER_TICKERS + 1)
-    return rows if len(few) > MAX_FILTER_TICKERS else keep_tickers(rows, [x.ticker for x in few])
+    few = ticker_table(batch.sparkSession, batch).take(MAX_FILTER_TICKERS + 1)
+    if len(few) > MAX_FILTER_TICKERS:
+        return F.lit(True)
+    return F.col("ticker").isin([row.ticker for row in few])
 
 
 def in_range(day: Column, start: date, end: date) -> Column:

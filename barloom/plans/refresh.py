@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from barloom.operators.features import gold_features, silver_bars
 from barloom.operators.revisions import restated_features
-from barloom.operators.selection import Tickers, keep_tickers, pruned_to
+from barloom.operators.selection import Tickers, keep_tickers, may_join
 from barloom.schemas import BAR_KEY
 from barloom.sources.scratch import cached
 from barloom.sources.warehouse import Warehouse
@@ -25,7 +25,7 @@ def refresh_features(warehouse: Warehouse, inserted: DataFrame) -> None:
         store_features(warehouse)
         return
     with cached(inserted.select(*BAR_KEY)) as keys:
-        history = pruned_to(silver_bars(warehouse.bars()), keys)
+        history = silver_bars(warehouse.bars()).where(may_join(keys))
         warehouse.stored_features.upsert(restated_features(history, keys))
 
 

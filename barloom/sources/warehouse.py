@@ -37,6 +37,7 @@ class Warehouse:
         self.gold_view = f"{prefix}gold.features"
         self.quotes_folder = f"{self.root}/bronze/quotes"
         self._bar_generations = f"{self.root}/bronze/ohlcv"
+        self._declared_generation: str | None = None
         self.stored_features = KeyedTable(
             spark, f"{self.root}/gold/features_stored", GOLD_FEATURES, BAR_KEY
         )
@@ -54,7 +55,8 @@ class Warehouse:
             first = self._next_generation(buckets or self.spark.sparkContext.defaultParallelism)
             files.seal(self.spark, first)
         self._declare(self.quotes_table, BRONZE_QUOTES, self.quotes_folder)
-        self._declare_bars(self.bars_table, self.bars_folder)
+        self._declared_generation = None
+        self._follow_generation()
         return self
 
     @property
@@ -71,6 +73,7 @@ class Warehouse:
 
     def bars(self) -> DataFrame:
         """The bronze bars as they are now."""
+        self._follow_generation()
         return self._current(self.bars_table)
 
     def append_quotes(self, quotes: DataFrame) -> None:
@@ -80,7 +83,7 @@ class Warehouse:
 
     def append_bars(self, bars: DataFrame) -> None:
         """Append stamped bars whose keys the caller knows to be unique and not yet stored."""
-        self._insert_bars(bars, self.bars_table, self.bars_folder)
+        self._insert_bars(bars, self.bars_table, self._follow_generation())
 
     def take_over(self, quotes: DataFrame | None = None, bars: DataFrame | None = None) -> None:
         """Fill new tables with the rows of another bronze layer, unchanged."""
@@ -101,7 +104,7 @@ class Warehouse:
         finally:
             self.spark.sql(f"DROP TABLE {staging}")
         files.seal(self.spark, folder)
-        self._declare_bars(self.bars_table, folder)
+        self._follow_generation()
 
     def settle(self, feed: str) -> None:
         """Conclude any append of the feed's rows that was killed, before loading more of them."""
@@ -137,6 +140,14 @@ class Warehouse:
         number = int(names[-1].partition("-")[0]) + 1 if names else 0
         return f"{self._bar_generations}/{number:06d}-buckets-{buckets}"
 
+    def _follow_generation(self) -> str:
+        """Point the bars table at the newest folder, which another session may have written."""
+        folder = self.bars_folder
+        if folder != self._declared_generation:
+            self._declare_bars(self.bars_table, folder)
+            self._declared_generation = folder
+        return folder
+
     def _declare_bars(self, table: str, folder: str) -> None:
         buckets = _bucket_count(folder)
         layout = f"CLUSTERED BY (ticker) SORTED BY (ticker, dt) INTO {buckets} BUCKETS"

@@ -77,8 +77,12 @@ def stream_sessions(
 
 
 def alert_basis(silver: DataFrame) -> DataFrame:
-    """The closes and volatilities that `stream_move_alerts` compares with, computed once."""
-    return materialize(standing_features(silver, ["vol_20d"]).drop("volume"), "alert-basis")
+    """The closes and volatilities that `stream_move_alerts` compares with.
+
+    They are computed once, and stored in date order so that a batch can skip the older ones.
+    """
+    basis = standing_features(silver, ["vol_20d"]).drop("volume")
+    return materialize(basis.sortWithinPartitions("next_dt"), "alert-basis")
 
 
 def stream_move_alerts(

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from barloom.operators.features import GOLD_INDICATORS, silver_bars
 from barloom.operators.revisions import restated_features
 from barloom.operators.screens import SIGNALS, signals
-from barloom.operators.selection import pruned_to
+from barloom.operators.selection import may_join
 from barloom.plans.loads import Load
 from barloom.schemas import BAR_KEY
 from barloom.sources.keyed_table import KeyedTable
@@ -31,9 +31,10 @@ def stream_signals(
     """
 
     def step(batch: DataFrame, load: Load) -> None:
-        history = pruned_to(silver_bars(bars.read(table.spark)), batch)
+        touched = may_join(batch)
+        history = silver_bars(bars.read(table.spark)).where(touched)
         with cached(restated_features(history, silver_bars(batch), _SCREENED)) as restated:
-            outdated = table.read().join(restated, BAR_KEY, "left_semi")
+            outdated = table.read().where(touched).join(restated, BAR_KEY, "left_semi")
             table.replace(outdated, signals(restated), load.tag)
 
     return start_table_stream(bars.stream(table.spark), table, checkpoint, step, every)

@@ -34,6 +34,27 @@ def test_hand_worked_series(spark):
     assert got["rsi_14"] == [None, None, 50, 50, 66.67, 75.12]
 
 
+def test_values_where_the_frames_fill_up(spark):
+    numbers = range(1, 206)
+    closes, volumes = [100 + 7 * n % 13 + n for n in numbers], [1000 + n % 7 * 100 for n in numbers]
+    rows = gold(spark, *series("A", closes, volumes, start=1))
+    expected = {
+        10: (0.062444, 111.5, 111.5, 111.3543, 0.1589, 57.57),
+        11: (0.061938, 112.5455, 112.5455, 112.8923, 0.6444, 62.6),
+        14: (0.060387, 113.5714, 113.5714, 115.9167, -1.4454, 59.16),
+        15: (0.059644, 113.7333, 113.7333, 116.1484, -0.9037, 56.03),
+        20: (0.058294, 116.4, 116.4, 121.3897, 1.4388, 62.8),
+        21: (0.057824, 116.8095, 116.8095, 121.4924, -1.5126, 55.85),
+        22: (0.057542, 117.5455, 117.5455, 122.8906, -0.9811, 62.69),
+        50: (0.046184, 131.62, 131.62, 151.8906, -0.9811, 62.41),
+        51: (0.045568, 132.6, 132.1176, 153.6613, -0.4756, 55.53),
+        200: (0.02256, 281.48, 206.485, 301.4923, 0.5367, 62.07),
+        201: (0.022516, 282.46, 207.465, 301.7293, 1.0854, 55.08),
+    }
+    got = {row.dt: tuple(map(float, row[-6:])) for row in rows.dropna(subset="ret_5d").collect()}
+    assert {number: got[day(number)] for number in expected} == expected
+
+
 def test_one_way_and_flat_series_have_null_features(spark):
     flat = series("FLAT", [10, 10, 10], [0, 0, 0])
     rows = gold(spark, *series("UP", [10, 11, 12]), *series("DOWN", [12, 11, 10]), *flat)

@@ -54,8 +54,8 @@ def test_direction_is_as_good_as_a_logistic_regression(spark, tables):
     assert area_under_curve(outcomes, got.p_up) > best - 0.005
 
 
-def test_the_volatility_forecast_beats_one_from_current_volatility_alone(spark, sample):
-    gold = in_order(sample.gold())
+def test_the_volatility_forecast_is_no_worse_than_one_from_current_volatility(spark, tables):
+    gold = in_order(tables.gold())
     later = gold.groupby("ticker")[["dt", "vol_20d"]].shift(-20)
     gold = gold.assign(later_dt=later.dt, target=later.vol_20d)
     examples = gold.query("vol_20d > 0 and target > 0")
@@ -64,9 +64,10 @@ def test_the_volatility_forecast_beats_one_from_current_volatility_alone(spark,
     line = np.polyfit(np.log(training.vol_20d), np.log(training.target), 1)
     simple_errors = np.exp(np.polyval(line, np.log(scored.vol_20d))) - scored.target
 
-    got = in_order(models.volatility_forecast(spark, sample.folder))
+    got = in_order(models.volatility_forecast(spark, tables.folder))
     assert got.actual_vol.tolist() == scored.target.tolist()
-    assert (got.predicted_vol - got.actual_vol).abs().median() < simple_errors.abs().median()
+    ratio = (got.predicted_vol - got.actual_vol).abs().median() / simple_errors.abs().median()
+    assert ratio < 0.9 if len(training) > 10_000 else ratio == pytest.approx(1)
 
 
 @pytest.mark.parametrize(

@@ -8,7 +8,9 @@ from barloom.operators import features, revisions, screens, trends
 from barloom.operators.bar_feed import check_bars, first_arrivals, unseen_bars
 from barloom.operators.market import top_movers
 from barloom.operators.quote_feed import check_quotes
+from barloom.operators.selection import may_join
 from barloom.plans.catalog import publish_views
+from tests.builders import bar, bars
 from tests.compare import physical_plan
 
 
@@ -79,5 +81,23 @@ def test_top_movers_are_cut_down_before_the_shuffle_by_day(sample):
     assert re.search(r"WindowGroupLimit .* Partial", physical_plan(top_movers(sample.silver())))
 
 
+@pytest.mark.parametrize(
+    "operator", [features.gold_features, features.features_by_length, features.high_low_features]
+)
+def test_generated_methods_are_small_enough_for_the_jvm_to_compile(spark, sample, operator, capsys):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        operator(sample.silver()).explain("codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, sizes)) < 8000
+
+
+def test_a_small_batch_reads_only_its_own_bucket(spark, warehouse):
+    history = warehouse.bars().where(may_join(bars(spark, bar("A", 0, 1))))
+    assert "SelectedBucketsCount: 1 out of" in physical_plan(features.gold_features(history))
+
+
 def test_a_reply_is_parsed_once(sample):
     assert physical_plan(check_quotes(sample.quote_payloads()).valid).count("from_json") == 1

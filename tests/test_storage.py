@@ -42,6 +42,14 @@ def test_a_warehouse_is_found_again_with_its_own_buckets(spark, tmp_path):
         forget(warehouse)
 
 
+def test_an_append_follows_a_replacement_made_through_another_catalog(spark, warehouse):
+    other = Warehouse(spark, warehouse.root, prefix="other_").create()
+    other.replace_bars(bars(spark, bar("A", 0, 1)))
+    warehouse.append_bars(bars(spark, bar("B", 0, 1)))
+    assert tuples(warehouse.bars(), "ticker") == tuples(other.bars(), "ticker") == [("A",), ("B",)]
+    forget(other)
+
+
 def test_a_failed_replacement_leaves_the_bars_as_they_were(spark, warehouse):
     warehouse.append_bars(bars(spark, bar("A", 0, 1)))
     with pytest.raises(PySparkException):
