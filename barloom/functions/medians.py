@@ -1,121 +1,66 @@
 """Exact medians of a few very large groups.
 
-Spark's own ``median`` gathers all values of a group in one task. Here a quantile sketch brackets
-the middle instead. The bracket is narrowed until few values lie strictly inside it, and only those
-are sorted; the values outside it and on its ends are merely counted.
+Spark's own ``median`` gathers all values of a group in one task. Here each pass only counts values
+into the bins of a histogram, and the next pass divides the one bin that holds the middle.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barloom.sources.scratch import materialize
 
 MAX_GROUPS = 10_000
-MAX_SORTED_VALUES = 500_000
-
-# A bracket spans at most five of these steps, so each pass leaves about a 200th of the values.
-_STEPS = 1000
-_ACCURACY = 4 * _STEPS
-_BRACKET_SHARE = 6 / _STEPS
 
 
 def exact_medians(
-    rows: DataFrame,
-    group: Sequence[str],
-    value: str,
-    extra: Mapping[str, Column] | None = None,
-    max_sorted_values: int = MAX_SORTED_VALUES,
+    rows: DataFrame, group: Sequence[str], value: str, bins: int = 20_000
 ) -> DataFrame:
-    """Per group, the ``count`` and ``median`` of a finite double, beside ``extra`` aggregates.
+    """The ``median`` of a finite double per group.
 
-    ``rows`` is read several times, so it should be cheap to read, and must hold no nulls.
+    ``rows`` is usually read two to four times, so it should be cheap to read. It may hold no nulls.
     """
-    extra = extra or {}
-    edges = F.percentile_approx(value, [0.5 - 2 / _STEPS, 0.5 + 2 / _STEPS], _ACCURACY)
-    summary = rows.groupBy(*group).agg(
-        F.count("*").alias("count"),
-        edges[0].alias("_low"),
-        edges[1].alias("_high"),
-        (F.count("*") * _BRACKET_SHARE).alias("_inside_at_most"),
-        *(aggregate.alias(name) for name, aggregate in extra.items()),
-    )
-    brackets = summary = materialize(summary, "median-brackets")
-    while _most_values_inside(brackets) > max_sorted_values:
-        brackets = materialize(_narrowed(rows, brackets, group, value), "median-brackets")
-
-    tallies = _tallies(rows, brackets, group, value, F.sort_array(F.collect_list(_inside(value))))
-    lower, upper = (_value_at(rank) for rank in _middle_ranks())
-    medians = tallies.select(*group, ((lower + upper) / 2).alias("median"))
-    return medians.join(F.broadcast(summary), list(group)).select(*group, "count", "median", *extra)
-
-
-def _most_values_inside(brackets: DataFrame) -> float:
-    groups, most = brackets.agg(F.count("*"), F.max("_inside_at_most")).first()
-    if groups > MAX_GROUPS:
-        raise ValueError(f"{groups} groups are too many to broadcast; the limit is {MAX_GROUPS}")
-    return most or 0
-
-
-def _middle_ranks() -> tuple[Column, Column]:
-    return F.expr("(count + 1) div 2"), F.expr("count div 2 + 1")
-
-
-def _inside(value: str) -> Column:
-    return F.expr(f"IF({value} > _low AND {value} < _high, {value}, NULL)")
-
-
-def _tallies(
-    rows: DataFrame, brackets: DataFrame, group: Sequence[str], value: str, inside: Column
-) -> DataFrame:
-    """Count the values up to either end of the bracket, and summarise those inside it."""
-    number, low, high = F.col(value), F.col("_low"), F.col("_high")
-    return (
-        rows.join(F.broadcast(brackets.select(*group, "_low", "_high")), list(group))
-        .groupBy(*group)
-        .agg(
-            F.count("*").alias("count"),
-            F.first(low).alias("_first"),
-            F.first(high).alias("_last"),
-            F.count_if(number < low).alias("_below_low"),
-            F.count_if(number <= low).alias("_up_to_low"),
-            F.count_if(number < high).alias("_below_high"),
-            F.count_if(number <= high).alias("_up_to_high"),
-            F.max(F.when(number < low, number)).alias("_previous"),
-            F.min(F.when(number > high, number)).alias("_next"),
-            inside.alias("_inside"),
+    group, number = list(group), F.col(value)
+    # The arc tangent keeps the order of values whose range is not known yet, and bounds it.
+    first_bin = F.width_bucket(F.atan(number), F.lit(-2), F.lit(2), bins)
+    unknown = {"_count": F.lit(None).cast("long"), "_below": F.lit(0)}
+    brackets = _middle_bins(rows.withColumns(unknown), group, number, first_bin)
+    while True:
+        brackets = materialize(brackets, "median-brackets")
+        groups, settled = brackets.agg(F.count("*"), F.count("median")).first()
+        if settled == groups:
+            return brackets.select(*group, "median")
+        if groups > MAX_GROUPS:
+            raise ValueError(f"{groups} groups are too many to broadcast")
+        unsettled = F.broadcast(brackets.where("median IS NULL"))
+        inside = rows.join(unsettled, group).where(number.between(F.col("_low"), F.col("_high")))
+        next_bin = F.when(F.col("_size") <= bins, number).otherwise(
+            F.width_bucket(number, "_low", "_high", bins)
         )
-    )
-
+        narrowed = _middle_bins(inside, group, number, next_bin)
+        brackets = brackets.where("median IS NOT NULL").unionByName(narrowed)
 
-def _narrowed(rows: DataFrame, brackets: DataFrame, group: Sequence[str], value: str) -> DataFrame:
-    """Move both ends to the nearest quantiles of the inside that still enclose the middle."""
-    fractions = F.expr(f"array({', '.join(f'{step / _STEPS}D' for step in range(_STEPS + 1))})")
-    quantiles = F.percentile_approx(_inside(value), fractions, _ACCURACY)
-    inside = F.greatest(F.col("_below_high") - F.col("_up_to_low"), F.lit(1))
-    lower, upper = ((rank - F.col("_up_to_low")) / inside * _STEPS for rank in _middle_ranks())
 
-    def end(step: Column, unchanged: str) -> Column:
-        return F.coalesce(F.get("_inside", step.try_cast("int")), unchanged)
+def _middle_bins(rows: DataFrame, group: list[str], number: Column, bin_of: Column) -> DataFrame:
+    """Per group, the bin that holds the middle, or the median if that settles it.
 
-    return _tallies(rows, brackets, group, value, quantiles).select(
-        *group,
-        end(F.least(F.floor(lower) - 1, F.lit(_STEPS)), "_first").alias("_low"),
-        end(F.greatest(F.ceil(upper) + 1, F.lit(0)), "_last").alias("_high"),
-        (inside * _BRACKET_SHARE).alias("_inside_at_most"),
+    ``_count`` is the size of the whole group and ``_below`` the number of values under the bracket.
+    The median is settled if the bin has one distinct value, or the middle falls between two bins.
+    """
+    in_order = Window.partitionBy(*group).orderBy("_low")
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    histogram = rows.groupBy(*group, "_count", "_below", bin_of.alias("_bin")).agg(
+        F.count("*").alias("_size"), F.min(number).alias("_low"), F.max(number).alias("_high")
     )
-
-
-def _value_at(rank: Column) -> Column:
-    """The value with this rank. In a small group the bracket may miss it by one place."""
-    return (
-        F.when(rank <= F.col("_below_low"), F.col("_previous"))
-        .when(rank <= F.col("_up_to_low"), F.col("_first"))
-        .when(
-            rank <= F.col("_below_high"),
-            F.get("_inside", (rank - F.col("_up_to_low") - 1).try_cast("int")),
-        )
-        .when(rank <= F.col("_up_to_high"), F.col("_last"))
-        .otherwise(F.col("_next"))
+    middle = histogram.withColumns(
+        {
+            "_count": F.coalesce("_count", F.sum("_size").over(whole)),
+            "_below": F.col("_below") + F.sum("_size").over(in_order) - F.col("_size"),
+        }
+    ).where("_count BETWEEN 2 * _below AND 2 * (_below + _size)")
+    lower, upper = F.min("_high"), F.max("_low")
+    return middle.groupBy(*group).agg(
+        *(F.min(name).alias(name) for name in ("_count", "_below", "_size", "_low", "_high")),
+        F.when(lower <= upper, (lower + upper) / 2).alias("median"),
     )

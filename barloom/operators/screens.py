@@ -159,15 +159,14 @@ def signal_forward_returns(gold: DataFrame, horizons: Sequence[int] = (1, 5, 20)
         .select("signal", F.inline(F.array(*returns)))
         .where("signal IS NOT NULL AND ret IS NOT NULL")
     )
-    summary = exact_medians(
-        events,
-        ["signal", "horizon"],
-        "ret",
-        extra={
-            "mean_ret": F.avg("ret"),
-            "up_share": F.avg((F.col("ret") > 0).cast("double")),
-        },
-    )
-    return summary.selectExpr(
-        "signal", "horizon", "count AS event_count", "mean_ret", "median AS median_ret", "up_share"
+    group = ["signal", "horizon"]
+    return (
+        events.groupBy(*group)
+        .agg(
+            F.count("*").alias("event_count"),
+            F.avg("ret").alias("mean_ret"),
+            (F.count_if(F.col("ret") > 0) / F.count("*")).alias("up_share"),
+        )
+        .join(exact_medians(events, group, "ret").withColumnRenamed("median", "median_ret"), group)
+        .select(*group, "event_count", "mean_ret", "median_ret", "up_share")
     )

@@ -6,7 +6,7 @@ tickers that agree on a whole band, and so share its bucket, are ever compared.
 """
 
 from itertools import count
-from math import acos, ceil, comb, log, pi, sqrt
+from math import acos, ceil, comb, pi, sqrt
 
 import numpy as np
 import pandas as pd
@@ -22,9 +22,8 @@ _WORDS = 16
 _WORD_BITS = 64
 _BITS = _WORDS * _WORD_BITS
 
-# How often unrelated tickers agree on a bit, given that they share the market's moves.
-_BACKGROUND_AGREEMENT = 0.6
-_USUAL_BUCKET_SIZE = 32
+# Comparing a signature with this many others costs about as much as shuffling it once more.
+_USUAL_BUCKET_SIZE = 48
 _BUCKET_PART_SIZE = 2048
 
 
@@ -47,7 +46,7 @@ def comoving_pairs(
     tickers, days = series.agg(F.count("*"), span).first()
     signatures = materialize(_signatures(series, seed), "signatures")
     disagreement = acos(threshold) / pi
-    masks = _band_masks(tickers, disagreement, miss_rate, seed)
+    masks = _band_masks(_band_width(signatures, tickers), disagreement, miss_rate, seed)
     candidates = _candidates(signatures, masks, disagreement, block_size or _BUCKET_PART_SIZE)
     block_size = block_size or series_per_block(series.sparkSession, tickers, days or 1)
     measured = _measure(candidates, series, blocks=tickers // block_size + 1)
@@ -72,13 +71,17 @@ def _signatures(series: DataFrame, seed: int) -> DataFrame:
     return series.select("ticker", signature("day", "ret").alias("words"))
 
 
-def _band_masks(tickers: int, disagreement: float, miss_rate: float, seed: int) -> list[int]:
-    """Choose the bits of each band, taken from the words in turn.
+def _band_width(signatures: DataFrame, tickers: int) -> int:
+    """Just enough bits to keep buckets small, though the market makes all tickers a bit alike."""
+    bits = (F.expr(f"coalesce(avg(getbit(words[0], {bit})), 0)") for bit in range(_WORD_BITS))
+    ones = np.array(signatures.agg(*bits).first())
+    agreement = np.mean(ones**2 + (1 - ones) ** 2)
+    widths = range(1, _WORD_BITS // 2 + 1)
+    return next((n for n in widths if tickers * agreement**n <= _USUAL_BUCKET_SIZE), widths[-1])
 
-    Bands are just wide enough to keep buckets small, and just many enough to meet the miss rate.
-    """
-    crowding = max(tickers / _USUAL_BUCKET_SIZE, 2)
-    width = min(ceil(log(crowding) / -log(_BACKGROUND_AGREEMENT)), _WORD_BITS // 2)
+
+def _band_masks(width: int, disagreement: float, miss_rate: float, seed: int) -> list[int]:
+    """Just enough bands to meet the miss rate, each taking its bits from the next word in turn."""
 
     def missed_in_one_word(bands: int) -> float:
         return sum(

@@ -94,13 +94,14 @@ def test_slices_spread_a_single_group_in_which_half_the_values_tie(spark, as_on_
     assert_same_rows(sliced, with_ranks(rows, ["day"], "value", "tiebreak"))
 
 
-@pytest.mark.parametrize("max_sorted_values", [1, 10**6])
-def test_medians_are_exact(spark, max_sorted_values):
+@pytest.mark.parametrize("bins", [16, 20_000])
+def test_medians_are_exact(spark, bins):
     random = Random(3)
     groups = {
         **{str(n): [random.gauss(0, 1) for _ in range(n)] for n in (1, 2, 3, 4, 249, 500, 502)},
         "large": [random.paretovariate(0.3) for _ in range(60_000)],
         "large and odd": [random.random() for _ in range(20_001)],
+        "far from zero": [1e18 + 128.0 * random.randrange(5000) for _ in range(3000)],
         "tie in the middle": [random.choice([0.0, random.gauss(0, 1)]) for _ in range(9000)],
         "two ties meeting": [1.0, 2.0] * 4000,
         "tie up to the middle": [0.0] * 5000 + [1 + random.random() for _ in range(5000)],
@@ -108,10 +109,8 @@ def test_medians_are_exact(spark, max_sorted_values):
     pairs = [(name, value) for name, values in groups.items() for value in values]
     random.shuffle(pairs)
     rows = spark.createDataFrame(pairs, "name string, value double")
-    medians = exact_medians(rows, ["name"], "value", max_sorted_values=max_sorted_values)
-    assert {row.name: row[1:] for row in medians.collect()} == {
-        name: (len(values), median(values)) for name, values in groups.items()
-    }
+    medians = exact_medians(rows, ["name"], "value", bins)
+    assert dict(medians.collect()) == {name: median(values) for name, values in groups.items()}
 
 
 def test_components_of_a_chain_a_star_and_a_loop(spark):
