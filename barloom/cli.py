@@ -4,7 +4,6 @@ import argparse
 import inspect
 from collections.abc import Callable, Sequence
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,17 +15,17 @@ from barloom.plans.catalog import describe_bronze, publish_views
 from barloom.plans.corrections import rebuild_histories, upsert_latest_bars
 from barloom.plans.export import export_features
 from barloom.plans.loads import load_bars, load_whole_downloads
-from barloom.plans.refresh import catch_up_features
+from barloom.plans.refresh import refresh_features
 from barloom.plans.runs import RunRequest, run_ingest, run_market
 from barloom.queries import audits, features, feeds, loads, market, models, quotes, runs, screens
 from barloom.queries import streams as replays
-from barloom.schemas import BRONZE_BARS, BRONZE_QUOTES, WATCHLISTS
+from barloom.schemas import WATCHLISTS
 from barloom.session import build_session
 from barloom.sources.landing import FILE_FORMATS, Landing
 from barloom.sources.snapshot import Snapshot
 from barloom.sources.warehouse import Warehouse
-from barloom.streaming import ingest, signals
-from barloom.streaming import quotes as quote_streams
+from barloom.streaming import ingest
+from barloom.streaming.follow import QUOTE_SUMMARIES, follow_quotes, follow_signals
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -44,13 +43,6 @@ _INGEST_STREAMS = {
     "features": (Landing.history, ingest.stream_bars_and_features),
 }
 
-_QUOTE_STREAMS = {
-    "board": (quote_streams.board_table, quote_streams.stream_board),
-    "candles": (quote_streams.candle_table, quote_streams.stream_candles),
-    "sessions": (quote_streams.session_table, quote_streams.stream_sessions),
-    "alerts": (quote_streams.alert_table, quote_streams.stream_move_alerts),
-}
-
 
 def named_queries() -> dict[str, Query]:
     """Every ready-made query by its name."""
@@ -85,8 +77,6 @@ def _init(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Create the namespaces, tables and views, optionally taking over a snapshot's bronze rows."""
     warehouse = _warehouse(spark, args)
     if args.snapshot:
-        if not (warehouse.quotes().isEmpty() and warehouse.bars().isEmpty()):
-            raise SystemExit("only an empty warehouse can take over a snapshot")
         snapshot = Snapshot(spark, args.snapshot)
         warehouse.take_over(snapshot.quotes(), snapshot.bars())
     publish_views(warehouse)
@@ -130,7 +120,7 @@ def _merge(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Store the features, or bring the stored ones up to date."""
-    catch_up_features(_warehouse(spark, args))
+    refresh_features(_warehouse(spark, args))
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -158,22 +148,9 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 def _follow(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Keep a table under gold/ current with a bronze table, and show it."""
     warehouse = _warehouse(spark, args)
-    path, checkpoint = (f"{warehouse.root}/{area}/{args.table}" for area in ("gold", "checkpoints"))
     if args.table == "signals":
-        # A correction can delete bars, which a stream cannot see, so the signals then start afresh.
-        bars = Landing(warehouse.bars_folder, BRONZE_BARS)
-        generation = bars.path.rpartition("/")[2]
-        table = signals.signal_table(spark, f"{path}/{generation}")
-        query = signals.stream_signals(bars, table, f"{checkpoint}/{generation}", args.every)
-    else:
-        open_table, start = _QUOTE_STREAMS[args.table]
-        if args.table == "alerts":
-            start = partial(start, basis=quote_streams.alert_basis(silver_bars(warehouse.bars())))
-        table = open_table(spark, path)
-        log = Landing(warehouse.quotes_folder, BRONZE_QUOTES).stream(spark)
-        query = start(log, table, checkpoint, args.every)
-    query.awaitTermination()
-    return table.read()
+        return follow_signals(warehouse, args.every).read()
+    return follow_quotes(warehouse, args.table, args.every).read()
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -241,7 +218,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--format", choices=FILE_FORMATS, help="by default JSON only for quotes")
     stream.add_argument("--batch-bytes", type=int, help="how much input to take in one batch")
     follow = command("follow", _follow, store, trigger)
-    follow.add_argument("table", choices=["signals", *_QUOTE_STREAMS])
+    follow.add_argument("table", choices=["signals", *QUOTE_SUMMARIES])
     command("sql", _sql, store).add_argument("statement")
     query = command("query", _query)
     query.add_argument("name", choices=named_queries(), metavar="name", help="one of %(choices)s")

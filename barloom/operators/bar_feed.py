@@ -105,6 +105,7 @@ def check_history_files(files: DataFrame) -> Checked:
         "header": ~readable,
         "fields": readable & ~F.col("aligned"),
         **{name: judged & failed for name, failed in BAR_CONTRACT.failures().items()},
+        "file_id": judged & F.col("arrival_seq").isNull(),
     }
     bars = evaluated_once(BAR_CONTRACT.coerce(texts), ["aligned", "dt", *BAR_VALUES])
     return Checked.of("history_files", bars, ["arrival_seq", *BAR_COLUMNS], failures)

@@ -15,7 +15,7 @@ from barloom.schemas import BRONZE_BARS, BRONZE_QUOTES
 
 
 class ContractViolation(ValueError):
-    """Raised in strict mode, before anything is written, when a landed row is invalid."""
+    """Raised, before anything is written, when an invalid row may not just be quarantined."""
 
 
 @dataclass(frozen=True)

@@ -23,7 +23,9 @@ _WORD_BITS = 64
 _BITS = _WORDS * _WORD_BITS
 
 # Comparing a signature with this many others costs about as much as shuffling it once more.
-_USUAL_BUCKET_SIZE = 48
+_COMPARISONS_PER_COPY = 80
+# Narrower bands would miss close pairs almost as often as those at the threshold.
+_MIN_BAND_BITS = 8
 _BUCKET_PART_SIZE = 2048
 
 
@@ -46,7 +48,7 @@ def comoving_pairs(
     tickers, days = series.agg(F.count("*"), span).first()
     signatures = materialize(_signatures(series, seed), "signatures")
     disagreement = acos(threshold) / pi
-    masks = _band_masks(_band_width(signatures, tickers), disagreement, miss_rate, seed)
+    masks = _band_masks(*_cheapest_bands(signatures, tickers, disagreement, miss_rate), seed)
     candidates = _candidates(signatures, masks, disagreement, block_size or _BUCKET_PART_SIZE)
     block_size = block_size or series_per_block(series.sparkSession, tickers, days or 1)
     measured = _measure(candidates, series, blocks=tickers // block_size + 1)
@@ -71,29 +73,43 @@ def _signatures(series: DataFrame, seed: int) -> DataFrame:
     return series.select("ticker", signature("day", "ret").alias("words"))
 
 
-def _band_width(signatures: DataFrame, tickers: int) -> int:
-    """Just enough bits to keep buckets small, though the market makes all tickers a bit alike."""
+def _cheapest_bands(
+    signatures: DataFrame, tickers: int, disagreement: float, miss_rate: float
+) -> tuple[int, int]:
+    """The width and number of bands. Wider ones have smaller buckets, but more of them are needed.
+
+    How much smaller depends on how alike the market makes all tickers, which is measured.
+    """
     bits = (F.expr(f"coalesce(avg(getbit(words[0], {bit})), 0)") for bit in range(_WORD_BITS))
     ones = np.array(signatures.agg(*bits).first())
     agreement = np.mean(ones**2 + (1 - ones) ** 2)
-    widths = range(1, _WORD_BITS // 2 + 1)
-    return next((n for n in widths if tickers * agreement**n <= _USUAL_BUCKET_SIZE), widths[-1])
 
+    def cost(width: int) -> float:
+        bucket_size = tickers * agreement**width
+        return _bands_needed(width, disagreement, miss_rate) * (_COMPARISONS_PER_COPY + bucket_size)
 
-def _band_masks(width: int, disagreement: float, miss_rate: float, seed: int) -> list[int]:
-    """Just enough bands to meet the miss rate, each taking its bits from the next word in turn."""
+    widths = range(_MIN_BAND_BITS, _WORD_BITS // 2 + 1)
+    width = next((width for width in widths if cost(width) <= cost(width + 1)), widths[-1])
+    return width, _bands_needed(width, disagreement, miss_rate)
+
+
+def _bands_needed(width: int, disagreement: float, miss_rate: float) -> int:
+    """How many bands meet the miss rate, when they take their bits from the words in turn."""
+    size = _WORD_BITS
+    differing = np.arange(size + 1)
+    ways = np.array([float(comb(size, bits)) for bits in differing])
+    chances = ways * disagreement**differing * (1 - disagreement) ** (size - differing)
+    band_misses = np.array([1 - comb(size - bits, width) / comb(size, width) for bits in differing])
+
+    def missed(bands: int) -> float:
+        per_word = (bands + np.arange(_WORDS)) // _WORDS
+        return np.prod(band_misses ** per_word[:, None] @ chances)
+
+    return next(bands for bands in count(1) if missed(bands) <= miss_rate)
 
-    def missed_in_one_word(bands: int) -> float:
-        return sum(
-            comb(_WORD_BITS, differing)
-            * disagreement**differing
-            * (1 - disagreement) ** (_WORD_BITS - differing)
-            * (1 - comb(_WORD_BITS - differing, width) / comb(_WORD_BITS, width)) ** bands
-            for differing in range(_WORD_BITS + 1)
-        )
 
-    per_word = next(bands for bands in count(1) if missed_in_one_word(bands) ** _WORDS <= miss_rate)
-    chosen = np.tile(np.arange(_WORD_BITS) < width, (per_word * _WORDS, 1))
+def _band_masks(width: int, bands: int, seed: int) -> list[int]:
+    chosen = np.tile(np.arange(_WORD_BITS) < width, (bands, 1))
     shuffled = np.random.default_rng(seed).permuted(chosen, axis=1)
     return np.packbits(shuffled, axis=1).view(np.int64).ravel().tolist()
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from barloom.functions.skew import salted_join
 from barloom.operators.bar_feed import first_arrivals, unseen_bars
-from barloom.operators.contracts import Checked
+from barloom.operators.contracts import Checked, ContractViolation
 from barloom.sources.scratch import cached, materialize
 from barloom.sources.warehouse import Warehouse
 
@@ -66,6 +66,13 @@ class LoadSummary:
         """The stored bars that could share a key with the load; other files are skipped."""
         return bars.where(F.col("dt").between(F.lit(self.first_day), F.lit(self.last_day)))
 
+
+@dataclass(frozen=True)
+class BarLoad(LoadSummary):
+    """A finished load of bars, with the ``versions`` of the bars table before and after it."""
+
+    versions: tuple[str, str]
+
     def inserted_bars(self, warehouse: Warehouse) -> DataFrame:
         """The bars that this load stored, read back."""
         return self.within_span(warehouse.bars()).where(self.load.wrote_row())
@@ -113,7 +120,7 @@ def load_bars(
     strict: bool = False,
     commits: int = 1,
     progress: Progress | None = None,
-) -> LoadSummary:
+) -> BarLoad:
     """Store the first valid arrival of each ticker and date that the table lacks.
 
     Stored bars never change, so loading the same rows again adds none. The tickers are divided
@@ -121,13 +128,14 @@ def load_bars(
     """
     with cached(bars.rows):
         summary = admit(warehouse, bars, load, strict)
+        before = warehouse.bars_version()
         for done, valid in enumerate(_split_by_ticker(bars.valid, commits), start=1):
             if summary.landed > summary.rejected:
                 unseen = unseen_bars(first_arrivals(valid), summary.within_span(warehouse.bars()))
                 warehouse.append_bars(summary.load.stamped(unseen))
             if progress:
                 progress(done, commits)
-    return summary
+    return BarLoad(**vars(summary), versions=(before, warehouse.bars_version()))
 
 
 def _split_by_ticker(bars: DataFrame, parts: int) -> list[DataFrame]:
@@ -142,7 +150,6 @@ def load_whole_downloads(
 ) -> DataFrame:
     """Load each download all or nothing, and report per ``fetch_id`` what became of it."""
     with cached(bars.rows):
-        summary = admit(warehouse, bars, load)
         downloads = materialize(
             bars.rows.select("fetch_id", "arrival_seq", "reasons")
             .distinct()
@@ -151,6 +158,9 @@ def load_whole_downloads(
             .withColumn("committed", F.col("invalid_rows") == 0),
             "downloads",
         )
+        if not downloads.where("fetch_id IS NULL").isEmpty():
+            raise ContractViolation("bars: a row without a fetch_id belongs to no download")
+        summary = admit(warehouse, bars, load)
         failed = downloads.where("NOT committed").select("fetch_id")
         committed = salted_join(bars.valid, failed, ["fetch_id"], "left_anti")
         unseen = unseen_bars(first_arrivals(committed), summary.within_span(warehouse.bars()))

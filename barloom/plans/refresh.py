@@ -1,10 +1,15 @@
-"""Keep the stored feature table equal to a full recompute without doing one."""
+"""Keep the stored feature table equal to a full recompute without doing one.
+
+Every refresh is tagged with the version of the bars that it reflects.
+"""
 
 from pyspark.sql import DataFrame
 
+from barloom.operators.bar_feed import unseen_bars
 from barloom.operators.features import gold_features, silver_bars
 from barloom.operators.revisions import restated_features
 from barloom.operators.selection import Tickers, keep_tickers, may_join
+from barloom.plans.loads import BarLoad
 from barloom.schemas import BAR_KEY
 from barloom.sources.scratch import cached
 from barloom.sources.warehouse import Warehouse
@@ -12,31 +17,28 @@ from barloom.sources.warehouse import Warehouse
 
 def store_features(warehouse: Warehouse) -> None:
     """Compute the features of all stored bars and store them."""
-    warehouse.stored_features.replace_all(gold_features(silver_bars(warehouse.bars())))
+    version = warehouse.bars_version()
+    warehouse.stored_features.replace_all(gold_features(silver_bars(warehouse.bars())), version)
 
 
-def refresh_features(warehouse: Warehouse, inserted: DataFrame) -> None:
-    """Bring the stored features up to date with bars that were ``inserted`` into bronze.
+def refresh_features(warehouse: Warehouse, after: BarLoad | None = None) -> None:
+    """Compute and write only the feature rows whose frames can hold a new bar.
 
-    Only the rows whose frames can hold one of those bars are computed and written. Repeating a
-    refresh changes nothing.
+    If the load ``after`` is all that happened since the last refresh, its bars are the new ones.
+    Otherwise, as after a failure, the new bars are found as those without a feature row.
     """
-    if not warehouse.stored_features.exists():
+    table, version = warehouse.stored_features, warehouse.bars_version()
+    reflected = table.last_tag()
+    if reflected is None:
         store_features(warehouse)
-        return
-    with cached(inserted.select(*BAR_KEY)) as keys:
-        history = silver_bars(warehouse.bars()).where(may_join(keys))
-        warehouse.stored_features.upsert(restated_features(history, keys))
-
-
-def catch_up_features(warehouse: Warehouse, bars: DataFrame | None = None) -> None:
-    """Refresh for those of the stored ``bars``, by default all, that have no feature row yet.
-
-    This needs no record of what was inserted, so it also repairs the table after a failed job.
-    """
-    candidates = silver_bars(warehouse.bars() if bars is None else bars)
-    stored = warehouse.stored_features.read()
-    refresh_features(warehouse, candidates.join(stored, BAR_KEY, "left_anti"))
+    elif reflected != version:
+        silver = silver_bars(warehouse.bars())
+        if after and after.versions == (reflected, version):
+            new = after.inserted_bars(warehouse)
+        else:
+            new = unseen_bars(silver, table.read())
+        with cached(new.select(*BAR_KEY)) as keys:
+            table.upsert(restated_features(silver.where(may_join(keys)), keys), version)
 
 
 def recompute_tickers(warehouse: Warehouse, bars: DataFrame, tickers: Tickers) -> None:

@@ -16,8 +16,8 @@ from barloom.operators.quote_feed import QUOTE_SOURCE, check_quotes
 from barloom.operators.screens import SAMPLE_COLUMNS, SAMPLE_SIZE, newest
 from barloom.operators.selection import Tickers, keep_tickers, select_history, ticker_table
 from barloom.plans.catalog import publish_views
-from barloom.plans.loads import Load, LoadSummary, Progress, load_bars, load_quotes
-from barloom.plans.refresh import catch_up_features
+from barloom.plans.loads import BarLoad, Load, Progress, load_bars, load_quotes
+from barloom.plans.refresh import refresh_features
 from barloom.sources.landing import Landing
 from barloom.sources.scratch import cached, materialize
 from barloom.sources.warehouse import Warehouse
@@ -50,7 +50,7 @@ class RunRequest:
 class _Loaded(NamedTuple):
     quotes: Checked
     bars: Checked
-    bar_load: LoadSummary
+    bar_load: BarLoad
 
 
 @contextmanager
@@ -114,7 +114,7 @@ def run_market(
     with _loaded_feeds(warehouse, request, progress) as loaded:
         publish_views(warehouse)
     if warehouse.stored_features.exists():
-        catch_up_features(warehouse, loaded.bar_load.within_span(warehouse.bars()))
+        refresh_features(warehouse, after=loaded.bar_load)
     return newest_from_view(warehouse, SAMPLE_SIZE).select(*SAMPLE_COLUMNS)
 
 

@@ -94,8 +94,7 @@ def features_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     snapshot = Snapshot(spark, data_dir)
     with trial_warehouse(spark, bars=snapshot.bars()) as warehouse:
         store_features(warehouse)
-        summary = load_bars(warehouse, check_bars(snapshot.bar_history()))
-        refresh_features(warehouse, summary.inserted_bars(warehouse))
+        refresh_features(warehouse, after=load_bars(warehouse, check_bars(snapshot.bar_history())))
         return warehouse.stored_features.read()
 
 

@@ -78,8 +78,8 @@ def quotes_stream_move_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert per ticker and day with quotes over three volatilities from the last close."""
     snapshot = Snapshot(spark, data_dir)
     table = quotes.alert_table(spark, scratch_folder(spark, "alerts"))
-    stream = partial(quotes.stream_move_alerts, basis=quotes.alert_basis(snapshot.silver()))
-    return _after_quotes(snapshot, table, stream)
+    basis = quotes.alert_basis(snapshot.silver())
+    return _after_quotes(snapshot, table, partial(quotes.stream_move_alerts, basis=lambda: basis))
 
 
 def _into(

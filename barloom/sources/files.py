@@ -49,6 +49,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def size(spark: SparkSession, folder: str) -> int:
+    """The number of bytes in all files under a folder."""
+    system, location = _resolve(spark, folder)
+    return system.getContentSummary(location).getLength()
+
+
 def seal(spark: SparkSession, folder: str) -> None:
     """Mark a folder as completely written. One empty file makes the whole folder count."""
     system, location = _resolve(spark, f"{folder}/{_SEAL}")

@@ -12,7 +12,6 @@ _MICROSECONDS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 _CSV = {
     "header": "true",
     "multiLine": "true",
-    "lineSep": "\n",
     "escape": '"',
     "nullValue": r"\N",
     "positiveInf": "Infinity",
@@ -22,6 +21,7 @@ _CSV = {
 }
 _READ_OPTIONS = {"parquet": {}, "json": {}, "csv": {**_CSV, "enforceSchema": "false"}}
 _WRITE_OPTIONS = {"parquet": {}, "json": _MICROSECONDS, "csv": {**_CSV, **_MICROSECONDS}}
+_ANY_AGE = "36500d"
 
 FILE_FORMATS = tuple(_READ_OPTIONS)
 
@@ -63,8 +63,8 @@ class Landing:
         return spark.read.load(self.path, self.file_format, self.schema, **self._read_options())
 
     def stream(self, spark: SparkSession, max_bytes_per_batch: int | None = None) -> DataFrame:
-        """The rows as a stream, the oldest files first."""
-        reader = spark.readStream.options(**self._read_options())
+        """The rows as a stream, the oldest files first. No file is skipped for its age."""
+        reader = spark.readStream.options(maxFileAge=_ANY_AGE, **self._read_options())
         if max_bytes_per_batch:
             reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
         return reader.load(self.path, self.file_format, self.schema)

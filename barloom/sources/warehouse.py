@@ -67,6 +67,11 @@ class Warehouse:
             raise FileNotFoundError(f"no warehouse has been created at {self.root}")
         return folder
 
+    def bars_version(self) -> str:
+        """A name that changes whenever the bars do, since a generation's folder can only grow."""
+        folder = self.bars_folder
+        return f"{folder.rpartition('/')[2]}-bytes-{files.size(self.spark, folder)}"
+
     def quotes(self) -> DataFrame:
         """The bronze quote log as it is now."""
         return self._current(self.quotes_table)
@@ -86,8 +91,8 @@ class Warehouse:
         self._insert_bars(bars, self.bars_table, self._follow_generation())
 
     def take_over(self, quotes: DataFrame | None = None, bars: DataFrame | None = None) -> None:
-        """Fill new tables with the rows of another bronze layer, unchanged."""
-        copies = [(self.append_quotes, quotes), (self.append_bars, bars)]
+        """Copy in the rows of another bronze layer unchanged, but for those already here."""
+        copies = [(self._take_over_quotes, quotes), (self._take_over_bars, bars)]
         run_together(self.spark, *(partial(add, rows) for add, rows in copies if rows is not None))
 
     def replace_bars(self, *parts: DataFrame) -> None:
@@ -122,6 +127,18 @@ class Warehouse:
             return no_rows(self.spark, schema)
         return self.spark.read.load(folder, "parquet", schema)
 
+    def _take_over_quotes(self, quotes: DataFrame) -> None:
+        if files.size(self.spark, self.quotes_folder):
+            self.settle("quotes")
+            quotes = quotes.select(*BRONZE_QUOTES.names).exceptAll(self.quotes())
+        self.append_quotes(quotes)
+
+    def _take_over_bars(self, bars: DataFrame) -> None:
+        if files.size(self.spark, self.bars_folder):
+            self.settle("bars")
+            bars = bars.join(self.bars(), BAR_KEY, "left_anti")
+        self.append_bars(bars)
+
     def _quarantine_folder(self, feed: str) -> str:
         return f"{self.root}/quarantine/{feed}"
 

@@ -46,12 +46,10 @@ def stream_bars_and_features(
 ) -> StreamingQuery:
     """As `stream_bars`, and bring the stored features up to date after each batch.
 
-    A batch's bars are found by their stamp, so a replay refreshes them even if an earlier attempt
-    stored the bars and stopped before the features.
+    If an attempt stores a batch's bars and stops before the features, the next one catches up.
     """
 
     def step(batch: DataFrame, load: Load) -> None:
-        summary = load_bars(warehouse, check_bars(batch), load)
-        refresh_features(warehouse, summary.inserted_bars(warehouse))
+        refresh_features(warehouse, after=load_bars(warehouse, check_bars(batch), load))
 
     return start_stream(history, checkpoint, step, every)

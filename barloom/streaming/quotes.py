@@ -91,13 +91,16 @@ def stream_move_alerts(
     checkpoint: str,
     every: str | None = None,
     *,
-    basis: DataFrame,
+    basis: Callable[[], DataFrame],
 ) -> StreamingQuery:
-    """Keep one alert per ticker and day on which quotes stray far from the `alert_basis`."""
+    """Keep one alert per ticker and day on which quotes stray far from the previous close.
+
+    ``basis`` is asked before each batch for the `alert_basis` to use.
+    """
 
     def step(batch: DataFrame, load: Load) -> None:
         first_day, last_day = _day_span(batch)
-        standing = basis.where(stands_since(first_day) & (F.col("dt") < last_day))
+        standing = basis().where(stands_since(first_day) & (F.col("dt") < last_day))
         stored = table.read().where(F.col("dt").between(first_day, last_day))
         _merge_into(table, stored, rollups.move_alerts(batch, standing), rollups.merge_alerts, load)
 

@@ -1,7 +1,5 @@
 """The command line, from an empty folder to a warehouse that is loaded, followed and queried."""
 
-import pytest
-
 from barloom.cli import main
 from barloom.operators.quote_rollups import board
 from barloom.operators.screens import signals
@@ -19,9 +17,9 @@ def test_a_warehouse_through_its_life(spark, awkward, tmp_path):
         main([*arguments, *store, "--output", output])
         return spark.read.parquet(output)
 
-    assert result_of("init", "--snapshot", awkward.folder, "--buckets", "2").count() == 14
-    with pytest.raises(SystemExit, match="empty"):
-        main(["init", "--snapshot", awkward.folder, *store])
+    for _ in range(2):
+        tables = result_of("init", "--snapshot", awkward.folder, "--buckets", "2")
+        assert_same_rows(tables, run_sql(runs_sql.LAYER_CATALOG, awkward.folder))
     main(["refresh", *store])
 
     history = ["--history", awkward.path("bar_history")]

@@ -87,3 +87,13 @@ def test_the_factor_is_the_first_singular_vector(returns, table, units, one_pass
     assert got.return_count.to_dict() == table[units.columns].count().to_dict()
     assert got.loading.to_dict() == pytest.approx(loadings.to_dict(), abs=1e-8)
     assert got.explained_share.unique() == pytest.approx([(loadings**2).mean()])
+
+
+def test_a_market_of_near_copies_is_one_group_with_all_its_pairs(spark):
+    returns = spark.range(300 * 80).selectExpr(
+        "string(id div 80) AS ticker",
+        "date_from_unix_date(int(id % 80)) AS dt",
+        "sin(id % 80) + hash(id) / 2e10 AS ret",
+    )
+    assert comoving_pairs(returns).count() >= 0.99 * 300 * 299 / 2
+    assert {row[1:] for row in comoving_groups(returns, block_size=70).collect()} == {("0", 300)}

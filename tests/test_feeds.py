@@ -192,6 +192,14 @@ def test_the_earliest_line_of_the_earliest_file_wins(spark):
     assert column(first_arrivals(valid), "close") == [2]
 
 
+def test_rows_without_an_order_of_arrival_are_rejected(spark):
+    file = saved_file(None, "A", f"{FLAT_HEADER}\n2024-01-01,1,1,1,1,1")
+    lines = check_history_files(frame(spark, HISTORY_FILES, [file]))
+    downloads = check_bars(history(spark, landed(None, "A", 0, 1.0)))
+    assert tuples(lines.rejected, "reasons") == [("file_id",)]
+    assert tuples(downloads.rejected, "reasons") == [("arrival_seq",)]
+
+
 def test_vetting_accounts_for_every_row(spark, awkward, tmp_path):
     payloads = awkward.quote_payloads()
     write_checked(check_quotes(payloads), f"{tmp_path}/valid", f"{tmp_path}/rejected")
@@ -214,6 +222,12 @@ def test_landed_rows_survive_each_format(spark, awkward, tmp_path, table, file_f
     assert_same_rows(landing.read(spark), rows)
 
 
+def test_landed_csv_may_end_its_lines_in_crlf(spark, tmp_path):
+    (tmp_path / "a.csv").write_bytes(b"ticker,payload,received_at\r\nA,{},2024-06-03 09:30:00\r\n")
+    landing = Landing.quotes(str(tmp_path), "csv")
+    assert_same_rows(landing.read(spark), replies(spark, reply("A", "{}")))
+
+
 def test_a_damaged_landed_record_never_vanishes(spark, tmp_path):
     (tmp_path / "cut-off.json").write_text('{"ticker":"A","payl')
     landing = Landing.quotes(str(tmp_path))

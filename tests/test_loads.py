@@ -15,7 +15,7 @@ from barloom.operators.quote_feed import check_quotes
 from barloom.operators.revisions import restated_features
 from barloom.plans.corrections import rebuild_histories, upsert_latest_bars
 from barloom.plans.loads import Load, load_bars, load_quotes, load_whole_downloads
-from barloom.plans.refresh import catch_up_features, refresh_features, store_features
+from barloom.plans.refresh import refresh_features, store_features
 from barloom.sources.warehouse import trial_warehouse
 from tests.builders import (
     STORED_AT,
@@ -113,6 +113,13 @@ def test_a_failed_download_stores_nothing_and_blocks_nothing(spark, warehouse):
     assert column(warehouse.bars(), "close") == [2]
 
 
+def test_a_bar_outside_any_download_cannot_be_loaded_all_or_nothing(spark, warehouse):
+    orphan = check_bars(history(spark, landed(1, "A", 0, 1.0, fetch_id=None)))
+    with pytest.raises(ContractViolation, match="fetch_id"):
+        load_whole_downloads(warehouse, orphan)
+    assert warehouse.bars().isEmpty()
+
+
 def test_an_upsert_restamps_only_what_it_changes(spark, warehouse):
     warehouse.append_bars(bars(spark, *series("A", [1, 2, 3])))
     store_features(warehouse)
@@ -157,13 +164,15 @@ def test_refreshing_equals_recomputing_however_often_it_is_done(awkward, warehou
     store_features(warehouse)
     summary = load_bars(warehouse, check_bars(awkward.bar_history()))
     for _ in range(2):
-        refresh_features(warehouse, summary.inserted_bars(warehouse))
+        refresh_features(warehouse, after=summary)
         assert_features_are_current(warehouse)
 
 
-def test_catching_up_needs_no_record_of_the_loads(awkward, warehouse):
-    warehouse.append_bars(awkward.bars())
-    catch_up_features(warehouse)
-    load_bars(warehouse, check_bars(awkward.bar_history()))
-    catch_up_features(warehouse)
+def test_a_refresh_also_covers_earlier_loads_that_had_none(spark, warehouse):
+    stored = [row for n, row in enumerate(series("A", range(1, 501))) if n not in (10, 150)]
+    warehouse.append_bars(bars(spark, *stored))
+    refresh_features(warehouse)
+    load_bars(warehouse, check_bars(history(spark, landed(1, "A", 150, 9.0))))
+    second = load_bars(warehouse, check_bars(history(spark, landed(2, "A", 10, 9.0))))
+    refresh_features(warehouse, after=second)
     assert_features_are_current(warehouse)

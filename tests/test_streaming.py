@@ -1,5 +1,9 @@
 """Streams must end up like their batch counterparts, whatever the batches and the failures."""
 
+import os
+import shutil
+import time
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
 import pytest
@@ -21,6 +25,7 @@ from barloom.sources.landing import Landing
 from barloom.sources.warehouse import Warehouse
 from barloom.streaming import ingest
 from barloom.streaming import quotes as streams
+from barloom.streaming.follow import follow_quotes, follow_signals
 from barloom.streaming.replay import replay
 from barloom.streaming.signals import signal_table, stream_signals
 from tests.builders import bar, bars, history, landed, quote, quotes, replies, reply, series, tuples
@@ -72,6 +77,18 @@ def test_a_running_stream_reaches_the_views(spark, warehouse, tmp_path):
     assert tuples(spark.table(warehouse.gold_view), "close", "ret_1d") == [(1, None), (2, 1)]
 
 
+def test_a_file_that_was_written_long_ago_is_still_loaded(spark, warehouse, tmp_path):
+    landing, archive = (Landing.history(f"{tmp_path}/{name}") for name in ("landing", "archive"))
+    landing.land(history(spark, landed(1, "A", 0, 1.0)))
+    archive.land(history(spark, landed(2, "A", 1, 1.0)))
+    start = partial(ingest.stream_bars, landing.stream(spark), warehouse, f"{tmp_path}/state")
+    start().awaitTermination()
+    for file in tmp_path.glob("archive/*.parquet"):
+        os.utime(shutil.copy(file, landing.path), (1e9, 1e9))
+    start().awaitTermination()
+    assert warehouse.bars().count() == 2
+
+
 def test_a_stop_between_bars_and_features_leaves_nothing_stale(spark, awkward, warehouse, tmp_path):
     warehouse.append_bars(awkward.bars())
     store_features(warehouse)
@@ -112,9 +129,8 @@ def test_signals_do_not_depend_on_the_order_of_arrival(spark, awkward, tmp_path)
 
 @pytest.mark.parametrize("name", ["board", "candles", "sessions", "alerts"])
 def test_summaries_survive_any_order_and_a_failure_in_every_batch(spark, awkward, tmp_path, name):
-    def stream_alerts(*args):
-        return streams.stream_move_alerts(*args, basis=streams.alert_basis(awkward.silver()))
-
+    basis = partial(streams.alert_basis, awkward.silver())
+    stream_alerts = partial(streams.stream_move_alerts, basis=basis)
     all_alerts = partial(rollups.move_alerts, gold=awkward.gold())
     open_table, stream, in_batch = {
         "board": (streams.board_table, streams.stream_board, rollups.board),
@@ -141,3 +157,29 @@ def test_a_late_quote_joins_two_sessions(spark, tmp_path):
         query = streams.stream_sessions(landing.stream(spark), table, f"{tmp_path}/state")
         query.awaitTermination()
         assert tuples(table.read(), "quote_count") == counts
+
+
+def eventually(condition):
+    deadline = time.monotonic() + 90
+    while not condition():
+        assert time.monotonic() < deadline
+        time.sleep(0.2)
+
+
+def test_running_followers_notice_new_and_rewritten_bars(spark, warehouse):
+    alerts = streams.alert_table(spark, f"{warehouse.root}/gold/alerts")
+    warehouse.append_bars(bars(spark, *series("A", [10, 11, 10])))
+    warehouse.append_quotes(quotes(spark, quote("A", 0, 99)))
+    with ThreadPoolExecutor() as pool:
+        pool.submit(follow_quotes, warehouse, "alerts", "1 second")
+        pool.submit(follow_signals, warehouse, "1 second")
+        try:
+            eventually(lambda: tuples(alerts.read(), "basis_close") == [(10,)])
+            warehouse.replace_bars(bars(spark, *series("A", [20, 30, 29])))
+            warehouse.append_quotes(quotes(spark, quote("A", 86400, 99)))
+            eventually(lambda: tuples(alerts.read(), "basis_close") == [(10,), (29,)])
+            path = warehouse.bars_folder.replace("bronze/ohlcv", "gold/signals")
+            eventually(lambda: tuples(signal_table(spark, path).read(), "close") == [(29,)])
+        finally:
+            for query in spark.streams.active:
+                query.stop()
