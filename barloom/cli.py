@@ -19,10 +19,10 @@ from barloom.plans.refresh import refresh_features
 from barloom.plans.runs import RunRequest, run_ingest, run_market
 from barloom.queries import audits, features, feeds, loads, market, models, quotes, runs, screens
 from barloom.queries import streams as replays
+from barloom.queries.snapshot import Snapshot
 from barloom.schemas import WATCHLISTS
 from barloom.session import build_session
 from barloom.sources.landing import FILE_FORMATS, Landing
-from barloom.sources.snapshot import Snapshot
 from barloom.sources.warehouse import Warehouse
 from barloom.streaming import ingest
 from barloom.streaming.follow import QUOTE_SUMMARIES, follow_quotes, follow_signals

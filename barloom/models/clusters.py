@@ -8,7 +8,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barloom.functions.jobs import run_together
+from barloom.concurrency import run_together
 from barloom.operators.screens import is_overbought
 from barloom.sources.scratch import cached, materialize
 

@@ -4,7 +4,9 @@ The similarity of two tickers is the dot product of their `unit_series`. It equa
 of their returns when they trade on the same days, and is lower when they do not.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from math import ceil
 
 import numpy as np
@@ -120,15 +122,28 @@ def _spanning_links(tile: pd.DataFrame, threshold: float) -> pd.DataFrame:
     """
     hosts, guests = (np.flatnonzero(tile.block == side) for side in (tile.host, tile.guest))
     matrix = on_calendar(tile.day, tile.ret, calendar_of(tile.day[hosts]))
-    host_columns = matrix[hosts].T
-    root = np.arange(len(tile))
-    for strip in strips(len(guests)):
-        left, right = np.nonzero(matrix[guests[strip]] @ host_columns >= threshold - _ROUNDING)
-        root = _united(root, np.stack([guests[strip][left], hosts[right]]))
+    root = reduce(_united, _links(matrix, guests, hosts, threshold), np.arange(len(tile)))
     tickers, linked = tile.ticker.to_numpy(), root != np.arange(len(tile))
     return pd.DataFrame({"ticker": tickers[linked], "root": tickers[root[linked]]})
 
 
+def _links(
+    matrix: np.ndarray, guests: np.ndarray, hosts: np.ndarray, threshold: float
+) -> Iterator[np.ndarray]:
+    """The linked rows, strip by strip. Single precision decides all but the closest calls."""
+    rough_hosts = matrix[hosts].astype(np.float32).T
+    error = (matrix.shape[1] + 4) * np.finfo(np.float32).eps
+    for strip in strips(len(guests)):
+        rough = matrix[guests[strip]].astype(np.float32) @ rough_hosts
+        left, right = np.nonzero(rough >= threshold - error)
+        links = np.stack([guests[strip][left], hosts[right]])
+        certain = rough[left, right] >= threshold + error
+        yield links[:, certain]
+        close = links[:, ~certain]
+        for some in strips(close.shape[1]):
+            yield close[:, some][:, np.vecdot(*matrix[close[:, some]]) >= threshold - _ROUNDING]
+
+
 def _united(root: np.ndarray, links: np.ndarray) -> np.ndarray:
     """Each row's least connected row, once the two rows in every column of ``links`` are joined."""
     root, ends = root.copy(), root[links]

@@ -23,7 +23,7 @@ _WORD_BITS = 64
 _BITS = _WORDS * _WORD_BITS
 
 # Comparing a signature with this many others costs about as much as shuffling it once more.
-_COMPARISONS_PER_COPY = 80
+_COMPARISONS_PER_COPY = 50
 # Narrower bands would miss close pairs almost as often as those at the threshold.
 _MIN_BAND_BITS = 8
 _BUCKET_PART_SIZE = 2048
@@ -117,24 +117,27 @@ def _band_masks(width: int, bands: int, seed: int) -> list[int]:
 def _candidates(
     signatures: DataFrame, masks: list[int], disagreement: float, part_size: int
 ) -> DataFrame:
-    """Pairs with close signatures, each reported by the first band in which it shares a bucket."""
+    """Pairs that share a bucket and have close signatures. A pair may come a few times."""
     expected = _BITS * disagreement
     max_distance = ceil(expected + 3 * sqrt(expected * (1 - disagreement)))
-    all_masks = f"array({', '.join(f'{mask}L' for mask in masks)})"
-    word = f"words[position % {_WORDS}]"
-    keys = f"transform({all_masks}, (mask, position) -> {word} & mask)"
-    buckets = signatures.selectExpr("*", f"posexplode_outer({keys}) AS (band, bucket)")
+    all_masks = ", ".join(f"{mask}L" for mask in masks)
+    keys = f"transform(array({all_masks}), (mask, band) -> words[band % {_WORDS}] & mask)"
+    # Columns that Spark knows to hold no nulls halve the time of the join.
+    words = (f"coalesce(words[{at}], 0) AS word_{at}" for at in range(_WORDS))
+    buckets = signatures.selectExpr("ticker", *words, f"posexplode_outer({keys}) AS (band, bucket)")
     tiles = split_into_tiles(buckets, ["band", "bucket"], "ticker", part_size)
-    distance = " + ".join(f"bit_count(a.words[{at}] ^ b.words[{at}])" for at in range(_WORDS))
-    met_before = (
-        f"exists(sequence(0, band), position -> position < band"
-        f" AND (a.{word} ^ b.{word}) & {all_masks}[position] = 0)"
+    differences = [f"(a.word_{at} ^ b.word_{at})" for at in range(_WORDS)]
+    distance = " + ".join(f"bit_count({bits})" for bits in differences)
+    # Near copies share almost every bucket. Later bands leave those that met in the first ones.
+    not_met_early = " AND ".join(
+        f"(band <= {band} OR {bits} & {mask}L != 0)"
+        for band, (bits, mask) in enumerate(zip(differences, masks))
     )
     return (
         tiles.alias("a")
         .join(tiles.alias("b").hint("merge"), ["bucket", "band", "low_part", "high_part"])
+        .where(f"{not_met_early} AND {distance} <= {max_distance}")
         .where("a.ticker < b.ticker AND (a.part != b.part OR low_part = high_part)")
-        .where(f"{distance} <= {max_distance} AND NOT {met_before}")
         .selectExpr("a.ticker AS ticker_a", "b.ticker AS ticker_b")
     )
 
@@ -163,7 +166,7 @@ def _measure(pairs: DataFrame, series: DataFrame, blocks: int) -> DataFrame:
     )
     return (
         ends.groupBy("block_a", "block_b", "ticker")
-        .agg(F.collect_list("partner").alias("partners"))
+        .agg(F.collect_set("partner").alias("partners"))
         .join(series.hint("merge"), "ticker")
         .groupBy("block_a", "block_b")
         .applyInPandas(similarities, "ticker_a string, ticker_b string, similarity double")

@@ -9,7 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barloom.functions.jobs import run_together
+from barloom.concurrency import run_together
 from barloom.operators.bar_feed import check_bars
 from barloom.operators.contracts import Checked
 from barloom.operators.quote_feed import QUOTE_SOURCE, check_quotes

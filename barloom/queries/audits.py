@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barloom.operators import quality, revisions
 from barloom.operators.bar_feed import check_bars
-from barloom.sources.snapshot import Snapshot
+from barloom.queries.snapshot import Snapshot
 
 
 def bars_conflict_audit(spark: SparkSession, data_dir: str) -> DataFrame:

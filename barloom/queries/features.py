@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from barloom.operators import features, trends
 from barloom.plans.export import export_features, read_export
 from barloom.queries.defaults import LOAD_END, LOAD_START
+from barloom.queries.snapshot import Snapshot
 from barloom.sources.scratch import scratch_folder
-from barloom.sources.snapshot import Snapshot
 
 
 def silver_ohlcv(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,9 +8,9 @@ from barloom.operators.quote_feed import check_quotes
 from barloom.operators.selection import select_history
 from barloom.plans.loads import write_checked
 from barloom.queries.defaults import LOAD_END, LOAD_START
+from barloom.queries.snapshot import Snapshot
 from barloom.schemas import BAR_COLUMNS, BAR_VALUES
 from barloom.sources.scratch import scratch_folder
-from barloom.sources.snapshot import Snapshot
 
 
 def quotes_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

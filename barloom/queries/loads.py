@@ -13,10 +13,10 @@ from barloom.plans.loads import Load, load_bars, load_quotes, load_whole_downloa
 from barloom.plans.refresh import refresh_features, store_features
 from barloom.queries import feeds
 from barloom.queries.defaults import LOAD_END
+from barloom.queries.snapshot import Snapshot
 from barloom.schemas import BAR_COLUMNS, BAR_KEY
 from barloom.sources.landing import Landing
 from barloom.sources.scratch import scratch_folder
-from barloom.sources.snapshot import Snapshot
 from barloom.sources.warehouse import trial_warehouse
 
 

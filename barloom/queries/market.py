@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from barloom.operators import comovement, correlations, market, similar_pairs
-from barloom.sources.snapshot import Snapshot
+from barloom.queries.snapshot import Snapshot
 
 
 def market_breadth(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barloom.models import clusters, factor, forecasts, garch, outliers, regimes
 from barloom.queries.defaults import MODEL_CUTOFF
-from barloom.sources.snapshot import Snapshot
+from barloom.queries.snapshot import Snapshot
 
 
 def market_factor(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from barloom.operators import quote_log
-from barloom.sources.snapshot import Snapshot
+from barloom.queries.snapshot import Snapshot
 
 
 def quotes_bars_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,8 +9,8 @@ from barloom.operators.selection import in_range
 from barloom.plans import catalog
 from barloom.plans.runs import RunRequest, run_ingest, run_market
 from barloom.queries.defaults import LOAD_END, LOAD_START
+from barloom.queries.snapshot import Snapshot
 from barloom.sources.landing import Landing
-from barloom.sources.snapshot import Snapshot
 from barloom.sources.warehouse import trial_warehouse
 
 

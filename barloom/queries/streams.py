@@ -8,11 +8,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from barloom.operators.quote_rollups import session_health
 from barloom.plans.refresh import store_features
+from barloom.queries.snapshot import Snapshot
 from barloom.schemas import BAR_COLUMNS
 from barloom.sources.keyed_table import KeyedTable
 from barloom.sources.landing import Landing
 from barloom.sources.scratch import scratch_folder
-from barloom.sources.snapshot import Snapshot
 from barloom.sources.warehouse import Warehouse, trial_warehouse
 from barloom.streaming import ingest, quotes, signals
 from barloom.streaming.replay import replay

@@ -8,7 +8,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from barloom.functions.jobs import run_together
+from barloom.concurrency import run_together
 from barloom.schemas import BAR_KEY, BRONZE_BARS, BRONZE_QUOTES, GOLD_FEATURES
 from barloom.sources import files
 from barloom.sources.keyed_table import KeyedTable

@@ -7,8 +7,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from barloom.queries.snapshot import Snapshot
 from barloom.session import build_session
-from barloom.sources.snapshot import Snapshot
 from barloom.sources.warehouse import Warehouse, trial_warehouse
 from tests.awkward import write_awkward_snapshot
 

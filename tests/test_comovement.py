@@ -97,3 +97,14 @@ def test_a_market_of_near_copies_is_one_group_with_all_its_pairs(spark):
     )
     assert comoving_pairs(returns).count() >= 0.99 * 300 * 299 / 2
     assert {row[1:] for row in comoving_groups(returns, block_size=70).collect()} == {("0", 300)}
+
+
+def test_a_link_is_decided_beyond_single_precision(spark):
+    noise = np.random.default_rng(4).normal(size=(100, 4))
+    axes = np.linalg.qr(noise - noise.mean(axis=0))[0].T
+    series = {"A": axes[0], "C": axes[2]}
+    for name, first, similarity in [("B", 0, 0.8 + 1e-10), ("D", 2, 0.8 - 1e-10)]:
+        series[name] = similarity * axes[first] + np.sqrt(1 - similarity**2) * axes[first + 1]
+    rows = [(name, day(n), float(x)) for name in series for n, x in enumerate(series[name])]
+    groups = comoving_groups(spark.createDataFrame(rows, ["ticker", "dt", "ret"]))
+    assert [row.group_ticker for row in sorted(groups.collect())] == list("AACD")
