@@ -26,6 +26,7 @@ _BITS = _WORDS * _WORD_BITS
 _COMPARISONS_PER_COPY = 50
 # Narrower bands would miss close pairs almost as often as those at the threshold.
 _MIN_BAND_BITS = 8
+_EARLY_BANDS = 3
 _BUCKET_PART_SIZE = 2048
 
 
@@ -49,16 +50,17 @@ def comoving_pairs(
     signatures = materialize(_signatures(series, seed), "signatures")
     disagreement = acos(threshold) / pi
     masks = _band_masks(*_cheapest_bands(signatures, tickers, disagreement, miss_rate), seed)
-    candidates = _candidates(signatures, masks, disagreement, block_size or _BUCKET_PART_SIZE)
+    close = _close_signatures(signatures, masks, disagreement, block_size or _BUCKET_PART_SIZE)
     block_size = block_size or series_per_block(series.sparkSession, tickers, days or 1)
-    measured = _measure(candidates, series, blocks=tickers // block_size + 1)
+    measured = _measure(_candidates(signatures, close, blocks=tickers // block_size + 1), series)
     return measured.where(F.col("similarity") >= threshold)
 
 
 def _signatures(series: DataFrame, seed: int) -> DataFrame:
-    """Each ticker's signature in 64-bit ``words``. A day's number seeds its part of the planes."""
+    """Each ticker's signature in 64-bit ``words``, and an ``id`` that equal signatures share."""
 
     def planes_on(day: int) -> np.ndarray:
+        """The day's number seeds its part of the planes, so all tasks use the same ones."""
         return np.random.default_rng([seed, day % 2**32]).standard_normal(_BITS)
 
     @F.pandas_udf("array<long>")
@@ -70,7 +72,8 @@ def _signatures(series: DataFrame, seed: int) -> DataFrame:
                 projections[strip] += on_calendar(day[strip], ret[strip], calendar[period]) @ planes
         return pd.Series(list(np.packbits(projections > 0, axis=1).view(np.int64)))
 
-    return series.select("ticker", signature("day", "ret").alias("words"))
+    signatures = series.select("ticker", signature("day", "ret").alias("words"))
+    return signatures.withColumn("id", F.xxhash64("words"))
 
 
 def _cheapest_bands(
@@ -114,38 +117,63 @@ def _band_masks(width: int, bands: int, seed: int) -> list[int]:
     return np.packbits(shuffled, axis=1).view(np.int64).ravel().tolist()
 
 
-def _candidates(
+def _close_signatures(
     signatures: DataFrame, masks: list[int], disagreement: float, part_size: int
 ) -> DataFrame:
-    """Pairs that share a bucket and have close signatures. A pair may come a few times."""
+    """Pairs of close signatures that share a bucket. Any number of copies count as one here."""
     expected = _BITS * disagreement
     max_distance = ceil(expected + 3 * sqrt(expected * (1 - disagreement)))
     all_masks = ", ".join(f"{mask}L" for mask in masks)
     keys = f"transform(array({all_masks}), (mask, band) -> words[band % {_WORDS}] & mask)"
     # Columns that Spark knows to hold no nulls halve the time of the join.
     words = (f"coalesce(words[{at}], 0) AS word_{at}" for at in range(_WORDS))
-    buckets = signatures.selectExpr("ticker", *words, f"posexplode_outer({keys}) AS (band, bucket)")
-    tiles = split_into_tiles(buckets, ["band", "bucket"], "ticker", part_size)
+    distinct = signatures.select("id", "words").distinct()
+    buckets = distinct.selectExpr("id", *words, f"posexplode_outer({keys}) AS (band, bucket)")
+    tiles = split_into_tiles(buckets, ["band", "bucket"], "id", part_size)
     differences = [f"(a.word_{at} ^ b.word_{at})" for at in range(_WORDS)]
     distance = " + ".join(f"bit_count({bits})" for bits in differences)
     # Near copies share almost every bucket. Later bands leave those that met in the first ones.
     not_met_early = " AND ".join(
         f"(band <= {band} OR {bits} & {mask}L != 0)"
-        for band, (bits, mask) in enumerate(zip(differences, masks))
+        for band, (bits, mask) in enumerate(zip(differences, masks[:_EARLY_BANDS]))
     )
     return (
         tiles.alias("a")
         .join(tiles.alias("b").hint("merge"), ["bucket", "band", "low_part", "high_part"])
-        .where(f"{not_met_early} AND {distance} <= {max_distance}")
-        .where("a.ticker < b.ticker AND (a.part != b.part OR low_part = high_part)")
-        .selectExpr("a.ticker AS ticker_a", "b.ticker AS ticker_b")
+        .where(f"{distance} <= {max_distance} AND {not_met_early}")
+        .where("a.id < b.id AND (a.part != b.part OR low_part = high_part)")
+        .selectExpr("a.id AS id_a", "b.id AS id_b")
+        .distinct()
     )
 
 
-def _measure(pairs: DataFrame, series: DataFrame, blocks: int) -> DataFrame:
-    """Add the exact similarity. Pairs are tiled so that one copy of a series serves many."""
+def _candidates(signatures: DataFrame, close: DataFrame, blocks: int) -> DataFrame:
+    """The tickers of each tile, each with the ``partners`` there that it is to be measured against.
+
+    Tickers are hashed into blocks and a tile is a pair of blocks, so one copy of a series serves
+    many pairs, and even a huge group of copies is spread evenly.
+    """
+    block = F.pmod(F.hash("ticker"), F.lit(blocks))
+    packs = signatures.groupBy("id", block).agg(F.collect_list("ticker"))
+    copies = signatures.groupBy("id").count().where("count > 1").select("id", "id")
+    partners = F.expr("filter(tickers_b, other -> id_a != id_b OR ticker < other)")
+    return (
+        close.union(copies)
+        .join(packs.toDF("id_a", "block_a", "tickers_a"), "id_a")
+        .join(packs.toDF("id_b", "block_b", "tickers_b"), "id_b")
+        .repartition(signatures.sparkSession.sparkContext.defaultParallelism, "block_a", "block_b")
+        .selectExpr("*", "posexplode(concat(tickers_a, tickers_b)) AS (place, ticker)")
+        .withColumn("partners", F.when(F.col("place") < F.size("tickers_a"), partners))
+        .groupBy("block_a", "block_b", "ticker")
+        .agg(F.flatten(F.collect_list("partners")).alias("partners"))
+    )
+
+
+def _measure(candidates: DataFrame, series: DataFrame) -> DataFrame:
+    """The exact similarity of each candidate with its partners."""
 
     def similarities(tile: pd.DataFrame) -> pd.DataFrame:
+        tile = tile.sort_values("ticker", ignore_index=True)
         matrix = on_calendar(tile.day, tile.ret, calendar_of(tile.day))
         left = np.repeat(np.arange(len(tile)), tile.partners.map(len))
         right = pd.Index(tile.ticker).get_indexer(np.concatenate(tile.partners.tolist()))
@@ -153,21 +181,14 @@ def _measure(pairs: DataFrame, series: DataFrame, blocks: int) -> DataFrame:
         tickers = tile.ticker.to_numpy()
         return pd.DataFrame(
             {
-                "ticker_a": tickers[left],
-                "ticker_b": tickers[right],
-                "similarity": np.concatenate(products).clip(max=1),
+                "ticker_a": tickers[np.minimum(left, right)],
+                "ticker_b": tickers[np.maximum(left, right)],
+                "similarity": np.concatenate([[], *products]).clip(max=1),
             }
         )
 
-    ends = pairs.selectExpr(
-        f"pmod(hash(ticker_a), {blocks}) AS block_a",
-        f"pmod(hash(ticker_b), {blocks}) AS block_b",
-        "stack(2, ticker_a, ticker_b, ticker_b, NULL) AS (ticker, partner)",
-    )
     return (
-        ends.groupBy("block_a", "block_b", "ticker")
-        .agg(F.collect_set("partner").alias("partners"))
-        .join(series.hint("merge"), "ticker")
+        candidates.join(series.hint("merge"), "ticker")
         .groupBy("block_a", "block_b")
         .applyInPandas(similarities, "ticker_a string, ticker_b string, similarity double")
     )
