@@ -8,13 +8,19 @@ from barloom.queries.snapshot import Snapshot
 
 
 def bars_conflict_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feed's corrections to stored bars, which an ordinary load ignores."""
+    """The feed's corrections to stored bars, which an ordinary load ignores.
+
+    ``blocks_repair`` marks an unusable stored bar that keeps a usable correction out.
+    """
     snapshot = Snapshot(spark, data_dir)
     return revisions.conflict_audit(check_bars(snapshot.bar_history()).valid, snapshot.bars())
 
 
 def backfill_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The published feature rows that loading the late bars would restate."""
+    """The published feature rows that loading the late bars would restate.
+
+    Run it before a load, to warn those who have already used these rows.
+    """
     snapshot = Snapshot(spark, data_dir)
     return revisions.backfill_impact(check_bars(snapshot.bar_history()).valid, snapshot.bars())
 
@@ -35,12 +41,20 @@ def layer_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bar_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The missing trading days that features silently span."""
+    """The missing trading days that features silently span.
+
+    ``blocked_days`` of them are held by unusable bars, and need a correction rather than a
+    back-fill.
+    """
     return quality.bar_gaps(Snapshot(spark, data_dir).bars())
 
 
 def watchlist_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How current the stored bars and quotes of every listed ticker are."""
+    """How current the stored bars and quotes of every listed ticker are.
+
+    ``days_behind`` counts from the newest usable bar of any ticker. Tickers never loaded have
+    nulls.
+    """
     snapshot = Snapshot(spark, data_dir)
     return quality.watchlist_freshness(snapshot.watchlists(), snapshot.silver(), snapshot.quotes())
 

@@ -88,7 +88,10 @@ def watchlist_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def live_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Provisional features for the day of each ticker's newest quote."""
+    """Provisional features for the day of each ticker's newest quote.
+
+    The quote stands in for that day's close, so the values change until the real bar is loaded.
+    """
     snapshot = Snapshot(spark, data_dir)
     return features.live_features(snapshot.silver(), snapshot.quotes())
 

@@ -19,7 +19,11 @@ def quotes_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quotes_contract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sort the landed replies into valid and rejected, and return the rejected with reasons."""
+    """Sort the landed replies into valid and rejected, and return the rejected with reasons.
+
+    The reasons name what failed: the ``ticker``, the ``payload`` as a whole, its ``price`` or its
+    ``volume``.
+    """
     return _vet(spark, check_quotes(Snapshot(spark, data_dir).quote_payloads()))
 
 
@@ -48,7 +52,10 @@ def bars_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bars_contract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sort the landed bars into valid and rejected, and return why each rejected one failed."""
+    """Sort the landed bars into valid and rejected, and return why each rejected one failed.
+
+    The reasons name every field that is missing, not finite or too large for its stored type.
+    """
     rejected = _vet(spark, bar_feed.check_bars(Snapshot(spark, data_dir).bar_history()))
     return rejected.select("arrival_seq", "ticker", "reasons")
 
@@ -65,7 +72,10 @@ def bars_new_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bars_preview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first five bars fetched for each listed ticker."""
+    """The first five bars fetched for each listed ticker.
+
+    They let a person check the scale and the start of a download before it is loaded.
+    """
     return bar_feed.preview_bars(bar_feed.check_bars(bars_range_scan(spark, data_dir)).valid)
 
 

@@ -21,7 +21,10 @@ from barloom.sources.warehouse import trial_warehouse
 
 
 def quotes_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load every reply from landed JSON files, and return the whole quote log."""
+    """Load every reply from landed JSON files, and return the whole quote log.
+
+    Invalid replies go to the quarantine. Repeats are kept, since each was a call to the feed.
+    """
     snapshot = Snapshot(spark, data_dir)
     landing = Landing.quotes(scratch_folder(spark, "landing"))
     landing.land(snapshot.quote_payloads())
@@ -40,7 +43,10 @@ def quotes_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bars_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the listed tickers' bars for the date range, and return the whole bars table."""
+    """Load the listed tickers' bars for the date range, and return the whole bars table.
+
+    Prices are adjusted first. A stored bar is never changed, so overlapping downloads are harmless.
+    """
     return _bars_after_loading(Snapshot(spark, data_dir), feeds.bars_range_scan(spark, data_dir))
 
 
@@ -56,14 +62,20 @@ def load_stamp(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bars_load_atomic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load only downloads without an invalid bar, and report on every download."""
+    """Load only downloads without an invalid bar, and report on every download.
+
+    One bad bar casts doubt on its whole download, which then leaves its dates free for a later one.
+    """
     snapshot = Snapshot(spark, data_dir)
     with trial_warehouse(spark, bars=snapshot.bars()) as warehouse:
         return load_whole_downloads(warehouse, check_bars(snapshot.bar_history()))
 
 
 def history_files_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the saved CSV downloads, and return the bars that they added."""
+    """Load the saved CSV downloads, and return the bars that they added.
+
+    Each file is read by its own header, and lines that are not valid bars are quarantined.
+    """
     snapshot = Snapshot(spark, data_dir)
     with trial_warehouse(spark, bars=snapshot.bars()) as warehouse:
         summary = load_bars(warehouse, check_history_files(snapshot.history_files()))
@@ -71,7 +83,10 @@ def history_files_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bars_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge in the feed's latest corrections, and return every bar with its ``outcome``."""
+    """Merge in the feed's latest corrections, and return every bar with its ``outcome``.
+
+    The outcome is ``inserted``, ``updated`` or ``kept``. Only the first two get a new load stamp.
+    """
     snapshot, load = Snapshot(spark, data_dir), Load.now(spark)
     with trial_warehouse(spark, bars=snapshot.bars()) as warehouse:
         changes = upsert_latest_bars(warehouse, check_bars(snapshot.bar_history()), load)
@@ -82,7 +97,11 @@ def bars_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ticker_history_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replace histories that were downloaded in full, and return every bar, flagged if replaced."""
+    """Replace histories that were downloaded in full, and return every bar, flagged if replaced.
+
+    One download is adjusted on one scale, so this removes the false jump that a split leaves
+    behind.
+    """
     snapshot, load = Snapshot(spark, data_dir), Load.now(spark)
     with trial_warehouse(spark, bars=snapshot.bars()) as warehouse:
         rebuild_histories(warehouse, check_bars(snapshot.bar_history()), load)
@@ -90,7 +109,10 @@ def ticker_history_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def features_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the features, load all landed bars, refresh what they touch, and return the table."""
+    """Store the features, load all landed bars, refresh what they touch, and return the table.
+
+    The result equals a full recompute, although a back-fill rewrites only the rows that can see it.
+    """
     snapshot = Snapshot(spark, data_dir)
     with trial_warehouse(spark, bars=snapshot.bars()) as warehouse:
         store_features(warehouse)

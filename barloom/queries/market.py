@@ -7,7 +7,10 @@ from barloom.queries.snapshot import Snapshot
 
 
 def market_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole market day by day: risers, fallers, trend, screen hits and volume."""
+    """The whole market day by day: risers, fallers, trend, screen hits and volume.
+
+    ``advance_line`` is the running total of risers less fallers.
+    """
     return market.market_breadth(Snapshot(spark, data_dir).gold())
 
 
@@ -22,7 +25,10 @@ def daily_feature_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_predictive_power(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How well each feature's daily ranking of tickers matched that of their next returns."""
+    """How well each feature's daily ranking of tickers matched that of their next returns.
+
+    ``rank_corr`` is Spearman's correlation. A useful feature keeps the same sign from day to day.
+    """
     return market.feature_predictive_power(Snapshot(spark, data_dir).silver())
 
 

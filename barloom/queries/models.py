@@ -8,7 +8,10 @@ from barloom.queries.snapshot import Snapshot
 
 
 def market_factor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each ticker's exposure to the strongest common movement in daily returns."""
+    """Each ticker's exposure to the strongest common movement in daily returns.
+
+    ``explained_share`` is the part of all tickers' variance that this one movement accounts for.
+    """
     return factor.market_factor(Snapshot(spark, data_dir).returns())
 
 
@@ -33,7 +36,11 @@ def ticker_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How unusual each later day's combination of features is."""
+    """How unusual each later day's combination of features is.
+
+    ``score`` is the squared Mahalanobis distance from the earlier days, and is ``flagged`` above
+    25.
+    """
     return outliers.feature_outliers(Snapshot(spark, data_dir).gold(), MODEL_CUTOFF)
 
 

@@ -7,13 +7,19 @@ from barloom.queries.snapshot import Snapshot
 
 
 def quotes_bars_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily prices from the quote feed, checked against the bars from the history feed."""
+    """Daily prices from the quote feed, checked against the bars from the history feed.
+
+    A large ``close_gap``, or quotes outside the bar's range, mean that one of the feeds is wrong.
+    """
     snapshot = Snapshot(spark, data_dir)
     return quote_log.reconcile_with_bars(snapshot.quotes(), snapshot.silver())
 
 
 def quotes_with_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every quote with the features of the last finished trading day before it."""
+    """Every quote with the features of the last finished trading day before it.
+
+    The bar of the quote's own day is never used, since it was not known yet.
+    """
     snapshot = Snapshot(spark, data_dir)
     return quote_log.quotes_with_features(snapshot.quotes(), snapshot.silver())
 

@@ -15,21 +15,31 @@ from barloom.sources.warehouse import trial_warehouse
 
 
 def market_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load both feeds for the listed tickers, publish the views and show the newest features."""
+    """Load both feeds for the listed tickers, publish the views and show the newest features.
+
+    This is the job to schedule. Its six rows show at a glance that the load reached the features.
+    """
     snapshot = Snapshot(spark, data_dir)
     with trial_warehouse(spark, snapshot.quotes(), snapshot.bars()) as warehouse:
         return run_market(warehouse, _request(snapshot))
 
 
 def ingest_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load both feeds for the listed tickers, and account for each ticker's landed rows."""
+    """Load both feeds for the listed tickers, and account for each ticker's landed rows.
+
+    A fetched bar is rejected, inserted, or skipped because its ticker and date were already stored
+    or delivered. Listed tickers for which nothing landed appear with zeros.
+    """
     snapshot = Snapshot(spark, data_dir)
     with trial_warehouse(spark, snapshot.quotes(), snapshot.bars()) as warehouse:
         return run_ingest(warehouse, _request(snapshot))
 
 
 def market_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A recovery drill: stop a run between its bar commits, run it again and count every layer."""
+    """A recovery drill: stop a run between its bar commits, run it again and count every layer.
+
+    The counts show that every bar is stored once, while the quote log holds both attempts.
+    """
     snapshot = Snapshot(spark, data_dir)
     request = _request(snapshot, bar_commits=2)
 
@@ -44,14 +54,20 @@ def market_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def layer_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create the layers, take over the stored rows, create them again and describe the tables."""
+    """Create the layers, take over the stored rows, create them again and describe the tables.
+
+    Unchanged counts show that creating the layers is safe to repeat at the start of every run.
+    """
     snapshot = Snapshot(spark, data_dir)
     with trial_warehouse(spark, snapshot.quotes(), snapshot.bars()) as warehouse:
         return catalog.describe_bronze(warehouse.create())
 
 
 def publish_views(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the views over the older bars, append the rest, and query the gold view by name."""
+    """Publish the views over the older bars, append the rest, and query the gold view by name.
+
+    The views are defined once, so the result shows that SQL users see later loads without more ado.
+    """
     bars, day = Snapshot(spark, data_dir).bars(), F.col("dt")
     halfway = LOAD_START + (LOAD_END - LOAD_START) / 2
     with trial_warehouse(spark, bars=bars.where(day < F.lit(LOAD_START))) as warehouse:

@@ -7,7 +7,10 @@ from barloom.queries.snapshot import Snapshot
 
 
 def latest_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The twenty newest feature rows overall."""
+    """The twenty newest feature rows overall.
+
+    The limit is not per ticker; `latest_per_ticker` gives each ticker's own newest row.
+    """
     return screens.latest_features(Snapshot(spark, data_dir).silver())
 
 
@@ -17,7 +20,10 @@ def latest_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rsi_overbought(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every day on which a ticker's relative strength was above 70, newest first."""
+    """Every day on which a ticker's relative strength was above 70, newest first.
+
+    A ticker that only rises has no relative strength, and so never appears.
+    """
     return screens.overbought(Snapshot(spark, data_dir).gold())
 
 
@@ -32,7 +38,11 @@ def ma_crossovers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def overbought_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The overbought days, condensed into unbroken episodes."""
+    """The overbought days, condensed into unbroken episodes.
+
+    Each has its length, peak, return and volume anomalies, and is ``ongoing`` if it reaches the
+    last bar.
+    """
     return screens.overbought_episodes(Snapshot(spark, data_dir).gold())
 
 
@@ -42,5 +52,8 @@ def overbought_after_volume_spike(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def signal_forward_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Returns 1, 5 and 20 bars after each screen fired, against those after all days."""
+    """Returns 1, 5 and 20 bars after each screen fired, against those after all days.
+
+    A screen is only worth following if its rows differ from those of the signal ``all``.
+    """
     return screens.signal_forward_returns(Snapshot(spark, data_dir).gold())

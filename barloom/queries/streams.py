@@ -45,7 +45,10 @@ def features_stream_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def screens_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Maintain the screens' signals while the bars come in the order in which they were stored."""
+    """Maintain the screens' signals while the bars come in the order in which they were stored.
+
+    A late bar changes the frames after it, and so can add, rescore or withdraw their signals.
+    """
     table = signals.signal_table(spark, scratch_folder(spark, "signals"))
     replay(
         Snapshot(spark, data_dir).bars(),
@@ -56,20 +59,29 @@ def screens_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quotes_stream_latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The board of each ticker's newest usable quote."""
+    """The board of each ticker's newest usable quote.
+
+    A late quote is counted, but never displaces a newer one.
+    """
     table = quotes.board_table(spark, scratch_folder(spark, "board"))
     return _after_quotes(Snapshot(spark, data_dir), table, quotes.stream_board)
 
 
 def quotes_stream_candles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five-minute price candles."""
+    """Five-minute price candles.
+
+    A late quote revises its candle, however old that is.
+    """
     table = quotes.candle_table(spark, scratch_folder(spark, "candles"))
     candles = _after_quotes(Snapshot(spark, data_dir), table, quotes.stream_candles)
     return candles.drop("dt", "open_ts", "close_ts")
 
 
 def quotes_stream_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each ticker's unbroken polling sessions, which reveal outages and frozen prices."""
+    """Each ticker's unbroken polling sessions, which reveal outages and frozen prices.
+
+    A pause of over 30 minutes ends a session. Ten or more quotes at one price make it ``frozen``.
+    """
     table = quotes.session_table(spark, scratch_folder(spark, "sessions"))
     return session_health(_after_quotes(Snapshot(spark, data_dir), table, quotes.stream_sessions))
 
