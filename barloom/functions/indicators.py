@@ -193,17 +193,25 @@ def average_true_range(n: int) -> Indicator:
     return Indicator(formula, n, [_PRICES, {**_ROWS, **_TRUE_RANGE}, frame])
 
 
-def _extreme(price: str, aggregate: str, pick: str, n: int) -> Indicator:
-    steps, blocks = _blocks(n, {price: f"{aggregate}({price})"}, neutral=price)
-    candidates = ", ".join(f"{price}{block}" for block in ["", *blocks])
-    return Indicator(from_ticks(f"{pick}({candidates})", precision=12), n - 1, [_PRICES, *steps])
+def _extreme(value: str, aggregate: str, pick: str, n: int) -> tuple[list[Step], str]:
+    name = f"_{aggregate}_{value}"
+    steps, blocks = _blocks(n, {name: f"{aggregate}({value})"}, neutral=value)
+    return steps, f"{pick}({value}, {', '.join(name + block for block in blocks)})"
+
+
+def frame_maximum(column: str, n: int) -> Indicator:
+    """The greatest value of a column in the frame."""
+    steps, formula = _extreme(column, "max", "greatest", n)
+    return Indicator(formula, n - 1, [{}, *steps])
 
 
 def highest_high(n: int) -> Indicator:
     """The greatest high in the frame."""
-    return _extreme("_high", "max", "greatest", n)
+    steps, formula = _extreme("_high", "max", "greatest", n)
+    return Indicator(from_ticks(formula, precision=12), n - 1, [_PRICES, *steps])
 
 
 def lowest_low(n: int) -> Indicator:
     """The least low in the frame."""
-    return _extreme("_low", "min", "least", n)
+    steps, formula = _extreme("_low", "min", "least", n)
+    return Indicator(from_ticks(formula, precision=12), n - 1, [_PRICES, *steps])

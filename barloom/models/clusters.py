@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barloom.concurrency import run_together
+from barloom.functions.moments import variance_or_null
 from barloom.operators.screens import is_overbought
 from barloom.sources.scratch import cached, materialize
 
@@ -38,7 +39,7 @@ def cluster_tickers(profiles: DataFrame, k: int = 8, restarts: int = 8) -> DataF
     """
     profiles = materialize(profiles, "profiles")
     means, deviations = profiles.agg(
-        F.array(*map(F.avg, PROFILE)), F.array(*map(F.stddev_pop, PROFILE))
+        F.array(*map(F.avg, PROFILE)), F.array(*(F.sqrt(variance_or_null(x)) for x in PROFILE))
     ).first()
     standardised = [
         (F.col(name) - mean) / deviation if deviation else F.lit(0.0)

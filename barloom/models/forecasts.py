@@ -20,9 +20,6 @@ from barloom.sources.scratch import materialize
 _MIN_VOLATILITY = 1e-6
 _MAX_VOLATILITY = 1e12
 
-# Neighbouring examples share most of their bars, so fewer than this support only a single input.
-_MIN_EXAMPLES_FOR_ALL_INPUTS = 8000
-
 
 def next_bar_direction(gold: DataFrame, cutoff: date) -> DataFrame:
     """The chance ``p_up`` that a ticker's next close is higher, by logistic regression."""
@@ -43,11 +40,14 @@ def next_bar_direction(gold: DataFrame, cutoff: date) -> DataFrame:
     return scored.select("ticker", "dt", "went_up", p_up.alias("p_up"))
 
 
-def volatility_forecast(gold: DataFrame, cutoff: date, horizon: int = 20) -> DataFrame:
-    """Forecast ``vol_20d`` as it will stand ``horizon`` rows later.
+def volatility_forecast(
+    gold: DataFrame, cutoff: date, horizon: int = 20, anchored: bool = False
+) -> DataFrame:
+    """Forecast ``vol_20d`` as it will stand ``horizon`` rows later, by a regression in logarithms.
 
-    Volatility persists, but drifts back to a level of the ticker's own. Its logarithm is regressed
-    on the current value, the ticker's long-run level so far and the size of its recent moves.
+    The plain model uses the current value alone, and so follows a lasting change at once. The
+    ``anchored`` one adds the ticker's long-run level and the size of its recent moves. It is the
+    more accurate while tickers return to their old levels, and the less so when they do not.
     """
     so_far = by_ticker().rowsBetween(Window.unboundedPreceding, Window.currentRow)
     level = F.avg(F.log("vol_20d")).over(so_far)
@@ -57,7 +57,7 @@ def volatility_forecast(gold: DataFrame, cutoff: date, horizon: int = 20) -> Dat
         move = F.least(F.abs("ret_1d") / F.exp("level"), F.lit(4.0))
         return F.avg(move).over(by_ticker().rowsBetween(1 - n, Window.currentRow))
 
-    inputs = ["current", "level", "moves_5", "moves_20"]
+    inputs = ["current", "level", "moves_5", "moves_20"] if anchored else ["current"]
     examples = (
         gold.withColumns({"current": F.log("vol_20d"), "level": level})
         .withColumns(
@@ -72,9 +72,9 @@ def volatility_forecast(gold: DataFrame, cutoff: date, horizon: int = 20) -> Dat
         .select("ticker", "dt", *inputs, "outcome_dt", "actual_vol")
     )
     training, scored = _split(examples, F.log("actual_vol"), cutoff)
-    count, forecast = training.count(), F.col("current")
-    if count:
-        inputs = inputs if count >= _MIN_EXAMPLES_FOR_ALL_INPUTS else ["current"]
+    if training.isEmpty():
+        forecast = F.col("current")
+    else:
         forecast = _linear(LinearRegression().fit(_vectors(training, inputs)), inputs)
     predicted = F.least(F.greatest(F.exp(forecast), F.lit(_MIN_VOLATILITY)), F.lit(_MAX_VOLATILITY))
     return scored.select("ticker", "dt", "actual_vol", predicted.alias("predicted_vol"))

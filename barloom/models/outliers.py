@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barloom.functions.moments import variance_or_null
 from barloom.operators.features import SCALE_FREE_FEATURES
 from barloom.sources.scratch import materialize
 
@@ -28,18 +29,17 @@ def _distance_from(training: DataFrame) -> Column:
     """The squared distance as a sum of squares; null if the covariance has no inverse."""
     names = SCALE_FREE_FEATURES
     lower = np.tril_indices(len(names))
-    means, covariances = training.agg(
+    means, spreads, covariances = training.agg(
         F.array(*map(F.avg, names)),
+        F.array(*map(variance_or_null, names)),
         F.array(*(F.covar_samp(names[row], names[column]) for row, column in zip(*lower))),
     ).first()
     undefined = F.lit(None).cast("double")
-    if None in covariances:
+    if not all(spreads):
         return undefined
     covariance = np.zeros((len(names), len(names)))
     covariance[lower] = covariances
     deviations = np.sqrt(covariance.diagonal())
-    if not deviations.all():
-        return undefined
     variances, axes = np.linalg.eigh(covariance / np.outer(deviations, deviations), UPLO="L")
     if variances[0] < _SINGULAR:
         return undefined

@@ -13,7 +13,7 @@ from barloom.schemas import BAR_COLUMNS, BAR_KEY, BAR_PRICES, BAR_VALUES
 CSV_LABELS = {"open": "Open", "high": "High", "low": "Low", "close": "Close", "volume": "Volume"}
 
 _NUMBER = r"\A\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?0*[0-9]{1,4})?\s*\z"
-_LEADING_DATE = r"\A([0-9]{4}-[0-9]{2}-[0-9]{2})(?![0-9])"
+_LEADING_DATE = r"\A(?!0000)([0-9]{4}-[0-9]{2}-[0-9]{2})(?![0-9])"
 # Blank lines, and the second and third line of a two-level header.
 _LAYOUT_LINE = r"\A(\s*|Ticker,.*|Date,*)\z"
 _LINES_PER_FILE = 10**10

@@ -106,11 +106,10 @@ def _cohorts(series: DataFrame, block_size: int | None) -> dict[str, _Cohort]:
     first, last = F.min(F.element_at("day", 1)), F.max(F.element_at("day", -1))
     # One row per pair of years, so the calendar bounds what is collected.
     rows = series.groupBy("cohort").agg(last - first + 1, first, last, F.count("*")).collect()
-    cohorts, start = {}, 0
-    longest, tickers = max((row[1] for row in rows), default=1), sum(row[-1] for row in rows)
-    block_size = block_size or series_per_block(series.sparkSession, tickers, longest)
-    for name, _, first_day, last_day, members in sorted(rows, key=lambda row: (row[1], row[0])):
-        blocks = range(start, start + ceil(members / block_size))
+    cohorts, start, tickers = {}, 0, sum(row[-1] for row in rows)
+    for name, days, first_day, last_day, members in sorted(rows, key=lambda row: (row[1], row[0])):
+        size = block_size or series_per_block(series.sparkSession, tickers, days)
+        blocks = range(start, start + ceil(members / size))
         cohorts[name], start = _Cohort(first_day, last_day, blocks), blocks.stop
     return cohorts
 
@@ -121,8 +120,10 @@ def _spanning_links(tile: pd.DataFrame, threshold: float) -> pd.DataFrame:
     That is at most one row per ticker, even if all of them are copies of each other.
     """
     hosts, guests = (np.flatnonzero(tile.block == side) for side in (tile.host, tile.guest))
-    matrix = on_calendar(tile.day, tile.ret, calendar_of(tile.day[hosts]))
-    root = reduce(_united, _links(matrix, guests, hosts, threshold), np.arange(len(tile)))
+    root = np.arange(len(tile))
+    if len(hosts):
+        matrix = on_calendar(tile.day, tile.ret, calendar_of(tile.day[hosts]))
+        root = reduce(_united, _links(matrix, guests, hosts, threshold), root)
     tickers, linked = tile.ticker.to_numpy(), root != np.arange(len(tile))
     return pd.DataFrame({"ticker": tickers[linked], "root": tickers[root[linked]]})
 

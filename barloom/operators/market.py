@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barloom.functions import indicators
+from barloom.functions.moments import variance_or_null
 from barloom.functions.ranking import with_ranks
 from barloom.functions.skew import ROWS_PER_TASK
 from barloom.functions.windows import with_indicators
@@ -26,7 +27,7 @@ from barloom.sources.scratch import materialize
 # Returns are unrounded, so they need these keys to be compared as exact fractions.
 _TIEBREAKS = {f"ret_{n}d": indicators.return_tiebreak(n) for n in (1, 5, 20)}
 
-# A spread this small, relative to the values, is only the rounding noise of their means.
+# Means that differ by no more than this share of the averaged values differ only by rounding.
 _NOISE = 1e-14
 
 
@@ -112,7 +113,7 @@ def feature_ranks(
         _feature_name(features),
         F.col("value").alias("feature_value"),
         F.expr("below / greatest(peers - 1, 1)").alias("pct_rank"),
-        F.expr("try_divide(value - mean, deviation)").alias("zscore"),
+        F.expr("IF(tied < peers, try_divide(value - mean, deviation), NULL)").alias("zscore"),
     )
 
 
@@ -145,7 +146,7 @@ def feature_predictive_power(
     pairs = ranked(pairs, "value", "tiebreak")
     if slices > 1:
         pairs = materialize(pairs, "ranking")
-    spread = F.sqrt(F.var_pop("value_rank") * F.var_pop("next_ret_rank"))
+    spread = F.sqrt(variance_or_null("value_rank") * variance_or_null("next_ret_rank"))
     return (
         ranked(pairs, "next_ret", "next_tiebreak")
         .groupBy("dt", "slot")
@@ -160,14 +161,17 @@ def feature_predictive_power(
 
 def rolling_beta(returns: DataFrame, n: int = 60, min_pairs: int = 20) -> DataFrame:
     """The slope of each ticker's last ``n`` returns on the equal-weighted market's."""
-    market = returns.groupBy("dt").agg(F.avg("ret").alias("market_ret"))
+    market = returns.groupBy("dt").agg(
+        F.avg("ret").alias("market_ret"), (_NOISE * F.avg(F.abs("ret"))).alias("noise")
+    )
     moments = {
         "pair_count": indicators.frame_size(n),
         "covariance": indicators.covariance("ret", "market_ret", n),
         "variance": indicators.covariance("market_ret", "market_ret", n),
+        "frame_noise": indicators.frame_maximum("noise", n),
     }
     paired = with_indicators(returns.join(F.broadcast(market), "dt"), moments)
-    market_moved = F.sqrt("variance") > _NOISE * F.abs("market_ret")
+    market_moved = F.sqrt("variance") > F.col("frame_noise")
     beta = F.when(
         (F.col("pair_count") >= min_pairs) & market_moved, F.col("covariance") / F.col("variance")
     )

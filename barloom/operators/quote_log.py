@@ -17,6 +17,7 @@ from barloom.schemas import BAR_KEY
 from barloom.sources.scratch import materialize
 
 QUOTES_PER_CHUNK = 100_000
+_CELL = ["ticker", "minute", "tenth"]
 
 QUOTE_INDICATORS = {
     "ret_1": indicators.simple_return(1),
@@ -118,27 +119,6 @@ def quotes_with_features(
     return joined.select("ticker", "ts", "price", "source", "feature_dt", "close", *features)
 
 
-def _chunk_plan(points: DataFrame, busy: DataFrame, chunk_size: int, warm_up: int) -> DataFrame:
-    """For each minute of a busy ticker, its ``own_chunk`` and the ``last_chunk`` that needs it.
-
-    Chunks are runs of whole minutes with about ``chunk_size`` points. A minute is also needed by
-    the chunks that start within ``warm_up`` points of its end, however long the pause between.
-    """
-    points_so_far = F.sum("count").over(Window.partitionBy("ticker").orderBy("minute"))
-    return (
-        points.join(busy, "ticker", "left_semi")
-        .groupBy("ticker", "minute")
-        .count()
-        .withColumn("through", points_so_far)
-        .selectExpr(
-            "ticker",
-            "minute",
-            f"(through - count) div {chunk_size} AS own_chunk",
-            f"(through - 1 + {warm_up}) div {chunk_size} AS last_chunk",
-        )
-    )
-
-
 def rolling_quote_features(quotes: DataFrame, chunk_size: int = QUOTES_PER_CHUNK) -> DataFrame:
     """Return, volatility and moving average quote by quote, over each ticker's whole log.
 
@@ -147,20 +127,57 @@ def rolling_quote_features(quotes: DataFrame, chunk_size: int = QUOTES_PER_CHUNK
     """
     priced = quotes.where("price > 0")
     points = priced.groupBy("ticker", "ts").agg(F.max("price").alias("close"))
-    points = points.withColumn("minute", time_bucket("ts", 1))
     busy = heavy_keys(priced, ["ticker"], chunk_size)
-    plan = _chunk_plan(points, busy, chunk_size, lookback(QUOTE_INDICATORS))
+    if busy.isEmpty():
+        chunks = points.withColumns({"chunk": F.lit(0), "is_own": F.lit(True)})
+    else:
+        chunks = _in_chunks(points, priced, busy, chunk_size)
+    return (
+        with_indicators(chunks, QUOTE_INDICATORS, keys=["ticker", "chunk"], order="ts")
+        .where("is_own")
+        .select("ticker", "ts", F.col("close").alias("price"), *QUOTE_INDICATORS)
+    )
+
+
+def _in_chunks(points: DataFrame, quotes: DataFrame, busy: DataFrame, chunk_size: int) -> DataFrame:
+    """Each point in its own ``chunk``, and copied to the later chunks whose frames reach it.
+
+    Chunks are runs of cells. A cell is a minute, or a tenth of a second where the minute is too
+    full, which at microsecond resolution holds 100,000 points at the very most.
+    """
+    minute = time_bucket("ts", 1)
+    busy_quotes = quotes.join(busy, "ticker", "left_semi").withColumn("minute", minute)
+    bursts = materialize(heavy_keys(busy_quotes, ["ticker", "minute"], chunk_size), "bursts")
+    cells = (
+        points.withColumn("minute", minute)
+        .join(F.broadcast(bursts), ["ticker", "minute"], "left")
+        .withColumn("tenth", F.expr("IF(_parts IS NULL, 0, int(extract(SECOND FROM ts) * 10))"))
+    )
+    plan = _chunk_plan(cells.join(busy, "ticker", "left_semi"), chunk_size)
     # Once the plan is stored Spark knows its size, and shuffles the points for it only if it must.
-    chunks = (
-        points.join(materialize(plan, "chunk-plan"), ["ticker", "minute"], "left")
+    return (
+        cells.join(materialize(plan, "chunk-plan"), _CELL, "left")
         .fillna(0, ["own_chunk", "last_chunk"])
         .withColumn("chunk", F.explode(F.sequence("own_chunk", "last_chunk")))
         .withColumn("is_own", F.col("chunk") == F.col("own_chunk"))
     )
+
+
+def _chunk_plan(cells: DataFrame, chunk_size: int) -> DataFrame:
+    """Each cell's ``own_chunk``, and the ``last_chunk`` to start within a frame of its end."""
+    ticker = Window.partitionBy("ticker")
+    in_order = ticker.orderBy("start")
+    start = F.sum("count").over(ticker.orderBy("minute", "tenth")) - F.col("count")
+    own_chunk = F.dense_rank().over(ticker.orderBy(F.expr(f"start div {chunk_size}")))
+    reach = F.max("own_chunk").over(in_order.rangeBetween(0, lookback(QUOTE_INDICATORS) - 1))
     return (
-        with_indicators(chunks, QUOTE_INDICATORS, keys=["ticker", "chunk"], order="ts")
-        .where("is_own")
-        .select("ticker", "ts", F.col("close").alias("price"), *QUOTE_INDICATORS)
+        cells.groupBy(*_CELL)
+        .count()
+        .withColumn("start", start)
+        .withColumn("own_chunk", own_chunk)
+        .withColumn("reach", reach)
+        .withColumn("last_chunk", F.coalesce(F.lead("reach").over(in_order), "own_chunk"))
+        .select(*_CELL, "own_chunk", "last_chunk")
     )
 
 

@@ -2,10 +2,13 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barloom.functions.indicators import flagged_rows
+from barloom.functions.series import collect_series
 from barloom.functions.skew import salted_join
 from barloom.functions.windows import Indicator, indicators_where, lookback, with_indicators
 from barloom.operators.bar_feed import first_arrivals, last_arrivals
@@ -117,11 +120,6 @@ def backfill_impact(landed: DataFrame, bronze: DataFrame) -> DataFrame:
     )
 
 
-def _backfills_seen() -> Column:
-    """How many of its ticker's back-filling loads had happened when the bar was loaded."""
-    return F.count_if(F.col("is_late")).over(Window.partitionBy("ticker").orderBy("loaded_at"))
-
-
 def features_as_loaded(bronze: DataFrame) -> DataFrame:
     """Each gold row as it stood when its bar was stored, free of later back-fills.
 
@@ -129,23 +127,40 @@ def features_as_loaded(bronze: DataFrame) -> DataFrame:
     split a ticker's life into eras, and all bars of an era saw the same history. Features are thus
     computed once per era, not once per bar or load. Bars without a stamp count as always there.
     """
-    newest_first = Window.partitionBy("ticker").orderBy(F.desc("dt"))
-    bars = (
-        bronze.where(USABLE_BAR)
-        .select(*GOLD_INPUTS, "loaded_at")
-        .withColumn("is_late", F.col("loaded_at") > F.min("loaded_at").over(newest_first))
-        .withColumn("age", F.row_number().over(newest_first))
-        .withColumn("own_era", _backfills_seen())
-    )
-    # An era's number counts the late bars it sees, so the last era's tells how many are missing.
-    still_missing = F.max("era").over(Window.partitionBy("ticker")) - F.col("era")
-    eras = (
-        bars.groupBy("ticker", F.col("own_era").alias("era"))
-        .agg(F.min("age").alias("youngest"), F.max("age").alias("oldest"))
-        .withColumn("oldest", F.col("oldest") + lookback(GOLD_INDICATORS) + still_missing)
+    reach = lookback(GOLD_INDICATORS)
+
+    @F.pandas_udf("era array<int>, position array<int>, own array<boolean>")
+    def histories(loads: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([_era_histories(order, reach) for order in loads])
+
+    load_order = F.dense_rank().over(Window.partitionBy("ticker").orderBy("loaded_at"))
+    load = F.when(F.col("loaded_at").isNull(), 0).otherwise(load_order)
+    fields = ["close", "volume", "loaded_at"]
+    rows = (
+        collect_series(bronze.where(USABLE_BAR).withColumn("load", load), "load", *fields)
+        .withColumn("plan", histories("load"))
+        .select("*", F.inline_outer(F.arrays_zip("plan.era", "plan.position", "plan.own")))
+        .select("ticker", "era", "own", *(F.get(x, "position").alias(x) for x in ["dt", *fields]))
     )
-    visible = "own_era <= era AND age BETWEEN youngest AND oldest"
-    histories = bars.join(eras, "ticker").where(visible)
-    loaded_in_era = (F.col("own_era") == F.col("era")) & F.col("loaded_at").isNotNull()
-    features = indicators_where(histories, GOLD_INDICATORS, loaded_in_era, ["ticker", "era"])
+    wanted = F.col("own") & F.col("loaded_at").isNotNull()
+    features = indicators_where(rows, GOLD_INDICATORS, wanted, ["ticker", "era"])
     return features.select(*GOLD_FEATURES.names, "loaded_at")
+
+
+def _era_histories(loads: np.ndarray, reach: int) -> list[np.ndarray]:
+    """For one ticker, every era's own bars and the ``reach`` visible bars before each of them.
+
+    ``loads`` gives each bar's place in the order of loading, or 0 if it has no stamp. The result is
+    three parallel arrays: the era, the bar's position, and whether it was loaded in that era.
+    """
+    stamped = np.where(loads > 0, loads, loads.max())
+    is_late = loads > np.minimum.accumulate(stamped[::-1])[::-1]
+    eras = np.searchsorted(np.unique(loads[is_late]), loads, side="right")
+    pieces = []
+    for era in np.unique(eras):
+        visible = np.flatnonzero(eras <= era)
+        own = np.searchsorted(visible, np.flatnonzero(eras == era))
+        lengths = np.minimum(np.diff(own, prepend=-1), reach + 1)
+        needed = visible[np.repeat(own + 1 - lengths.cumsum(), lengths) + np.arange(lengths.sum())]
+        pieces.append((np.full(len(needed), era), needed, eras[needed] == era))
+    return list(map(np.concatenate, zip(*pieces)))

@@ -59,6 +59,16 @@ def may_join(batch: DataFrame) -> Column:
     return F.col("ticker").isin([row.ticker for row in few])
 
 
+def day_bounds(first: int | None, last: int | None) -> tuple[Column, Column]:
+    """Date literals that enclose two ``unix_date`` numbers, by which Parquet can skip files.
+
+    A mistyped year can give a date that does not survive a trip through Python's dates, or one of
+    the ten days that 1582 lacks, which Spark moves forward when it pushes a filter down.
+    """
+    start, end = (F.date_from_unix_date(F.lit(day).cast("int")) for day in (first, last))
+    return F.when(F.year(start) == 1582, F.trunc(start, "year")).otherwise(start), end
+
+
 def in_range(day: Column, start: date, end: date) -> Column:
     """Whether ``day`` lies from ``start`` up to but excluding ``end``."""
     return (day >= F.lit(start)) & (day < F.lit(end))

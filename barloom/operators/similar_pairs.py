@@ -7,6 +7,7 @@ tickers that agree on a whole band, and so share its bucket, are ever compared.
 
 from itertools import count
 from math import acos, ceil, comb, pi, sqrt
+from statistics import NormalDist
 
 import numpy as np
 import pandas as pd
@@ -45,12 +46,15 @@ def comoving_pairs(
     if not (0 < threshold <= 1 and 0 < miss_rate < 1):
         raise ValueError("the threshold and the miss rate must lie between 0 and 1")
     series = unit_series(returns)
-    span = F.max(F.element_at("day", -1)) - F.min(F.element_at("day", 1)) + 1
-    tickers, days = series.agg(F.count("*"), span).first()
     signatures = materialize(_signatures(series, seed), "signatures")
-    disagreement = acos(threshold) / pi
+    tickers, copies = signatures.groupBy("id").count().agg(F.sum("count"), F.max("count")).first()
+    days = series.select(F.explode("day")).distinct().count()
+    # Copies are found or missed together, so the more there are, the rarer a miss must be.
+    tickers, miss_rate, disagreement = tickers or 0, miss_rate / (copies or 1), acos(threshold) / pi
     masks = _band_masks(*_cheapest_bands(signatures, tickers, disagreement, miss_rate), seed)
-    close = _close_signatures(signatures, masks, disagreement, block_size or _BUCKET_PART_SIZE)
+    spread = sqrt(_BITS * disagreement * (1 - disagreement))
+    max_distance = ceil(_BITS * disagreement - spread * NormalDist().inv_cdf(miss_rate / 10))
+    close = _close_signatures(signatures, masks, max_distance, block_size or _BUCKET_PART_SIZE)
     block_size = block_size or series_per_block(series.sparkSession, tickers, days or 1)
     measured = _measure(_candidates(signatures, close, blocks=tickers // block_size + 1), series)
     return measured.where(F.col("similarity") >= threshold)
@@ -118,11 +122,9 @@ def _band_masks(width: int, bands: int, seed: int) -> list[int]:
 
 
 def _close_signatures(
-    signatures: DataFrame, masks: list[int], disagreement: float, part_size: int
+    signatures: DataFrame, masks: list[int], max_distance: int, part_size: int
 ) -> DataFrame:
     """Pairs of close signatures that share a bucket. Any number of copies count as one here."""
-    expected = _BITS * disagreement
-    max_distance = ceil(expected + 3 * sqrt(expected * (1 - disagreement)))
     all_masks = ", ".join(f"{mask}L" for mask in masks)
     keys = f"transform(array({all_masks}), (mask, band) -> words[band % {_WORDS}] & mask)"
     # Columns that Spark knows to hold no nulls halve the time of the join.

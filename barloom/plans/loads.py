@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import date, datetime
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from barloom.functions.skew import salted_join
 from barloom.operators.bar_feed import first_arrivals, unseen_bars
 from barloom.operators.contracts import Checked, ContractViolation
+from barloom.operators.selection import day_bounds
 from barloom.sources.scratch import cached, materialize
 from barloom.sources.warehouse import Warehouse
 
@@ -54,17 +55,17 @@ class Load:
 
 @dataclass(frozen=True)
 class LoadSummary:
-    """How many landed rows a load was given, and the dates that the valid ones span."""
+    """How many landed rows a load was given, and the day numbers that the valid ones span."""
 
     load: Load
     landed: int
     rejected: int
-    first_day: date | None
-    last_day: date | None
+    first_day: int | None
+    last_day: int | None
 
     def within_span(self, bars: DataFrame) -> DataFrame:
         """The stored bars that could share a key with the load; other files are skipped."""
-        return bars.where(F.col("dt").between(F.lit(self.first_day), F.lit(self.last_day)))
+        return bars.where(F.col("dt").between(*day_bounds(self.first_day, self.last_day)))
 
 
 @dataclass(frozen=True)
@@ -87,7 +88,7 @@ def admit(
     warehouse.settle(checked.feed)
     load = load or Load.now(warehouse.spark)
     time = "dt" if "dt" in checked.rows.columns else "ts"
-    day = F.when(F.col("reasons").isNull(), F.col(time).cast("date"))
+    day = F.when(F.col("reasons").isNull(), F.unix_date(F.col(time).cast("date")))
     counts = checked.rows.agg(F.count("*"), F.count("reasons"), F.min(day), F.max(day))
     summary = LoadSummary(load, *counts.first())
     if summary.rejected:

@@ -25,6 +25,12 @@ def volatility_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasts.volatility_forecast(Snapshot(spark, data_dir).gold(), MODEL_CUTOFF)
 
 
+def volatility_forecast_anchored(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As `volatility_forecast`, but expecting each ticker to drift back to its own usual level."""
+    gold = Snapshot(spark, data_dir).gold()
+    return forecasts.volatility_forecast(gold, MODEL_CUTOFF, anchored=True)
+
+
 def ticker_garch(spark: SparkSession, data_dir: str) -> DataFrame:
     """A model of clustered volatility per ticker, with its forecast for the next bar."""
     return garch.fit_garch(Snapshot(spark, data_dir).returns())

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from barloom.operators import quote_rollups as rollups
 from barloom.operators.quote_log import standing_features, stands_since
+from barloom.operators.selection import day_bounds
 from barloom.plans.loads import Load
 from barloom.sources.keyed_table import KeyedTable
 from barloom.sources.scratch import materialize
@@ -109,8 +110,8 @@ def stream_move_alerts(
 
 def _day_span(quotes: DataFrame) -> tuple[Column, Column]:
     """The first and last date of a batch as literals, which let Parquet skip the other days."""
-    first, last = quotes.agg(F.min("ts").cast("date"), F.max("ts").cast("date")).first()
-    return F.lit(first).cast("date"), F.lit(last).cast("date")
+    day = F.unix_date(F.col("ts").cast("date"))
+    return day_bounds(*quotes.agg(F.min(day), F.max(day)).first())
 
 
 def _merge_into(

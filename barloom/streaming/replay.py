@@ -33,12 +33,14 @@ def replay(
 
 
 def _delivery_filters(rows: DataFrame, arrival: str, deliveries: int) -> list[Column]:
-    """Cut the span of arrivals into equal stretches. Rows without an arrival go in the first."""
-    value = F.col(arrival)
+    """Cut the span of arrivals into equal stretches. Rows without an arrival go in the first.
+
+    If all arrived at once, any order is right, and their hashes provide one.
+    """
+    value, kind = F.col(arrival), rows.schema[arrival].dataType
     first, last = rows.agg(F.min(value), F.max(value)).first()
     if first == last:
-        return [F.lit(True)]
-    kind = rows.schema[arrival].dataType
+        value, kind, first, last = F.hash(*rows.columns), "int", -(2**31), 2**31
     cuts = (first + (last - first) * part // deliveries for part in range(1, deliveries))
     after_cut = [value.isNotNull() & (value > F.lit(str(cut)).cast(kind)) for cut in cuts]
     return [this & ~later for this, later in pairwise([F.lit(True), *after_cut, F.lit(False)])]

@@ -106,5 +106,6 @@ def test_a_link_is_decided_beyond_single_precision(spark):
     for name, first, similarity in [("B", 0, 0.8 + 1e-10), ("D", 2, 0.8 - 1e-10)]:
         series[name] = similarity * axes[first] + np.sqrt(1 - similarity**2) * axes[first + 1]
     rows = [(name, day(n), float(x)) for name in series for n, x in enumerate(series[name])]
-    groups = comoving_groups(spark.createDataFrame(rows, ["ticker", "dt", "ret"]))
+    # Blocks this small also leave some of them empty.
+    groups = comoving_groups(spark.createDataFrame(rows, ["ticker", "dt", "ret"]), block_size=1)
     assert [row.group_ticker for row in sorted(groups.collect())] == list("AACD")

@@ -1,6 +1,7 @@
 """Sketches stay within their bounds, and recursions agree with plain loops."""
 
 from fractions import Fraction
+from random import Random
 from statistics import mean, stdev, variance
 
 import numpy as np
@@ -8,11 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from barloom.operators.features import SCALE_FREE_FEATURES, silver_bars
+from barloom.operators.market import rolling_beta
 from barloom.operators.quote_log import quoted_tickers
 from barloom.operators.trends import clipped_volume_baseline, rsi_wilder
 from barloom.queries import audits, features, quotes
 from barloom.queries.quotes_sql import EXACT_QUOTED_TICKERS
-from tests.builders import bars, column, series, tuples
+from tests.builders import bars, column, day, series, tuples
 from tests.compare import assert_close, assert_same_rows, run_sql
 
 
@@ -84,3 +86,15 @@ def test_wilder_strength_holds_through_a_flat_spell_of_any_length(spark):
     strength = column(rsi_wilder(silver_bars(bars(spark, *series("A", closes)))), "rsi_wilder")
     assert strength[:21] == [None] * 20 + [100]
     assert strength[21:] == pytest.approx([100 * 39 / 53] * 12_001)
+
+
+def test_beta_is_undefined_when_returns_always_cancel(spark):
+    random = Random(8)
+    moves = [(random.randrange(1, 20), random.randrange(1, 20)) for _ in range(70)] + [(0, 0)]
+    rows = [
+        (ticker, day(number), percent / 100)
+        for number, (one, other) in enumerate(moves)
+        for ticker, percent in zip("ABC", (one, other, -one - other))
+    ]
+    betas = rolling_beta(spark.createDataFrame(rows, ["ticker", "dt", "ret"]))
+    assert set(column(betas, "beta")) == {None}

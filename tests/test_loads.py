@@ -96,6 +96,13 @@ def test_the_first_write_wins_even_if_it_is_unusable(spark, warehouse):
     assert warehouse.bars().count() == 2
 
 
+@pytest.mark.parametrize("moment", [datetime.min, datetime(1582, 10, 10), datetime.max])
+def test_a_bar_of_any_date_is_stored_once(spark, warehouse, moment):
+    for _ in range(2):
+        load_bars(warehouse, check_bars(history(spark, landed(1, "A", 0, 5.0, bar_ts=moment))))
+    assert column(warehouse.bars(), "dt") == [moment.date()]
+
+
 def test_a_strict_load_writes_nothing(spark, warehouse):
     checked = check_bars(history(spark, landed(1, "A", 0, 5.0), landed(2, "A", 1, None)))
     with pytest.raises(ContractViolation):

@@ -1,6 +1,7 @@
 """The models, against brute-force fits and on held-out days."""
 
 from datetime import date
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -15,7 +16,7 @@ from barloom.operators.features import SCALE_FREE_FEATURES, gold_features, silve
 from barloom.queries import models
 from barloom.queries.defaults import MODEL_CUTOFF
 from tests.builders import bars, column, day, series, tuples
-from tests.compare import assert_same_rows
+from tests.compare import assert_close, assert_same_rows
 
 
 @pytest.fixture(params=["sample", "awkward"])
@@ -54,7 +55,7 @@ def test_direction_is_as_good_as_a_logistic_regression(spark, tables):
     assert area_under_curve(outcomes, got.p_up) > best - 0.005
 
 
-def test_the_volatility_forecast_is_no_worse_than_one_from_current_volatility(spark, tables):
+def test_the_plain_volatility_forecast_is_a_least_squares_fit(spark, tables):
     gold = in_order(tables.gold())
     later = gold.groupby("ticker")[["dt", "vol_20d"]].shift(-20)
     gold = gold.assign(later_dt=later.dt, target=later.vol_20d)
@@ -62,19 +63,39 @@ def test_the_volatility_forecast_is_no_worse_than_one_from_current_volatility(sp
     training = examples[examples.later_dt < MODEL_CUTOFF]
     scored = examples[examples.dt >= MODEL_CUTOFF]
     line = np.polyfit(np.log(training.vol_20d), np.log(training.target), 1)
-    simple_errors = np.exp(np.polyval(line, np.log(scored.vol_20d))) - scored.target
 
     got = in_order(models.volatility_forecast(spark, tables.folder))
     assert got.actual_vol.tolist() == scored.target.tolist()
-    ratio = (got.predicted_vol - got.actual_vol).abs().median() / simple_errors.abs().median()
-    assert ratio < 0.9 if len(training) > 10_000 else ratio == pytest.approx(1)
+    assert_close(got.predicted_vol, np.exp(np.polyval(line, np.log(scored.vol_20d))), 1e-8)
+
+
+def median_error(forecast) -> float:
+    got = forecast.toPandas()
+    assert np.isfinite(got.predicted_vol).all() and (got.predicted_vol > 0).all()
+    return (got.predicted_vol - got.actual_vol).abs().median()
+
+
+def test_anchoring_helps_on_realistic_data(spark, sample):
+    plain = median_error(models.volatility_forecast(spark, sample.folder))
+    assert median_error(models.volatility_forecast_anchored(spark, sample.folder)) < 0.9 * plain
+
+
+def test_anchoring_finds_each_tickers_own_level_despite_odd_ones(spark):
+    random = np.random.default_rng(6)
+    rows = series("FLAT", [5] * 400) + series("SPLIT", [90, 91] * 150 + [9, 9.1] * 50)
+    for number in range(20):
+        moves = random.normal(0, 0.005 + number / 1000, 400)
+        rows += series(f"T{number}", 100 * np.exp(moves.cumsum()))
+    gold = gold_features(silver_bars(bars(spark, *rows)))
+    plain = median_error(volatility_forecast(gold, day(250)))
+    assert median_error(volatility_forecast(gold, day(250), anchored=True)) < 0.9 * plain
 
 
 @pytest.mark.parametrize(
     ("model", "prediction"),
     [
         (next_bar_direction, "p_up"),
-        (volatility_forecast, "predicted_vol"),
+        (partial(volatility_forecast, anchored=True), "predicted_vol"),
         (feature_outliers, "score"),
     ],
 )
@@ -112,6 +133,12 @@ def test_outlier_scores_are_mahalanobis_distances(spark, tables):
     assert got.flagged.tolist() == (distances > 25).tolist()
 
 
+def test_a_constant_feature_leaves_outlier_scores_undefined(sample):
+    gold = sample.gold().withColumn("vol_zscore", F.lit(1.6058)).repartition(37, "ticker")
+    scores = feature_outliers(gold, MODEL_CUTOFF).select("score", "flagged")
+    assert set(scores.collect()) == {(None, None)}
+
+
 def _garch(returns, alpha, beta):
     squares = (returns - returns.mean()) ** 2
     base_var = variance = squares.mean()

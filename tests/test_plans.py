@@ -62,10 +62,16 @@ def test_screens_reuse_the_partitioning_of_gold(sample, screen):
 def test_buckets_spare_the_warehouse_all_shuffles(spark, warehouse):
     publish_views(warehouse)
     gold = spark.table(warehouse.gold_view)
-    assert shuffles(gold) == shuffles(revisions.features_as_loaded(warehouse.bars())) == 0
+    assert shuffles(gold) == 0
     assert "SelectedBucketsCount: 1 out of" in physical_plan(gold.where("ticker = 'A'"))
 
 
+def test_past_states_are_spread_by_era_and_need_no_join(warehouse):
+    plan = physical_plan(revisions.features_as_loaded(warehouse.bars()))
+    assert re.findall(r"hashpartitioning\((\w+)#\d+, (\w+)", plan) == [("ticker", "era")]
+    assert "Join" not in plan
+
+
 def test_a_load_does_not_shuffle_the_stored_bars(sample, warehouse):
     plan = physical_plan(unseen_bars(sample.bars(), warehouse.bars().hint("merge")))
     below_last_shuffle = plan.rpartition("Exchange")[2]

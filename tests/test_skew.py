@@ -1,5 +1,6 @@
 """The paths that only large or skewed data takes must give what the plain ones give."""
 
+from itertools import chain
 from random import Random
 from statistics import median
 
@@ -14,6 +15,7 @@ from barloom.operators import market
 from barloom.operators.correlations import watchlist_correlations
 from barloom.operators.quote_log import rolling_quote_features
 from barloom.operators.selection import keep_tickers
+from tests.builders import bars, series
 from tests.compare import assert_same_rows
 
 
@@ -69,13 +71,16 @@ def test_chunked_quote_windows_equal_whole_ones(awkward, chunk_size):
     assert_same_rows(rolling_quote_features(quotes, chunk_size), rolling_quote_features(quotes))
 
 
-def test_a_busy_ticker_is_spread_over_many_windows(spark, as_on_a_cluster):
+@pytest.mark.parametrize("step", ["1", "0.001"], ids=["steady", "within-a-minute"])
+def test_a_busy_ticker_is_spread_over_many_windows(spark, as_on_a_cluster, step):
     quotes = spark.range(30_000).selectExpr(
         "IF(id % 2 = 0, 'BUSY', string(id % 500)) AS ticker",
-        "TIMESTAMP_NTZ'2024-01-01' + make_dt_interval(0, 0, 0, id) AS ts",
+        f"TIMESTAMP_NTZ'2024-01-01' + make_dt_interval(0, 0, 0, id * {step}) AS ts",
         "CAST(1 + id % 7 AS DECIMAL(12, 4)) AS price",
     )
-    assert largest_share(rolling_quote_features(quotes, chunk_size=500)) < 0.12
+    chunked = rolling_quote_features(quotes, chunk_size=500)
+    assert largest_share(chunked) < 0.12
+    assert_same_rows(chunked, rolling_quote_features(quotes))
 
 
 @pytest.mark.parametrize("operator", [market.feature_ranks, market.feature_predictive_power])
@@ -85,6 +90,14 @@ def test_ranking_a_day_in_slices_equals_ranking_it_whole(request, operator, tabl
     assert_same_rows(operator(silver, rows_per_task=rows_per_task), operator(silver))
 
 
+def test_slices_of_equal_values_have_no_spread(spark, as_on_a_cluster):
+    copies = (series(str(number), [7, 9, 8, 11, 10], [1, 4, 2, 8, 5]) for number in range(197))
+    silver = bars(spark, *chain(*copies))
+    scores = market.feature_ranks(silver, rows_per_task=50).select("zscore")
+    correlations = market.feature_predictive_power(silver, rows_per_task=50).select("rank_corr")
+    assert set(scores.collect()) == set(correlations.collect()) == {(None,)}
+
+
 def test_slices_spread_a_single_group_in_which_half_the_values_tie(spark, as_on_a_cluster):
     rows = spark.range(30_000, numPartitions=30).selectExpr(
         "id", "1 AS day", "IF(id % 2 = 0, 0D, tan(id)) AS value", "id % 3 AS tiebreak"

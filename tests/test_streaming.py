@@ -25,6 +25,7 @@ from barloom.sources.landing import Landing
 from barloom.sources.warehouse import Warehouse
 from barloom.streaming import ingest
 from barloom.streaming import quotes as streams
+from barloom.streaming.batches import start_stream
 from barloom.streaming.follow import follow_quotes, follow_signals
 from barloom.streaming.replay import replay
 from barloom.streaming.signals import signal_table, stream_signals
@@ -116,6 +117,16 @@ def test_a_late_bar_withdraws_a_signal(spark, tmp_path):
     assert table.read().isEmpty()
 
 
+def test_rows_that_arrived_at_once_are_still_replayed_in_parts(spark):
+    rows, sizes = bars(spark, *series("A", [1] * 30)), []
+
+    def start(landing, checkpoint):
+        return start_stream(landing.stream(spark), checkpoint, lambda x, _: sizes.append(x.count()))
+
+    replay(rows, "loaded_at", start)
+    assert len(sizes) == 3 and all(sizes) and sum(sizes) == 30
+
+
 def scrambled(rows):
     return rows.withColumn("arrival", F.xxhash64(*rows.columns))
 
