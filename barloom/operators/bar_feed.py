@@ -53,8 +53,10 @@ def _file_lines(files: DataFrame) -> DataFrame:
     lines, labels, readable = F.col("lines"), F.col("labels"), F.col("readable")
     header = F.split(lines[0], ",")
     missing_labels = F.array_except(F.lit(list(CSV_LABELS.values())), labels)
+    # Parsing costs far more than moving the texts, which compress into very few input splits.
     return (
-        files.withColumn("lines", F.split(F.coalesce("body", F.lit("")), r"\r?\n"))
+        files.hint("rebalance")
+        .withColumn("lines", F.split(F.coalesce("body", F.lit("")), r"\r?\n"))
         .withColumn("labels", F.slice(header, 2, F.size(header)))
         .withColumn("readable", F.size(missing_labels) == 0)
         .select(
@@ -100,12 +102,12 @@ def check_history_files(files: DataFrame) -> Checked:
         )
         .withColumn("volume", F.col("volume").try_cast("double"))
     )
-    judged = readable & F.col("aligned")
+    parsed = readable & F.col("aligned")
     failures = {
         "header": ~readable,
         "fields": readable & ~F.col("aligned"),
-        **{name: judged & failed for name, failed in BAR_CONTRACT.failures().items()},
-        "file_id": judged & F.col("arrival_seq").isNull(),
+        **{name: parsed & failed for name, failed in BAR_CONTRACT.failures().items()},
+        "file_id": parsed & F.col("arrival_seq").isNull(),
     }
     bars = evaluated_once(BAR_CONTRACT.coerce(texts), ["aligned", "dt", *BAR_VALUES])
     return Checked.of("history_files", bars, ["arrival_seq", *BAR_COLUMNS], failures)

@@ -66,12 +66,12 @@ class Checked:
     def of(
         cls, feed: str, rows: DataFrame, columns: Sequence[str], failures: Mapping[str, Column]
     ) -> "Checked":
-        """Judge ``rows``, which carry a ``raw`` struct, by the named failure conditions."""
+        """Check ``rows``, which carry a ``raw`` struct, for the named failure conditions."""
         names = F.concat_ws(",", *(F.when(failed, name) for name, failed in failures.items()))
-        judged = rows.withColumn("reasons", names)
+        explained = rows.withColumn("reasons", names)
         invalid = F.col("reasons") != ""
         kept_if_invalid = (F.when(invalid, F.col(name)).alias(name) for name in ("reasons", "raw"))
-        return cls(feed, judged.select(*columns, *kept_if_invalid))
+        return cls(feed, explained.select(*columns, *kept_if_invalid))
 
     @property
     def valid(self) -> DataFrame:

@@ -47,16 +47,19 @@ def comoving_pairs(
         raise ValueError("the threshold and the miss rate must lie between 0 and 1")
     series = unit_series(returns)
     signatures = materialize(_signatures(series, seed), "signatures")
-    tickers, copies = signatures.groupBy("id").count().agg(F.sum("count"), F.max("count")).first()
-    days = series.select(F.explode("day")).distinct().count()
+    groups = signatures.groupBy("id").count()
+    tickers, most_copies = groups.agg(F.sum("count"), F.max("count")).fillna(1).first()
     # Copies are found or missed together, so the more there are, the rarer a miss must be.
-    tickers, miss_rate, disagreement = tickers or 0, miss_rate / (copies or 1), acos(threshold) / pi
+    miss_rate /= most_copies
+
+    disagreement = acos(threshold) / pi
     masks = _band_masks(*_cheapest_bands(signatures, tickers, disagreement, miss_rate), seed)
-    spread = sqrt(_BITS * disagreement * (1 - disagreement))
-    max_distance = ceil(_BITS * disagreement - spread * NormalDist().inv_cdf(miss_rate / 10))
+    max_distance = _max_distance(disagreement, miss_rate / 10)
     close = _close_signatures(signatures, masks, max_distance, block_size or _BUCKET_PART_SIZE)
-    block_size = block_size or series_per_block(series.sparkSession, tickers, days or 1)
-    measured = _measure(_candidates(signatures, close, blocks=tickers // block_size + 1), series)
+
+    days = series.select(F.explode("day")).distinct().count()
+    block_size = block_size or series_per_block(series.sparkSession, tickers, max(days, 1))
+    measured = _measure(_candidates(signatures, close, ceil(tickers / block_size)), series)
     return measured.where(F.col("similarity") >= threshold)
 
 
@@ -121,6 +124,12 @@ def _band_masks(width: int, bands: int, seed: int) -> list[int]:
     return np.packbits(shuffled, axis=1).view(np.int64).ravel().tolist()
 
 
+def _max_distance(disagreement: float, miss_rate: float) -> int:
+    """The number of differing bits that a pair at the threshold exceeds only at this rate."""
+    expected = _BITS * disagreement
+    return ceil(expected - sqrt(expected * (1 - disagreement)) * NormalDist().inv_cdf(miss_rate))
+
+
 def _close_signatures(
     signatures: DataFrame, masks: list[int], max_distance: int, part_size: int
 ) -> DataFrame:

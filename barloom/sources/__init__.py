@@ -1 +1 @@
-"""Where rows come from and where they are kept: landed files, the warehouse and exports."""
+"""Where rows come from and where they are kept: landed files, the warehouse and scratch space."""

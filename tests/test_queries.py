@@ -1,5 +1,6 @@
 """Every ready-made query that SQL can state must agree with that SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
 
@@ -19,10 +20,23 @@ def _stated_queries() -> list:
     return cases
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, sample, awkward):
+    """Start the selected cases a few at a time, which is faster and shows they do not collide."""
+    folders = {"sample": sample.folder, "awkward": awkward.folder}
+
+    def run(query, sql, tables):
+        return query(spark, folders[tables]).toArrow(), run_sql(sql, folders[tables])
+
+    cases = [item for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(4) as pool:
+        yield {case: pool.submit(run, **case.callspec.params) for case in cases}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("tables", ["sample", "awkward"])
 @pytest.mark.parametrize(("query", "sql"), _stated_queries())
-def test_query_agrees_with_its_sql(spark, request, tables, query, sql):
-    folder = request.getfixturevalue(tables).folder
-    expected = run_sql(sql, folder)
+def test_query_agrees_with_its_sql(request, results, tables, query, sql):
+    actual, expected = results[request.node].result()
     assert expected.num_rows
-    assert_same_rows(query(spark, folder), expected)
+    assert_same_rows(actual, expected)
