@@ -22,7 +22,7 @@ from barloom.queries import streams as replays
 from barloom.queries.snapshot import Snapshot
 from barloom.schemas import WATCHLISTS
 from barloom.session import build_session
-from barloom.sources.landing import FILE_FORMATS, Landing
+from barloom.sources.landing import FILE_FORMATS, Landing, read_saved_downloads
 from barloom.sources.warehouse import Warehouse
 from barloom.streaming import ingest
 from barloom.streaming.follow import QUOTE_SUMMARIES, follow_quotes, follow_signals
@@ -108,7 +108,11 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _load_files(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load saved CSV downloads and show the bars that they added."""
-    warehouse, files = _warehouse(spark, args), Landing.history_files(args.files).read(spark)
+    warehouse = _warehouse(spark, args)
+    if args.table:
+        files = Landing.history_files(args.path).read(spark)
+    else:
+        files = read_saved_downloads(spark, args.path)
     return load_bars(warehouse, check_history_files(files)).inserted_bars(warehouse)
 
 
@@ -207,7 +211,9 @@ def _parser() -> argparse.ArgumentParser:
     command("init", _init, store).add_argument("--snapshot", help="a folder of Parquet tables")
     command("run", _run, store, request)
     command("ingest", _ingest, store, request)
-    command("load-files", _load_files, store).add_argument("files", help="a table of CSV texts")
+    files = command("load-files", _load_files, store)
+    files.add_argument("path", help="a folder of files named <ticker>.csv")
+    files.add_argument("--table", action="store_true", help="it is a Parquet table of their texts")
     command("merge", _merge, store, history).add_argument("rule", choices=_BAR_JOBS)
     command("refresh", _refresh, store)
     command("compact", _compact, store)

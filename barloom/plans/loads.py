@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +16,9 @@ from barloom.sources.warehouse import Warehouse
 
 Progress = Callable[[int, int], None]
 
+# More than any two time zones, or the clocks of a job and its file system, can differ by.
+_CLOCK_SLACK = timedelta(days=2)
+
 
 @dataclass(frozen=True)
 class Load:
@@ -49,6 +52,11 @@ class Load:
         """The stamped rows that an earlier attempt has not put in ``table``, repeats counted."""
         return stamped.exceptAll(table.where(self.wrote_row()).select(*stamped.columns))
 
+    def in_files_since(self, table: DataFrame) -> DataFrame:
+        """The rows of ``table`` in files that are new enough to have come from this load."""
+        earliest = (self._literal() - F.lit(_CLOCK_SLACK)).cast("timestamp")
+        return table.where(F.col("_metadata.file_modification_time") >= earliest)
+
     def _literal(self) -> Column:
         return F.lit(self.stamp.isoformat()).cast("timestamp_ntz")
 
@@ -109,7 +117,8 @@ def load_quotes(
         if summary.landed > summary.rejected:
             valid = summary.load.stamped(quotes.valid)
             if summary.load.resumed:
-                valid = summary.load.still_missing(valid, warehouse.quotes())
+                recent = summary.load.in_files_since(warehouse.quotes())
+                valid = summary.load.still_missing(valid, recent)
             warehouse.append_quotes(valid)
     return summary
 

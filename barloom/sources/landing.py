@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barloom.schemas import BAR_HISTORY, HISTORY_FILES, QUOTE_PAYLOADS
@@ -77,3 +78,18 @@ class Landing:
     def _read_options(self) -> dict[str, str]:
         mode = "PERMISSIVE" if self.lenient else "FAILFAST"
         return {**_READ_OPTIONS[self.file_format], "mode": mode}
+
+
+def read_saved_downloads(spark: SparkSession, folder: str) -> DataFrame:
+    """The files ``<ticker>.csv`` anywhere under a folder, a row each; the older arrived first."""
+    reader = spark.read.options(pathGlobFilter="*.csv", recursiveFileLookup=True)
+    files = reader.text(folder, wholetext=True)
+    # The name comes escaped as in a URL, except that a plus sign stands for itself.
+    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    saved_at = F.col("_metadata.file_modification_time")
+    return files.select(
+        F.unix_micros(saved_at).alias("file_id"),
+        F.regexp_replace(name, r"\.csv$", "").alias("ticker"),
+        saved_at.cast("timestamp_ntz").alias("fetched_at"),
+        F.col("value").alias("body"),
+    )

@@ -1,10 +1,13 @@
 """The command line, from an empty folder to a warehouse that is loaded, followed and queried."""
 
+import os
+
 from barloom.cli import main
 from barloom.operators.quote_rollups import board
 from barloom.operators.screens import signals
 from barloom.queries import runs_sql
 from barloom.sources.warehouse import Warehouse
+from tests.builders import tuples
 from tests.compare import assert_same_rows, run_sql
 
 
@@ -42,3 +45,15 @@ def test_a_warehouse_through_its_life(spark, awkward, tmp_path):
 def test_a_named_query_is_shown(awkward, capsys):
     main(["query", "latest_sample", "--snapshot", awkward.folder])
     assert "rsi_14" in capsys.readouterr().out
+
+
+def test_a_folder_of_saved_downloads_is_loaded_oldest_first(spark, tmp_path):
+    for age, (name, close) in enumerate([("new/A.B.csv", 1), ("old/A.B.csv", 2), ("^X +%.csv", 3)]):
+        file = tmp_path / "saved" / name
+        file.parent.mkdir(parents=True, exist_ok=True)
+        file.write_text(f"Date,Open,High,Low,Close,Volume\n2024-01-02,1,1,1,{close},1\n")
+        os.utime(file, (1e9 - age, 1e9 - age))
+    store = ["--warehouse", f"{tmp_path}/store", "--prefix", "saved_"]
+    main(["load-files", f"{tmp_path}/saved", *store])
+    stored = spark.table("saved_bronze.ohlcv")
+    assert tuples(stored, "ticker", "close") == [("A.B", 2), ("^X +%", 3)]
