@@ -61,18 +61,19 @@ def _gram_product(series: DataFrame, calendar: np.ndarray, directions: np.ndarra
                 matrix = on_calendar(batch.day[strip], batch.ret[strip], own_days)
                 rows = np.searchsorted(calendar, own_days)
                 total[rows] += matrix.T @ (matrix @ directions[rows])
-        yield pd.DataFrame({"day": calendar, "product": list(total)})
+        pieces = [total[days].ravel() for days in strips(len(calendar), height=64)]
+        yield pd.DataFrame({"piece": range(len(pieces)), "product": pieces})
 
     total = vector_to_array(Summarizer.sum(array_to_vector(F.col("product"))))
     rows = (
         series.select("day", "ret")
-        .mapInPandas(partial_products, "day long, product array<double>")
-        .groupBy("day")
+        .mapInPandas(partial_products, "piece long, product array<double>")
+        .groupBy("piece")
         .agg(total.alias("product"))
         .toArrow()
-        .sort_by("day")
+        .sort_by("piece")
     )
-    return np.stack(rows["product"].to_numpy())
+    return np.concatenate(rows["product"].to_numpy()).reshape(directions.shape)
 
 
 def _leading_direction(

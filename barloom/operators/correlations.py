@@ -50,7 +50,8 @@ def _correlate_tile(tile: pd.DataFrame, min_days: int) -> pd.DataFrame:
     for one, ticker in enumerate(tickers):
         later = one + 1 + np.flatnonzero(single_part | (parts[one + 1 :] != parts[one]))
         traded = ~np.isnan(matrix[one])
-        enough, *statistics = _correlate(matrix[one, traded], matrix[later][:, traded], min_days)
+        own, others = matrix[one, traded], matrix[np.ix_(later, traded)]
+        enough, *statistics = _correlate(own, others, min_days)
         partners = tickers[later[enough]]
         pieces.append((np.full(len(partners), ticker, dtype=object), partners, *statistics))
     columns = [tile.list_id[0], *map(np.concatenate, zip(*pieces))]
