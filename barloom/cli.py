@@ -78,6 +78,9 @@ def _init(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     warehouse = _warehouse(spark, args)
     if args.snapshot:
         snapshot = Snapshot(spark, args.snapshot)
+        pairs = [(warehouse.quotes(), snapshot.quotes()), (warehouse.bars(), snapshot.bars())]
+        if not all(stored.isEmpty() or stored.exceptAll(rows).isEmpty() for stored, rows in pairs):
+            raise SystemExit("the warehouse already holds rows that are not from this snapshot")
         warehouse.take_over(snapshot.quotes(), snapshot.bars())
     publish_views(warehouse)
     return describe_bronze(warehouse)
@@ -113,6 +116,8 @@ def _load_files(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         files = Landing.history_files(args.path).read(spark)
     else:
         files = read_saved_downloads(spark, args.path)
+    if files.isEmpty():
+        raise SystemExit(f"no saved download lies at {args.path}; a Parquet table needs --table")
     return load_bars(warehouse, check_history_files(files)).inserted_bars(warehouse)
 
 

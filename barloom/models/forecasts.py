@@ -47,7 +47,7 @@ def volatility_forecast(
 
     The plain model uses the current value alone, and so follows a lasting change at once. The
     ``anchored`` one adds the ticker's long-run level and the size of its recent moves. It is the
-    more accurate while tickers return to their old levels, and the less so when they do not.
+    more accurate if it learns from some dozens of tickers and they return to their old levels.
     """
     so_far = by_ticker().rowsBetween(Window.unboundedPreceding, Window.currentRow)
     level = F.avg(F.log("vol_20d")).over(so_far)

@@ -43,9 +43,9 @@ def normalize_bars(history: DataFrame) -> DataFrame:
 def check_bars(history: DataFrame) -> Checked:
     """Normalise landed bars and check them against the bar contract."""
     bars = normalize_bars(history.withColumn("raw", F.struct(*history.columns)))
-    columns = ["arrival_seq", "fetch_id", *BAR_COLUMNS]
-    failures = {**BAR_CONTRACT.failures(), "arrival_seq": F.col("arrival_seq").isNull()}
-    return Checked.of("bars", evaluated_once(bars, BAR_PRICES), columns, failures)
+    delivery = {name: F.col(name).isNull() for name in ("arrival_seq", "fetch_id")}
+    failures = {**BAR_CONTRACT.failures(), **delivery}
+    return Checked.of("bars", evaluated_once(bars, BAR_PRICES), [*delivery, *BAR_COLUMNS], failures)
 
 
 def _file_lines(files: DataFrame) -> DataFrame:

@@ -127,11 +127,11 @@ def rolling_quote_features(quotes: DataFrame, chunk_size: int = QUOTES_PER_CHUNK
     """
     priced = quotes.where("price > 0")
     points = priced.groupBy("ticker", "ts").agg(F.max("price").alias("close"))
-    busy = heavy_keys(priced, ["ticker"], chunk_size)
+    busy = materialize(heavy_keys(priced, ["ticker"], chunk_size), "busy-tickers")
     if busy.isEmpty():
         chunks = points.withColumns({"chunk": F.lit(0), "is_own": F.lit(True)})
     else:
-        chunks = _in_chunks(points, priced, busy, chunk_size)
+        chunks = _in_chunks(points, priced, F.broadcast(busy), chunk_size)
     return (
         with_indicators(chunks, QUOTE_INDICATORS, keys=["ticker", "chunk"], order="ts")
         .where("is_own")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from barloom.functions.skew import salted_join
 from barloom.operators.bar_feed import first_arrivals, unseen_bars
-from barloom.operators.contracts import Checked, ContractViolation
+from barloom.operators.contracts import Checked
 from barloom.operators.selection import day_bounds
 from barloom.sources.scratch import cached, materialize
 from barloom.sources.warehouse import Warehouse
@@ -160,17 +160,16 @@ def load_whole_downloads(
 ) -> DataFrame:
     """Load each download all or nothing, and report per ``fetch_id`` what became of it."""
     with cached(bars.rows):
+        summary = admit(warehouse, bars, load)
         downloads = materialize(
             bars.rows.select("fetch_id", "arrival_seq", "reasons")
+            .where("fetch_id IS NOT NULL")
             .distinct()
             .groupBy("fetch_id")
             .agg(F.count("*").alias("bar_rows"), F.count("reasons").alias("invalid_rows"))
             .withColumn("committed", F.col("invalid_rows") == 0),
             "downloads",
         )
-        if not downloads.where("fetch_id IS NULL").isEmpty():
-            raise ContractViolation("bars: a row without a fetch_id belongs to no download")
-        summary = admit(warehouse, bars, load)
         failed = downloads.where("NOT committed").select("fetch_id")
         committed = salted_join(bars.valid, failed, ["fetch_id"], "left_anti")
         unseen = unseen_bars(first_arrivals(committed), summary.within_span(warehouse.bars()))

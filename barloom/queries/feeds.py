@@ -22,7 +22,7 @@ def quotes_contract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort the landed replies into valid and rejected, and return the rejected with reasons.
 
     The reasons name what failed: the ``ticker``, the ``payload`` as a whole, its ``price`` or its
-    ``volume``.
+    ``volume``, and ``ts`` if the time of receipt is missing.
     """
     return _vet(spark, check_quotes(Snapshot(spark, data_dir).quote_payloads()))
 

@@ -111,7 +111,8 @@ def ticker_history_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
 def features_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the features, load all landed bars, refresh what they touch, and return the table.
 
-    The result equals a full recompute, although a back-fill rewrites only the rows that can see it.
+    The result equals a full recompute, although a ticker is rewritten only from its first new bar
+    until its last new one has left the frames.
     """
     snapshot = Snapshot(spark, data_dir)
     with trial_warehouse(spark, bars=snapshot.bars()) as warehouse:

@@ -66,12 +66,17 @@ def is_sealed(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/{_SEAL}")
 
 
+def is_unsettled(spark: SparkSession, folder: str) -> bool:
+    """Whether an append to the folder is under way, or was killed."""
+    return exists(spark, f"{folder}/_temporary")
+
+
 def settle(spark: SparkSession, folder: str) -> None:
     """Conclude an append that was killed, so that a reader sees all that it will have added.
 
     Hadoop keeps the finished tasks of such a job out of sight and publishes them with the next
     commit to the folder. A retry would then store their rows twice, unless an empty job goes first.
     """
-    if exists(spark, f"{folder}/_temporary"):
+    if is_unsettled(spark, folder):
         nothing = spark.range(0).selectExpr("id", "id AS part")
         nothing.write.partitionBy("part").mode("append").parquet(folder)

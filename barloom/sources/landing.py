@@ -81,15 +81,20 @@ class Landing:
 
 
 def read_saved_downloads(spark: SparkSession, folder: str) -> DataFrame:
-    """The files ``<ticker>.csv`` anywhere under a folder, a row each; the older arrived first."""
-    reader = spark.read.options(pathGlobFilter="*.csv", recursiveFileLookup=True)
+    """The files ``<ticker>.csv`` anywhere under a folder, a row each; the older arrived first.
+
+    Spark passes over empty files and names that start with a dot or an underscore, and cannot read
+    names with a colon. Land the downloads of such tickers as `Landing.history_files`.
+    """
+    reader = spark.read.options(pathGlobFilter="*.[cC][sS][vV]", recursiveFileLookup=True)
     files = reader.text(folder, wholetext=True)
     # The name comes escaped as in a URL, except that a plus sign stands for itself.
     name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
     saved_at = F.col("_metadata.file_modification_time")
+    tiebreak = F.pmod(F.xxhash64("_metadata.file_path"), F.lit(10**6))
     return files.select(
-        F.unix_micros(saved_at).alias("file_id"),
-        F.regexp_replace(name, r"\.csv$", "").alias("ticker"),
+        (F.unix_millis(saved_at) * 10**6 + tiebreak).alias("file_id"),
+        F.left(name, F.length(name) - len(".csv")).alias("ticker"),
         saved_at.cast("timestamp_ntz").alias("fetched_at"),
         F.col("value").alias("body"),
     )

@@ -70,7 +70,9 @@ class Warehouse:
     def bars_version(self) -> str:
         """A name that changes whenever the bars do, since a generation's folder can only grow."""
         folder = self.bars_folder
-        return f"{folder.rpartition('/')[2]}-bytes-{files.size(self.spark, folder)}"
+        # Files that are not published yet count in the size, so publishing them must show too.
+        state = "unsettled" if files.is_unsettled(self.spark, folder) else "bytes"
+        return f"{folder.rpartition('/')[2]}-{state}-{files.size(self.spark, folder)}"
 
     def quotes(self) -> DataFrame:
         """The bronze quote log as it is now."""

@@ -2,6 +2,8 @@
 
 import os
 
+import pytest
+
 from barloom.cli import main
 from barloom.operators.quote_rollups import board
 from barloom.operators.screens import signals
@@ -32,6 +34,8 @@ def test_a_warehouse_through_its_life(spark, awkward, tmp_path):
         *("--start", "2024-01-01", "--end", "2024-12-31"),
     )
     assert_same_rows(sample, run_sql(runs_sql.MARKET_RUN, awkward.folder))
+    with pytest.raises(SystemExit, match="not from this snapshot"):
+        main(["init", "--snapshot", awkward.folder, *store])
     assert_same_rows(result_of("follow", "board"), board(spark.table("cli_bronze.quotes")))
     assert_same_rows(result_of("follow", "signals"), signals(spark.table("cli_gold.features")))
 
@@ -47,8 +51,8 @@ def test_a_named_query_is_shown(awkward, capsys):
     assert "rsi_14" in capsys.readouterr().out
 
 
-def test_a_folder_of_saved_downloads_is_loaded_oldest_first(spark, tmp_path):
-    for age, (name, close) in enumerate([("new/A.B.csv", 1), ("old/A.B.csv", 2), ("^X +%.csv", 3)]):
+def test_a_folder_of_saved_downloads_is_loaded_oldest_first(spark, awkward, tmp_path):
+    for age, (name, close) in enumerate([("new/A.B.csv", 1), ("old/A.B.csv", 2), ("^X +%.CSV", 3)]):
         file = tmp_path / "saved" / name
         file.parent.mkdir(parents=True, exist_ok=True)
         file.write_text(f"Date,Open,High,Low,Close,Volume\n2024-01-02,1,1,1,{close},1\n")
@@ -57,3 +61,5 @@ def test_a_folder_of_saved_downloads_is_loaded_oldest_first(spark, tmp_path):
     main(["load-files", f"{tmp_path}/saved", *store])
     stored = spark.table("saved_bronze.ohlcv")
     assert tuples(stored, "ticker", "close") == [("A.B", 2), ("^X +%", 3)]
+    with pytest.raises(SystemExit, match="--table"):
+        main(["load-files", awkward.path("history_files"), *store])

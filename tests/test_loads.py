@@ -73,10 +73,12 @@ def test_files_left_by_a_killed_load_are_not_stored_twice(spark, warehouse):
         task.mkdir(parents=True, exist_ok=True)
         shutil.copy(file, task)
 
+    refresh_features(warehouse)
     load_quotes(warehouse, quotes, Load(LOAD.stamp, resumed=True))
-    load_bars(warehouse, downloads)
+    refresh_features(warehouse, after=load_bars(warehouse, downloads))
     tables = [warehouse.quotes(), warehouse.quarantined("quotes"), warehouse.bars()]
     assert [table.count() for table in tables] == [1, 1, 1]
+    assert_features_are_current(warehouse)
 
 
 def test_the_first_write_wins_even_if_it_is_unusable(spark, warehouse):
@@ -120,11 +122,11 @@ def test_a_failed_download_stores_nothing_and_blocks_nothing(spark, warehouse):
     assert column(warehouse.bars(), "close") == [2]
 
 
-def test_a_bar_outside_any_download_cannot_be_loaded_all_or_nothing(spark, warehouse):
-    orphan = check_bars(history(spark, landed(1, "A", 0, 1.0, fetch_id=None)))
-    with pytest.raises(ContractViolation, match="fetch_id"):
-        load_whole_downloads(warehouse, orphan)
-    assert warehouse.bars().isEmpty()
+def test_a_bar_outside_any_download_is_quarantined(spark, warehouse):
+    rows = history(spark, landed(1, "A", 0, 1.0, fetch_id=None), landed(2, "A", 1, 2.0))
+    assert tuples(load_whole_downloads(warehouse, check_bars(rows))) == [(1, 1, 0, True, 1)]
+    assert tuples(warehouse.quarantined("bars"), "reasons") == [("fetch_id",)]
+    assert column(warehouse.bars(), "close") == [2]
 
 
 def test_an_upsert_restamps_only_what_it_changes(spark, warehouse):
