@@ -5,23 +5,31 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barloom.sources.scratch import materialize, no_rows
+
 ROWS_PER_TASK = 500_000
+MAX_BROADCAST_ROWS = 100_000
+
 
-# Bounds the broadcast of heavy keys. A key beyond it holds under a 100,000th of all rows.
-MAX_HEAVY_KEYS = 100_000
+def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """All of some narrow ``rows``, computed now, and marked for broadcast only if they are few."""
+    spark = rows.sparkSession
+    head = rows.limit(max_rows + 1).toArrow()
+    if head.num_rows > max_rows:
+        return materialize(rows, "too-many-to-broadcast")
+    if not head.num_rows:
+        return no_rows(spark, rows.schema)
+    return F.broadcast(spark.createDataFrame(head, rows.schema))
 
 
 def heavy_keys(rows: DataFrame, keys: Sequence[str], rows_per_part: int) -> DataFrame:
     """The keys with more than ``rows_per_part`` rows, and the number of ``_parts`` each needs."""
-    heaviest = (
-        rows.groupBy(*keys)
-        .count()
-        .where(F.col("count") > rows_per_part)
-        .orderBy(F.desc("count"), *keys)
-        .limit(MAX_HEAVY_KEYS)
-    )
-    parts = F.ceil(F.col("count") / rows_per_part).cast("int")
-    return F.broadcast(heaviest.select(*keys, parts.alias("_parts")))
+    return _heavy(rows.groupBy(*keys).count(), keys, rows_per_part)
+
+
+def _heavy(counts: DataFrame, keys: Sequence[str], rows_per_part: int) -> DataFrame:
+    parts = F.ceil(F.col("count") / rows_per_part).cast("int").alias("_parts")
+    return broadcast_if_small(counts.where(F.col("count") > rows_per_part).select(*keys, parts))
 
 
 def salted_join(
@@ -30,15 +38,18 @@ def salted_join(
     keys: Sequence[str],
     how: str = "inner",
     rows_per_task: int = ROWS_PER_TASK,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``facts`` to a ``lookup`` with one row per key, spreading heavy keys over many tasks.
 
     Only the lookup rows of heavy keys are copied. Facts are salted by the partition they come
     from, which separates even identical rows and gives the same salt when a task is retried.
+    ``counts`` may give each key's ``count`` of facts, which saves a pass over them.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat the copied lookup rows")
-    heavy = heavy_keys(facts, keys, rows_per_task)
+    counts = facts.groupBy(*keys).count() if counts is None else counts
+    heavy = _heavy(counts, keys, rows_per_task)
     parts = F.coalesce("_parts", F.lit(1))
     left = facts.join(heavy, list(keys), "left").withColumn("_salt", F.spark_partition_id() % parts)
     right = lookup.join(heavy, list(keys), "left").withColumn(
