@@ -27,7 +27,7 @@ class Crf:
         labels: np.ndarray,
         bounds: np.ndarray,
         shape: tuple[int, int],
-        penalty: float = 0.3,
+        penalty: float = 0.1,
     ) -> "Crf":
         """Maximise the likelihood of ``labels``. ``shape`` counts the features and the labels."""
         order, steps = _by_step(bounds)

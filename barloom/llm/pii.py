@@ -71,7 +71,9 @@ class Tokens:
         words = replace(words, ends=words.ends - stopped)
         line_ends = np.searchsorted(words.starts, np.flatnonzero(data == ord("\n")))
 
-        classes = np.frombuffer(words.data.translate(_SHAPE_OF_BYTE), np.uint8)
+        classes = np.frombuffer(words.data.translate(_SHAPE_OF_BYTE), np.uint8).copy()
+        accented_capitals = np.flatnonzero((data[:-1] == 0xC3) & (data[1:] < 0x9F))
+        classes[accented_capitals] = classes[accented_capitals + 1] = ord("A")
         changes = np.append(True, classes[1:] != classes[:-1])
         changes[words.ends] = True
         edges = np.column_stack([words.starts, words.ends]).ravel()
@@ -136,13 +138,17 @@ class Tagger:
 
 
 def train_tagger(
-    examples: DataFrame, max_examples: int = MAX_EXAMPLES, max_chars: int = MAX_EXAMPLE_CHARS
+    examples: DataFrame,
+    max_examples: int = MAX_EXAMPLES,
+    max_chars: int = MAX_EXAMPLE_CHARS,
+    caution: float = 1.0,
 ) -> Tagger:
     """Fit a tagger to rows of ``text`` and ``spans``, which are typed as `KIND_SPANS`.
 
     The driver fits it, on a reproducible sample of at most ``max_examples`` rows and ``max_chars``
     characters. Null spans, and spans with a null field, mark nothing. Without examples the tagger
-    finds nothing.
+    finds nothing. Examples hold personal data far more often than a corpus does, so ``caution`` is
+    added to every token's log odds of lying outside a span.
     """
     drawn = examples.select(text().alias("text"), F.col("spans").cast(KIND_SPANS))
     drawn = drawn.where(F.length("text") <= max_chars).withColumn("draw", F.xxhash64("*"))
@@ -155,9 +161,9 @@ def train_tagger(
     vocabularies = {name: _frequent(values) for name, values in tokens.attributes.items()}
     features, count = tokens.features(vocabularies)
     labels = _labels(tokens, marked, kinds)
-    return Tagger(
-        kinds, vocabularies, Crf.fit(features, labels, tokens.lines, (count, 2 * len(kinds) + 1))
-    )
+    crf = Crf.fit(features, labels, tokens.lines, (count, 2 * len(kinds) + 1))
+    crf.weights[:, 0] += caution / len(TEMPLATES)
+    return Tagger(kinds, vocabularies, crf)
 
 
 def find_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
