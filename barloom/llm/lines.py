@@ -130,8 +130,9 @@ def _probe_at_shards(lines: DataFrame, index: LineIndex, min_documents: int) ->
         return asked.select([*ROW_KEY, "line"]).filter(drops)
 
     dropped = (
-        probes.groupBy("shard", "copy")
-        .cogroup(shards.groupBy("shard", "copy"))
+        probes.drop("_parts")
+        .groupBy("shard", "copy")
+        .cogroup(shards.drop("_parts").groupBy("shard", "copy"))
         .applyInArrow(probe, "row_id long, row_hash long, line int")
     )
     return dropped.groupBy(*ROW_KEY).agg(F.collect_set("line").alias("n_dropped"))

@@ -74,7 +74,7 @@ class Tokens:
         classes = np.frombuffer(words.data.translate(_SHAPE_OF_BYTE), np.uint8).copy()
         accented_capitals = np.flatnonzero((data[:-1] == 0xC3) & (data[1:] < 0x9F))
         classes[accented_capitals] = classes[accented_capitals + 1] = ord("A")
-        changes = np.append(True, classes[1:] != classes[:-1])
+        changes = classes != np.roll(classes, 1)
         changes[words.ends] = True
         edges = np.column_stack([words.starts, words.ends]).ravel()
         edges = np.cumsum(changes, dtype=np.int32)[edges] - 1
