@@ -5,14 +5,14 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barloom.operators.contracts import BAR_CONTRACT, Checked, evaluated_once
+from barloom.operators.contracts import BAR_CONTRACT, Checked, evaluated_once, price_of
 from barloom.operators.features import by_ticker
 from barloom.schemas import BAR_COLUMNS, BAR_KEY, BAR_PRICES, BAR_VALUES
 
 # The labels that the feed's CSV files give to the bronze columns.
 CSV_LABELS = {"open": "Open", "high": "High", "low": "Low", "close": "Close", "volume": "Volume"}
 
-_NUMBER = r"\A\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?0*[0-9]{1,4})?\s*\z"
+_NUMBER = r"\A\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
 _LEADING_DATE = r"\A(?!0000)([0-9]{4}-[0-9]{2}-[0-9]{2})(?![0-9])"
 # Blank lines, and the second and third line of a two-level header.
 _LAYOUT_LINE = r"\A(\s*|Ticker,.*|Date,*)\z"
@@ -101,6 +101,7 @@ def check_history_files(files: DataFrame) -> Checked:
             F.struct("file_id", "ticker", "fetched_at", "line_no", "line").alias("raw"),
         )
         .withColumn("volume", F.col("volume").try_cast("double"))
+        .withColumns({name: price_of(F.col(name)) for name in BAR_PRICES})
     )
     parsed = readable & F.col("aligned")
     failures = {

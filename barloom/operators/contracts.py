@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from barloom.schemas import BRONZE_BARS, BRONZE_QUOTES
+from barloom.schemas import BRONZE_BARS, BRONZE_QUOTES, DAMAGED_LINE, PRICE
 
 
 class ContractViolation(ValueError):
@@ -68,6 +68,8 @@ class Checked:
     ) -> "Checked":
         """Check ``rows``, which carry a ``raw`` struct, for the named failure conditions."""
         names = F.concat_ws(",", *(F.when(failed, name) for name, failed in failures.items()))
+        if DAMAGED_LINE in rows.schema["raw"].dataType.names:
+            names = F.when(F.col("raw")[DAMAGED_LINE].isNull(), names).otherwise("line")
         explained = rows.withColumn("reasons", names)
         invalid = F.col("reasons") != ""
         kept_if_invalid = (F.when(invalid, F.col(name)).alias(name) for name in ("reasons", "raw"))
@@ -92,6 +94,16 @@ class Checked:
             )
 
 
+def price_of(number: Column) -> Column:
+    """The text of a number as a stored price, exactly rounded, or null if it is too large.
+
+    A double sorts out the tiny and the huge first, since decimals cannot take every exponent.
+    """
+    size = F.abs(number.try_cast("double"))
+    plain = ~(number.contains("e") | number.contains("E"))
+    return F.when(plain, number).when(size < 1e-5, "0").when(size < 1e9, number).try_cast(PRICE)
+
+
 def evaluated_once(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """Keep costly columns from being computed again inside every filter that mentions them.
 

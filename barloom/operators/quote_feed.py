@@ -1,61 +1,65 @@
-"""Turn landed replies of the quote feed into quotes."""
+"""Turn landed replies of the quote feed into quotes.
+
+Spark's JSON functions forgive trailing text and unreadable fields, round long numbers, and give up
+on deep or long values. Replies are therefore held against the grammar of RFC 8259 by patterns, which
+know no such limits, and their two numbers are cut out as text.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barloom.operators.contracts import QUOTE_CONTRACT, Checked, evaluated_once
-from barloom.schemas import INT, PRICE, QUOTE_PAYLOADS
+from barloom.operators.contracts import QUOTE_CONTRACT, Checked, evaluated_once, price_of
+from barloom.schemas import INT
 
-# The label stored with this feed's quotes, and the fields of its replies that are read.
+# The label stored with this feed's quotes, and the one-letter fields of its replies that are read.
 QUOTE_SOURCE = "finnhub"
 PRICE_FIELD = "c"
 VOLUME_FIELD = "v"
 
+_SPACE = r"[ \t\n\r]*+"
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
+_CHARACTERS = r'(?:[^"\\\x00-\x1F]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+'
+
 # The usual reply: a compact object of plain numbers, such as {"c":12.5,"v":300}.
-_MEMBER = r'"[a-z]++":-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+'
-_PLAIN_REPLY = rf"\A\{{{_MEMBER}(?:,{_MEMBER})*+\}}\z"
+_PLAIN_MEMBER = rf'"[a-z]++":{_NUMBER}'
+_PLAIN_REPLY = rf"\A\{{{_PLAIN_MEMBER}(?:,{_PLAIN_MEMBER})*+\}}\z"
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# Arrays and objects with nothing nested, once every string but the two field names is emptied.
+_STRING = f'"[{PRICE_FIELD}{VOLUME_FIELD}]?"'
+_VALUE = f"{_SPACE}(?:{_STRING}|{_NUMBER}|true|false|null){_SPACE}"
+_MEMBER = f"{_SPACE}{_STRING}{_SPACE}:{_VALUE}"
+_FLAT_ARRAY = rf"\[(?:{_VALUE}(?:,{_VALUE})*+|{_SPACE})\]"
+_FLAT_OBJECT = rf"\{{(?:{_MEMBER}(?:,{_MEMBER})*+|{_SPACE})\}}"
+_INNERMOST = rf"(?<=[\[:,]){_SPACE}(?:{_FLAT_ARRAY}|{_FLAT_OBJECT})"
 
 
-def _read_plain(payload: Column) -> Column:
-    """Cut the two numbers out of a plain reply, which takes a third of the JSON parser's time."""
+def _flattened(payload: Column) -> Column:
+    """A reply in compact form with null for each nested value, or null if it is not one object."""
+    escapes = {field: rf"\\u{ord(field):04x}" for field in (PRICE_FIELD, VOLUME_FIELD)}
+    names = "|".join([*escapes, *escapes.values()])
+    text = F.regexp_replace(payload, f'"(?:({names})|{_CHARACTERS})"', '"$1"')
+    for field, escape in escapes.items():
+        text = F.regexp_replace(text, f'"{escape}"', f'"{field}"')
 
-    def last_value(field: str) -> Column:
-        label = f'"{field}":'
-        rest = F.substring_index(payload, label, -1)
-        number = F.substring_index(F.substring_index(rest, ",", 1), "}", 1)
-        return F.when(payload.contains(label), number)
+    def collapse(state: Column, _: Column) -> Column:
+        """Replace the innermost values, for as long as that changes the text."""
+        now, before = state[0], state[1]
+        simpler = F.array(F.regexp_replace(now, _INNERMOST, "null "), now)
+        return F.when(now == before, state).otherwise(simpler)
 
-    return F.struct(
-        last_value(PRICE_FIELD).try_cast(PRICE).alias("price"),
-        last_value(VOLUME_FIELD).otherwise("0").try_cast(INT).alias("volume"),
-    )
+    def compact(state: Column) -> Column:
+        whole = state[0].rlike(rf"\A{_SPACE}{_FLAT_OBJECT}{_SPACE}\z")
+        return F.when(whole, F.regexp_replace(state[0], r"[ \t\n\r]++", ""))
 
+    deepest = F.array_repeat(F.lit(0), F.regexp_count(payload, F.lit(r"[\[{]")) - 1)
+    return F.aggregate(deepest, F.array(text, F.lit("")), collapse, compact)
 
-def _json_items(payload: Column) -> Column:
-    """Parse the payload as the first item of a list whose second item holds its hash.
 
-    Spark's parser ignores whatever follows a complete value. The hash arrives as the second item
-    only if the payload was exactly one value. Variants keep the JSON type of each field.
-    """
-    seal = F.to_json(F.struct(F.xxhash64(payload).alias(PRICE_FIELD)))
-    items = F.concat(F.lit("["), payload, F.lit(","), seal, F.lit("]"))
-    schema = f"array<struct<{PRICE_FIELD}: variant, {VOLUME_FIELD}: variant>>"
-    return F.from_json(items, schema, _STRICT_JSON)
-
-
-def _read_items(items: Column, payload: Column) -> Column:
-    reply, seal = F.get(items, 0), F.get(items, 1)[PRICE_FIELD]
-    complete = reply.isNotNull() & (seal.try_cast("long") == F.xxhash64(payload))
-    price, volume = reply[PRICE_FIELD], reply[VOLUME_FIELD]
-    is_number = F.schema_of_variant(price).rlike("^(BIGINT|DECIMAL|DOUBLE)")
-    is_integer = F.schema_of_variant(volume) == "BIGINT"
-    fields = F.struct(
-        F.when(is_number, price.try_cast(PRICE)).alias("price"),
-        F.when(volume.isNull(), 0).when(is_integer, volume.try_cast(INT)).alias("volume"),
-    )
-    return F.when(complete, fields)
+def _last_value(reply: Column, field: str) -> Column:
+    label = f'"{field}":'
+    rest = F.substring_index(reply, label, -1)
+    value = F.substring_index(F.substring_index(rest, ",", 1), "}", 1)
+    return F.when(reply.contains(label), value)
 
 
 def check_quotes(payloads: DataFrame, source: str = QUOTE_SOURCE) -> Checked:
@@ -65,22 +69,19 @@ def check_quotes(payloads: DataFrame, source: str = QUOTE_SOURCE) -> Checked:
     integer, or absent, which means 0; an explicit null is neither. Of repeated fields the last
     counts. A quote's time is that of its receipt, so that loading a file again gives the same rows.
     """
-    payload, plain = F.col("payload"), F.col("plain")
-    reply = F.when(plain, _read_plain(payload)).otherwise(_read_items(F.col("items"), payload))
-    parsed = (
-        payloads.withColumn("plain", payload.rlike(_PLAIN_REPLY))
-        .withColumn("items", F.when(~plain, _json_items(payload)))
-        .select(*QUOTE_PAYLOADS.names, reply.alias("reply"))
-    )
-    quotes = evaluated_once(parsed, ["reply"]).select(
+    payload, reply = F.col("payload"), F.col("reply")
+    flat = F.when(payload.rlike(_PLAIN_REPLY), payload).otherwise(_flattened(payload))
+    replies = payloads.select("ticker", "received_at", F.struct("*").alias("raw"), flat.alias("reply"))
+    texts = evaluated_once(replies, ["reply"]).select(
         "ticker",
-        "reply.price",
-        "reply.volume",
+        _last_value(reply, PRICE_FIELD).alias("price"),
+        _last_value(reply, VOLUME_FIELD).when(reply.isNotNull(), "0").try_cast(INT).alias("volume"),
         F.col("received_at").alias("ts"),
         F.lit(source).cast("string").alias("source"),
-        F.col("reply").isNotNull().alias("readable"),
-        F.struct(*QUOTE_PAYLOADS.names).alias("raw"),
+        reply.isNotNull().alias("readable"),
+        "raw",
     )
+    quotes = evaluated_once(texts.withColumn("price", price_of(F.col("price"))), ["price", "volume"])
     failed, readable = QUOTE_CONTRACT.failures(), F.col("readable")
     failures = {
         "ticker": failed.pop("ticker"),

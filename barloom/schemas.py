@@ -22,6 +22,9 @@ TIME = TimestampNTZType()
 PRICE = DecimalType(12, 4)
 MEAN_PRICE = DecimalType(13, 4)
 
+# In rows read from landed text files: the text of a line that does not fit the feed's schema.
+DAMAGED_LINE = "damaged_line"
+
 BAR_KEY = ["ticker", "dt"]
 BAR_PRICES = ["open", "high", "low", "close"]
 BAR_VALUES = [*BAR_PRICES, "volume"]
@@ -53,6 +56,8 @@ HISTORY_FILES = record(file_id=LONG, ticker=TEXT, fetched_at=TIME, body=TEXT)
 
 WATCHLISTS = record(list_id=LONG, ticker=TEXT)
 
+LOADED_FILES = record(feed=TEXT, path=TEXT)
+
 BRONZE_QUOTES = record(ticker=TEXT, price=PRICE, volume=INT, ts=TIME, source=TEXT, loaded_at=TIME)
 
 BRONZE_BARS = record(

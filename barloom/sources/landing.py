@@ -1,12 +1,14 @@
 """The landing zone: folders into which the feed clients drop files."""
 
+import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
-from barloom.schemas import BAR_HISTORY, HISTORY_FILES, QUOTE_PAYLOADS
+from barloom.schemas import BAR_HISTORY, DAMAGED_LINE, HISTORY_FILES, QUOTE_PAYLOADS, TEXT
 
 # Text formats would otherwise cut times to milliseconds and confuse empty text with null.
 _MICROSECONDS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
@@ -23,6 +25,7 @@ _CSV = {
 _READ_OPTIONS = {"parquet": {}, "json": {}, "csv": {**_CSV, "enforceSchema": "false"}}
 _WRITE_OPTIONS = {"parquet": {}, "json": _MICROSECONDS, "csv": {**_CSV, **_MICROSECONDS}}
 _ANY_AGE = "36500d"
+_GLOB = re.compile(r"[\\{}\[\]*?]")
 
 FILE_FORMATS = tuple(_READ_OPTIONS)
 
@@ -31,8 +34,8 @@ FILE_FORMATS = tuple(_READ_OPTIONS)
 class Landing:
     """Landed files of one feed. The schema is always declared, never inferred.
 
-    A record that does not fit the schema fails the job, since without a ticker and a date it would
-    drop out of a run unnoticed. If ``lenient``, its unreadable fields become null instead.
+    A line of a text file that does not fit the schema fails the job. If ``lenient``, as the two
+    feeds are, it becomes a row of nulls with its text in ``damaged_line``, which loads quarantine.
     """
 
     path: str
@@ -47,28 +50,34 @@ class Landing:
     @classmethod
     def quotes(cls, path: str, file_format: str = "json") -> "Landing":
         """Replies of the quote feed, each with the ticker asked for and its time of receipt."""
-        return cls(path, QUOTE_PAYLOADS, file_format)
+        return cls(path, QUOTE_PAYLOADS, file_format, lenient=True)
 
     @classmethod
     def history(cls, path: str, file_format: str = "parquet") -> "Landing":
         """Daily bars from the history feed."""
-        return cls(path, BAR_HISTORY, file_format)
+        return cls(path, BAR_HISTORY, file_format, lenient=True)
 
     @classmethod
     def history_files(cls, path: str, file_format: str = "parquet") -> "Landing":
         """Whole CSV downloads from the history feed, one to a row."""
         return cls(path, HISTORY_FILES, file_format)
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """All rows landed so far."""
-        return spark.read.load(self.path, self.file_format, self.schema, **self._read_options())
+    def files(self, spark: SparkSession) -> DataFrame:
+        """The ``path`` of every file landed so far."""
+        return spark.read.load(self.path, "binaryFile").select("path")
+
+    def read(self, spark: SparkSession, files: Sequence[str] | None = None) -> DataFrame:
+        """All rows landed so far, or those of some of the `files`."""
+        paths = self.path if files is None else [_GLOB.sub(r"\\\g<0>", path) for path in files]
+        reader = spark.read.options(**self._read_options())
+        return self._blanked(reader.load(paths, self.file_format, self._read_schema()))
 
     def stream(self, spark: SparkSession, max_bytes_per_batch: int | None = None) -> DataFrame:
         """The rows as a stream, the oldest files first. No file is skipped for its age."""
         reader = spark.readStream.options(maxFileAge=_ANY_AGE, **self._read_options())
         if max_bytes_per_batch:
             reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
-        return reader.load(self.path, self.file_format, self.schema)
+        return self._blanked(reader.load(self.path, self.file_format, self._read_schema()))
 
     def land(self, rows: DataFrame) -> None:
         """Add rows as new files."""
@@ -77,7 +86,20 @@ class Landing:
 
     def _read_options(self) -> dict[str, str]:
         mode = "PERMISSIVE" if self.lenient else "FAILFAST"
-        return {**_READ_OPTIONS[self.file_format], "mode": mode}
+        options = {"mode": mode, "columnNameOfCorruptRecord": DAMAGED_LINE}
+        return {**_READ_OPTIONS[self.file_format], **options}
+
+    def _read_schema(self) -> StructType:
+        if self.lenient and self.file_format != "parquet":
+            return StructType([*self.schema, StructField(DAMAGED_LINE, TEXT)])
+        return self.schema
+
+    def _blanked(self, rows: DataFrame) -> DataFrame:
+        """Nothing that could be read from a damaged line is trusted."""
+        if DAMAGED_LINE not in rows.columns:
+            return rows
+        intact = F.col(DAMAGED_LINE).isNull()
+        return rows.withColumns({name: F.when(intact, F.col(name)) for name in self.schema.names})
 
 
 def read_saved_downloads(spark: SparkSession, folder: str) -> DataFrame:

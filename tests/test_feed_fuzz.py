@@ -48,6 +48,8 @@ def test_replies_are_read_as_strict_json(spark):
         '{"c":12.34565,"v":300}',
         '{"o":-1,"c":99999999.9999,"pc":0.5,"v":214748364}',
         '{"v": 7, "c": 2.5e1, "m": {"c": [1, null], "v": "x"}}',
+        '{"c":7,"v":[1,{"v":2}],"c":{"a":1,"a":[]},"v":3}',
+        '{"c":{"c":1,"c":[2,"]"]},"v":4,"\\u0063":5,"v":{"a":{},"a":"\\""}}',
     ]
     scraps = [*'{}[]",:.-+e059cv \n\t\\/é', "", "null", '"c":', '"v":', ',"c":1', ',"v":2', "NaN"]
     texts = {damaged(random, random.choice(intact), scraps) for _ in range(30_000)}

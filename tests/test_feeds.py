@@ -47,6 +47,12 @@ VALID_REPLIES = {
     '{"c":4,"meta":{"c":5,"v":6,"v":7},"note":"\\"v\\":8}"}': ("4", 0),
     '{"c":{"a":1,"a":2},"c":3}': ("3", 0),
     '{"c":5' + ',"x":1' * 20_000 + "}": ("5", 0),
+    '{"c":6,"x":' + "7" * 1_200 + "}": ("6", 0),
+    '{"c":7,"x":' + '[{"v":' * 550 + "1" + "}]" * 550 + "}": ("7", 0),
+    '{"c":0.00004' + "9" * 40 + "}": ("0", 0),
+    '{"c":0e99}': ("0", 0),
+    '{"c":1e-99999999999999}': ("0", 0),
+    '{"c":0.' + "0" * 60 + '125e62}': ("12.5", 0),
 }
 
 REJECTED_REPLIES = {
@@ -73,6 +79,9 @@ REJECTED_REPLIES = {
         '{"c":1},{"c":2}]}',
         '{"c":1}],"items":[{"c":1}',
         '{"c":1,"note":"a\tb"}',
+        '{"c":1,"v":[x]}',
+        '{"c":1,"x":[[1]2]}',
+        '{"c":1,"x":-[]}',
     ],
     "price": [
         "{}",
@@ -85,6 +94,8 @@ REJECTED_REPLIES = {
         '{"c":1e400}',
         '{"c":-99999999.99995}',
         '{"c":1,"c":null}',
+        '{"c":7,"c":{"a":1,"a":2}}',
+        '{"c":1e99999999999999}',
     ],
     "volume": [
         '{"c":1,"v":null}',
@@ -92,6 +103,7 @@ REJECTED_REPLIES = {
         '{"c":1,"v":5e0}',
         '{"c":1,"v":"5"}',
         '{"c":1,"v":false}',
+        '{"c":2,"v":{"a":1,"a":2}}',
         '{"c":1,"v":2147483648}',
         '{"c":1,"v":' + "9" * 50 + "}",
     ],
@@ -170,6 +182,12 @@ def test_each_file_is_read_by_its_own_header(spark):
     assert checked.rejected.isEmpty()
 
 
+def test_a_finite_number_is_read_whatever_its_exponent(spark):
+    body = f"{FLAT_HEADER}\n2024-01-01,1e-10000,0e99,25e-00000001,-1e-99999999999,0e99999"
+    valid = check_history_files(frame(spark, HISTORY_FILES, [saved_file(1, "A", body)])).valid
+    assert tuples(valid.drop("arrival_seq")) == [("A", day(0), 0, 0, 2.5, 0, 0)]
+
+
 def test_bad_lines_and_unreadable_files_are_rejected_with_reasons(spark):
     lines = [FLAT_HEADER, "2024-02-30,1,1,1,1,1", "2024-01-01,1,nan,1,0x1p3,", "1"]
     bodies = ["\n".join(lines), "Too many calls\nwait", None]
@@ -225,12 +243,13 @@ def test_landed_rows_survive_each_format(spark, awkward, tmp_path, table, file_f
 def test_landed_csv_may_end_its_lines_in_crlf(spark, tmp_path):
     (tmp_path / "a.csv").write_bytes(b"ticker,payload,received_at\r\nA,{},2024-06-03 09:30:00\r\n")
     landing = Landing.quotes(str(tmp_path), "csv")
-    assert_same_rows(landing.read(spark), replies(spark, reply("A", "{}")))
+    assert_same_rows(landing.read(spark).drop("damaged_line"), replies(spark, reply("A", "{}")))
 
 
 def test_a_damaged_landed_record_never_vanishes(spark, tmp_path):
     (tmp_path / "cut-off.json").write_text('{"ticker":"A","payl')
     landing = Landing.quotes(str(tmp_path))
     with pytest.raises(Exception, match="MALFORMED_RECORD"):
-        landing.read(spark).collect()
-    assert check_quotes(replace(landing, lenient=True).read(spark)).rejected.count() == 1
+        replace(landing, lenient=False).read(spark).collect()
+    rejected = check_quotes(landing.read(spark)).rejected
+    assert tuples(rejected) == [(None, None, None, '{"ticker":"A","payl', "line")]
