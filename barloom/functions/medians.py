@@ -9,13 +9,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from barloom.functions.skew import MAX_BROADCAST_ROWS, salted_join
 from barloom.sources.scratch import materialize
 
-MAX_GROUPS = 10_000
-
 
 def exact_medians(
-    rows: DataFrame, group: Sequence[str], value: str, bins: int = 20_000
+    rows: DataFrame,
+    group: Sequence[str],
+    value: str,
+    bins: int = 20_000,
+    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
 ) -> DataFrame:
     """The ``median`` of a finite double per group.
 
@@ -31,10 +34,12 @@ def exact_medians(
         groups, settled = brackets.agg(F.count("*"), F.count("median")).first()
         if settled == groups:
             return brackets.select(*group, "median")
-        if groups > MAX_GROUPS:
-            raise ValueError(f"{groups} groups are too many to broadcast")
-        unsettled = F.broadcast(brackets.where("median IS NULL"))
-        inside = rows.join(unsettled, group).where(number.between(F.col("_low"), F.col("_high")))
+        unsettled = brackets.where("median IS NULL")
+        if groups - settled <= max_broadcast_rows:
+            bracketed = rows.join(F.broadcast(unsettled), group)
+        else:
+            bracketed = salted_join(rows, unsettled, group)
+        inside = bracketed.where(number.between(F.col("_low"), F.col("_high")))
         next_bin = F.when(F.col("_size") <= bins, number).otherwise(
             F.width_bucket(number, "_low", "_high", bins)
         )

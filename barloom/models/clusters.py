@@ -15,6 +15,9 @@ from barloom.sources.scratch import cached, materialize
 
 PROFILE = ["mean_ret", "stddev_ret", "log_volume", "overbought_share"]
 
+# Every step of k-means lowers its cost, so a run ends by its tolerance and needs no other limit.
+_UNTIL_SETTLED = 2**31 - 1
+
 
 def ticker_profiles(gold: DataFrame, min_returns: int = 60) -> DataFrame:
     """Return, volatility, liquidity and the share of overbought days of each ticker."""
@@ -56,7 +59,7 @@ def _best_centres(points: DataFrame, k: int, restarts: int) -> list[list[float]]
     with cached(points.select(array_to_vector(F.col("point")).alias("features"))) as vectors:
 
         def fit(seed: int) -> tuple[float, list[list[float]]]:
-            model = KMeans(k=k, seed=seed, maxIter=30, tol=1e-2).fit(vectors)
+            model = KMeans(k=k, seed=seed, maxIter=_UNTIL_SETTLED, tol=1e-2).fit(vectors)
             centres = [centre.tolist() for centre in model.clusterCenters()]
             return model.summary.trainingCost, centres
 

@@ -20,6 +20,8 @@ from barloom.sources.scratch import materialize
 _MIN_VOLATILITY = 1e-6
 _MAX_VOLATILITY = 1e12
 
+MAX_MOVE = 4.0
+
 
 def next_bar_direction(gold: DataFrame, cutoff: date) -> DataFrame:
     """The chance ``p_up`` that a ticker's next close is higher, by logistic regression."""
@@ -41,29 +43,28 @@ def next_bar_direction(gold: DataFrame, cutoff: date) -> DataFrame:
 
 
 def volatility_forecast(
-    gold: DataFrame, cutoff: date, horizon: int = 20, anchored: bool = False
+    gold: DataFrame,
+    cutoff: date,
+    horizon: int = 20,
+    anchored: bool = False,
+    max_move: float = MAX_MOVE,
 ) -> DataFrame:
     """Forecast ``vol_20d`` as it will stand ``horizon`` rows later, by a regression in logarithms.
 
     The plain model uses the current value alone, and so follows a lasting change at once. The
     ``anchored`` one adds the ticker's long-run level and the size of its recent moves. It is the
     more accurate if it learns from some dozens of tickers and they return to their old levels.
+    ``max_move`` is passed to `recent_moves`.
     """
     so_far = by_ticker().rowsBetween(Window.unboundedPreceding, Window.currentRow)
     level = F.avg(F.log("vol_20d")).over(so_far)
-
-    def recent_moves(n: int) -> Column:
-        # The cap keeps one false return from passing for a turbulent spell.
-        move = F.least(F.abs("ret_1d") / F.exp("level"), F.lit(4.0))
-        return F.avg(move).over(by_ticker().rowsBetween(1 - n, Window.currentRow))
-
     inputs = ["current", "level", "moves_5", "moves_20"] if anchored else ["current"]
     examples = (
         gold.withColumns({"current": F.log("vol_20d"), "level": level})
         .withColumns(
             {
-                "moves_5": recent_moves(5),
-                "moves_20": recent_moves(20),
+                "moves_5": recent_moves(5, max_move),
+                "moves_20": recent_moves(20, max_move),
                 "outcome_dt": F.lead("dt", horizon).over(by_ticker()),
                 "actual_vol": F.lead("vol_20d", horizon).over(by_ticker()),
             }
@@ -80,6 +81,18 @@ def volatility_forecast(
     return scored.select("ticker", "dt", "actual_vol", predicted.alias("predicted_vol"))
 
 
+def recent_moves(n: int, max_move: float = MAX_MOVE) -> Column:
+    """The mean size of the last ``n`` returns, in multiples of the long-run volatility.
+
+    That is ``exp(level)``. Rows without a return or a level are left out. A move counts as
+    ``max_move`` at most, so that one false return cannot pass for a turbulent spell; pass infinity
+    to count moves in full.
+    """
+    move = F.abs("ret_1d") / F.exp("level")
+    limited = F.when(move > max_move, max_move).otherwise(move)
+    return F.avg(limited).over(by_ticker().rowsBetween(1 - n, Window.currentRow))
+
+
 def _split(examples: DataFrame, label: Column, cutoff: date) -> tuple[DataFrame, DataFrame]:
     examples = materialize(examples, "examples")
     training = examples.where(F.col("outcome_dt") < F.lit(cutoff)).withColumn("label", label)

@@ -10,17 +10,18 @@ _MEDIAN_ACCURACY = 1000
 _STICKINESS = 50
 # Volatility hardly changes from day to day. A floor keeps it from outvoting the other statistics.
 _MIN_VARIANCE = 0.5
-_MAX_ITERATIONS = 200
+_MAX_ITERATIONS = 5_000
 _TOLERANCE = 1e-6
 
 _STATES = np.array(["calm", "turbulent"])
-_LABELS = "regime string, p_turbulent double, regime_start date"
+_LABELS = "regime string, p_turbulent double, regime_start date, converged boolean"
 
 
 def daily_market_state(gold: DataFrame) -> DataFrame:
     """Per day: the net share of risers, and the median return, size of move and volatility.
 
-    With medians, a few false jumps cannot make a day look turbulent.
+    With medians, a few false jumps cannot make a day look turbulent. They are approximate: each is
+    one of the day's values, within a thousandth of their number from the middle.
     """
 
     def median(value: Column | str) -> Column:
@@ -40,6 +41,7 @@ def market_regimes(gold: DataFrame) -> DataFrame:
 
     Spark reduces the market to one row per day, and the model is fitted to that short series,
     which the calendar bounds. Labels use later days too: they describe history and do not forecast.
+    ``converged`` is false if the fit had not settled when it was given up.
     """
     days = daily_market_state(gold)
     return days.groupBy().applyInPandas(_label_days, f"{days.schema.toDDL()}, {_LABELS}")
@@ -52,20 +54,22 @@ def _label_days(days: pd.DataFrame) -> pd.DataFrame:
     spread = observed.std()
     # A statistic that is missing or never varies counts as average.
     standardised = ((observed - observed.mean()) / spread.where(spread > 1e-12)).fillna(0)
-    model = _fit(standardised.to_numpy())
+    *model, converged = _fit(standardised.to_numpy())
     regime = pd.Series(_STATES[_likeliest_path(*model)])
     spell = (regime != regime.shift()).cumsum()
     return days.assign(
         regime=regime,
         p_turbulent=_forward_backward(*model)[0][:, 1].clip(0, 1),
         regime_start=days.dt.groupby(spell).transform("first"),
+        converged=converged,
     )
 
 
-def _fit(observed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _fit(observed: np.ndarray) -> tuple[np.ndarray, np.ndarray, bool]:
     """Fit two Gaussian states by Baum-Welch, the one lower in the first two columns first.
 
-    Returns each day's likelihood under either state, and the chances of moving between them.
+    Returns each day's likelihood under either state, the chances of moving between them, and
+    whether the fit converged.
     """
     high = np.where(observed[:, :2].sum(axis=1) > 0, 0.9, 0.1)
     states, switches = np.column_stack([1 - high, high]), np.zeros((2, 2))
@@ -79,10 +83,10 @@ def _fit(observed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         deviance = ((observed[:, None] - means) ** 2 / variances + np.log(variances)).mean(axis=2)
         likelihoods = np.exp((deviance.min(axis=1, keepdims=True) - deviance) / 2)
         previous, (states, switches) = states, _forward_backward(likelihoods, transitions)
-        if np.abs(states - previous).max() < _TOLERANCE:
+        if converged := bool(np.abs(states - previous).max() < _TOLERANCE):
             break
     order = np.argsort(means[:, :2].sum(axis=1), kind="stable")
-    return likelihoods[:, order], transitions[np.ix_(order, order)]
+    return likelihoods[:, order], transitions[np.ix_(order, order)], converged
 
 
 def _forward_backward(

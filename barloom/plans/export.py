@@ -15,8 +15,11 @@ def export_features(silver: DataFrame, path: str, file_count: int | None = None)
 
     Ranges of tickers serve both the windows and the overall order, so there is one shuffle.
     """
-    file_count = file_count or int(silver.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranges = silver.select(*GOLD_INPUTS).repartitionByRange(min(file_count, MAX_FILES), "ticker")
+    partitions = int(silver.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    file_count = file_count or min(partitions, MAX_FILES)
+    if file_count > MAX_FILES:
+        raise ValueError(f"more than {MAX_FILES} files would not sort by name")
+    ranges = silver.select(*GOLD_INPUTS).repartitionByRange(file_count, "ticker")
     ordered = gold_features(ranges).sortWithinPartitions(*BAR_KEY)
     ordered.write.option("maxRecordsPerFile", 0).parquet(path)
 

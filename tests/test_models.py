@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from barloom.models.clusters import PROFILE, cluster_tickers
-from barloom.models.forecasts import next_bar_direction, volatility_forecast
+from barloom.models.forecasts import next_bar_direction, recent_moves, volatility_forecast
 from barloom.models.outliers import feature_outliers
 from barloom.models.regimes import market_regimes
 from barloom.operators.features import SCALE_FREE_FEATURES, gold_features, silver_bars
@@ -225,3 +225,14 @@ def test_regimes_last_and_differ_on_realistic_data(spark, sample):
     assert moves["turbulent"] > 1.2 * moves["calm"]
     assert len(regimes) / regimes.regime_start.nunique() > 15
     assert_same_rows(result.select("dt"), sample.silver().select("dt").distinct())
+
+
+def test_a_flat_start_gives_no_large_moves(spark):
+    steps = [(None, None), (0.0, None), (0.0, None), (0.5, 0.0), (-9.0, 0.0)]
+    rows = spark.createDataFrame(
+        [("A", day(n), *step) for n, step in enumerate(steps)],
+        "ticker string, dt date, ret_1d double, level double",
+    )
+    moves = rows.withColumns({"limited": recent_moves(20), "whole": recent_moves(20, np.inf)})
+    assert column(moves, "limited") == [None, None, None, 0.5, 2.25]
+    assert column(moves, "whole")[-1] == 4.75
