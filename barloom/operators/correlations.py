@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from barloom.functions.series import calendar_of, on_calendar, return_series
 from barloom.functions.skew import salted_join, split_into_tiles
+from barloom.operators.features import daily_returns
 from barloom.operators.selection import keep_tickers
 from barloom.schemas import DOUBLE, INT, LONG, TEXT, record
 
@@ -23,15 +24,17 @@ _SERIES_PER_TASK = 10_000
 
 
 def watchlist_correlations(
-    returns: DataFrame, watchlists: DataFrame, min_days: int = 60, part_size: int = 256
+    silver: DataFrame, watchlists: DataFrame, min_days: int = 60, part_size: int = 256
 ) -> DataFrame:
     """Covariance and correlation of tickers that share a list, over the days they have in common.
 
-    Each series travels once per list rather than once per pair, and a long list is cut into tiles.
+    Only the bars of listed tickers are shuffled. Each series travels once per list rather than once
+    per pair, and a long list is cut into tiles.
     """
     entries = watchlists.where("ticker IS NOT NULL").select("list_id", "ticker").distinct()
     tiles = split_into_tiles(entries, ["list_id"], "ticker", part_size)
-    series = return_series(keep_tickers(returns, watchlists), min_days, varying=False)
+    returns = daily_returns(keep_tickers(silver, watchlists))
+    series = return_series(returns, min_days, varying=False)
     members = salted_join(tiles, series, ["ticker"], rows_per_task=_SERIES_PER_TASK)
 
     def correlate(tile: pd.DataFrame) -> pd.DataFrame:

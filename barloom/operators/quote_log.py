@@ -44,16 +44,22 @@ def time_bucket(time: str, minutes: int) -> Column:
     )
 
 
+def daily_counts(quotes: DataFrame) -> DataFrame:
+    """The ``count`` of quotes per ticker and day, stored so that one scan serves all its uses."""
+    return materialize(quotes.groupBy("ticker", quote_day()).count(), "daily-counts")
+
+
 def reconcile_with_bars(quotes: DataFrame, silver: DataFrame) -> DataFrame:
     """Roll quotes up into daily prices and compare them with the bar of the same day."""
     priced = quotes.where("price > 0").select("ticker", quote_day(), "ts", "price")
+    counts = daily_counts(priced)
     # The calendar bounds this broadcast, which keeps most of the bars out of the join.
-    quoted_days = F.broadcast(priced.select("dt").distinct())
+    quoted_days = F.broadcast(counts.select("dt").distinct())
     bars = silver.join(quoted_days, "dt", "left_semi").select(*BAR_KEY, "high", "low", "close")
     outside = ~F.col("price").between(F.col("low"), F.col("high"))
     last_price = F.max(F.struct("ts", "price"))["price"]
     return (
-        salted_join(priced, bars, BAR_KEY, "left")
+        salted_join(priced, bars, BAR_KEY, "left", counts=counts)
         .groupBy(*BAR_KEY)
         .agg(
             F.count("*").alias("quote_count"),
@@ -87,24 +93,25 @@ def stands_since(day: Column) -> Column:
     return F.col("next_dt").isNull() | (F.col("next_dt") >= day)
 
 
-def join_previous_day(quotes: DataFrame, daily: DataFrame, columns: Sequence[str]) -> DataFrame:
+def join_previous_day(
+    quotes: DataFrame, daily: DataFrame, columns: Sequence[str], counts: DataFrame
+) -> DataFrame:
     """Add the ``feature_dt`` and ``columns`` of the newest ``daily`` row before each quote's date.
 
-    The search runs once per ticker and day, which the calendar bounds, and not once per quote.
+    The search runs once for each of the quotes' `daily_counts`, and not once per quote.
     """
     dated = quotes.withColumn("dt", quote_day())
     rows = daily.select(*BAR_KEY, F.struct(F.col("dt").alias("feature_dt"), *columns).alias("row"))
     quoted_day_first = Window.partitionBy("ticker").orderBy("dt", F.col("row").isNotNull())
     earlier_days = quoted_day_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     matches = (
-        dated.select(*BAR_KEY)
-        .distinct()
+        counts.select(*BAR_KEY)
         .unionByName(rows, allowMissingColumns=True)
         .withColumn("match", F.last("row", ignorenulls=True).over(earlier_days))
         .where("row IS NULL AND match IS NOT NULL")
         .select(*BAR_KEY, "match.*")
     )
-    return salted_join(dated, matches, BAR_KEY, "left")
+    return salted_join(dated, matches, BAR_KEY, "left", counts=counts)
 
 
 def quotes_with_features(
@@ -113,9 +120,9 @@ def quotes_with_features(
     features: Sequence[str] = ("ma_50", "vwap_10", "vol_20d", "rsi_14"),
 ) -> DataFrame:
     """Every quote with the close and features of the last finished trading day before it."""
-    first_day = quotes.agg(F.min("ts").cast("date")).scalar()
-    daily = standing_features(silver, features, since=first_day)
-    joined = join_previous_day(quotes, daily, ["close", *features])
+    counts = daily_counts(quotes)
+    daily = standing_features(silver, features, since=counts.agg(F.min("dt")).scalar())
+    joined = join_previous_day(quotes, daily, ["close", *features], counts)
     return joined.select("ticker", "ts", "price", "source", "feature_dt", "close", *features)
 
 
@@ -127,11 +134,11 @@ def rolling_quote_features(quotes: DataFrame, chunk_size: int = QUOTES_PER_CHUNK
     """
     priced = quotes.where("price > 0")
     points = priced.groupBy("ticker", "ts").agg(F.max("price").alias("close"))
-    busy = materialize(heavy_keys(priced, ["ticker"], chunk_size), "busy-tickers")
+    busy = heavy_keys(priced, ["ticker"], chunk_size)
     if busy.isEmpty():
         chunks = points.withColumns({"chunk": F.lit(0), "is_own": F.lit(True)})
     else:
-        chunks = _in_chunks(points, priced, F.broadcast(busy), chunk_size)
+        chunks = _in_chunks(points, priced, busy, chunk_size)
     return (
         with_indicators(chunks, QUOTE_INDICATORS, keys=["ticker", "chunk"], order="ts")
         .where("is_own")
@@ -147,10 +154,10 @@ def _in_chunks(points: DataFrame, quotes: DataFrame, busy: DataFrame, chunk_size
     """
     minute = time_bucket("ts", 1)
     busy_quotes = quotes.join(busy, "ticker", "left_semi").withColumn("minute", minute)
-    bursts = materialize(heavy_keys(busy_quotes, ["ticker", "minute"], chunk_size), "bursts")
+    bursts = heavy_keys(busy_quotes, ["ticker", "minute"], chunk_size)
     cells = (
         points.withColumn("minute", minute)
-        .join(F.broadcast(bursts), ["ticker", "minute"], "left")
+        .join(bursts, ["ticker", "minute"], "left")
         .withColumn("tenth", F.expr("IF(_parts IS NULL, 0, int(extract(SECOND FROM ts) * 10))"))
     )
     plan = _chunk_plan(cells.join(busy, "ticker", "left_semi"), chunk_size)

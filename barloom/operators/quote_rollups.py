@@ -10,7 +10,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barloom.operators.quote_log import join_previous_day, quote_day, time_bucket
+from barloom.operators.quote_log import daily_counts, join_previous_day, quote_day, time_bucket
 from barloom.schemas import DAY, INT, LONG, PRICE, TEXT, TIME, record
 
 CANDLE_MINUTES = 5
@@ -144,7 +144,7 @@ def move_alerts(
     bands = gold.withColumn("band", volatility * F.col("close") * deviations)
     priced = quotes.where("price > 0").select("ticker", "ts", "price")
     breaches = (
-        join_previous_day(priced, bands, ["close", "band"])
+        join_previous_day(priced, bands, ["close", "band"], daily_counts(priced))
         .where("band > 0 AND abs(price - close) > band")
         .withColumnsRenamed({"ts": "first_ts", "close": "basis_close"})
         .withColumn("breach_count", F.lit(1))

@@ -40,7 +40,7 @@ def rolling_beta(spark: SparkSession, data_dir: str) -> DataFrame:
 def watchlist_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The covariance and correlation matrices of each watchlist, one row per pair of tickers."""
     snapshot = Snapshot(spark, data_dir)
-    return correlations.watchlist_correlations(snapshot.returns(), snapshot.watchlists())
+    return correlations.watchlist_correlations(snapshot.silver(), snapshot.watchlists())
 
 
 def comoving_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 from barloom.functions.components import connected_components
 from barloom.functions.medians import exact_medians
 from barloom.functions.ranking import with_ranks
-from barloom.functions.skew import salted_join
+from barloom.functions.skew import broadcast_if_small, salted_join
 from barloom.operators import market
 from barloom.operators.correlations import watchlist_correlations
 from barloom.operators.quote_log import rolling_quote_features
 from barloom.operators.selection import keep_tickers
 from tests.builders import bars, series
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, physical_plan
 
 
 @pytest.fixture
@@ -56,6 +56,13 @@ def test_a_salted_join_spreads_even_identical_rows(spark, as_on_a_cluster):
     assert largest_share(salted_join(facts, lookup, ["key"], rows_per_task=500)) < 0.12
 
 
+@pytest.mark.parametrize("count", [5, 6])
+def test_rows_are_kept_whole_and_broadcast_only_if_few(spark, as_on_a_cluster, count):
+    joined = spark.range(100).join(broadcast_if_small(spark.range(count), max_rows=5), "id")
+    assert ("Broadcast" in physical_plan(joined)) == (count == 5)
+    assert joined.count() == count
+
+
 def test_tickers_are_selected_alike_by_filter_broadcast_and_join(awkward):
     rows, lists = awkward.quote_payloads(), awkward.watchlists()
     by_filter = keep_tickers(rows, [row.ticker for row in lists.collect()])
@@ -107,8 +114,8 @@ def test_slices_spread_a_single_group_in_which_half_the_values_tie(spark, as_on_
     assert_same_rows(sliced, with_ranks(rows, ["day"], "value", "tiebreak"))
 
 
-@pytest.mark.parametrize("bins", [16, 20_000])
-def test_medians_are_exact(spark, bins):
+@pytest.mark.parametrize(("bins", "max_broadcast_rows"), [(16, 100), (20_000, 100), (20_000, 0)])
+def test_medians_are_exact(spark, bins, max_broadcast_rows):
     random = Random(3)
     groups = {
         **{str(n): [random.gauss(0, 1) for _ in range(n)] for n in (1, 2, 3, 4, 249, 500, 502)},
@@ -122,7 +129,7 @@ def test_medians_are_exact(spark, bins):
     pairs = [(name, value) for name, values in groups.items() for value in values]
     random.shuffle(pairs)
     rows = spark.createDataFrame(pairs, "name string, value double")
-    medians = exact_medians(rows, ["name"], "value", bins)
+    medians = exact_medians(rows, ["name"], "value", bins, max_broadcast_rows)
     assert dict(medians.collect()) == {name: median(values) for name, values in groups.items()}
 
 
@@ -136,6 +143,6 @@ def test_components_of_a_chain_a_star_and_a_loop(spark):
 
 
 def test_a_long_watchlist_is_correlated_alike_in_tiles(sample):
-    returns, lists = sample.returns(), sample.watchlists()
-    tiled = watchlist_correlations(returns, lists, part_size=4)
-    assert_same_rows(tiled, watchlist_correlations(returns, lists))
+    silver, lists = sample.silver(), sample.watchlists()
+    tiled = watchlist_correlations(silver, lists, part_size=4)
+    assert_same_rows(tiled, watchlist_correlations(silver, lists))
