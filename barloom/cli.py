@@ -96,6 +96,7 @@ def _request(spark: SparkSession, args: argparse.Namespace) -> RunRequest:
         source=args.source,
         strict=args.strict,
         bar_commits=args.bar_commits,
+        new_files_only=not args.all_files,
     )
 
 
@@ -135,7 +136,7 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rewrite the bars and the stored features, which many small loads leave in many files."""
     warehouse = _warehouse(spark, args)
-    warehouse.replace_bars(warehouse.bars())
+    warehouse.bar_table.compact(args.buckets)
     if warehouse.stored_features.exists():
         warehouse.stored_features.compact()
 
@@ -163,7 +164,7 @@ def _follow(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Run SQL over bronze.quotes, bronze.ohlcv, silver.ohlcv and gold.features."""
+    """Run SQL over the tables and views of the bronze, silver and gold namespaces."""
     publish_views(_warehouse(spark, args))
     return spark.sql(args.statement)
 
@@ -182,7 +183,7 @@ def _parser() -> argparse.ArgumentParser:
     store = argparse.ArgumentParser(add_help=False)
     store.add_argument("--warehouse", required=True, help="the warehouse's root folder")
     store.add_argument("--prefix", default="", help="goes before the name of each namespace")
-    store.add_argument("--buckets", type=int, help="ticker buckets, if the bars table is new")
+    store.add_argument("--buckets", type=int, help="ticker buckets for new or compacted bars")
 
     history = argparse.ArgumentParser(add_help=False)
     history.add_argument("--history", required=True, help="the landed daily bars")
@@ -199,6 +200,7 @@ def _parser() -> argparse.ArgumentParser:
     request.add_argument("--source", default=QUOTE_SOURCE, help="the label stored with the quotes")
     request.add_argument("--strict", action="store_true", help="fail on any invalid row")
     request.add_argument("--bar-commits", type=int, default=1, help="commit the bars in parts")
+    request.add_argument("--all-files", action="store_true", help="also those loaded before")
 
     trigger = argparse.ArgumentParser(add_help=False)
     trigger.add_argument("--every", help='such as "1 minute"; without it, catch up and stop')

@@ -74,20 +74,22 @@ def replacement_histories(landed: DataFrame, bronze: DataFrame) -> DataFrame:
 
 
 def restated_features(
-    silver: DataFrame, new_keys: DataFrame, features: Mapping[str, Indicator] = GOLD_INDICATORS
+    silver: DataFrame, changed: DataFrame, features: Mapping[str, Indicator] = GOLD_INDICATORS
 ) -> DataFrame:
-    """The feature rows that new bars add or may change, given silver with those bars in it.
+    """The feature rows whose widest frame spans a ``changed`` key, given silver as it is now.
 
-    They run from a ticker's first new bar until its last one has left the widest frame. That reach
-    is counted in rows, since no fixed number of days is sure to cover it.
+    A key need not be in silver: a bar that went changes the frames after it too. Their reach is
+    counted in rows, since no fixed number of days is sure to cover it.
     """
-    spans = new_keys.groupBy("ticker").agg(
-        F.min("dt").alias("first_new"), F.max("dt").alias("last_new")
+    marks = changed.select(*BAR_KEY, F.lit(1).alias("mark"))
+    bars = (
+        silver.select(*GOLD_INPUTS)
+        .unionByName(marks, allowMissingColumns=True)
+        .withColumn("marks", F.count("mark").over(by_ticker()))
+        .where("mark IS NULL")
     )
-    frame_start = F.coalesce(F.lag("dt", lookback(features)).over(by_ticker()), "first_new")
-    affected = (F.col("dt") >= F.col("first_new")) & (frame_start <= F.col("last_new"))
-    bars = silver.select(*GOLD_INPUTS).join(spans, "ticker")
-    return indicators_where(bars, features, affected).drop("first_new", "last_new")
+    affected = F.col("marks") > F.lag("marks", lookback(features) + 1, 0).over(by_ticker())
+    return indicators_where(bars, features, affected).drop("mark", "marks")
 
 
 def backfill_impact(landed: DataFrame, bronze: DataFrame) -> DataFrame:

@@ -48,15 +48,15 @@ def keep_tickers(
     return kept.select(*rows.columns)
 
 
-def may_join(batch: DataFrame) -> Column:
-    """A filter to put before a join with ``batch``: its tickers if they are few, or else all.
+def only_tickers_of(bars: DataFrame, batch: DataFrame) -> DataFrame:
+    """The bars of the tickers in ``batch``. The calendar bounds each ticker, so no key is heavy.
 
-    Unlike the join, a filter skips whole buckets, so a small batch need not scan a large table.
+    A few tickers become a filter, which also skips whole buckets; many would hit them all anyway.
     """
     few = ticker_table(batch.sparkSession, batch).take(MAX_FILTER_TICKERS + 1)
     if len(few) > MAX_FILTER_TICKERS:
-        return F.lit(True)
-    return F.col("ticker").isin([row.ticker for row in few])
+        return bars.join(batch.select("ticker").distinct(), "ticker", "left_semi")
+    return bars.where(F.col("ticker").isin([row.ticker for row in few]))
 
 
 def day_bounds(first: int | None, last: int | None) -> tuple[Column, Column]:

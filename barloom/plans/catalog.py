@@ -18,10 +18,18 @@ def publish_views(warehouse: Warehouse) -> None:
     They are defined in SQL, so they always show what bronze holds when they are queried. The text
     is made from the same expressions as the DataFrame functions, so the two cannot drift apart.
     """
-    silver = f"SELECT {', '.join(BAR_COLUMNS)} FROM {warehouse.bars_table} WHERE {USABLE_BAR}"
+    silver = f"SELECT {', '.join(BAR_COLUMNS)} FROM {warehouse.bar_table.view} WHERE {USABLE_BAR}"
     gold = indicator_query(warehouse.silver_view, GOLD_INPUTS, GOLD_INDICATORS)
     warehouse.spark.sql(f"CREATE OR REPLACE VIEW {warehouse.silver_view} AS {silver}")
     warehouse.spark.sql(f"CREATE OR REPLACE VIEW {warehouse.gold_view} AS {gold}")
+    if warehouse.stored_features.exists():
+        publish_stored_features(warehouse)
+
+
+def publish_stored_features(warehouse: Warehouse) -> None:
+    """Point the view of the stored features at their current files. Each refresh does so again."""
+    query = warehouse.stored_features.as_query()
+    warehouse.spark.sql(f"CREATE OR REPLACE VIEW {warehouse.stored_features_view} AS {query}")
 
 
 def describe_bronze(warehouse: Warehouse) -> DataFrame:

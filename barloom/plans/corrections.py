@@ -1,17 +1,16 @@
 """Maintenance jobs that revise stored bars, which ordinary loads never do.
 
-Parquet files cannot be updated, so these jobs copy the untouched bars bucket by bucket into a new
-generation of the table. They leave the table alone if nothing changes.
+Only the periods that hold a changed bar are written again. The bars switch over first, together
+with a record of the changed keys, so a job that stops later is finished by any refresh.
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from barloom.operators.contracts import Checked
 from barloom.operators.revisions import latest_changes, replacement_histories
+from barloom.operators.selection import only_tickers_of
 from barloom.plans.loads import Load, admit
-from barloom.plans.refresh import recompute_tickers
-from barloom.schemas import BAR_COLUMNS
+from barloom.plans.refresh import refresh_features
 from barloom.sources.scratch import cached, materialize
 from barloom.sources.warehouse import Warehouse
 
@@ -20,16 +19,9 @@ def upsert_latest_bars(warehouse: Warehouse, bars: Checked, load: Load | None =
     """Let the latest valid delivery of each key win. Returns the bars inserted or updated."""
     with cached(bars.rows):
         summary = admit(warehouse, bars, load)
-        changes = latest_changes(bars.valid, summary.within_span(warehouse.bars()))
+        changes = latest_changes(bars.valid, summary.stored_bars(warehouse))
         changes = materialize(changes, "bar-changes")
-    # A join on the ticker alone can use the buckets; the calendar bounds each list of dates.
-    changed = changes.groupBy("ticker").agg(F.collect_list("dt").alias("changed"))
-    kept = (
-        warehouse.bars()
-        .join(changed, "ticker", "left")
-        .where("changed IS NULL OR NOT array_contains(changed, dt)")
-    )
-    _revise(warehouse, kept, changes, summary.load)
+    _revise(warehouse, summary.load.stamped(changes))
     return changes
 
 
@@ -37,17 +29,15 @@ def rebuild_histories(warehouse: Warehouse, bars: Checked, load: Load | None = N
     """Replace whole ticker histories with complete downloads. Returns the bars put in place."""
     with cached(bars.rows):
         summary = admit(warehouse, bars, load)
-        histories = materialize(replacement_histories(bars.valid, warehouse.bars()), "histories")
-    kept = warehouse.bars().join(histories.select("ticker").distinct(), "ticker", "left_anti")
-    _revise(warehouse, kept, histories, summary.load)
+        stored = only_tickers_of(warehouse.bars(), bars.valid)
+        histories = materialize(replacement_histories(bars.valid, stored), "histories")
+    dropped = only_tickers_of(warehouse.bars(), histories)
+    _revise(warehouse, summary.load.stamped(histories), dropped)
     return histories
 
 
-def _revise(warehouse: Warehouse, kept: DataFrame, new: DataFrame, load: Load) -> None:
-    """The bars go last, so that a job which fails midway finds the same work when run again."""
-    if new.isEmpty():
-        return
+def _revise(warehouse: Warehouse, new: DataFrame, dropped: DataFrame | None = None) -> None:
+    if not new.isEmpty():
+        warehouse.bar_table.revise(new, dropped)
     if warehouse.stored_features.exists():
-        revised = kept.select(*BAR_COLUMNS).union(new.select(*BAR_COLUMNS))
-        recompute_tickers(warehouse, revised, tickers=new)
-    warehouse.replace_bars(kept, load.stamped(new))
+        refresh_features(warehouse)

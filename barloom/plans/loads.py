@@ -7,6 +7,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barloom.functions.periods import period_of
 from barloom.functions.skew import salted_join
 from barloom.operators.bar_feed import first_arrivals, unseen_bars
 from barloom.operators.contracts import Checked
@@ -63,28 +64,28 @@ class Load:
 
 @dataclass(frozen=True)
 class LoadSummary:
-    """How many landed rows a load was given, and the day numbers that the valid ones span."""
+    """How many landed rows a load was given, and the days and periods of the valid ones."""
 
     load: Load
     landed: int
     rejected: int
     first_day: int | None
     last_day: int | None
+    periods: list[int]
 
-    def within_span(self, bars: DataFrame) -> DataFrame:
-        """The stored bars that could share a key with the load; other files are skipped."""
-        return bars.where(F.col("dt").between(*day_bounds(self.first_day, self.last_day)))
-
-
-@dataclass(frozen=True)
-class BarLoad(LoadSummary):
-    """A finished load of bars, with the ``versions`` of the bars table before and after it."""
-
-    versions: tuple[str, str]
+    def stored_bars(self, warehouse: Warehouse) -> DataFrame:
+        """The stored bars that could share a key with the load; other periods are not opened."""
+        span = day_bounds(self.first_day, self.last_day)
+        return warehouse.bars(self.periods).where(F.col("dt").between(*span))
 
     def inserted_bars(self, warehouse: Warehouse) -> DataFrame:
         """The bars that this load stored, read back."""
-        return self.within_span(warehouse.bars()).where(self.load.wrote_row())
+        return self.stored_bars(warehouse).where(self.load.wrote_row())
+
+    def append_bars(self, warehouse: Warehouse, bars: DataFrame) -> None:
+        """Stamp and store some of the load's bars."""
+        stamp = self.load.stamp.isoformat()
+        warehouse.bar_table.append(self.load.stamped(bars), self.periods, stamp)
 
 
 def admit(
@@ -96,8 +97,9 @@ def admit(
     warehouse.settle(checked.feed)
     load = load or Load.now(warehouse.spark)
     time = "dt" if "dt" in checked.rows.columns else "ts"
-    day = F.when(F.col("reasons").isNull(), F.unix_date(F.col(time).cast("date")))
-    counts = checked.rows.agg(F.count("*"), F.count("reasons"), F.min(day), F.max(day))
+    dated = checked.rows.selectExpr("reasons", f"IF(reasons IS NULL, date({time}), NULL) AS dt")
+    days = F.min(F.unix_date("dt")), F.max(F.unix_date("dt")), F.collect_set(period_of())
+    counts = dated.agg(F.count("*"), F.count("reasons"), *days)
     summary = LoadSummary(load, *counts.first())
     if summary.rejected:
         rejected = load.stamped(checked.rejected)
@@ -130,7 +132,7 @@ def load_bars(
     strict: bool = False,
     commits: int = 1,
     progress: Progress | None = None,
-) -> BarLoad:
+) -> LoadSummary:
     """Store the first valid arrival of each ticker and date that the table lacks.
 
     Stored bars never change, so loading the same rows again adds none. The tickers are divided
@@ -138,14 +140,13 @@ def load_bars(
     """
     with cached(bars.rows):
         summary = admit(warehouse, bars, load, strict)
-        before = warehouse.bars_version()
         for done, valid in enumerate(_split_by_ticker(bars.valid, commits), start=1):
             if summary.landed > summary.rejected:
-                unseen = unseen_bars(first_arrivals(valid), summary.within_span(warehouse.bars()))
-                warehouse.append_bars(summary.load.stamped(unseen))
+                unseen = unseen_bars(first_arrivals(valid), summary.stored_bars(warehouse))
+                summary.append_bars(warehouse, unseen)
             if progress:
                 progress(done, commits)
-    return BarLoad(**vars(summary), versions=(before, warehouse.bars_version()))
+    return summary
 
 
 def _split_by_ticker(bars: DataFrame, parts: int) -> list[DataFrame]:
@@ -172,9 +173,9 @@ def load_whole_downloads(
         )
         failed = downloads.where("NOT committed").select("fetch_id")
         committed = salted_join(bars.valid, failed, ["fetch_id"], "left_anti")
-        unseen = unseen_bars(first_arrivals(committed), summary.within_span(warehouse.bars()))
+        unseen = unseen_bars(first_arrivals(committed), summary.stored_bars(warehouse))
         unseen = materialize(unseen, "unseen-bars")
-    warehouse.append_bars(summary.load.stamped(unseen))
+    summary.append_bars(warehouse, unseen)
     inserted = unseen.groupBy("fetch_id").agg(F.count("*").alias("inserted_rows"))
     return downloads.join(inserted, "fetch_id", "left").fillna(0, ["inserted_rows"])
 

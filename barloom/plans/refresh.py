@@ -1,48 +1,82 @@
-"""Keep the stored feature table equal to a full recompute without doing one.
+"""Keep stored features and signals equal to a full recompute without doing one.
 
-Every refresh is tagged with the version of the bars that it reflects.
+Each write is tagged with the version of the bars that it reflects, and the bars table knows what
+has changed since. So a refresh also finishes the work of any job that stopped before its own.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from barloom.operators.bar_feed import unseen_bars
-from barloom.operators.features import gold_features, silver_bars
+from barloom.concurrency import run_together
+from barloom.functions.periods import PERIOD_DAYS, periods_in
+from barloom.functions.windows import lookback
+from barloom.operators.features import GOLD_INDICATORS, gold_features, silver_bars
 from barloom.operators.revisions import restated_features
-from barloom.operators.selection import Tickers, keep_tickers, may_join
-from barloom.plans.loads import BarLoad
+from barloom.operators.screens import SIGNALS, signals
+from barloom.plans.catalog import publish_stored_features
+from barloom.plans.history import History, catch_up, lifespan_table
 from barloom.schemas import BAR_KEY
+from barloom.sources.bar_table import Changes
+from barloom.sources.keyed_table import KeyedTable, Tag
 from barloom.sources.scratch import cached
 from barloom.sources.warehouse import Warehouse
 
+_SCREENED = {name: GOLD_INDICATORS[name] for name in ("rsi_14", "vol_zscore")}
+
 
 def store_features(warehouse: Warehouse) -> None:
     """Compute the features of all stored bars and store them."""
-    version = warehouse.bars_version()
-    warehouse.stored_features.replace_all(gold_features(silver_bars(warehouse.bars())), version)
-
+    table, bars = warehouse.stored_features, warehouse.bar_table
+    version, features = bars.version(), gold_features(silver_bars(bars.read()))
+    run_together(
+        warehouse.spark,
+        lambda: table.replace_all(features, version),
+        lambda: catch_up(lifespan_table(table), bars),
+    )
+    _republish(warehouse)
 
-def refresh_features(warehouse: Warehouse, after: BarLoad | None = None) -> None:
-    """Compute and write only the feature rows whose frames can hold a new bar.
 
-    If the load ``after`` is all that happened since the last refresh, its bars are the new ones.
-    Otherwise, as after a failure, the new bars are found as those without a feature row.
-    """
-    table, version = warehouse.stored_features, warehouse.bars_version()
-    reflected = table.last_tag()
-    if reflected is None:
+def refresh_features(warehouse: Warehouse) -> None:
+    """Compute and write only the feature rows whose frames hold a bar that came, changed or went."""
+    table, bars = warehouse.stored_features, warehouse.bar_table
+    version, reflected = bars.version(), table.last_tag()
+    changes = None if reflected is None else bars.changes_since(reflected)
+    if changes is None:
         store_features(warehouse)
-    elif reflected != version:
-        silver = silver_bars(warehouse.bars())
-        if after and after.versions == (reflected, version):
-            new = after.inserted_bars(warehouse)
-        else:
-            new = unseen_bars(silver, table.read())
-        with cached(new.select(*BAR_KEY)) as keys:
-            table.upsert(restated_features(silver.where(may_join(keys)), keys), version)
-
-
-def recompute_tickers(warehouse: Warehouse, bars: DataFrame, tickers: Tickers) -> None:
-    """Redo the stored features of tickers whose ``bars`` are being updated or deleted."""
-    table = warehouse.stored_features
-    current = gold_features(keep_tickers(silver_bars(bars), tickers))
-    table.replace(keep_tickers(table.read(), tickers), current)
+        return
+    if changes.periods:
+        history = History.of(bars, lifespan_table(table))
+        silver = history.around(changes, lookback(GOLD_INDICATORS) + 1)
+        gone = changes.keys.join(silver, BAR_KEY, "left_anti") if changes.revised else None
+        table.upsert(restated_features(silver, changes.keys), version, gone)
+    _republish(warehouse)
+
+
+def signal_table(spark: SparkSession, path: str) -> KeyedTable:
+    """A table of the screens' signals."""
+    return KeyedTable(spark, path, SIGNALS, [*BAR_KEY, "signal"], PERIOD_DAYS)
+
+
+def refresh_signals(warehouse: Warehouse, table: KeyedTable) -> None:
+    """Bring a `signal_table` up to date with the warehouse's bars, corrections included."""
+    bars = warehouse.bar_table
+    version, reflected = bars.version(), table.last_tag()
+    changes = None if reflected is None else bars.changes_since(reflected)
+    if changes is None:
+        table.replace_all(signals(gold_features(silver_bars(bars.read()))), version)
+    elif changes.periods:
+        restate_signals(table, History.of(bars, lifespan_table(table)), changes, version)
+
+
+def restate_signals(table: KeyedTable, history: History, changes: Changes, tag: Tag) -> None:
+    """Add, rescore and withdraw the signals that some changed bars affect."""
+    silver = history.around(changes, lookback(_SCREENED) + 1)
+    with cached(restated_features(silver, changes.keys, _SCREENED)) as restated:
+        affected = restated.select(*BAR_KEY)
+        affected = affected.union(changes.keys) if changes.revised else affected
+        stored = table.read({*changes.periods, *periods_in(restated)})
+        table.replace(stored.join(affected, BAR_KEY, "left_semi"), signals(restated), tag)
+
+
+def _republish(warehouse: Warehouse) -> None:
+    if warehouse.spark.catalog.tableExists(warehouse.gold_view):
+        publish_stored_features(warehouse)

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from datetime import date
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,8 +17,9 @@ from barloom.operators.quote_feed import QUOTE_SOURCE, check_quotes
 from barloom.operators.screens import SAMPLE_COLUMNS, SAMPLE_SIZE, newest
 from barloom.operators.selection import Tickers, keep_tickers, select_history, ticker_table
 from barloom.plans.catalog import publish_views
-from barloom.plans.loads import BarLoad, Load, Progress, load_bars, load_quotes
+from barloom.plans.loads import Load, LoadSummary, Progress, load_bars, load_quotes
 from barloom.plans.refresh import refresh_features
+from barloom.schemas import DAMAGED_LINE
 from barloom.sources.landing import Landing
 from barloom.sources.scratch import cached, materialize
 from barloom.sources.warehouse import Warehouse
@@ -29,6 +31,8 @@ class RunRequest:
 
     With ``strict``, an invalid row in either feed fails the run before any row is written. A long
     back-fill can commit its tickers in several ``bar_commits``, which a stopped run then keeps.
+    With ``new_files_only``, a run takes only the landed files that no finished run of that kind has
+    taken, so that it can be repeated on growing folders.
     """
 
     tickers: Tickers
@@ -39,6 +43,7 @@ class RunRequest:
     source: str = QUOTE_SOURCE
     strict: bool = False
     bar_commits: int = 1
+    new_files_only: bool = False
 
     def __post_init__(self) -> None:
         if self.end < self.start:
@@ -50,17 +55,23 @@ class RunRequest:
 class _Loaded(NamedTuple):
     quotes: Checked
     bars: Checked
-    bar_load: BarLoad
+    bar_load: LoadSummary
 
 
 @contextmanager
 def _loaded_feeds(
     warehouse: Warehouse, request: RunRequest, progress: Progress | None
 ) -> Iterator[_Loaded]:
-    """Load both feeds, and keep their checked rows cached for the block."""
+    """Load both feeds, and keep their checked rows cached for the block, which ends the run."""
     spark, tickers = warehouse.spark, request.tickers
-    payloads = keep_tickers(request.quotes.read(spark), tickers)
-    history = select_history(request.history.read(spark), tickers, request.start, request.end)
+    landings = {"quotes": request.quotes, "bars": request.history}
+    new = {
+        feed: _new_files(warehouse, feed, landing) if request.new_files_only else None
+        for feed, landing in landings.items()
+    }
+    payloads, history = (landing.read(spark, new[feed]) for feed, landing in landings.items())
+    payloads = _with_damaged(keep_tickers(payloads, tickers), payloads)
+    history = _with_damaged(select_history(history, tickers, request.start, request.end), history)
     quotes, bars = check_quotes(payloads, request.source), check_bars(history)
     with cached(quotes.rows), cached(bars.rows):
         if request.strict:
@@ -74,6 +85,22 @@ def _loaded_feeds(
             lambda: load_bars(warehouse, bars, load, commits=commits, progress=progress),
         )
         yield _Loaded(quotes, bars, bar_load)
+    if taken := [{"feed": feed, "path": path} for feed in new for path in new[feed] or ()]:
+        warehouse.loaded_files.upsert(spark.createDataFrame(pa.Table.from_pylist(taken)), load.tag)
+
+
+def _new_files(warehouse: Warehouse, feed: str, landing: Landing) -> list[str]:
+    """The paths that no finished run has loaded; no more than Spark lists on the driver anyway."""
+    loaded = warehouse.loaded_files.read().where(F.col("feed") == feed)
+    new = landing.files(warehouse.spark).join(loaded, "path", "left_anti")
+    return sorted(row.path for row in new.collect())
+
+
+def _with_damaged(selected: DataFrame, landed: DataFrame) -> DataFrame:
+    """A damaged line names no ticker to be selected by, but must still reach the quarantine."""
+    if DAMAGED_LINE not in landed.columns:
+        return selected
+    return selected.unionByName(landed.where(F.col(DAMAGED_LINE).isNotNull()))
 
 
 def run_ingest(
@@ -111,10 +138,10 @@ def run_market(
     A run that stopped can simply be started again: no bar is stored twice. The quote log has no
     key, and keeps the quotes of both attempts. Stored features, if any, are brought up to date.
     """
-    with _loaded_feeds(warehouse, request, progress) as loaded:
+    with _loaded_feeds(warehouse, request, progress):
         publish_views(warehouse)
     if warehouse.stored_features.exists():
-        refresh_features(warehouse, after=loaded.bar_load)
+        refresh_features(warehouse)
     return newest_from_view(warehouse, SAMPLE_SIZE).select(*SAMPLE_COLUMNS)
 
 

@@ -79,7 +79,8 @@ def history_files_load(spark: SparkSession, data_dir: str) -> DataFrame:
     snapshot = Snapshot(spark, data_dir)
     with trial_warehouse(spark, bars=snapshot.bars()) as warehouse:
         summary = load_bars(warehouse, check_history_files(snapshot.history_files()))
-        return summary.inserted_bars(warehouse).select(*BAR_COLUMNS)
+        stored = warehouse.bar_table.read_files()
+        return stored.where(summary.load.wrote_row()).select(*BAR_COLUMNS)
 
 
 def bars_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +91,7 @@ def bars_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     snapshot, load = Snapshot(spark, data_dir), Load.now(spark)
     with trial_warehouse(spark, bars=snapshot.bars()) as warehouse:
         changes = upsert_latest_bars(warehouse, check_bars(snapshot.bar_history()), load)
-        bars = warehouse.bars()
+        bars = warehouse.bar_table.read_files()
     kept = bars.where(~load.wrote_row()).withColumn("outcome", F.lit("kept"))
     written = bars.where(load.wrote_row()).join(changes.select(*BAR_KEY, "outcome"), BAR_KEY)
     return kept.unionByName(written).select(*BAR_COLUMNS, "outcome")
@@ -105,19 +106,20 @@ def ticker_history_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     snapshot, load = Snapshot(spark, data_dir), Load.now(spark)
     with trial_warehouse(spark, bars=snapshot.bars()) as warehouse:
         rebuild_histories(warehouse, check_bars(snapshot.bar_history()), load)
-        return warehouse.bars().select(*BAR_COLUMNS, load.wrote_row().alias("rebuilt"))
+        stored = warehouse.bar_table.read_files()
+        return stored.select(*BAR_COLUMNS, load.wrote_row().alias("rebuilt"))
 
 
 def features_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the features, load all landed bars, refresh what they touch, and return the table.
 
-    The result equals a full recompute, although a ticker is rewritten only from its first new bar
-    until its last new one has left the frames.
+    The result equals a full recompute, although only rows with a new bar in a frame are redone.
     """
     snapshot = Snapshot(spark, data_dir)
     with trial_warehouse(spark, bars=snapshot.bars()) as warehouse:
         store_features(warehouse)
-        refresh_features(warehouse, after=load_bars(warehouse, check_bars(snapshot.bar_history())))
+        load_bars(warehouse, check_bars(snapshot.bar_history()))
+        refresh_features(warehouse)
         return warehouse.stored_features.read()
 
 
@@ -133,4 +135,4 @@ def features_after_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 def _bars_after_loading(snapshot: Snapshot, history: DataFrame) -> DataFrame:
     with trial_warehouse(snapshot.spark, bars=snapshot.bars()) as warehouse:
         load_bars(warehouse, check_bars(history))
-        return warehouse.bars().select(*BAR_COLUMNS)
+        return warehouse.bar_table.read_files().select(*BAR_COLUMNS)

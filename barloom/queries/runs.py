@@ -11,17 +11,18 @@ from barloom.plans.runs import RunRequest, run_ingest, run_market
 from barloom.queries.defaults import LOAD_END, LOAD_START
 from barloom.queries.snapshot import Snapshot
 from barloom.sources.landing import Landing
+from barloom.sources.scratch import materialize
 from barloom.sources.warehouse import trial_warehouse
 
 
 def market_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load both feeds for the listed tickers, publish the views and show the newest features.
 
-    This is the job to schedule. Its six rows show at a glance that the load reached the features.
+    Its six rows show at a glance that the load reached the features.
     """
     snapshot = Snapshot(spark, data_dir)
     with trial_warehouse(spark, snapshot.quotes(), snapshot.bars()) as warehouse:
-        return run_market(warehouse, _request(snapshot))
+        return materialize(run_market(warehouse, _request(snapshot)), "sample")
 
 
 def ingest_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +51,7 @@ def market_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
         with suppress(InterruptedError):
             run_market(warehouse, request, progress=stop)
         run_market(warehouse, request)
-        return catalog.layer_counts(warehouse)
+        return materialize(catalog.layer_counts(warehouse), "layer-counts")
 
 
 def layer_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +61,7 @@ def layer_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     snapshot = Snapshot(spark, data_dir)
     with trial_warehouse(spark, snapshot.quotes(), snapshot.bars()) as warehouse:
-        return catalog.describe_bronze(warehouse.create())
+        return materialize(catalog.describe_bronze(warehouse.create()), "columns")
 
 
 def publish_views(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,10 +73,10 @@ def publish_views(spark: SparkSession, data_dir: str) -> DataFrame:
     halfway = LOAD_START + (LOAD_END - LOAD_START) / 2
     with trial_warehouse(spark, bars=bars.where(day < F.lit(LOAD_START))) as warehouse:
         catalog.publish_views(warehouse)
-        spark.sql(f"SELECT max(dt) FROM {warehouse.gold_view}").first()
+        spark.sql(f"SELECT * FROM {warehouse.gold_view}").write.save(format="noop", mode="append")
         warehouse.append_bars(bars.where(in_range(day, LOAD_START, halfway)))
         warehouse.append_bars(bars.where(day >= F.lit(halfway)))
-        return spark.sql(f"SELECT * FROM {warehouse.gold_view}")
+        return materialize(spark.sql(f"SELECT * FROM {warehouse.gold_view}"), "gold")
 
 
 def _request(snapshot: Snapshot, bar_commits: int = 1) -> RunRequest:

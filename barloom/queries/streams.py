@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from barloom.operators.quote_rollups import session_health
-from barloom.plans.refresh import store_features
+from barloom.plans.refresh import signal_table, store_features
 from barloom.queries.snapshot import Snapshot
 from barloom.schemas import BAR_COLUMNS
 from barloom.sources.keyed_table import KeyedTable
@@ -31,7 +31,7 @@ def bars_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     snapshot = Snapshot(spark, data_dir)
     with trial_warehouse(spark, bars=snapshot.bars()) as warehouse:
         replay(snapshot.bar_history(), "arrival_seq", _into(warehouse, ingest.stream_bars))
-        return warehouse.bars().select(*BAR_COLUMNS)
+        return warehouse.bar_table.read_files().select(*BAR_COLUMNS)
 
 
 def features_stream_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +49,7 @@ def screens_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A late bar changes the frames after it, and so can add, rescore or withdraw their signals.
     """
-    table = signals.signal_table(spark, scratch_folder(spark, "signals"))
+    table = signal_table(spark, scratch_folder(spark, "signals"))
     replay(
         Snapshot(spark, data_dir).bars(),
         "loaded_at",
@@ -91,7 +91,8 @@ def quotes_stream_move_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     snapshot = Snapshot(spark, data_dir)
     table = quotes.alert_table(spark, scratch_folder(spark, "alerts"))
     basis = quotes.alert_basis(snapshot.silver())
-    return _after_quotes(snapshot, table, partial(quotes.stream_move_alerts, basis=lambda: basis))
+    stream = partial(quotes.stream_move_alerts, basis=lambda batch: basis)
+    return _after_quotes(snapshot, table, stream)
 
 
 def _into(

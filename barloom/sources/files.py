@@ -1,14 +1,15 @@
 """The few file system calls that Spark has no public API for, on any Hadoop file system."""
 
+import json
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
-_SEAL = "_COMMITTED"
+SEAL = "commit.json"
 
 
 def _resolve(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -55,15 +56,28 @@ def size(spark: SparkSession, folder: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
-def seal(spark: SparkSession, folder: str) -> None:
-    """Mark a folder as completely written. One empty file makes the whole folder count."""
-    system, location = _resolve(spark, f"{folder}/{_SEAL}")
-    system.createNewFile(location)
+def seal(spark: SparkSession, folder: str, note: dict) -> None:
+    """Mark a folder as completely written, with a note that appears whole or not at all."""
+    system, draft = _resolve(spark, f"{folder}/_{SEAL}")
+    stream = system.create(draft, False)
+    try:
+        stream.write(json.dumps(note).encode())
+    finally:
+        stream.close()
+    if not system.rename(draft, _resolve(spark, f"{folder}/{SEAL}")[1]):
+        raise OSError(f"cannot seal {folder}")
 
 
-def is_sealed(spark: SparkSession, folder: str) -> bool:
-    """Whether `seal` was called on the folder."""
-    return exists(spark, f"{folder}/{_SEAL}")
+def read_seal(spark: SparkSession, folder: str) -> dict | None:
+    """The note that a folder was sealed with, if it was."""
+    system, location = _resolve(spark, f"{folder}/{SEAL}")
+    if not system.exists(location):
+        return None
+    stream = system.open(location)
+    try:
+        return json.loads(stream.readAllBytes())
+    finally:
+        stream.close()
 
 
 def is_unsettled(spark: SparkSession, folder: str) -> bool:

@@ -1,76 +1,96 @@
 """A Parquet table whose rows can be updated and deleted by key."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
-from functools import reduce
-from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructField, StructType
+from pyspark.sql.types import StructType
 
+from barloom.functions.periods import is_one_of, period_of
 from barloom.sources import files
+from barloom.sources.commits import Commits
 from barloom.sources.scratch import no_rows
 
-_FULL, _CHANGES = "full", "changes"
-_UNTAGGED = "untagged"
-
+Tag = str | int
 
-class _Commit(NamedTuple):
-    number: str
-    kind: str
-    tag: str
+_UNTAGGED = "untagged"
+_EMPTY = {"tag": None, "periods": [], "changes": []}
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A full copy of the rows, followed by folders that hold only what changed since.
+    """The rows in one folder per period, and a few folders that hold only what changed since.
 
-    An update costs as much as the rows it changes, not as much as the table. It counts once its
-    folder is sealed, so a failed job leaves the table as it was, and a reader is never disturbed
-    because nothing is overwritten. After ``compact_after`` updates a new full copy is written.
-    There must be one writer at a time. A ``tag`` names a write so that a retry can look for it.
+    An update costs as much as the rows it changes. After ``compact_after`` updates the periods that
+    they touched, and only those, are written anew. A period is ``period_days`` of the key column
+    ``dt``, or else the whole table. Nothing is overwritten, so a failed job leaves the table as it
+    was and a reader is never disturbed. There must be one writer at a time. A ``tag`` names a write
+    so that a retry can look for it.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
     keys: Sequence[str]
-    compact_after: int = 50
+    period_days: int | None = None
+    compact_after: int = 20
 
     def exists(self) -> bool:
         """Whether anything has been written, even if no rows."""
-        return bool(self._live_commits())
+        return self.last_tag() is not None
 
-    def last_tag(self) -> str | None:
+    def last_tag(self) -> Tag | None:
         """The tag of the latest write."""
-        commits = self._live_commits()
-        return commits[-1].tag if commits else None
-
-    def read(self) -> DataFrame:
-        """The current rows. Filters on key columns reach the files."""
-        commits, keys = self._live_commits(), list(self.keys)
-        if not commits:
-            return no_rows(self.spark, self.schema)
-        full = self.spark.read.schema(self.schema).parquet(self._folder(commits[0]))
-        if len(commits) == 1:
-            return full
-        changes = reduce(DataFrame.unionByName, map(self._read_changes, commits[1:]))
-        untouched = full.join(changes.select(*keys), keys, "left_anti")
-        if len(commits) > 2:
-            recency = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("_commit")))
-            changes = changes.withColumn("_recency", recency).where("_recency = 1")
-        return changes.where("NOT _deleted").select(*self.schema.names).unionByName(untouched)
-
-    def replace_all(self, rows: DataFrame, tag: str = _UNTAGGED) -> None:
+        return self._state()["tag"]
+
+    def read(self, periods: Collection[int] | None = None) -> DataFrame:
+        """The current rows, or those of some periods without opening the others."""
+        state = self._state()
+        merged = self._scan(self._period_folders(state, periods), self.schema.toDDL())
+        if not state["changes"]:
+            return merged
+        changes, keys = self._changes(state), list(self.keys)
+        if periods is not None:
+            changes = changes.where(is_one_of(periods))
+        untouched = merged.join(changes, keys, "left_anti")
+        if len(state["changes"]) > 1:
+            changes = changes.withColumn("recency", F.expr(self._recency())).where("recency = 1")
+        return changes.where("NOT deleted").select(*self.schema.names).unionByName(untouched)
+
+    def as_query(self) -> str:
+        """`read` as SQL text for a view. It shows the table as it is now, not later writes."""
+        state, columns = self._state(), ", ".join(self.schema.names)
+
+        def scan(folders: list[str]) -> str:
+            names = ",".join(folder.removeprefix(f"{self.path}/") for folder in folders)
+            return "parquet.`" + f"{self.path}/{{{names}}}".replace("`", "``") + "`"
+
+        nulls = (f"CAST(NULL AS {x.dataType.simpleString()}) AS {x.name}" for x in self.schema)
+        folders = self._period_folders(state)
+        merged = scan(folders) if folders else f"(SELECT {', '.join(nulls)} WHERE false)"
+        if not state["changes"]:
+            return f"SELECT {columns} FROM {merged}"
+        changes = scan([self._rows_folder(number) for number in state["changes"]])
+        return (
+            f"SELECT {columns} FROM {merged} ANTI JOIN {changes} USING ({', '.join(self.keys)})"
+            f" UNION ALL SELECT {columns} FROM (SELECT *, {self._recency()} AS recency"
+            f" FROM {changes}) WHERE recency = 1 AND NOT deleted"
+        )
+
+    def replace_all(self, rows: DataFrame, tag: Tag = _UNTAGGED) -> None:
         """Make ``rows`` the whole content of the table."""
-        self._write(rows.select(*self.schema.names), _FULL, tag)
+        self._write_periods(self._with_period(rows), [], tag)
 
-    def upsert(self, rows: DataFrame, tag: str = _UNTAGGED) -> None:
-        """Insert ``rows``, which are unique by key, in place of any stored under the same keys."""
-        self._change(rows.withColumn("_deleted", F.lit(False)), tag)
+    def upsert(self, rows: DataFrame, tag: Tag = _UNTAGGED, gone: DataFrame | None = None) -> None:
+        """Store ``rows``, which are unique by key, and delete the other keys that are ``gone``."""
+        changes = rows.withColumn("deleted", F.lit(False))
+        if gone is not None:
+            deletions = gone.select(*self.keys, F.lit(True).alias("deleted"))
+            changes = changes.unionByName(deletions, allowMissingColumns=True)
+        self._change(changes, tag)
 
-    def replace(self, old: DataFrame, new: DataFrame, tag: str = _UNTAGGED) -> None:
+    def replace(self, old: DataFrame, new: DataFrame, tag: Tag = _UNTAGGED) -> None:
         """Replace the stored rows ``old`` with ``new``, writing only the difference."""
         keys = list(self.keys)
         values = F.struct(*(name for name in self.schema.names if name not in keys))
@@ -78,50 +98,72 @@ class KeyedTable:
             old.select(*keys, values.alias("_old"))
             .join(new.select(*keys, values.alias("_new")), keys, "full")
             .where("_old IS DISTINCT FROM _new")
-            .select(*keys, "_new.*", F.col("_new").isNull().alias("_deleted"))
+            .select(*keys, "_new.*", F.col("_new").isNull().alias("deleted"))
         )
         self._change(difference, tag)
 
     def compact(self) -> None:
-        """Fold all changes into a new full copy, which reads without a join."""
-        self.replace_all(self.read(), self.last_tag() or _UNTAGGED)
+        """Fold all changes into the periods that they touch, which then read without a join."""
+        state = self._state()
+        if state["changes"]:
+            touched = set(self._changes(state).agg(F.collect_set("period")).first()[0])
+            rows = self._with_period(self.read(touched)).hint("rebalance", "period")
+            others = [pair for pair in state["periods"] if pair[0] not in touched]
+            self._write_periods(rows, others, state["tag"])
 
     def obsolete_folders(self) -> list[str]:
-        """Folders before the latest full copy, which a retention job may remove."""
-        commits = self._live_commits()
-        names = files.list_names(self.spark, self.path)
-        return [f"{self.path}/{name}" for name in names if commits and name < commits[0].number]
-
-    def _folder(self, commit: _Commit) -> str:
-        return f"{self.path}/{'-'.join(commit)}"
-
-    def _live_commits(self) -> list[_Commit]:
-        live = []
-        for name in reversed(files.list_names(self.spark, self.path)):
-            commit = _Commit(*name.split("-", 2))
-            if files.is_sealed(self.spark, self._folder(commit)):
-                live.append(commit)
-                if commit.kind == _FULL:
-                    break
-        return live[::-1]
-
-    def _read_changes(self, commit: _Commit) -> DataFrame:
-        schema = StructType([*self.schema, StructField("_deleted", BooleanType())])
-        changes = self.spark.read.schema(schema).parquet(self._folder(commit))
-        return changes.withColumn("_commit", F.lit(int(commit.number)))
-
-    def _change(self, changes: DataFrame, tag: str) -> None:
-        commits = self._live_commits()
-        if not commits:
-            self.replace_all(changes.where("NOT _deleted"), tag)
-            return
-        if len(commits) > self.compact_after:
+        """Folders of rows that no longer count, which a retention job may remove."""
+        state = self._state()
+        live = {*state["changes"], *(number for _, number in state["periods"])}
+        folders = (self._rows_folder(n) for n in range(state.get("number", 0)) if n not in live)
+        return [folder for folder in folders if files.exists(self.spark, folder)]
+
+    @property
+    def _commits(self) -> Commits:
+        return Commits(self.spark, self.path)
+
+    def _state(self) -> dict:
+        """The last ``tag``, the commit of each of the ``periods``, and those of the ``changes``."""
+        return self._commits.latest() or _EMPTY
+
+    def _rows_folder(self, number: int) -> str:
+        return f"{self._commits.folder(number)}/rows"
+
+    def _period_folders(self, state: dict, wanted: Collection[int] | None = None) -> list[str]:
+        return [
+            f"{self._rows_folder(number)}/period={period}"
+            for period, number in state["periods"]
+            if wanted is None or period in wanted
+        ]
+
+    def _scan(self, folders: list[str], columns: str) -> DataFrame:
+        if not folders:
+            return no_rows(self.spark, StructType.fromDDL(columns))
+        return self.spark.read.schema(columns).parquet(*folders)
+
+    def _changes(self, state: dict) -> DataFrame:
+        columns = f"{self.schema.toDDL()}, deleted boolean, period int, commit int"
+        return self._scan([self._rows_folder(number) for number in state["changes"]], columns)
+
+    def _recency(self) -> str:
+        return f"row_number() OVER (PARTITION BY {', '.join(self.keys)} ORDER BY `commit` DESC)"
+
+    def _with_period(self, rows: DataFrame, *others: str) -> DataFrame:
+        period = period_of("dt", self.period_days) if self.period_days else F.lit(0).alias("period")
+        return rows.select(*self.schema.names, *others, period)
+
+    def _change(self, changes: DataFrame, tag: Tag) -> None:
+        if len(self._state()["changes"]) >= self.compact_after:
             self.compact()
-        self._write(changes.select(*self.schema.names, "_deleted"), _CHANGES, tag)
-
-    def _write(self, rows: DataFrame, kind: str, tag: str) -> None:
-        names = files.list_names(self.spark, self.path)
-        number = int(names[-1].partition("-")[0]) + 1 if names else 0
-        folder = self._folder(_Commit(f"{number:010d}", kind, tag))
-        rows.sortWithinPartitions(*self.keys).write.parquet(folder)
-        files.seal(self.spark, folder)
+        state, number = self._state(), self._commits.begin()
+        rows = self._with_period(changes, "deleted").withColumn("commit", F.lit(number))
+        rows.sortWithinPartitions("period", *self.keys).write.parquet(self._rows_folder(number))
+        self._commits.seal(number, {**state, "tag": tag, "changes": [*state["changes"], number]})
+
+    def _write_periods(self, rows: DataFrame, others: list, tag: Tag) -> None:
+        number = self._commits.begin()
+        folder = self._rows_folder(number)
+        rows.sortWithinPartitions("period", *self.keys).write.parquet(folder, partitionBy="period")
+        names = files.list_names(self.spark, folder)
+        written = [[int(name.removeprefix("period=")), number] for name in names]
+        self._commits.seal(number, {"tag": tag, "periods": others + written, "changes": []})

@@ -1,6 +1,6 @@
-"""The layered store: catalog namespaces, the bronze tables and the quarantine."""
+"""The layered store: catalog namespaces, the bronze tables, stored results and the quarantine."""
 
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from functools import partial
 from uuid import uuid4
@@ -9,10 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from barloom.concurrency import run_together
-from barloom.schemas import BAR_KEY, BRONZE_BARS, BRONZE_QUOTES, GOLD_FEATURES
+from barloom.functions.periods import PERIOD_DAYS
+from barloom.schemas import BAR_KEY, BRONZE_QUOTES, GOLD_FEATURES, LOADED_FILES
 from barloom.sources import files
+from barloom.sources.bar_table import BarTable
 from barloom.sources.keyed_table import KeyedTable
 from barloom.sources.scratch import no_rows, scratch_folder
+from barloom.sources.tables import declare_table, quoted
 
 LAYERS = ("bronze", "silver", "gold")
 
@@ -20,9 +23,8 @@ LAYERS = ("bronze", "silver", "gold")
 class Warehouse:
     """Tables under one ``root`` folder, known to the catalog as ``bronze.ohlcv`` and so on.
 
-    ``prefix`` goes before each namespace, so that several warehouses can share a catalog. The bars
-    are bucketed by ticker, which lets features be computed without a shuffle. No stored file is
-    ever changed or removed. Each table must have one writer at a time.
+    ``prefix`` goes before each namespace, so that several warehouses can share a catalog. No stored
+    file is ever changed or removed. Each table must have one writer at a time.
     """
 
     def __init__(self, spark: SparkSession, root: str, prefix: str = "") -> None:
@@ -32,14 +34,16 @@ class Warehouse:
         self.root = files.qualified(spark, root)
         self.namespaces = [f"{prefix}{layer}" for layer in LAYERS]
         self.quotes_table = f"{prefix}bronze.quotes"
-        self.bars_table = f"{prefix}bronze.ohlcv"
         self.silver_view = f"{prefix}silver.ohlcv"
         self.gold_view = f"{prefix}gold.features"
+        self.stored_features_view = f"{prefix}gold.features_stored"
         self.quotes_folder = f"{self.root}/bronze/quotes"
-        self._bar_generations = f"{self.root}/bronze/ohlcv"
-        self._declared_generation: str | None = None
+        self.bar_table = BarTable(spark, f"{self.root}/bronze/ohlcv", f"{prefix}bronze.ohlcv")
         self.stored_features = KeyedTable(
-            spark, f"{self.root}/gold/features_stored", GOLD_FEATURES, BAR_KEY
+            spark, f"{self.root}/gold/features_stored", GOLD_FEATURES, BAR_KEY, PERIOD_DAYS
+        )
+        self.loaded_files = KeyedTable(
+            spark, f"{self.root}/loaded_files", LOADED_FILES, LOADED_FILES.names
         )
 
     def create(self, buckets: int | None = None) -> "Warehouse":
@@ -49,39 +53,21 @@ class Warehouse:
         """
         for namespace in self.namespaces:
             # Dropping a namespace removes its folder, so the tables are kept outside of it.
-            location = _quoted(f"{self.root}/namespaces/{namespace}")
+            location = quoted(f"{self.root}/namespaces/{namespace}")
             self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {namespace} LOCATION {location}")
-        if not self._sealed_generation():
-            first = self._next_generation(buckets or self.spark.sparkContext.defaultParallelism)
-            files.seal(self.spark, first)
-        self._declare(self.quotes_table, BRONZE_QUOTES, self.quotes_folder)
-        self._declared_generation = None
-        self._follow_generation()
+        folder = self.quotes_folder
+        declare_table(self.spark, self.quotes_table, BRONZE_QUOTES.toDDL(), folder, folder)
+        self.bar_table.create(buckets)
         return self
 
-    @property
-    def bars_folder(self) -> str:
-        """Where the bars lie now. `replace_bars` moves on to a new folder."""
-        folder = self._sealed_generation()
-        if not folder:
-            raise FileNotFoundError(f"no warehouse has been created at {self.root}")
-        return folder
-
-    def bars_version(self) -> str:
-        """A name that changes whenever the bars do, since a generation's folder can only grow."""
-        folder = self.bars_folder
-        # Files that are not published yet count in the size, so publishing them must show too.
-        state = "unsettled" if files.is_unsettled(self.spark, folder) else "bytes"
-        return f"{folder.rpartition('/')[2]}-{state}-{files.size(self.spark, folder)}"
-
     def quotes(self) -> DataFrame:
         """The bronze quote log as it is now."""
-        return self._current(self.quotes_table)
+        self.spark.catalog.refreshTable(self.quotes_table)
+        return self.spark.table(self.quotes_table)
 
-    def bars(self) -> DataFrame:
-        """The bronze bars as they are now."""
-        self._follow_generation()
-        return self._current(self.bars_table)
+    def bars(self, periods: Collection[int] | None = None) -> DataFrame:
+        """The bronze bars as they are now, or those of some periods."""
+        return self.bar_table.read(periods)
 
     def append_quotes(self, quotes: DataFrame) -> None:
         """Append stamped quotes. The log has no key, so repeats are kept."""
@@ -90,32 +76,19 @@ class Warehouse:
 
     def append_bars(self, bars: DataFrame) -> None:
         """Append stamped bars whose keys the caller knows to be unique and not yet stored."""
-        self._insert_bars(bars, self.bars_table, self._follow_generation())
+        self.bar_table.append(bars)
 
     def take_over(self, quotes: DataFrame | None = None, bars: DataFrame | None = None) -> None:
         """Copy in the rows of another bronze layer unchanged, but for those already here."""
         copies = [(self._take_over_quotes, quotes), (self._take_over_bars, bars)]
         run_together(self.spark, *(partial(add, rows) for add, rows in copies if rows is not None))
 
-    def replace_bars(self, *parts: DataFrame) -> None:
-        """Write the bars of all ``parts`` to a new folder, then switch the table over to it.
-
-        A part that comes from the table itself is copied bucket by bucket, without a shuffle.
-        """
-        folder = self._next_generation(_bucket_count(self.bars_folder))
-        staging = f"{self.bars_table}_{uuid4().hex}"
-        self._declare_bars(staging, folder)
-        try:
-            for bars in parts:
-                self._insert_bars(bars, staging, folder)
-        finally:
-            self.spark.sql(f"DROP TABLE {staging}")
-        files.seal(self.spark, folder)
-        self._follow_generation()
-
     def settle(self, feed: str) -> None:
         """Conclude any append of the feed's rows that was killed, before loading more of them."""
-        files.settle(self.spark, self.quotes_folder if feed == "quotes" else self.bars_folder)
+        if feed == "quotes":
+            files.settle(self.spark, self.quotes_folder)
+        else:
+            self.bar_table.settle()
         files.settle(self.spark, self._quarantine_folder(feed))
 
     def quarantine(self, feed: str, rows: DataFrame) -> None:
@@ -127,7 +100,7 @@ class Warehouse:
         folder = self._quarantine_folder(feed)
         if schema and not files.exists(self.spark, folder):
             return no_rows(self.spark, schema)
-        return self.spark.read.load(folder, "parquet", schema)
+        return self.spark.read.load(folder, "parquet", schema, mergeSchema=True)
 
     def _take_over_quotes(self, quotes: DataFrame) -> None:
         if files.size(self.spark, self.quotes_folder):
@@ -136,72 +109,15 @@ class Warehouse:
         self.append_quotes(quotes)
 
     def _take_over_bars(self, bars: DataFrame) -> None:
-        if files.size(self.spark, self.bars_folder):
-            self.settle("bars")
-            bars = bars.join(self.bars(), BAR_KEY, "left_anti")
-        self.append_bars(bars)
+        self.bar_table.settle()
+        if self.bar_table.folders():
+            self.append_bars(bars.join(self.bars(), BAR_KEY, "left_anti"))
+        else:
+            self.bar_table.replace(bars)
 
     def _quarantine_folder(self, feed: str) -> str:
         return f"{self.root}/quarantine/{feed}"
 
-    def _current(self, table: str) -> DataFrame:
-        self.spark.catalog.refreshTable(table)
-        return self.spark.table(table)
-
-    def _sealed_generation(self) -> str | None:
-        names = reversed(files.list_names(self.spark, self._bar_generations))
-        folders = (f"{self._bar_generations}/{name}" for name in names)
-        return next((folder for folder in folders if files.is_sealed(self.spark, folder)), None)
-
-    def _next_generation(self, buckets: int) -> str:
-        """The name carries the bucket count, so that no session can declare a wrong one."""
-        names = files.list_names(self.spark, self._bar_generations)
-        number = int(names[-1].partition("-")[0]) + 1 if names else 0
-        return f"{self._bar_generations}/{number:06d}-buckets-{buckets}"
-
-    def _follow_generation(self) -> str:
-        """Point the bars table at the newest folder, which another session may have written."""
-        folder = self.bars_folder
-        if folder != self._declared_generation:
-            self._declare_bars(self.bars_table, folder)
-            self._declared_generation = folder
-        return folder
-
-    def _declare_bars(self, table: str, folder: str) -> None:
-        buckets = _bucket_count(folder)
-        layout = f"CLUSTERED BY (ticker) SORTED BY (ticker, dt) INTO {buckets} BUCKETS"
-        self._declare(table, BRONZE_BARS, folder, layout)
-
-    def _declare(self, table: str, schema: StructType, folder: str, layout: str = "") -> None:
-        """Make ``table`` stand for ``folder``, unless the name belongs to another warehouse."""
-        if not self.spark.catalog.tableExists(table):
-            files.make_folder(self.spark, folder)
-            self.spark.sql(
-                f"CREATE TABLE {table} ({schema.toDDL()}) USING parquet"
-                f" {layout} LOCATION {_quoted(folder)}"
-            )
-            return
-        details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()
-        location = next(row.data_type for row in details if row.col_name == "Location")
-        location = files.qualified(self.spark, location)
-        if not location.startswith(f"{self.root}/bronze/"):
-            raise ValueError(f"{table} already lies at {location}; give this warehouse a prefix")
-        if location != folder:
-            self.spark.sql(f"ALTER TABLE {table} SET LOCATION {_quoted(folder)}")
-
-    def _insert_bars(self, bars: DataFrame, table: str, folder: str) -> None:
-        one_task_per_bucket = bars.repartition(_bucket_count(folder), "ticker")
-        one_task_per_bucket.select(*BRONZE_BARS.names).write.insertInto(table)
-        self.spark.catalog.refreshTable(table)
-
-
-def _bucket_count(folder: str) -> int:
-    return int(folder.rpartition("-")[2])
-
-
-def _quoted(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
 
 @contextmanager
 def trial_warehouse(
@@ -209,8 +125,8 @@ def trial_warehouse(
 ) -> Iterator[Warehouse]:
     """A warehouse in scratch space that starts with copies of the given bronze rows.
 
-    Its namespaces have a prefix of their own and go when the block ends. Its files last as long
-    as the application, so DataFrames taken from it stay readable.
+    Its namespaces have a prefix of their own and go when the block ends, and with them whatever
+    reads the bars through the catalog. Its files last as long as the application.
     """
     warehouse = Warehouse(spark, scratch_folder(spark, "trial"), f"trial_{uuid4().hex[:12]}_")
     try:

@@ -3,14 +3,24 @@
 Each call returns its table once the stream has caught up. With ``every`` it runs until stopped.
 """
 
-from functools import lru_cache, partial
-
-from barloom.operators.features import silver_bars
-from barloom.schemas import BRONZE_BARS, BRONZE_QUOTES
+from functools import partial
+
+from pyspark.sql import DataFrame
+
+from barloom.functions.periods import periods_in
+from barloom.operators.features import GOLD_INDICATORS
+from barloom.operators.quote_log import quote_day, standing_features
+from barloom.plans.history import History, lifespan_table
+from barloom.plans.loads import Load
+from barloom.plans.refresh import refresh_signals, signal_table
+from barloom.schemas import BRONZE_QUOTES
+from barloom.sources.bar_table import Changes
+from barloom.sources.files import SEAL
 from barloom.sources.keyed_table import KeyedTable
 from barloom.sources.landing import Landing
 from barloom.sources.warehouse import Warehouse
-from barloom.streaming import quotes, signals
+from barloom.streaming import quotes
+from barloom.streaming.batches import start_stream
 
 QUOTE_SUMMARIES = {
     "board": (quotes.board_table, quotes.stream_board),
@@ -19,33 +29,33 @@ QUOTE_SUMMARIES = {
     "alerts": (quotes.alert_table, quotes.stream_move_alerts),
 }
 
-_POLL_SECONDS = 5
-
 
 def follow_quotes(warehouse: Warehouse, summary: str, every: str | None = None) -> KeyedTable:
     """Keep one of the `QUOTE_SUMMARIES` current. Alerts pick up bars as they are loaded."""
     open_table, start = QUOTE_SUMMARIES[summary]
-    if summary == "alerts":
-        basis_at = lru_cache(1)(lambda version: quotes.alert_basis(silver_bars(warehouse.bars())))
-        start = partial(start, basis=lambda: basis_at(warehouse.bars_version()))
     table = open_table(warehouse.spark, f"{warehouse.root}/gold/{summary}")
+    if summary == "alerts":
+        start = partial(start, basis=partial(_alert_basis, warehouse, table))
     log = Landing(warehouse.quotes_folder, BRONZE_QUOTES).stream(warehouse.spark)
     start(log, table, f"{warehouse.root}/checkpoints/{summary}", every).awaitTermination()
     return table
 
 
 def follow_signals(warehouse: Warehouse, every: str | None = None) -> KeyedTable:
-    """Keep the signals current.
-
-    A rewrite of the bars table can delete bars, which a stream cannot see. Each generation of the
-    table therefore has signals of its own, and the stream moves on when a new one appears.
-    """
-    while True:
-        bars = Landing(warehouse.bars_folder, BRONZE_BARS)
-        name = f"signals/{bars.path.rpartition('/')[2]}"
-        table = signals.signal_table(warehouse.spark, f"{warehouse.root}/gold/{name}")
-        query = signals.stream_signals(bars, table, f"{warehouse.root}/checkpoints/{name}", every)
-        while warehouse.bars_folder == bars.path:
-            if query.awaitTermination(_POLL_SECONDS):
-                return table
-        query.stop()
+    """Keep the signals current. The stream watches the notes that loads and corrections leave."""
+    table = signal_table(warehouse.spark, f"{warehouse.root}/gold/signals")
+    notes = warehouse.spark.readStream.text(f"{warehouse.bar_table.commits.path}/*/{SEAL}")
+
+    def step(batch: DataFrame, load: Load) -> None:
+        refresh_signals(warehouse, table)
+
+    start_stream(notes, f"{warehouse.root}/checkpoints/signals", step, every).awaitTermination()
+    return table
+
+
+def _alert_basis(warehouse: Warehouse, alerts: KeyedTable, batch: DataFrame) -> DataFrame:
+    """The closes and volatilities of just the tickers and days that a batch of quotes needs."""
+    days = batch.select("ticker", quote_day()).distinct()
+    history = History.of(warehouse.bar_table, lifespan_table(alerts))
+    rows = GOLD_INDICATORS["vol_20d"].lookback + 1
+    return standing_features(history.around(Changes(days, periods_in(days)), rows), ["vol_20d"])

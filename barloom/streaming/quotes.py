@@ -1,15 +1,16 @@
 """Keep summaries of the quote log current, revising them for quotes of any lateness.
 
 Each batch is summarised, merged with just the stored rows it touches, and written back as one
-change to the table.
+change to the table. The tables are partitioned by day, and other days are neither read nor written.
 """
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from barloom.functions.periods import periods_in
 from barloom.operators import quote_rollups as rollups
 from barloom.operators.quote_log import standing_features, stands_since
 from barloom.operators.selection import day_bounds
@@ -18,6 +19,8 @@ from barloom.sources.keyed_table import KeyedTable
 from barloom.sources.scratch import materialize
 from barloom.streaming.batches import start_table_stream
 
+_LAST_DAY = 2**31 - 1
+
 
 def board_table(spark: SparkSession, path: str) -> KeyedTable:
     """The table that `stream_board` maintains. Most rows change each time, so it compacts often."""
@@ -26,17 +29,17 @@ def board_table(spark: SparkSession, path: str) -> KeyedTable:
 
 def candle_table(spark: SparkSession, path: str) -> KeyedTable:
     """The table that `stream_candles` maintains."""
-    return KeyedTable(spark, path, rollups.CANDLES, ["dt", "ticker", "window_start"])
+    return KeyedTable(spark, path, rollups.CANDLES, ["dt", "ticker", "window_start"], period_days=1)
 
 
 def session_table(spark: SparkSession, path: str) -> KeyedTable:
     """The table that `stream_sessions` maintains."""
-    return KeyedTable(spark, path, rollups.SESSIONS, ["dt", "ticker", "first_ts"])
+    return KeyedTable(spark, path, rollups.SESSIONS, ["dt", "ticker", "first_ts"], period_days=1)
 
 
 def alert_table(spark: SparkSession, path: str) -> KeyedTable:
     """The table that `stream_move_alerts` maintains."""
-    return KeyedTable(spark, path, rollups.ALERTS, ["dt", "ticker"])
+    return KeyedTable(spark, path, rollups.ALERTS, ["dt", "ticker"], period_days=1)
 
 
 def stream_board(
@@ -56,7 +59,7 @@ def stream_candles(
     """Keep five-minute candles, the unfinished ones included."""
 
     def step(batch: DataFrame, load: Load) -> None:
-        stored = table.read().where(F.col("dt").between(*_day_span(batch)))
+        stored = table.read(_days(batch))
         _merge_into(table, stored, rollups.candles(batch), rollups.merge_candles, load)
 
     return start_table_stream(quotes, table, checkpoint, step, every)
@@ -68,8 +71,7 @@ def stream_sessions(
     """Keep each ticker's polling sessions. A late quote can extend one or join two."""
 
     def step(batch: DataFrame, load: Load) -> None:
-        first_day, _ = _day_span(batch)
-        within_reach = table.read().where(F.col("dt") >= F.date_sub(first_day, 1))
+        within_reach = table.read(range(min(_days(batch), default=_LAST_DAY) - 1, _LAST_DAY))
         old = within_reach.join(batch.select("ticker").distinct(), "ticker", "left_semi")
         pieces = rollups.session_pieces(batch)
         table.replace(old, rollups.merge_sessions(old.drop("dt").unionByName(pieces)), load.tag)
@@ -92,26 +94,25 @@ def stream_move_alerts(
     checkpoint: str,
     every: str | None = None,
     *,
-    basis: Callable[[], DataFrame],
+    basis: Callable[[DataFrame], DataFrame],
 ) -> StreamingQuery:
     """Keep one alert per ticker and day on which quotes stray far from the previous close.
 
-    ``basis`` is asked before each batch for the `alert_basis` to use.
+    ``basis`` is given each batch, and returns the `alert_basis` or the part of it that is needed.
     """
 
     def step(batch: DataFrame, load: Load) -> None:
-        first_day, last_day = _day_span(batch)
-        standing = basis().where(stands_since(first_day) & (F.col("dt") < last_day))
-        stored = table.read().where(F.col("dt").between(first_day, last_day))
+        days = _days(batch)
+        first_day, last_day = day_bounds(min(days, default=None), max(days, default=None))
+        standing = basis(batch).where(stands_since(first_day) & (F.col("dt") < last_day))
+        stored = table.read(days)
         _merge_into(table, stored, rollups.move_alerts(batch, standing), rollups.merge_alerts, load)
 
     return start_table_stream(quotes, table, checkpoint, step, every)
 
 
-def _day_span(quotes: DataFrame) -> tuple[Column, Column]:
-    """The first and last date of a batch as literals, which let Parquet skip the other days."""
-    day = F.unix_date(F.col("ts").cast("date"))
-    return day_bounds(*quotes.agg(F.min(day), F.max(day)).first())
+def _days(quotes: DataFrame) -> list[int]:
+    return periods_in(quotes, "ts", days=1)
 
 
 def _merge_into(

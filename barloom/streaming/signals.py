@@ -1,40 +1,42 @@
-"""Keep a table of screen signals current as bars are stored."""
+"""Keep a table of screen signals current as bars land in a folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Collection
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from barloom.operators.features import GOLD_INDICATORS, silver_bars
-from barloom.operators.revisions import restated_features
-from barloom.operators.screens import SIGNALS, signals
-from barloom.operators.selection import may_join
+from barloom.functions.periods import falls_in, periods_in
+from barloom.operators.features import silver_bars
+from barloom.plans.history import History, lifespan_table, widen
 from barloom.plans.loads import Load
+from barloom.plans.refresh import restate_signals
 from barloom.schemas import BAR_KEY
+from barloom.sources.bar_table import Changes
 from barloom.sources.keyed_table import KeyedTable
 from barloom.sources.landing import Landing
-from barloom.sources.scratch import cached
 from barloom.streaming.batches import start_table_stream
 
-_SCREENED = {name: GOLD_INDICATORS[name] for name in ("rsi_14", "vol_zscore")}
-
-
-def signal_table(spark: SparkSession, path: str) -> KeyedTable:
-    """The table that `stream_signals` maintains."""
-    return KeyedTable(spark, path, SIGNALS, [*BAR_KEY, "signal"])
-
 
 def stream_signals(
     bars: Landing, table: KeyedTable, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
     """Follow a folder of bronze bars, adding, rescoring and withdrawing the signals they affect.
 
-    The folder itself supplies the history that the frames need, so no copy of it is kept.
+    The folder itself supplies the history that the frames need, so no copy of it is kept. Files
+    that hold no date near those of a batch are skipped.
     """
+    lifespans = lifespan_table(table)
+
+    def read(periods: Collection[int]) -> DataFrame:
+        return bars.read(table.spark).where(falls_in(periods))
 
     def step(batch: DataFrame, load: Load) -> None:
-        touched = may_join(batch)
-        history = silver_bars(bars.read(table.spark)).where(touched)
-        with cached(restated_features(history, silver_bars(batch), _SCREENED)) as restated:
-            outdated = table.read().where(touched).join(restated, BAR_KEY, "left_semi")
-            table.replace(outdated, signals(restated), load.tag)
+        keys = silver_bars(batch).select(*BAR_KEY)
+        if periods := periods_in(keys):
+            widen(lifespans, keys, load.tag)
+            first, last = lifespans.read().agg(F.min("first_period"), F.max("last_period")).first()
+            history = History(read, range(first, last + 1), lifespans.read)
+            restate_signals(table, history, Changes(keys, periods), load.tag)
 
     return start_table_stream(bars.stream(table.spark), table, checkpoint, step, every)

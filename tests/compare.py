@@ -11,6 +11,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+from barloom.operators.features import gold_features, silver_bars
+from barloom.sources.warehouse import Warehouse
 from tests.builders import SNAPSHOT_SCHEMAS
 
 # Doubles that are rounded may fall on either side of a tie, which moves them by one last place.
@@ -58,6 +60,11 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         )
 
 
+def assert_features_are_current(warehouse: Warehouse) -> None:
+    """Require the stored features to equal a full recompute."""
+    assert_same_rows(warehouse.stored_features.read(), gold_features(silver_bars(warehouse.bars())))
+
+
 def _agree(name: str, actual: pa.ChunkedArray, expected: pa.ChunkedArray) -> np.ndarray:
     same_nulls = pc.equal(actual.is_null(), expected.is_null()).to_numpy()
     if not pa.types.is_floating(actual.type):

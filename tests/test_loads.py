@@ -30,15 +30,11 @@ from tests.builders import (
     series,
     tuples,
 )
-from tests.compare import assert_same_rows
+from tests.compare import assert_features_are_current, assert_same_rows
 
 LOAD = Load(datetime(2025, 1, 2, 3, 4, 5, 678901))
 
 
-def assert_features_are_current(warehouse):
-    assert_same_rows(warehouse.stored_features.read(), gold_features(silver_bars(warehouse.bars())))
-
-
 def test_quotes_are_stamped_quarantined_and_never_deduplicated(spark, warehouse):
     rows = replies(spark, reply("A", '{"c":1}'), reply("A", '{"c":1}'), reply("A", "{}"))
     summary = load_quotes(warehouse, check_quotes(rows), LOAD)
@@ -69,13 +65,15 @@ def test_files_left_by_a_killed_load_are_not_stored_twice(spark, warehouse):
     # A job that is killed after its tasks end, but before it commits, leaves its files like this.
     source, target = (Path(x.root.removeprefix("file:")) for x in (finished, warehouse))
     for file in source.rglob("*.parquet"):
-        task = target / file.parent.relative_to(source) / "_temporary/0/task_1_0001_m_000000"
+        table, is_partitioned, period = str(file.parent.relative_to(source)).partition("period=")
+        task = target / table / "_temporary/0/task_1_0001_m_000000" / (is_partitioned + period)
         task.mkdir(parents=True, exist_ok=True)
         shutil.copy(file, task)
 
     refresh_features(warehouse)
     load_quotes(warehouse, quotes, Load(LOAD.stamp, resumed=True))
-    refresh_features(warehouse, after=load_bars(warehouse, downloads))
+    load_bars(warehouse, downloads)
+    refresh_features(warehouse)
     tables = [warehouse.quotes(), warehouse.quarantined("quotes"), warehouse.bars()]
     assert [table.count() for table in tables] == [1, 1, 1]
     assert_features_are_current(warehouse)
@@ -141,9 +139,9 @@ def test_an_upsert_restamps_only_what_it_changes(spark, warehouse):
     assert column(warehouse.bars(), "loaded_at") == [STORED_AT, LOAD.stamp] * 2
     assert_features_are_current(warehouse)
 
-    folder = warehouse.bars_folder
+    version = warehouse.bar_table.version()
     assert upsert_latest_bars(warehouse, check_bars(rows)).isEmpty()
-    assert warehouse.bars_folder == folder
+    assert warehouse.bar_table.version() == version
 
 
 def test_a_rebuild_takes_the_newest_complete_download(spark, warehouse):
@@ -171,9 +169,9 @@ def test_a_backfill_restates_its_own_row_and_the_199_after_it(spark):
 def test_refreshing_equals_recomputing_however_often_it_is_done(awkward, warehouse):
     warehouse.append_bars(awkward.bars())
     store_features(warehouse)
-    summary = load_bars(warehouse, check_bars(awkward.bar_history()))
+    load_bars(warehouse, check_bars(awkward.bar_history()))
     for _ in range(2):
-        refresh_features(warehouse, after=summary)
+        refresh_features(warehouse)
         assert_features_are_current(warehouse)
 
 
@@ -182,6 +180,6 @@ def test_a_refresh_also_covers_earlier_loads_that_had_none(spark, warehouse):
     warehouse.append_bars(bars(spark, *stored))
     refresh_features(warehouse)
     load_bars(warehouse, check_bars(history(spark, landed(1, "A", 150, 9.0))))
-    second = load_bars(warehouse, check_bars(history(spark, landed(2, "A", 10, 9.0))))
-    refresh_features(warehouse, after=second)
+    load_bars(warehouse, check_bars(history(spark, landed(2, "A", 10, 9.0))))
+    refresh_features(warehouse)
     assert_features_are_current(warehouse)

@@ -4,11 +4,11 @@ import re
 
 import pytest
 
-from barloom.operators import features, revisions, screens, trends
+from barloom.operators import correlations, features, quote_log, revisions, screens, trends
 from barloom.operators.bar_feed import check_bars, first_arrivals, unseen_bars
 from barloom.operators.market import top_movers
 from barloom.operators.quote_feed import check_quotes
-from barloom.operators.selection import may_join
+from barloom.operators.selection import only_tickers_of
 from barloom.plans.catalog import publish_views
 from tests.builders import bar, bars
 from tests.compare import physical_plan
@@ -101,9 +101,27 @@ def test_generated_methods_are_small_enough_for_the_jvm_to_compile(spark, sample
 
 
 def test_a_small_batch_reads_only_its_own_bucket(spark, warehouse):
-    history = warehouse.bars().where(may_join(bars(spark, bar("A", 0, 1))))
+    history = only_tickers_of(warehouse.bars(), bars(spark, bar("A", 0, 1)))
     assert "SelectedBucketsCount: 1 out of" in physical_plan(features.gold_features(history))
 
 
 def test_a_reply_is_parsed_once(sample):
-    assert physical_plan(check_quotes(sample.quote_payloads()).valid).count("from_json") == 1
+    assert physical_plan(check_quotes(sample.quote_payloads()).valid).count("aggregate(") == 1
+
+
+def test_only_listed_tickers_reach_the_windows_of_a_correlation(sample):
+    plan = physical_plan(correlations.watchlist_correlations(sample.silver(), sample.watchlists()))
+    assert "LeftSemi" in plan.rpartition("Window [")[2].partition("Exchange hashpartitioning")[2]
+
+
+@pytest.mark.parametrize("operator", [quote_log.quotes_with_features, quote_log.reconcile_with_bars])
+def test_the_quote_log_is_scanned_twice(spark, sample, operator):
+    scanned, quotes = spark.sparkContext.accumulator(0), sample.quotes()
+
+    def counting(batches):
+        for batch in batches:
+            scanned.add(batch.num_rows)
+            yield batch
+
+    operator(quotes.mapInArrow(counting, quotes.schema), sample.silver()).toArrow()
+    assert scanned.value == 2 * quotes.count()

@@ -59,6 +59,28 @@ def test_a_stopped_run_keeps_its_commits_and_can_be_run_again(warehouse, run_req
     assert_same_rows(warehouse.stored_features.read(), gold_features(silver_bars(warehouse.bars())))
 
 
+def test_a_scheduled_run_takes_each_file_once_and_sets_damaged_lines_aside(spark, warehouse, tmp_path):
+    def stop(done, total):
+        raise InterruptedError
+
+    quotes, downloads = Landing.quotes(f"{tmp_path}/quotes"), Landing.history(f"{tmp_path}/bars")
+    request = RunRequest(["A"], day(0), day(9), quotes, downloads, new_files_only=True)
+    for number in range(3):
+        quotes.land(replies(spark, reply("A", '{"c":2}')))
+        downloads.land(history(spark, landed(number, "A", number, 1.0)))
+        (tmp_path / "quotes" / "cut {off} [1%].json").write_text('{"ticker":"A","payl')
+        run_market(warehouse, request)
+        assert warehouse.quotes().count() == warehouse.bars().count() == number + 1
+
+    downloads.land(history(spark, landed(3, "A", 3, 1.0)))
+    with pytest.raises(InterruptedError):
+        run_market(warehouse, request, stop)
+    assert tuples(run_ingest(warehouse, request), "quotes_added", "bars_fetched") == [(0, 1)]
+    assert tuples(run_ingest(warehouse, request), "quotes_added", "bars_fetched") == [(0, 0)]
+    damaged = tuples(warehouse.quarantined("quotes"), "damaged_line", "reasons")
+    assert damaged == [('{"ticker":"A","payl', "line")]
+
+
 def test_a_strict_run_checks_the_bars_before_it_writes_the_quotes(warehouse, run_request):
     with pytest.raises(ContractViolation):
         run_market(warehouse, replace(run_request, strict=True))
@@ -74,12 +96,13 @@ def test_a_request_that_could_load_no_bar_is_refused(run_request, mistake):
 def test_views_follow_bronze_without_being_defined_again(spark, warehouse):
     publish_views(warehouse)
     publish_views(warehouse)
-    writes = [(warehouse.append_bars, 3), (warehouse.append_bars, 0), (warehouse.replace_bars, 9)]
+    table = warehouse.bar_table
+    writes = [(table.append, 3), (table.revise, 4), (table.append, 0), (table.replace, 9)]
     views = [warehouse.silver_view, warehouse.gold_view]
     for write, start in writes:
         write(bars(spark, *series("A", [start + 2, 0, 1], start=start)))
         seen = [spark.sql(f"SELECT * FROM {view}") for view in views]
-        silver = silver_bars(spark.read.parquet(warehouse.bars_folder))
+        silver = silver_bars(table.read_files())
         assert_same_rows(seen[0], silver)
         assert_same_rows(seen[1], gold_features(silver))
     assert tuples(warehouse.bars(), "dt") == [(day(9),), (day(10),), (day(11),)]
@@ -94,3 +117,5 @@ def test_an_export_reads_in_order_file_by_file(spark, awkward, tmp_path):
     assert keys == tuples(awkward.silver(), "ticker", "dt")
     numbered = [(number, *key) for number, key in enumerate(keys, start=1)]
     assert tuples(read_export(spark, f"{tmp_path}/out"), "row_no", "ticker", "dt") == numbered
+    with pytest.raises(ValueError, match="sort by name"):
+        export_features(awkward.silver(), f"{tmp_path}/more", file_count=100_001)

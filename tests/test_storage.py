@@ -30,7 +30,7 @@ def test_a_warehouse_is_found_again_with_its_own_buckets(spark, tmp_path):
         assert spark.table("bronze.ohlcv").schema == BRONZE_BARS
         assert all(map(spark.catalog.databaseExists, ["bronze", "silver", "gold"]))
         warehouse.append_bars(bars(spark, bar("OLD", 0, 1)))
-        warehouse.replace_bars(bars(spark, *(bar(ticker, 0, 2) for ticker in "ABCDEF")))
+        warehouse.bar_table.replace(bars(spark, *(bar(ticker, 0, 2) for ticker in "ABCDEF")))
         forget(warehouse)
 
         stored = Warehouse(spark, warehouse.root).create(buckets=5).create().bars()
@@ -44,7 +44,7 @@ def test_a_warehouse_is_found_again_with_its_own_buckets(spark, tmp_path):
 
 def test_an_append_follows_a_replacement_made_through_another_catalog(spark, warehouse):
     other = Warehouse(spark, warehouse.root, prefix="other_").create()
-    other.replace_bars(bars(spark, bar("A", 0, 1)))
+    other.bar_table.replace(bars(spark, bar("A", 0, 1)))
     warehouse.append_bars(bars(spark, bar("B", 0, 1)))
     assert tuples(warehouse.bars(), "ticker") == tuples(other.bars(), "ticker") == [("A",), ("B",)]
     forget(other)
@@ -53,13 +53,13 @@ def test_an_append_follows_a_replacement_made_through_another_catalog(spark, war
 def test_a_failed_replacement_leaves_the_bars_as_they_were(spark, warehouse):
     warehouse.append_bars(bars(spark, bar("A", 0, 1)))
     with pytest.raises(PySparkException):
-        warehouse.replace_bars(warehouse.bars().where(F.raise_error("disk full").isNull()))
+        warehouse.bar_table.replace(warehouse.bars().where(F.raise_error("disk full").isNull()))
     assert tuples(warehouse.create().bars(), "ticker") == [("A",)]
 
 
 def test_a_trial_leaves_no_namespace_but_its_results_stay_readable(spark):
     with trial_warehouse(spark, bars=bars(spark, bar("A", 0, 1))) as warehouse:
-        result = warehouse.bars()
+        result = warehouse.bar_table.read_files()
     assert not any(map(spark.catalog.databaseExists, warehouse.namespaces))
     assert result.count() == 1
 
@@ -88,7 +88,7 @@ def test_rows_are_inserted_updated_and_deleted_by_key(spark, table):
 def test_an_update_writes_only_the_difference(spark, table):
     table.replace_all(pairs(spark, a=1, b=2, c=3))
     table.replace(table.read(), pairs(spark, a=1, b=20))
-    written = spark.read.parquet(str(max(Path(table.path).iterdir())))
+    written = spark.read.parquet(str(max(Path(table.path).glob("*/rows"))))
     assert tuples(written, "key") == [("b",), ("c",)]
 
 
@@ -106,7 +106,7 @@ def test_compaction_keeps_the_rows_and_the_last_tag(spark, table):
     for number in range(4):
         update = pairs(spark, **{"shared": number, f"own_{number}": number})
         table.upsert(update, tag=f"load-{number}")
-    assert len(table.obsolete_folders()) == 3
+    assert len(table.obsolete_folders()) == 2
     rows = tuples(table.read())
     table.compact()
     assert tuples(table.read()) == rows == [*((f"own_{n}", n) for n in range(4)), ("shared", 3)]

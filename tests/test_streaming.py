@@ -17,7 +17,7 @@ from barloom.operators.quote_feed import check_quotes
 from barloom.operators.screens import signals
 from barloom.plans.catalog import publish_views
 from barloom.plans.loads import load_quotes
-from barloom.plans.refresh import store_features
+from barloom.plans.refresh import signal_table, store_features
 from barloom.schemas import BRONZE_BARS, BRONZE_QUOTES
 from barloom.sources import files
 from barloom.sources.keyed_table import KeyedTable
@@ -28,7 +28,7 @@ from barloom.streaming import quotes as streams
 from barloom.streaming.batches import start_stream
 from barloom.streaming.follow import follow_quotes, follow_signals
 from barloom.streaming.replay import replay
-from barloom.streaming.signals import signal_table, stream_signals
+from barloom.streaming.signals import stream_signals
 from tests.builders import bar, bars, history, landed, quote, quotes, replies, reply, series, tuples
 from tests.compare import assert_same_rows
 
@@ -63,6 +63,17 @@ def test_quotes_are_stored_exactly_once_across_a_failure(spark, warehouse, tmp_p
     assert (warehouse.quotes().count(), warehouse.quarantined("quotes").count()) == (6, 3)
 
 
+def test_a_stream_gets_past_a_line_that_is_cut_off(spark, warehouse, tmp_path):
+    landing = Landing.quotes(f"{tmp_path}/landing")
+    landing.land(replies(spark, reply("A", '{"c":1}')))
+    (tmp_path / "landing" / "cut-off.json").write_text('{"ticker":"A","payl')
+    start = partial(ingest.stream_quotes, landing.stream(spark), warehouse, f"{tmp_path}/state")
+    fail_once(start, Warehouse, "append_quotes", after=False)
+    start().awaitTermination()
+    assert warehouse.quotes().count() == 1
+    assert tuples(warehouse.quarantined("quotes"), "damaged_line") == [('{"ticker":"A","payl',)]
+
+
 def test_a_running_stream_reaches_the_views(spark, warehouse, tmp_path):
     publish_views(warehouse)
     landing = Landing.history(f"{tmp_path}/landing")
@@ -140,8 +151,8 @@ def test_signals_do_not_depend_on_the_order_of_arrival(spark, awkward, tmp_path)
 
 @pytest.mark.parametrize("name", ["board", "candles", "sessions", "alerts"])
 def test_summaries_survive_any_order_and_a_failure_in_every_batch(spark, awkward, tmp_path, name):
-    basis = partial(streams.alert_basis, awkward.silver())
-    stream_alerts = partial(streams.stream_move_alerts, basis=basis)
+    basis = streams.alert_basis(awkward.silver())
+    stream_alerts = partial(streams.stream_move_alerts, basis=lambda batch: basis)
     all_alerts = partial(rollups.move_alerts, gold=awkward.gold())
     open_table, stream, in_batch = {
         "board": (streams.board_table, streams.stream_board, rollups.board),
@@ -186,10 +197,10 @@ def test_running_followers_notice_new_and_rewritten_bars(spark, warehouse):
         pool.submit(follow_signals, warehouse, "1 second")
         try:
             eventually(lambda: tuples(alerts.read(), "basis_close") == [(10,)])
-            warehouse.replace_bars(bars(spark, *series("A", [20, 30, 29])))
+            warehouse.bar_table.revise(bars(spark, *series("A", [20, 30, 29])))
             warehouse.append_quotes(quotes(spark, quote("A", 86400, 99)))
             eventually(lambda: tuples(alerts.read(), "basis_close") == [(10,), (29,)])
-            path = warehouse.bars_folder.replace("bronze/ohlcv", "gold/signals")
+            path = f"{warehouse.root}/gold/signals"
             eventually(lambda: tuples(signal_table(spark, path).read(), "close") == [(29,)])
         finally:
             for query in spark.streams.active:
