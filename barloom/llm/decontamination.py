@@ -86,16 +86,13 @@ def remove_contamination(
 ) -> DataFrame:
     """``docs`` with the spans of `find_contamination` cut out of their ``text``.
 
-    A document goes altogether if over ``max_hit_share`` of its words are hit, or if a cut brings
-    words together that match again. Documents without a hit stay exactly as they are.
+    Matches are judged on the input, not on what is left. A document goes altogether if over
+    ``max_hit_share`` of its words are hit. Documents without a hit stay exactly as they are.
     """
     rows = docs.select("text", F.struct("*").alias("row"))
     cut = find_contamination(rows, benchmark, window, coverage)
-    cut = cut.where(F.col("n_hit") <= max_hit_share * F.col("n_words")).select(
-        F.when(F.col("n_hit") > 0, F.col("clean_text")).alias("text"),
-        F.col("row").withField("text", F.col("clean_text")).alias("row"),
-    )
-    return find_contamination(cut, benchmark, window, coverage).where("n_hit = 0").select("row.*")
+    kept = cut.where(F.col("n_hit") <= max_hit_share * F.col("n_words"))
+    return kept.select(F.inline(F.array(F.col("row").withField("text", F.col("clean_text")))))
 
 
 def _parts(benchmark: DataFrame, max_chars: int) -> Iterator[list[Row]]:

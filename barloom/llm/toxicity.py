@@ -23,7 +23,7 @@ from barloom.llm.texts import LETTER_OR_DIGIT, Words, flat_bytes, list_array
 from barloom.sources.scratch import materialize
 
 MAX_EXAMPLES = 20_000
-MAX_EXAMPLE_TERMS = 8_000_000
+MAX_EXAMPLE_TERMS = 6_000_000
 
 # A word's first bytes are a term of their own, which its inflections and compounds share.
 _STEM_BYTES = 6
@@ -164,8 +164,8 @@ def train_chain(
     examples = examples.select("draw", F.xxhash64("text").alias("content"), "marks", "terms")
     sample = _within_budget(materialize(examples, "toxicity-examples"), max_terms)
 
-    held = sample["terms"].combine_chunks()
-    numbered = held.flatten().dictionary_encode()
+    held = sample["terms"]
+    numbered = pc.list_flatten(held).combine_chunks().dictionary_encode()
     doc = np.repeat(np.arange(len(held), dtype=np.int32), pc.list_value_length(held))
     terms = Terms(len(held), doc, numbered.indices.to_numpy(), numbered.dictionary.to_numpy())
     truth = np.array(sample["marks"].to_pylist(), float).reshape(-1, len(categories))
@@ -192,7 +192,7 @@ def score_toxicity(
         return [*scores.T, (scores[:, deciding] > threshold).any(axis=1)]
 
     schema = "".join(f"`p_{name}` double, " for name in chain.categories) + "toxic boolean"
-    return annotate(docs, score, schema, chunk_bytes=4 << 20)
+    return annotate(docs, score, schema, chunk_bytes=2 << 20)
 
 
 def _distinct_terms(texts: pa.Array) -> list:

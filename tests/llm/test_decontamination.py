@@ -72,10 +72,10 @@ def test_spans_are_cut_and_hopeless_documents_go(spark):
     docs = [
         (1, "Só we asked them:\nWHAT is two, plus two? And nobody knew."),
         (2, "What is two plus two? Four."),
-        (3, "it has red what is two plus two green blue and many more words"),
+        (3, "red green blue is just half"),
     ]
     cleaned = remove_contamination(documents(spark, docs + ODD_DOCS), items)
-    expected = [(1, "Só we asked them:\n? And nobody knew."), *ODD_DOCS]
+    expected = [(1, "Só we asked them:\n? And nobody knew."), (3, " is just half"), *ODD_DOCS]
     assert_rows(cleaned.select("doc_id", "text", "spans"), [(*doc, "mine") for doc in expected])
 
 
