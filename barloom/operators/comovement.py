@@ -4,9 +4,7 @@ The similarity of two tickers is the dot product of their `unit_series`. It equa
 of their returns when they trade on the same days, and is lower when they do not.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
 from math import ceil
 
 import numpy as np
@@ -22,6 +20,7 @@ from barloom.sources.scratch import materialize
 MIN_SIMILARITY = 0.8
 
 _ROUNDING = 1e-12
+_VERDICTS = "ticker string, block int, host int, guest int, root string, doubtful boolean"
 
 
 @dataclass(frozen=True)
@@ -38,20 +37,26 @@ def comoving_groups(
 ) -> DataFrame:
     """Group tickers that are linked, directly or in chains, by a similarity of ``threshold``.
 
-    Missing no link has a price: among tickers with the same lifespan the arithmetic grows with the
-    square of their number. Beyond some millions, give `groups_of` the links that hashing finds.
+    Blocks of tickers meet as sketches of one byte per return, whose known error decides nearly
+    every pair. Full series travel only for the close calls. Missing no link still has a price:
+    among tickers with the same lifespan the work grows with the square of their number. Beyond
+    some millions, give `groups_of` the links that hashing finds.
     """
     series = unit_series(returns)
 
-    def spanning_links(tile: pd.DataFrame) -> pd.DataFrame:
-        return _spanning_links(tile.sort_values("ticker", ignore_index=True), threshold)
+    def screen(tile: pd.DataFrame) -> pd.DataFrame:
+        return _screen(tile.sort_values("ticker", ignore_index=True), threshold)
 
-    links = (
-        series.join(_tile_members(series, threshold, block_size).hint("shuffle_hash"), "ticker")
-        .groupBy("host", "guest")
-        .applyInPandas(spanning_links, "ticker string, root string")
-    )
-    return groups_of(series, links)
+    def decide(tile: pd.DataFrame) -> pd.DataFrame:
+        exact = tile.sort_values("ticker", ignore_index=True).assign(error=0.0)
+        return _connect(exact, threshold - _ROUNDING, np.float64)
+
+    members = _tile_members(series, threshold, block_size).hint("shuffle_hash")
+    tiles = _sketches(series).join(members, "ticker").groupBy("host", "guest")
+    screened = materialize(tiles.applyInPandas(screen, _VERDICTS), "screened")
+    doubts = series.join(screened.where("doubtful").drop("root", "doubtful"), "ticker")
+    decided = doubts.groupBy("host", "guest").applyInPandas(decide, _VERDICTS)
+    return groups_of(series, screened.union(decided).select("ticker", "root"))
 
 
 def groups_of(tickers: DataFrame, links: DataFrame) -> DataFrame:
@@ -114,35 +119,55 @@ def _cohorts(series: DataFrame, block_size: int | None) -> dict[str, _Cohort]:
     return cohorts
 
 
-def _spanning_links(tile: pd.DataFrame, threshold: float) -> pd.DataFrame:
-    """Tie each ticker of a sorted tile to the first one that it is connected with in the tile.
+def _sketches(series: DataFrame) -> DataFrame:
+    """Each series in whole ``levels`` of a ``step``, with a bound on the ``error`` of its products.
+
+    Its days become ``gaps``, which repeat every week and so cost next to nothing in a shuffle.
+    """
+
+    @F.pandas_udf("gaps binary, levels binary, step double, error double")
+    def sketch(day: pd.Series, ret: pd.Series) -> pd.DataFrame:
+        rows = []
+        for days, values in zip(day, ret):
+            step = np.abs(values).max() / 127
+            levels = np.rint(values / step).astype(np.int8)
+            gaps = np.diff(days, prepend=0).astype(np.int32)
+            rounding = (len(values) + 4) * np.finfo(np.float32).eps
+            error = np.linalg.norm(values - levels * step) + rounding
+            rows.append((gaps.tobytes(), levels.tobytes(), step, error))
+        return pd.DataFrame(rows)
+
+    return series.select("ticker", F.inline(F.array(sketch("day", "ret"))))
+
+
+def _screen(tile: pd.DataFrame, threshold: float) -> pd.DataFrame:
+    day = [np.frombuffer(gaps, np.int32).cumsum(dtype=np.int32) for gaps in tile.gaps]
+    ret = [np.frombuffer(levels, np.int8) * step for levels, step in zip(tile.levels, tile.step)]
+    return _connect(tile.assign(day=pd.Series(day), ret=pd.Series(ret)), threshold, np.float32)
+
+
+def _connect(tile: pd.DataFrame, threshold: float, precision: type) -> pd.DataFrame:
+    """Tie each ticker of a sorted tile to the first one that it is surely connected with there.
 
-    That is at most one row per ticker, even if all of them are copies of each other.
+    A ticker is ``doubtful`` if the ``error`` of the series leaves a further link open. That is at
+    most one row per ticker, even if all of them are copies of each other.
     """
     hosts, guests = (np.flatnonzero(tile.block == side) for side in (tile.host, tile.guest))
-    root = np.arange(len(tile))
+    root, doubtful = np.arange(len(tile)), np.zeros(len(tile), bool)
     if len(hosts):
-        matrix = on_calendar(tile.day, tile.ret, calendar_of(tile.day[hosts]))
-        root = reduce(_united, _links(matrix, guests, hosts, threshold), root)
-    tickers, linked = tile.ticker.to_numpy(), root != np.arange(len(tile))
-    return pd.DataFrame({"ticker": tickers[linked], "root": tickers[root[linked]]})
-
-
-def _links(
-    matrix: np.ndarray, guests: np.ndarray, hosts: np.ndarray, threshold: float
-) -> Iterator[np.ndarray]:
-    """The linked rows, strip by strip. Single precision decides all but the closest calls."""
-    rough_hosts = matrix[hosts].astype(np.float32).T
-    error = (matrix.shape[1] + 4) * np.finfo(np.float32).eps
-    for strip in strips(len(guests)):
-        rough = matrix[guests[strip]].astype(np.float32) @ rough_hosts
-        left, right = np.nonzero(rough >= threshold - error)
-        links = np.stack([guests[strip][left], hosts[right]])
-        certain = rough[left, right] >= threshold + error
-        yield links[:, certain]
-        close = links[:, ~certain]
-        for some in strips(close.shape[1]):
-            yield close[:, some][:, np.vecdot(*matrix[close[:, some]]) >= threshold - _ROUNDING]
+        matrix = on_calendar(tile.day, tile.ret, calendar_of(tile.day[hosts])).astype(precision)
+        host_matrix, grown = matrix[hosts].T, 1 + tile.error.to_numpy()
+        for some in (guests[strip] for strip in strips(len(guests))):
+            products = matrix[some] @ host_matrix
+            widest = grown[some, None] * grown[hosts].max() - 1
+            left, right = np.nonzero(products >= threshold - widest)
+            pairs, margin = np.stack([some[left], hosts[right]]), products[left, right] - threshold
+            error = grown[pairs].prod(axis=0) - 1
+            root = _united(root, pairs[:, margin >= error])
+            doubtful[pairs[:, (margin >= -error) & (root[pairs[0]] != root[pairs[1]])]] = True
+    verdicts = tile[["ticker", "block", "host", "guest"]]
+    verdicts = verdicts.assign(root=tile.ticker.to_numpy()[root], doubtful=doubtful)
+    return verdicts[doubtful | (root != np.arange(len(tile)))]
 
 
 def _united(root: np.ndarray, links: np.ndarray) -> np.ndarray:
