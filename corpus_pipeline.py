@@ -1,6 +1,6 @@
 """From raw documents to packed training sequences, in five stages.
 
-Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the corpus folder with the
+Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder with the
 ``documents``, their ``labels`` and the ``benchmark``. All but the last return the columns they were
 given, with ``n_chars`` following any change of the text. Null and empty texts pass as documents
 without words, of which the near-duplicate stage keeps one. That stage also keeps one of repeated
