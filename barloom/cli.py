@@ -9,10 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barloom.operators.bar_feed import check_bars, check_history_files
 from barloom.operators.contracts import ContractViolation
+from barloom.operators.corporate_actions import corporate_actions
 from barloom.operators.features import silver_bars
 from barloom.operators.quote_feed import QUOTE_SOURCE
-from barloom.plans.catalog import describe_bronze, publish_views
-from barloom.plans.corrections import rebuild_histories, upsert_latest_bars
+from barloom.plans.catalog import describe_bronze, publish_clean_quotes, publish_views
+from barloom.plans.compaction import compact_bronze
+from barloom.plans.corrections import rebuild_histories, rescale_bars, upsert_latest_bars
 from barloom.plans.export import export_features
 from barloom.plans.loads import load_bars, load_whole_downloads
 from barloom.plans.refresh import refresh_features
@@ -128,15 +130,26 @@ def _merge(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return _BAR_JOBS[args.rule](_warehouse(spark, args), check_bars(history))
 
 
+def _rescale(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Apply the splits and dividends that landed bars reveal to the stored bars that lack them."""
+    history = Landing.history(args.history, args.history_format).read(spark)
+    return rescale_bars(_warehouse(spark, args), corporate_actions(history))
+
+
+def _clean_quotes(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Publish silver.quotes, and show the quotes that were set aside."""
+    return publish_clean_quotes(_warehouse(spark, args)).where("verdict != 'clean'")
+
+
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Store the features, or bring the stored ones up to date."""
     refresh_features(_warehouse(spark, args))
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Rewrite the bars and the stored features, which many small loads leave in many files."""
+    """Rewrite bronze and the stored features, which many small loads leave in many files."""
     warehouse = _warehouse(spark, args)
-    warehouse.bar_table.compact(args.buckets)
+    compact_bronze(warehouse, args.buckets)
     if warehouse.stored_features.exists():
         warehouse.stored_features.compact()
 
@@ -222,6 +235,8 @@ def _parser() -> argparse.ArgumentParser:
     files.add_argument("path", help="a folder of files named <ticker>.csv")
     files.add_argument("--table", action="store_true", help="it is a Parquet table of their texts")
     command("merge", _merge, store, history).add_argument("rule", choices=_BAR_JOBS)
+    command("rescale", _rescale, store, history)
+    command("clean-quotes", _clean_quotes, store)
     command("refresh", _refresh, store)
     command("compact", _compact, store)
     command("export", _export, store).add_argument("folder")

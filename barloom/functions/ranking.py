@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from barloom.functions.skew import salted_join
+from barloom.functions.skew import ROWS_PER_TASK, salted_join
 from barloom.sources.scratch import materialize
 
 MAX_BROADCAST_VALUES = 4_000_000
@@ -36,6 +36,27 @@ def with_ranks(
     )
 
 
+def with_positions(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], rows_per_task: int = ROWS_PER_TASK
+) -> DataFrame:
+    """Add each row's ``position`` from 0 in its group, and the group's number of ``peers``.
+
+    ``order`` must be unique within a group. The rows are stored in sorted ranges of about
+    ``rows_per_task``, so a group of any size is numbered by as many tasks as it needs.
+    """
+    rows = materialize(rows, "unsorted")
+    ranges = rows.repartitionByRange(rows.count() // rows_per_task + 1, *group, *order)
+    ranges = materialize(ranges.withColumn("_range", F.spark_partition_id()), "sorted-ranges")
+    whole = Window.partitionBy(*group)
+    earlier = F.sum("count").over(whole.orderBy("_range")) - F.col("count")
+    cell = [*group, "_range"]
+    totals = {"position": earlier, "peers": F.sum("count").over(whole)}
+    sizes = ranges.groupBy(*cell).count().withColumns(totals).drop("count")
+    within = F.row_number().over(Window.partitionBy(*cell).orderBy(*order)) - 1
+    numbered = ranges.join(sizes, cell).withColumn("position", F.col("position") + within)
+    return numbered.select(*rows.columns, "position", "peers")
+
+
 def _below_and_tied(ordered: WindowSpec) -> tuple[Column, Column]:
     below = F.rank().over(ordered).cast("long") - 1
     return below, F.count("*").over(ordered) - below

@@ -1,8 +1,8 @@
 """Turn landed replies of the quote feed into quotes.
 
 Spark's JSON functions forgive trailing text and unreadable fields, round long numbers, and give up
-on deep or long values. Replies are therefore held against the grammar of RFC 8259 by patterns, which
-know no such limits, and their two numbers are cut out as text.
+on deep or long values. Replies are therefore held against the grammar of RFC 8259 by patterns,
+which know no such limits, and their two numbers are cut out as text.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -71,7 +71,7 @@ def check_quotes(payloads: DataFrame, source: str = QUOTE_SOURCE) -> Checked:
     """
     payload, reply = F.col("payload"), F.col("reply")
     flat = F.when(payload.rlike(_PLAIN_REPLY), payload).otherwise(_flattened(payload))
-    replies = payloads.select("ticker", "received_at", F.struct("*").alias("raw"), flat.alias("reply"))
+    replies = payloads.withColumns({"raw": F.struct(*payloads.columns), "reply": flat})
     texts = evaluated_once(replies, ["reply"]).select(
         "ticker",
         _last_value(reply, PRICE_FIELD).alias("price"),
@@ -81,7 +81,8 @@ def check_quotes(payloads: DataFrame, source: str = QUOTE_SOURCE) -> Checked:
         reply.isNotNull().alias("readable"),
         "raw",
     )
-    quotes = evaluated_once(texts.withColumn("price", price_of(F.col("price"))), ["price", "volume"])
+    quotes = texts.withColumn("price", price_of(F.col("price")))
+    quotes = evaluated_once(quotes, ["price", "volume"])
     failed, readable = QUOTE_CONTRACT.failures(), F.col("readable")
     failures = {
         "ticker": failed.pop("ticker"),

@@ -6,9 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barloom.functions.windows import indicator_query
+from barloom.operators.clean_quotes import judge_quotes
 from barloom.operators.contracts import BAR_CONTRACT, QUOTE_CONTRACT, Contract
-from barloom.operators.features import GOLD_INDICATORS, GOLD_INPUTS, USABLE_BAR
-from barloom.schemas import BAR_COLUMNS
+from barloom.operators.features import GOLD_INDICATORS, GOLD_INPUTS, USABLE_BAR, is_last_bar
+from barloom.operators.selection import Tickers, keep_tickers, ticker_table
+from barloom.schemas import BAR_COLUMNS, TEXT, record
+from barloom.sources.commits import Commits
+from barloom.sources.tables import declare_table
 from barloom.sources.warehouse import Warehouse
 
 
@@ -24,6 +28,7 @@ def publish_views(warehouse: Warehouse) -> None:
     warehouse.spark.sql(f"CREATE OR REPLACE VIEW {warehouse.gold_view} AS {gold}")
     if warehouse.stored_features.exists():
         publish_stored_features(warehouse)
+    _declare_clean_quotes(warehouse)
 
 
 def publish_stored_features(warehouse: Warehouse) -> None:
@@ -32,6 +37,30 @@ def publish_stored_features(warehouse: Warehouse) -> None:
     warehouse.spark.sql(f"CREATE OR REPLACE VIEW {warehouse.stored_features_view} AS {query}")
 
 
+def publish_clean_quotes(warehouse: Warehouse) -> DataFrame:
+    """Judge the whole quote log, publish its clean quotes as a table, and return every verdict.
+
+    Each call writes a new folder with one part per verdict, so ``verdict=spike`` and
+    ``verdict=unusable`` are the quarantine that goes with the published ``verdict=clean``.
+    """
+    spark, judged = warehouse.spark, judge_quotes(warehouse.quotes())
+    editions = Commits(spark, f"{warehouse.root}/silver/quotes")
+    number = editions.begin()
+    folder = f"{editions.folder(number)}/rows"
+    judged.write.parquet(folder, partitionBy="verdict")
+    editions.seal(number, {"columns": judged.drop("verdict").schema.toNullable().toDDL()})
+    _declare_clean_quotes(warehouse)
+    return spark.read.schema(judged.schema).parquet(folder)
+
+
+def _declare_clean_quotes(warehouse: Warehouse) -> None:
+    editions = Commits(warehouse.spark, f"{warehouse.root}/silver/quotes")
+    if note := editions.latest():
+        folder = f"{editions.folder(note['number'])}/rows/verdict=clean"
+        name = warehouse.clean_quotes_table
+        declare_table(warehouse.spark, name, note["columns"], folder, editions.path)
+
+
 def describe_bronze(warehouse: Warehouse) -> DataFrame:
     """One row per column of the bronze tables, with its type and its counts of rows and nulls."""
     quotes = _describe("bronze.quotes", warehouse.quotes(), QUOTE_CONTRACT)
@@ -67,3 +96,20 @@ def layer_counts(warehouse: Warehouse) -> DataFrame:
     counts = ["quote_rows", "bar_rows", "gold_rows"]
     joined = reduce(lambda left, right: left.join(right, "ticker", "full"), layers)
     return joined.fillna(0, counts).select("ticker", *counts, "close_sum")
+
+
+def ticker_states(warehouse: Warehouse, tickers: Tickers) -> DataFrame:
+    """Per listed ticker, its stored and rejected rows and its newest row in the gold view."""
+    rejected = warehouse.quarantined("quotes", record(ticker=TEXT))
+    layers = {
+        "quote_rows": warehouse.quotes(),
+        "bar_rows": warehouse.bars(),
+        "rejected_quotes": rejected,
+    }
+    states = ticker_table(warehouse.spark, tickers)
+    for name, rows in layers.items():
+        states = states.join(rows.groupBy("ticker").agg(F.count("*").alias(name)), "ticker", "left")
+    gold = keep_tickers(warehouse.spark.table(warehouse.gold_view), tickers)
+    newest = gold.withColumn("is_last", is_last_bar()).where("is_last")
+    newest = newest.select("ticker", F.col("dt").alias("last_dt"), "rsi_14", "vol_20d")
+    return states.fillna(0, list(layers)).join(newest, "ticker", "left")

@@ -5,12 +5,15 @@ with a record of the changed keys, so a job that stops later is finished by any
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from barloom.operators.contracts import Checked
+from barloom.operators.corporate_actions import pending_rescales
 from barloom.operators.revisions import latest_changes, replacement_histories
 from barloom.operators.selection import only_tickers_of
 from barloom.plans.loads import Load, admit
 from barloom.plans.refresh import refresh_features
+from barloom.schemas import BAR_COLUMNS, BAR_KEY, BAR_PRICES
 from barloom.sources.scratch import cached, materialize
 from barloom.sources.warehouse import Warehouse
 
@@ -36,6 +39,28 @@ def rebuild_histories(warehouse: Warehouse, bars: Checked, load: Load | None = N
     return histories
 
 
+def rescale_bars(warehouse: Warehouse, actions: DataFrame, load: Load | None = None) -> DataFrame:
+    """Multiply stored prices by the splits and dividends that came after they were loaded.
+
+    Returns `pending_rescales` with whether each bar was ``rescaled``. Those are stamped no earlier
+    than their last action, which is thus never applied again. A bar whose new prices would break
+    the contract stays as it is, and is reported in the quarantine under ``rescales``.
+    """
+    load = load or Load.now(warehouse.spark)
+    actions = materialize(actions, "actions")
+    pending = pending_rescales(only_tickers_of(warehouse.bars(), actions), actions)
+    unfit = F.concat_ws(",", *(F.when(F.isnull(f"new.{name}"), name) for name in BAR_PRICES))
+    rescaled = (unfit == "") & (F.col("new") != F.struct(*BAR_PRICES))
+    pending = materialize(pending.withColumns({"reasons": unfit, "rescaled": rescaled}), "rescales")
+    refused = pending.where("reasons != ''").select(*BAR_COLUMNS, "factor", "reasons")
+    if not refused.isEmpty():
+        warehouse.quarantine("rescales", load.stamped(refused))
+    new = load.stamped(pending.where("rescaled").select(*BAR_KEY, "new.*", "volume", "last_ex_dt"))
+    stamp = F.greatest("loaded_at", F.col("last_ex_dt").cast("timestamp_ntz"))
+    _revise(warehouse, new.withColumn("loaded_at", stamp))
+    return pending
+
+
 def _revise(warehouse: Warehouse, new: DataFrame, dropped: DataFrame | None = None) -> None:
     if not new.isEmpty():
         warehouse.bar_table.revise(new, dropped)

@@ -36,7 +36,7 @@ def store_features(warehouse: Warehouse) -> None:
 
 
 def refresh_features(warehouse: Warehouse) -> None:
-    """Compute and write only the feature rows whose frames hold a bar that came, changed or went."""
+    """Redo only the feature rows whose frames hold a bar that came, changed or went."""
     table, bars = warehouse.stored_features, warehouse.bar_table
     version, reflected = bars.version(), table.last_tag()
     changes = None if reflected is None else bars.changes_since(reflected)

@@ -90,7 +90,7 @@ def _loaded_feeds(
 
 
 def _new_files(warehouse: Warehouse, feed: str, landing: Landing) -> list[str]:
-    """The paths that no finished run has loaded; no more than Spark lists on the driver anyway."""
+    """The paths that no finished run has loaded; no more than Spark lists for any read."""
     loaded = warehouse.loaded_files.read().where(F.col("feed") == feed)
     new = landing.files(warehouse.spark).join(loaded, "path", "left_anti")
     return sorted(row.path for row in new.collect())

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barloom.operators import corporate_actions as actions
 from barloom.operators import quality, revisions
 from barloom.operators.bar_feed import check_bars
 from barloom.queries.snapshot import Snapshot
@@ -35,6 +36,14 @@ def price_scale_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.price_scale_breaks(Snapshot(spark, data_dir).bars())
 
 
+def corporate_actions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Splits and dividends by ticker and date, from the feed's traded and adjusted closes.
+
+    Prices before ``ex_dt`` are multiplied by ``ratio`` to put them on the scale after it.
+    """
+    return actions.corporate_actions(Snapshot(spark, data_dir).bar_history())
+
+
 def layer_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze reconciled with silver, ticker by ticker."""
     return quality.layer_quality_report(Snapshot(spark, data_dir).bars())

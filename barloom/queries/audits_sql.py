@@ -99,3 +99,25 @@ SELECT date_trunc('month', dt)::DATE AS month_start, feature, count(*) AS row_co
 FROM doubles UNPIVOT INCLUDE NULLS (x FOR feature IN (COLUMNS(* EXCLUDE (dt))))
 GROUP BY ALL
 """
+
+CORPORATE_ACTIONS = f"""
+WITH {LANDED_BARS},
+scales AS (
+    SELECT ticker, fetch_id, bar_ts::DATE AS dt, arg_min(adj_close / close, arrival_seq) AS scale
+    FROM bar_history SEMI JOIN valid_bars USING (arrival_seq)
+    WHERE close > 0 AND adj_close > 0 GROUP BY ALL
+),
+pairs AS (
+    SELECT ticker, dt AS ex_dt, lag(dt) OVER w AS prev_dt
+    FROM (SELECT DISTINCT ticker, dt FROM scales) {BY_TICKER}
+),
+steps AS (
+    SELECT p.*, max(a.fetch_id) AS fetch_id, arg_max(a.scale / b.scale, a.fetch_id) AS ratio
+    FROM pairs p
+    JOIN scales a ON a.ticker = p.ticker AND a.dt = prev_dt
+    JOIN scales b ON b.ticker = p.ticker AND b.dt = ex_dt AND b.fetch_id = a.fetch_id
+    GROUP BY ALL
+)
+SELECT *, if(ratio > 0.9 AND ratio < 1, 'dividend', 'split') AS kind
+FROM steps WHERE abs(ratio - 1) > 0.001
+"""

@@ -6,5 +6,8 @@ from datetime import date
 LOAD_START = date(2024, 1, 1)
 LOAD_END = date(2024, 12, 31)
 
+# The second and third delivery of the scheduled run begin on these dates.
+DELIVERY_DAYS = (date(2024, 12, 21), date(2024, 12, 28))
+
 # Models learn from the days before this one and are scored on the rest.
 MODEL_CUTOFF = date(2024, 7, 1)

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barloom.operators.bar_feed import check_bars, check_history_files
+from barloom.operators.corporate_actions import corporate_actions
 from barloom.operators.quote_feed import check_quotes
 from barloom.operators.selection import keep_tickers
-from barloom.plans.corrections import rebuild_histories, upsert_latest_bars
+from barloom.plans.corrections import rebuild_histories, rescale_bars, upsert_latest_bars
 from barloom.plans.loads import Load, load_bars, load_quotes, load_whole_downloads
 from barloom.plans.refresh import refresh_features, store_features
 from barloom.queries import feeds
@@ -110,6 +111,19 @@ def ticker_history_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
         return stored.select(*BAR_COLUMNS, load.wrote_row().alias("rebuilt"))
 
 
+def bars_rescale(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the splits and dividends that stored bars lack, and return every bar with its factor.
+
+    Unlike a rebuild, this needs no complete download, only one that spans each action's date.
+    """
+    snapshot = Snapshot(spark, data_dir)
+    with trial_warehouse(spark, bars=snapshot.bars()) as warehouse:
+        pending = rescale_bars(warehouse, corporate_actions(snapshot.bar_history()))
+        bars = warehouse.bar_table.read_files().select(*BAR_COLUMNS)
+    untouched = {"action_count": 0, "factor": 1.0, "rescaled": False}
+    return bars.join(pending.select(*BAR_KEY, *untouched), BAR_KEY, "left").fillna(untouched)
+
+
 def features_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the features, load all landed bars, refresh what they touch, and return the table.
 

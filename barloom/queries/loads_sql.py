@@ -1,7 +1,9 @@
 """The results of `barloom.queries.loads`, stated in DuckDB SQL."""
 
+from barloom.queries.audits_sql import CORPORATE_ACTIONS
 from barloom.queries.defaults import LOAD_END
 from barloom.queries.layers_sql import BAR, LANDED_BARS, LANDED_QUOTES, LISTED, USABLE, features_of
+from barloom.schemas import BAR_PRICES
 
 QUOTES_LOAD = f"""
 WITH {LANDED_QUOTES}
@@ -94,3 +96,23 @@ FEATURES_AFTER_CORRECTIONS = f"""
 WITH usable AS (SELECT * FROM ({BARS_UPSERT_LATEST}) WHERE {USABLE})
 {features_of("usable")}
 """
+
+BARS_RESCALE = f"""
+WITH factors AS (
+    SELECT b.*, count(ratio)::INTEGER AS action_count,
+        round(coalesce(product(ratio ORDER BY ex_dt), 1), 8) AS factor
+    FROM bronze_ohlcv b LEFT JOIN ({CORPORATE_ACTIONS}) a
+        ON a.ticker = b.ticker AND ex_dt > dt AND ex_dt > coalesce(loaded_at::DATE, dt)
+    GROUP BY ALL
+),
+scaled AS (
+    SELECT *, [{", ".join(BAR_PRICES)}] AS stored,
+        [round(price::DECIMAL(20, 4) * factor::DECIMAL(18, 8), 4) FOR price IN stored] AS wanted,
+        if(list_max([abs(price) FOR price IN wanted]) < 1e8, wanted, stored) AS prices
+    FROM factors
+)
+SELECT ticker, dt,
+    {", ".join(f"prices[{at}]::DECIMAL(12, 4) AS {x}" for at, x in enumerate(BAR_PRICES, 1))},
+    volume, action_count, factor, prices != stored AS rescaled
+FROM scaled
+"""

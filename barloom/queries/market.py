@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barloom.operators import comovement, correlations, market, similar_pairs
+from barloom.operators import comovement, correlations, market, portfolios, similar_pairs
 from barloom.queries.snapshot import Snapshot
 
 
@@ -43,6 +43,20 @@ def watchlist_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     return correlations.watchlist_correlations(snapshot.silver(), snapshot.watchlists())
 
 
+def watchlist_value_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each watchlist's daily value at risk and expected shortfall, from its previous 250 days."""
+    snapshot = Snapshot(spark, data_dir)
+    return portfolios.watchlist_value_at_risk(snapshot.silver(), snapshot.watchlists())
+
+
+def momentum_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five portfolios sorted by the twenty-bar return, rebalanced monthly and valued daily.
+
+    Portfolio 1 holds the weakest fifth of the tickers and portfolio 5 the strongest.
+    """
+    return portfolios.momentum_backtest(Snapshot(spark, data_dir).silver())
+
+
 def comoving_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of tickers that move almost alike, such as share classes or two spellings of one."""
     return comovement.comoving_groups(Snapshot(spark, data_dir).returns())

@@ -1,6 +1,6 @@
 """The results of `barloom.queries.market`, stated in DuckDB SQL."""
 
-from barloom.queries.layers_sql import BY_TICKER, GOLD, RETURNS, exact_ratio, last
+from barloom.queries.layers_sql import BY_TICKER, GOLD, RETURNS, SILVER, exact_ratio, last
 
 MARKET_BREADTH = f"""
 WITH {GOLD}
@@ -100,3 +100,52 @@ reach AS (
 )
 SELECT ticker, min(other) AS group_ticker, count(*) AS group_size FROM reach GROUP BY ticker
 """
+
+WATCHLIST_VALUE_AT_RISK = f"""
+WITH {RETURNS},
+days AS (
+    SELECT list_id, dt, count(*)::INTEGER AS member_count, avg(r) AS ret
+    FROM (SELECT DISTINCT * FROM watchlists) JOIN returns USING (ticker) GROUP BY ALL
+),
+framed AS (
+    SELECT *, list_sort(list(ret) OVER (
+        PARTITION BY list_id ORDER BY dt ROWS BETWEEN 250 PRECEDING AND 1 PRECEDING)) AS frame
+    FROM days
+)
+SELECT * EXCLUDE (frame), len(frame)::INTEGER AS frame_days,
+    -frame[(frame_days + 19) // 20] AS var_95,
+    -list_avg(frame[:(frame_days + 19) // 20]) AS shortfall_95, ret + var_95 < -1e-9 AS breached
+FROM framed WHERE len(frame) >= 20
+"""
+
+MOMENTUM_BACKTEST = f"""
+WITH {SILVER},
+month_ends AS (SELECT max(dt) AS formed_dt FROM silver GROUP BY date_trunc('month', dt)),
+days AS (FROM (SELECT DISTINCT dt FROM silver) ASOF JOIN month_ends ON dt > formed_dt),
+signals AS (
+    SELECT ticker, dt AS formed_dt, close AS cost,
+        {exact_ratio("close", "lag(close, 20) OVER w")} AS signal
+    FROM silver {BY_TICKER}
+),
+members AS (
+    SELECT *, 1 + 5 * (row_number() OVER (PARTITION BY formed_dt ORDER BY signal, ticker) - 1)
+        // count(*) OVER (PARTITION BY formed_dt) AS portfolio
+    FROM signals SEMI JOIN month_ends USING (formed_dt) WHERE signal IS NOT NULL
+),
+held AS (
+    SELECT portfolio, m.dt, count(*) AS member_count, avg(close::DOUBLE / cost::DOUBLE) AS growth
+    FROM (FROM members JOIN days USING (formed_dt)) m
+    ASOF JOIN silver s ON s.ticker = m.ticker AND m.dt >= s.dt
+    GROUP BY ALL
+),
+steps AS (
+    SELECT portfolio::INTEGER AS portfolio, dt, formed_dt,
+        coalesce(member_count, 0) AS member_count,
+        coalesce(growth / lag(growth, 1, 1) OVER (PARTITION BY portfolio, formed_dt ORDER BY dt), 1)
+            AS step
+    FROM (SELECT *, unnest(range(1, 6)) AS portfolio FROM days) LEFT JOIN held USING (portfolio, dt)
+)
+SELECT * EXCLUDE (step), product(step) OVER (PARTITION BY portfolio ORDER BY dt) AS worth,
+    step - 1 AS ret
+FROM steps
+"""

@@ -3,7 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from barloom.operators import quote_log
+from barloom.plans.catalog import publish_clean_quotes
 from barloom.queries.snapshot import Snapshot
+from barloom.sources.warehouse import trial_warehouse
+
+
+def silver_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the clean quotes, and return each distinct quote with its verdict.
+
+    Repeats are collapsed. A quote is ``unusable`` for its signs, a ``spike`` if its price is over
+    twice or under half the median of its neighbours, and otherwise ``clean``.
+    """
+    with trial_warehouse(spark, quotes=Snapshot(spark, data_dir).quotes()) as warehouse:
+        return publish_clean_quotes(warehouse)
 
 
 def quotes_bars_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,3 +43,22 @@ SELECT dt, sum(quotes)::BIGINT AS quote_count, count(*) AS tickers_day,
     (SELECT count(DISTINCT ticker) FROM quoted WHERE dt BETWEEN q.dt - 6 AND q.dt) AS tickers_7d
 FROM quoted q GROUP BY dt
 """
+
+SILVER_QUOTES = """
+WITH distinct_quotes AS (
+    SELECT ticker, ts, price, volume, source, count(*) AS copies,
+        price > 0 AND volume >= 0 AS usable
+    FROM bronze_quotes GROUP BY ticker, ts, price, volume, source
+),
+framed AS (
+    SELECT *, if(usable, list_sort(list(price) OVER (
+        PARTITION BY ticker, ts::DATE, usable ORDER BY ts, price, volume, source
+        ROWS BETWEEN 5 PRECEDING AND 5 FOLLOWING)), NULL) AS prices
+    FROM distinct_quotes
+)
+SELECT * EXCLUDE (usable, prices), prices[(len(prices) + 1) // 2] AS local_median,
+    CASE WHEN NOT usable THEN 'unusable'
+        WHEN len(prices) >= 3 AND (price > 2 * local_median OR 2 * price < local_median)
+        THEN 'spike' ELSE 'clean' END AS verdict
+FROM framed
+"""

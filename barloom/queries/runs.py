@@ -1,17 +1,22 @@
 """Whole runs and the catalog they maintain, tried out on a copy of the snapshot's bronze tables."""
 
+from collections.abc import Callable
 from contextlib import suppress
+from dataclasses import replace
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barloom.concurrency import run_together
 from barloom.operators.selection import in_range
 from barloom.plans import catalog
+from barloom.plans.compaction import compact_bronze
 from barloom.plans.runs import RunRequest, run_ingest, run_market
-from barloom.queries.defaults import LOAD_END, LOAD_START
+from barloom.queries.defaults import DELIVERY_DAYS, LOAD_END, LOAD_START
 from barloom.queries.snapshot import Snapshot
 from barloom.sources.landing import Landing
-from barloom.sources.scratch import materialize
+from barloom.sources.scratch import materialize, scratch_folder
 from barloom.sources.warehouse import trial_warehouse
 
 
@@ -54,6 +59,51 @@ def market_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
         return materialize(catalog.layer_counts(warehouse), "layer-counts")
 
 
+def market_run_scheduled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land both feeds in three deliveries and run after each, then once more with nothing new.
+
+    This is the job to schedule: each run takes only the files that no finished run has loaded. The
+    result shows every listed ticker's stored rows and newest features after each run.
+    """
+    snapshot, folder = Snapshot(spark, data_dir), scratch_folder(spark, "landing")
+    quotes, history = Landing.quotes(f"{folder}/quotes"), Landing.history(f"{folder}/bars")
+    request = replace(_request(snapshot), quotes=quotes, history=history, new_files_only=True)
+
+    def delivery(time: str) -> Column:
+        return 1 + sum((F.col(time) >= F.lit(day)).cast("int") for day in DELIVERY_DAYS)
+
+    states = []
+    with trial_warehouse(spark, snapshot.quotes(), snapshot.bars()) as warehouse:
+        for run_no in range(1, len(DELIVERY_DAYS) + 3):
+            if run_no <= len(DELIVERY_DAYS) + 1:
+                quotes.land(snapshot.quote_payloads().where(delivery("received_at") == run_no))
+                history.land(snapshot.bar_history().where(delivery("fetched_at") == run_no))
+            run_market(warehouse, request)
+            state = catalog.ticker_states(warehouse, request.tickers)
+            states.append(materialize(state.select(F.lit(run_no).alias("run_no"), "*"), "state"))
+    return reduce(DataFrame.union, states)
+
+
+def bronze_compact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill both bronze tables in many small appends, compact them, and total their rows by ticker.
+
+    ``files_before`` and ``files_after`` count each table's data files.
+    """
+    snapshot, appends = Snapshot(spark, data_dir), 10
+
+    def fill(append: Callable[[DataFrame], None], rows: DataFrame) -> None:
+        for part in range(appends):
+            append(rows.where(F.pmod(F.hash(*rows.columns), F.lit(appends)) == part))
+
+    with trial_warehouse(spark) as warehouse:
+        run_together(
+            spark,
+            lambda: fill(warehouse.append_quotes, snapshot.quotes()),
+            lambda: fill(warehouse.append_bars, snapshot.bars()),
+        )
+        return compact_bronze(warehouse)
+
+
 def layer_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the layers, take over the stored rows, create them again and describe the tables.
 

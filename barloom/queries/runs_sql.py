@@ -1,6 +1,8 @@
 """The results of `barloom.queries.runs`, stated in DuckDB SQL."""
 
+from barloom.queries.defaults import DELIVERY_DAYS
 from barloom.queries.layers_sql import (
+    BAR,
     GOLD,
     IN_RANGE,
     LANDED_BARS,
@@ -64,3 +66,50 @@ UNION ALL
 """
 
 PUBLISH_VIEWS = f"WITH {GOLD} SELECT * FROM gold"
+
+
+def _delivery(time: str) -> str:
+    return " + ".join(["1", *(f"({time} >= DATE '{day}')::INTEGER" for day in DELIVERY_DAYS)])
+
+
+MARKET_RUN_SCHEDULED = f"""
+WITH {LANDED_BARS}, {LANDED_QUOTES},
+delivered AS (SELECT DISTINCT arrival_seq, {_delivery("fetched_at")} AS since FROM bar_history),
+stored AS (
+    SELECT {BAR}, 1 AS since FROM bronze_ohlcv
+    UNION ALL
+    SELECT {BAR}, since
+    FROM valid_bars JOIN delivered USING (arrival_seq) ANTI JOIN bronze_ohlcv USING (ticker, dt)
+    WHERE {LISTED} AND {IN_RANGE}
+    QUALIFY row_number() OVER (PARTITION BY ticker, dt ORDER BY since, arrival_seq) = 1
+),
+by_run AS (SELECT *, unnest(range(since, 5)) AS run_no FROM stored),
+newest AS (
+    FROM ({features_of(f"(FROM by_run WHERE {USABLE})", "run_no, ticker")})
+    QUALIFY dt = max(dt) OVER (PARTITION BY run_no, ticker)
+)
+SELECT run_no::INTEGER AS run_no, ticker,
+    (SELECT count(*) FROM bronze_quotes WHERE ticker = l.ticker) + (
+        SELECT count(*) FROM valid_quotes WHERE ticker = l.ticker AND {_delivery("ts")} <= l.run_no
+    ) AS quote_rows,
+    (SELECT count(*) FROM stored WHERE ticker = l.ticker AND since <= l.run_no) AS bar_rows,
+    (
+        SELECT count(*) FROM quotes
+        WHERE ticker = l.ticker AND reasons != '' AND {_delivery("received_at")} <= l.run_no
+    ) AS rejected_quotes,
+    dt AS last_dt, rsi_14, vol_20d
+FROM (SELECT DISTINCT ticker, unnest(range(1, 5)) AS run_no FROM watchlists WHERE {LISTED}) l
+LEFT JOIN newest USING (run_no, ticker)
+"""
+
+# What compaction must leave in the tables. Their numbers of files are beyond SQL.
+BRONZE_TOTALS = """
+SELECT table_name, ticker, count(*) AS row_count, sum(price)::DECIMAL(22, 4) AS price_sum,
+    sum(volume)::BIGINT AS volume_sum, count(*) - count(loaded_at) AS unstamped_rows,
+    max(loaded_at) AS last_loaded_at
+FROM (
+    SELECT 'bronze.quotes' AS table_name, ticker, price, volume, loaded_at FROM bronze_quotes
+    UNION ALL SELECT 'bronze.ohlcv', ticker, close, volume, loaded_at FROM bronze_ohlcv
+)
+GROUP BY ALL
+"""

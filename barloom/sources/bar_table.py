@@ -18,10 +18,11 @@ from barloom.functions.periods import is_one_of, period_of, periods_in
 from barloom.schemas import BAR_KEY, BRONZE_BARS
 from barloom.sources import files
 from barloom.sources.commits import Commits
-from barloom.sources.tables import declare_table, quoted
+from barloom.sources.tables import declare_table, quoted, require_same_rows
 
 # About a gigabyte of Parquet, which one task sorts to compute the features of a bucket.
 BARS_PER_BUCKET = 50_000_000
+_MIN_BARS_PER_BUCKET = 25_000
 
 _NO_CHANGE = {"kind": "layout", "periods": []}
 
@@ -48,12 +49,11 @@ class BarTable:
 
     def create(self, buckets: int | None = None) -> None:
         """Start an empty table, or make the stored one known to the catalog."""
-        if not self.commits.latest():
-            base = self.commits.begin()
-            layout = {"base": base, "moved": [], "buckets": buckets or self.buckets_for(0)}
-            self.commits.seal(base, {**layout, "change": _NO_CHANGE})
         known = self.spark.catalog.tableExists(self.view)
         self._declared = self._declared if known else None
+        if not self.commits.latest():
+            base = self.commits.begin()
+            self._switch(base, buckets or self.spark.sparkContext.defaultParallelism, _NO_CHANGE)
         self._follow()
         if not known:
             columns = ", ".join(BRONZE_BARS.names)
@@ -68,8 +68,9 @@ class BarTable:
         return self._note()["buckets"]
 
     def buckets_for(self, bars: int) -> int:
-        """Enough buckets for so many bars, and for all cores."""
-        return max(ceil(bars / BARS_PER_BUCKET), self.spark.sparkContext.defaultParallelism)
+        """Enough buckets for so many bars, and for all cores that they can keep busy."""
+        cores = min(self.spark.sparkContext.defaultParallelism, bars // _MIN_BARS_PER_BUCKET)
+        return max(ceil(bars / BARS_PER_BUCKET), cores, 1)
 
     def folders(self) -> dict[int, str]:
         """The folder of each stored period."""
@@ -149,13 +150,19 @@ class BarTable:
 
     def replace(self, bars: DataFrame) -> None:
         """Make stamped ``bars`` the whole table, in more buckets if their number calls for it."""
-        self._rewrite(bars, max(self.buckets(), self.buckets_for(bars.count())), {"kind": "replace"})
+        base, buckets = self.commits.begin(), max(self.buckets(), self.buckets_for(bars.count()))
+        self._write(base, buckets, bars)
+        self._switch(base, buckets, {"kind": "replace"})
 
     def compact(self, buckets: int | None = None) -> None:
         """Rewrite the bars into one file per period and bucket, by default as many as they need."""
         self.settle()
         bars = self.read()
-        self._rewrite(bars, buckets or self.buckets_for(bars.count()), _NO_CHANGE)
+        base, buckets = self.commits.begin(), buckets or self.buckets_for(bars.count())
+        self._write(base, buckets, bars)
+        written = self.spark.read.schema(BRONZE_BARS).parquet(self._rows_folder(base))
+        require_same_rows(bars, written)
+        self._switch(base, buckets, _NO_CHANGE)
 
     def _note(self) -> dict:
         note = self.commits.latest()
@@ -185,9 +192,7 @@ class BarTable:
         self.commits.seal(self.commits.begin(), note)
         self.spark.catalog.refreshTable(self.name)
 
-    def _rewrite(self, bars: DataFrame, buckets: int, change: dict) -> None:
-        base = self.commits.begin()
-        self._write(base, buckets, bars)
+    def _switch(self, base: int, buckets: int, change: dict) -> None:
         self.commits.seal(base, {"base": base, "moved": [], "buckets": buckets, "change": change})
         self._follow()
 
@@ -216,7 +221,7 @@ class BarTable:
             return note
         if not declared or declared["base"] != note["base"]:
             self._declare(self.name, note["base"], note["buckets"])
-            declared = note
+            declared = {"moved": []}
         alter, folders = f"ALTER TABLE {self.name}", self._folders(note)
         specs = [f"PARTITION (period = {n}) LOCATION {quoted(at)}" for n, at in folders.items()]
         if specs:

@@ -1,6 +1,7 @@
 """Catalog entries for folders of Parquet files."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barloom.sources import files
 
@@ -17,7 +18,7 @@ def declare_table(
         location = files.qualified(spark, details["Location"])
         if details["Type"] != "EXTERNAL" or not f"{location}/".startswith(f"{home}/"):
             raise ValueError(f"{name} already lies at {location}; give this warehouse a prefix")
-        if location == folder and not layout:
+        if location == folder:
             return
         spark.sql(f"DROP TABLE {name}")
     files.make_folder(spark, folder)
@@ -27,3 +28,14 @@ def declare_table(
 def quoted(text: str) -> str:
     """A SQL string literal."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def require_same_rows(old: DataFrame, new: DataFrame) -> None:
+    """Raise unless two tables agree in their number of rows and the sum of their rows' hashes."""
+
+    def checksum(rows: DataFrame) -> DataFrame:
+        return rows.agg(F.count("*"), F.sum(F.xxhash64(*old.columns).cast("decimal(38,0)")))
+
+    one, other = checksum(old).union(checksum(new)).collect()
+    if one != other:
+        raise OSError("the rewritten files differ from the old ones, which stay in use")

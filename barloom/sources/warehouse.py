@@ -6,6 +6,7 @@ from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barloom.concurrency import run_together
@@ -13,12 +14,15 @@ from barloom.functions.periods import PERIOD_DAYS
 from barloom.schemas import BAR_KEY, BRONZE_QUOTES, GOLD_FEATURES, LOADED_FILES
 from barloom.sources import files
 from barloom.sources.bar_table import BarTable
+from barloom.sources.commits import Commits
 from barloom.sources.keyed_table import KeyedTable
 from barloom.sources.scratch import no_rows, scratch_folder
-from barloom.sources.tables import declare_table, quoted
+from barloom.sources.tables import declare_table, quoted, require_same_rows
 
 LAYERS = ("bronze", "silver", "gold")
 
+_FILE_BYTES = 256 << 20
+
 
 class Warehouse:
     """Tables under one ``root`` folder, known to the catalog as ``bronze.ohlcv`` and so on.
@@ -37,7 +41,9 @@ class Warehouse:
         self.silver_view = f"{prefix}silver.ohlcv"
         self.gold_view = f"{prefix}gold.features"
         self.stored_features_view = f"{prefix}gold.features_stored"
-        self.quotes_folder = f"{self.root}/bronze/quotes"
+        self.clean_quotes_table = f"{prefix}silver.quotes"
+        self._quote_copies = Commits(spark, f"{self.root}/bronze/quotes")
+        self._declared_quotes: str | None = None
         self.bar_table = BarTable(spark, f"{self.root}/bronze/ohlcv", f"{prefix}bronze.ohlcv")
         self.stored_features = KeyedTable(
             spark, f"{self.root}/gold/features_stored", GOLD_FEATURES, BAR_KEY, PERIOD_DAYS
@@ -55,14 +61,28 @@ class Warehouse:
             # Dropping a namespace removes its folder, so the tables are kept outside of it.
             location = quoted(f"{self.root}/namespaces/{namespace}")
             self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {namespace} LOCATION {location}")
-        folder = self.quotes_folder
-        declare_table(self.spark, self.quotes_table, BRONZE_QUOTES.toDDL(), folder, folder)
+        if not self._quote_copies.latest():
+            self._quote_copies.seal(self._quote_copies.begin(), {})
+        self._declared_quotes = None
+        self._follow_quotes()
         self.bar_table.create(buckets)
         return self
 
+    @property
+    def quotes_folder(self) -> str:
+        """Where the quote log lies now. `compact_quotes` moves on to a new folder."""
+        return f"{self._quote_copies.folder(self.quotes_generation())}/rows"
+
+    def quotes_generation(self) -> int:
+        """A number that grows whenever the quote log moves."""
+        note = self._quote_copies.latest()
+        if not note:
+            raise FileNotFoundError(f"no warehouse has been created at {self.root}")
+        return note["number"]
+
     def quotes(self) -> DataFrame:
         """The bronze quote log as it is now."""
-        self.spark.catalog.refreshTable(self.quotes_table)
+        self._follow_quotes()
         return self.spark.table(self.quotes_table)
 
     def bars(self, periods: Collection[int] | None = None) -> DataFrame:
@@ -71,9 +91,28 @@ class Warehouse:
 
     def append_quotes(self, quotes: DataFrame) -> None:
         """Append stamped quotes. The log has no key, so repeats are kept."""
+        self._follow_quotes()
         quotes.select(*BRONZE_QUOTES.names).write.insertInto(self.quotes_table)
         self.spark.catalog.refreshTable(self.quotes_table)
 
+    def compact_quotes(self) -> None:
+        """Rewrite the log by time into as few files as its size needs, if it has more."""
+        self.settle("quotes")
+        quotes = self.quotes()
+        needed = files.size(self.spark, self.quotes_folder) // _FILE_BYTES + 1
+        if len(quotes.inputFiles()) <= needed:
+            return
+        number = self._quote_copies.begin()
+        folder = f"{self._quote_copies.folder(number)}/rows"
+        # Where a row lay before tells even identical ones apart, so no range can overflow.
+        order = ["ts", "_metadata.file_name", "_metadata.row_index"]
+        placed = quotes.select("*", F.struct(*order).alias("place"))
+        ranges = placed.repartitionByRange(needed, "place").drop("place")
+        ranges.sortWithinPartitions("ticker", "ts").write.parquet(folder)
+        require_same_rows(quotes, self.spark.read.schema(BRONZE_QUOTES).parquet(folder))
+        self._quote_copies.seal(number, {})
+        self._follow_quotes()
+
     def append_bars(self, bars: DataFrame) -> None:
         """Append stamped bars whose keys the caller knows to be unique and not yet stored."""
         self.bar_table.append(bars)
@@ -102,6 +141,14 @@ class Warehouse:
             return no_rows(self.spark, schema)
         return self.spark.read.load(folder, "parquet", schema, mergeSchema=True)
 
+    def _follow_quotes(self) -> None:
+        """Point the catalog at the newest folder, which another session may have written."""
+        folder, home = self.quotes_folder, self._quote_copies.path
+        if folder != self._declared_quotes:
+            declare_table(self.spark, self.quotes_table, BRONZE_QUOTES.toDDL(), folder, home)
+            self._declared_quotes = folder
+        self.spark.catalog.refreshTable(self.quotes_table)
+
     def _take_over_quotes(self, quotes: DataFrame) -> None:
         if files.size(self.spark, self.quotes_folder):
             self.settle("quotes")

@@ -29,16 +29,27 @@ QUOTE_SUMMARIES = {
     "alerts": (quotes.alert_table, quotes.stream_move_alerts),
 }
 
+_POLL_SECONDS = 5
+
 
 def follow_quotes(warehouse: Warehouse, summary: str, every: str | None = None) -> KeyedTable:
-    """Keep one of the `QUOTE_SUMMARIES` current. Alerts pick up bars as they are loaded."""
-    open_table, start = QUOTE_SUMMARIES[summary]
-    table = open_table(warehouse.spark, f"{warehouse.root}/gold/{summary}")
-    if summary == "alerts":
-        start = partial(start, basis=partial(_alert_basis, warehouse, table))
-    log = Landing(warehouse.quotes_folder, BRONZE_QUOTES).stream(warehouse.spark)
-    start(log, table, f"{warehouse.root}/checkpoints/{summary}", every).awaitTermination()
-    return table
+    """Keep one of the `QUOTE_SUMMARIES` current. Alerts pick up bars as they are loaded.
+
+    To a stream, a compacted log looks like new quotes. Each generation of the log therefore has a
+    summary of its own, and the stream moves on when a new one appears.
+    """
+    while True:
+        open_table, start = QUOTE_SUMMARIES[summary]
+        generation = warehouse.quotes_generation()
+        table = open_table(warehouse.spark, f"{warehouse.root}/gold/{summary}/{generation}")
+        if summary == "alerts":
+            start = partial(start, basis=partial(_alert_basis, warehouse, table))
+        log = Landing(warehouse.quotes_folder, BRONZE_QUOTES).stream(warehouse.spark)
+        query = start(log, table, f"{warehouse.root}/checkpoints/{summary}/{generation}", every)
+        while warehouse.quotes_generation() == generation:
+            if query.awaitTermination(_POLL_SECONDS):
+                return table
+        query.stop()
 
 
 def follow_signals(warehouse: Warehouse, every: str | None = None) -> KeyedTable:

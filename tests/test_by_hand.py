@@ -9,7 +9,18 @@ import pytest
 from barloom.cli import named_queries
 from barloom.operators import market, quality, screens
 from barloom.schemas import GOLD_FEATURES
-from tests.builders import OPENING, bar, day, frame, landed, price, quote, reply, series, write_snapshot
+from tests.builders import (
+    OPENING,
+    bar,
+    day,
+    frame,
+    landed,
+    price,
+    quote,
+    reply,
+    series,
+    write_snapshot,
+)
 
 # The number of the `day` on which `OPENING` falls.
 QUOTED = 154
@@ -42,8 +53,8 @@ def expect(rows, *expected):
 def gold(spark, *rows):
     """Gold rows from a ticker, a day number, a close and whichever features matter."""
     filled = (
-        {"ticker": ticker, "dt": day(number), "close": price(close), "volume": 2 * 10**9, **features}
-        for ticker, number, close, features in rows
+        {"ticker": ticker, "dt": day(n), "close": price(close), "volume": 2 * 10**9, **features}
+        for ticker, n, close, features in rows
     )
     return frame(spark, GOLD_FEATURES, filled)
 
@@ -74,8 +85,9 @@ def test_the_preview_takes_the_first_valid_delivery_of_five_dates_in_range(query
     rows += [("A", n, float(n)) for n in (9, 7, 5, 3, 1)] + [("B", 364, 4.0), ("B", 365, 5.0)]
     downloads = [landed(seq, *row) for seq, row in enumerate(rows)] * 2
     lists = listed((1, "A"), (2, "A"), (2, "B"), (2, None))
+    preview = query("bars_preview", bar_history=downloads, watchlists=lists)
     expect(
-        query("bars_preview", bar_history=downloads, watchlists=lists)["ticker", "dt", "close", "bar_no"],
+        preview["ticker", "dt", "close", "bar_no"],
         *(("A", day(n), n or -2, place) for place, n in enumerate([0, 1, 3, 5, 7], 1)),
         ("B", day(364), 4, 1),
     )
@@ -113,7 +125,8 @@ def test_weeks_start_on_monday_and_empty_periods_are_spanned(query):
 
 
 def test_the_latest_row_is_the_latest_usable_one_with_its_nulls(query):
-    latest = query("latest_per_ticker", [*series("A", [2, 3, 0]), bar("B", -900, 5), bar("C", 0, 0)])
+    bars = [*series("A", [2, 3, 0]), bar("B", -900, 5), bar("C", 0, 0)]
+    latest = query("latest_per_ticker", bars)
     expect(
         latest["ticker", "dt", "ret_1d", "ret_5d", "ma_50", "history_rows"],
         ("A", day(1), 0.5, None, 2.5, 2),
@@ -341,3 +354,76 @@ def test_a_quote_gets_the_last_finished_day_however_old(query):
 def test_one_percent_of_the_calls_with_a_ticker_is_heavy(query):
     calls = [reply(ticker, None) for ticker in ["A"] * 197 + ["", "", "a"] + [None] * 50]
     expect(query("heavy_tickers_approx", quote_payloads=calls), ("", 2, 200), ("A", 197, 200))
+
+
+def download(fetch_id, *scales):
+    """One ticker's bars that traded at 100, from pairs of a day number and an adjusted close."""
+    return [
+        landed(100 * fetch_id + n, "A", n, 100.0, adj_close=adjusted, fetch_id=fetch_id)
+        for n, adjusted in scales
+    ]
+
+
+def test_an_action_is_measured_in_the_newest_download_with_both_dates(query):
+    downloads = [
+        *download(1, (0, 30.0), (1, 49.0), (2, 50.0), (3, 50.04)),
+        *download(2, (0, 10.0), (1, 20.0), (3, 90.0)),
+        *download(3, (3, None), (4, 100.0)),
+    ]
+    expect(
+        query("corporate_actions", bar_history=downloads * 2),
+        ("A", day(1), day(0), 2, 0.5, "split"),
+        ("A", day(2), day(1), 1, 0.98, "dividend"),
+    )
+
+
+def test_a_bar_lacks_the_actions_after_its_date_and_its_load(query):
+    loads = [("0.0005", None), (8, datetime(2024, 1, 6, 23)), (9e7, None), (8, stamp(1))]
+    bars = [bar("A", n, close, loaded_at=at) for n, (close, at) in enumerate(loads)]
+    rescaled = query("bars_rescale", bars, bar_history=download(1, (4, 30.0), (5, 10.0), (6, 20.0)))
+    expect(
+        rescaled["dt", "close", "action_count", "factor", "rescaled"],
+        (day(0), 0.0008, 2, 1.5, True),
+        (day(1), 4, 1, 0.5, True),
+        (day(2), 9e7, 2, 1.5, False),
+        (day(3), 8, 0, 1, False),
+    )
+
+
+def test_a_spike_needs_two_neighbours_and_more_than_twice_their_median(query):
+    quotes = [quote("A", n, value) for n, value in enumerate([10, 20, 0, 10, 21, 5])]
+    quotes += [quote("A", 0, 10, loaded_at=None), quote("A", 86_400, 1), quote("A", 86_401, 9)]
+    expect(
+        query("silver_quotes", bronze_quotes=quotes)["price", "copies", "local_median", "verdict"],
+        (0, 1, None, "unusable"),
+        (1, 1, 1, "clean"),
+        (5, 1, 10, "clean"),
+        (9, 1, 1, "clean"),
+        (10, 1, 10, "clean"),
+        (10, 2, 10, "clean"),
+        (20, 1, 10, "clean"),
+        (21, 1, 10, "spike"),
+    )
+
+
+def test_a_halted_member_keeps_its_last_price_and_an_empty_portfolio_its_worth(query):
+    bars = [*series("A", [10] * 21, start=10), bar("A", 31, 12), bar("A", 60, 99)]
+    bars += [*series("B", [5] * 20 + [10], start=10), bar("B", 32, 5), bar("B", 60, 10)]
+    expect(
+        query("momentum_backtest", bars).where("portfolio IN (1, 3)"),
+        (1, day(31), day(30), 1, 1.2, 0.2),
+        (1, day(32), day(30), 1, 1.2, 0),
+        (1, day(60), day(32), 1, 2.4, 1.0),
+        (3, day(31), day(30), 1, 1, 0),
+        (3, day(32), day(30), 1, 0.5, -0.5),
+        (3, day(60), day(32), 0, 0.5, 0),
+    )
+
+
+def test_value_at_risk_looks_only_at_earlier_days(query):
+    bars = series("A", [100, 50] + [50] * 19 + [40, 30])
+    expect(
+        query("watchlist_value_at_risk", bars, watchlists=listed((1, "A"), (1, "A"), (1, None))),
+        (1, day(21), 1, -0.2, 20, 0.5, 0.5, False),
+        (1, day(22), 1, -0.25, 21, 0.2, 0.35, True),
+    )

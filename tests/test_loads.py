@@ -13,7 +13,7 @@ from barloom.operators.contracts import ContractViolation
 from barloom.operators.features import gold_features, silver_bars
 from barloom.operators.quote_feed import check_quotes
 from barloom.operators.revisions import restated_features
-from barloom.plans.corrections import rebuild_histories, upsert_latest_bars
+from barloom.plans.corrections import rebuild_histories, rescale_bars, upsert_latest_bars
 from barloom.plans.loads import Load, load_bars, load_quotes, load_whole_downloads
 from barloom.plans.refresh import refresh_features, store_features
 from barloom.sources.warehouse import trial_warehouse
@@ -183,3 +183,14 @@ def test_a_refresh_also_covers_earlier_loads_that_had_none(spark, warehouse):
     load_bars(warehouse, check_bars(history(spark, landed(2, "A", 10, 9.0))))
     refresh_features(warehouse)
     assert_features_are_current(warehouse)
+
+
+def test_no_action_is_applied_twice_even_if_it_lies_in_the_future(spark, warehouse):
+    warehouse.append_bars(bars(spark, *series("A", [4, 9e7])))
+    store_features(warehouse)
+    actions = spark.createDataFrame([("A", day(90_000), 2.0)], ["ticker", "ex_dt", "ratio"])
+    for _ in range(2):
+        rescale_bars(warehouse, actions)
+        assert column(warehouse.bars(), "close") == [8, 9e7]
+    assert set(column(warehouse.quarantined("rescales"), "reasons")) == {"open,high,low,close"}
+    assert_features_are_current(warehouse)

@@ -114,7 +114,9 @@ def test_only_listed_tickers_reach_the_windows_of_a_correlation(sample):
     assert "LeftSemi" in plan.rpartition("Window [")[2].partition("Exchange hashpartitioning")[2]
 
 
-@pytest.mark.parametrize("operator", [quote_log.quotes_with_features, quote_log.reconcile_with_bars])
+@pytest.mark.parametrize(
+    "operator", [quote_log.quotes_with_features, quote_log.reconcile_with_bars]
+)
 def test_the_quote_log_is_scanned_twice(spark, sample, operator):
     scanned, quotes = spark.sparkContext.accumulator(0), sample.quotes()
 

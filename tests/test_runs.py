@@ -8,13 +8,15 @@ import pytest
 
 from barloom.operators.contracts import ContractViolation
 from barloom.operators.features import gold_features, silver_bars
-from barloom.plans.catalog import publish_views
+from barloom.plans.catalog import publish_clean_quotes, publish_views
 from barloom.plans.export import export_features, read_export
 from barloom.plans.refresh import store_features
 from barloom.plans.runs import RunRequest, run_ingest, run_market
+from barloom.queries.runs import bronze_compact
+from barloom.queries.runs_sql import BRONZE_TOTALS
 from barloom.sources.landing import Landing
-from tests.builders import bars, day, history, landed, replies, reply, series, tuples
-from tests.compare import assert_same_rows
+from tests.builders import bars, day, history, landed, quote, quotes, replies, reply, series, tuples
+from tests.compare import assert_same_rows, run_sql
 
 TICKERS = list("ABCDEFGH")
 
@@ -23,13 +25,13 @@ TICKERS = list("ABCDEFGH")
 def run_request(spark, tmp_path_factory):
     """Two days for eight tickers, out of four days landed for nine."""
     folder = tmp_path_factory.mktemp("landing")
-    quotes, downloads = Landing.quotes(f"{folder}/quotes"), Landing.history(f"{folder}/bars", "csv")
+    polls, downloads = Landing.quotes(f"{folder}/quotes"), Landing.history(f"{folder}/bars", "csv")
     symbols = [*TICKERS, "OTHER"]
-    quotes.land(replies(spark, *(reply(ticker, '{"c":2}') for ticker in symbols)))
+    polls.land(replies(spark, *(reply(ticker, '{"c":2}') for ticker in symbols)))
     rows = [(ticker, n, 10.0 + n) for ticker in symbols for n in range(4)]
     rows += [("A", 1, 99.0), ("A", 2, None)]
     downloads.land(history(spark, *(landed(seq, *row) for seq, row in enumerate(rows))))
-    return RunRequest([*TICKERS, "A", "UNKNOWN"], day(1), day(3), quotes, downloads)
+    return RunRequest([*TICKERS, "A", "UNKNOWN"], day(1), day(3), polls, downloads)
 
 
 def test_ingest_accounts_for_every_row_and_leaves_the_views_alone(spark, warehouse, run_request):
@@ -59,14 +61,14 @@ def test_a_stopped_run_keeps_its_commits_and_can_be_run_again(warehouse, run_req
     assert_same_rows(warehouse.stored_features.read(), gold_features(silver_bars(warehouse.bars())))
 
 
-def test_a_scheduled_run_takes_each_file_once_and_sets_damaged_lines_aside(spark, warehouse, tmp_path):
+def test_a_scheduled_run_takes_each_file_and_damaged_line_once(spark, warehouse, tmp_path):
     def stop(done, total):
         raise InterruptedError
 
-    quotes, downloads = Landing.quotes(f"{tmp_path}/quotes"), Landing.history(f"{tmp_path}/bars")
-    request = RunRequest(["A"], day(0), day(9), quotes, downloads, new_files_only=True)
+    polls, downloads = Landing.quotes(f"{tmp_path}/quotes"), Landing.history(f"{tmp_path}/bars")
+    request = RunRequest(["A"], day(0), day(9), polls, downloads, new_files_only=True)
     for number in range(3):
-        quotes.land(replies(spark, reply("A", '{"c":2}')))
+        polls.land(replies(spark, reply("A", '{"c":2}')))
         downloads.land(history(spark, landed(number, "A", number, 1.0)))
         (tmp_path / "quotes" / "cut {off} [1%].json").write_text('{"ticker":"A","payl')
         run_market(warehouse, request)
@@ -119,3 +121,27 @@ def test_an_export_reads_in_order_file_by_file(spark, awkward, tmp_path):
     assert tuples(read_export(spark, f"{tmp_path}/out"), "row_no", "ticker", "dt") == numbered
     with pytest.raises(ValueError, match="sort by name"):
         export_features(awkward.silver(), f"{tmp_path}/more", file_count=100_001)
+
+
+def test_compaction_leaves_the_same_rows_in_fewer_files(spark, awkward):
+    totals = bronze_compact(spark, awkward.folder)
+    assert totals.where("files_after >= files_before").isEmpty()
+    expected = run_sql(BRONZE_TOTALS, awkward.folder)
+    assert_same_rows(totals.drop("files_before", "files_after"), expected)
+
+
+def test_the_log_survives_a_stopped_compaction_and_feeds_its_silver_layer(spark, warehouse):
+    def stop(*arguments):
+        raise InterruptedError
+
+    for value in (5, 5, 0):
+        warehouse.append_quotes(quotes(spark, quote("A", 0, value)))
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr("barloom.sources.files.seal", stop)
+        warehouse.compact_quotes()
+    for _ in range(2):
+        warehouse.compact_quotes()
+        assert len(warehouse.quotes().inputFiles()) == 1
+    warehouse.append_quotes(quotes(spark, quote("A", 1, 6)))
+    publish_clean_quotes(warehouse)
+    assert tuples(spark.table(warehouse.clean_quotes_table), "price", "copies") == [(5, 2), (6, 1)]

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from barloom.functions.components import connected_components
 from barloom.functions.medians import exact_medians
-from barloom.functions.ranking import with_ranks
+from barloom.functions.ranking import with_positions, with_ranks
 from barloom.functions.skew import broadcast_if_small, salted_join
 from barloom.operators import market
+from barloom.operators.clean_quotes import judge_quotes
 from barloom.operators.correlations import watchlist_correlations
 from barloom.operators.quote_log import rolling_quote_features
 from barloom.operators.selection import keep_tickers
@@ -146,3 +147,15 @@ def test_a_long_watchlist_is_correlated_alike_in_tiles(sample):
     silver, lists = sample.silver(), sample.watchlists()
     tiled = watchlist_correlations(silver, lists, part_size=4)
     assert_same_rows(tiled, watchlist_correlations(silver, lists))
+
+
+def test_a_busy_day_is_judged_alike_in_chunks(awkward):
+    assert_same_rows(judge_quotes(awkward.quotes(), chunk_size=30), judge_quotes(awkward.quotes()))
+
+
+def test_positions_spread_a_group_that_holds_half_the_rows(spark, as_on_a_cluster):
+    rows = spark.range(30_000).selectExpr("id", "IF(id < 15000, 0, id DIV 100) AS key")
+    numbered = with_positions(rows, ["key"], ["id"], rows_per_task=500)
+    assert largest_share(numbered) < 0.12
+    wrong = "position != id - 100 * key OR peers != IF(key = 0, 15000, 100)"
+    assert numbered.where(wrong).isEmpty()

@@ -189,7 +189,7 @@ def eventually(condition):
 
 
 def test_running_followers_notice_new_and_rewritten_bars(spark, warehouse):
-    alerts = streams.alert_table(spark, f"{warehouse.root}/gold/alerts")
+    alerts = streams.alert_table(spark, f"{warehouse.root}/gold/alerts/0")
     warehouse.append_bars(bars(spark, *series("A", [10, 11, 10])))
     warehouse.append_quotes(quotes(spark, quote("A", 0, 99)))
     with ThreadPoolExecutor() as pool:
