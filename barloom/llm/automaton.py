@@ -73,8 +73,8 @@ class WindowMatcher:
         self.sizes = np.array([size for (_, size), _ in windows])
         self.shorter, self.longest_window = self._chain([state for (state, _), _ in windows])
 
-    def find(self, words: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Batches of the positions at which a window ends, with that window. -1 is an unknown word."""
+    def find(self, words: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """Batches of positions, and the windows that end there. -1 stands for an unknown word."""
         starts, ends = runs(words >= 0, bounds)
         roomy = ends - starts >= self.sizes.min()
         states, lengths = self.automaton.longest_matches(

@@ -75,7 +75,7 @@ class Crf:
     def _forward_backward(
         self, scores: np.ndarray, steps: list[tuple[slice, slice]]
     ) -> tuple[float, np.ndarray, np.ndarray]:
-        """The log of the partition function, each token's marginals, and the expected transitions."""
+        """The log partition function, each token's marginals, and the expected transitions."""
         peaks = scores.max(axis=1, keepdims=True)
         emissions, moves = np.exp(scores - peaks), np.exp(self.transitions)
         scales = emissions.sum(axis=1, keepdims=True)

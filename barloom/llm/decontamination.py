@@ -19,7 +19,7 @@ from barloom.sources.scratch import materialize
 
 WINDOW_WORDS = 10
 
-# Bounds what the driver builds and broadcasts at once. A larger benchmark takes several passes.
+# Bounds what is built and broadcast at once. A larger benchmark takes several passes.
 MAX_PART_CHARS = 4_000_000
 
 _RESULT = f"n_words long, n_hit long, spans {SPANS}, clean_text string, item_ids array<string>"

@@ -13,8 +13,8 @@ class Tries(NamedTuple):
     """Tries without one-way nodes, over sorted fingerprints.
 
     A node holds the ``size`` fingerprints from ``first`` on. All of them have the bits of ``ones``
-    set and those of ``zeros`` clear, which includes the path to the node. Its children are the nodes
-    ``child`` and ``child + 1``, unless it is a leaf.
+    set and those of ``zeros`` clear, which includes the path to the node. Its children are the
+    nodes ``child`` and ``child + 1``, unless it is a leaf.
     """
 
     first: np.ndarray

@@ -33,7 +33,7 @@ _SHAPE_OF_BYTE = bytes.maketrans(
     b"A" * 26 + b"9" * 10 + b"a" * (26 + 128),
 )
 # Lengths that are told apart. Beyond the short ones, they are those of common keys and hashes.
-_LENGTH_CLASS = np.searchsorted([1, 2, 3, 4, 5, 7, 9, 10, 11, 12, 15, 16, 19, 23, 31], np.arange(33))
+_LENGTH_CLASS = np.searchsorted([1, 2, 3, 4, 5, 7, 9, 10, 11, 12, 15, 16, 19, 23, 31], range(33))
 
 # Each feature is an attribute of the token itself or of a neighbour so many places away.
 TEMPLATES = (
@@ -145,7 +145,7 @@ def train_tagger(
 ) -> Tagger:
     """Fit a tagger to rows of ``text`` and ``spans``, which are typed as `KIND_SPANS`.
 
-    The driver fits it, on a reproducible sample of at most ``max_examples`` rows and ``max_chars``
+    It is fitted locally, on a fixed sample of at most ``max_examples`` rows and ``max_chars``
     characters. Null spans, and spans with a null field, mark nothing. Without examples the tagger
     finds nothing. Examples hold personal data far more often than a corpus does, so ``caution`` is
     added to every token's log odds of lying outside a span.
@@ -155,7 +155,7 @@ def train_tagger(
     so_far = F.expr("sum(length(text)) OVER (ORDER BY draw ROWS UNBOUNDED PRECEDING)")
     sample = drawn.orderBy("draw").limit(max_examples).withColumn("so_far", so_far)
     rows = sample.where(F.col("so_far") <= max_chars).collect()
-    marked = [[span for span in row.spans or () if span and None not in tuple(span)] for row in rows]
+    marked = [[one for one in row.spans or () if one and None not in tuple(one)] for row in rows]
     kinds = sorted({span.kind for spans in marked for span in spans})
     tokens = Tokens.of(pa.array([row.text for row in rows], pa.string()))
     vocabularies = {name: _frequent(values) for name, values in tokens.attributes.items()}

@@ -198,17 +198,18 @@ def _with_repeats(rows: DataFrame) -> DataFrame:
     Sorting integers that hold a hash above a position finds the suspects cheaply. Only those are
     then sorted by their words, which decides exactly.
     """
-    window = "concat_ws(' ', words[{0}], words[{0} + 1], words[{0} + 2])"
+    window = "concat_ws(' ', words[at], words[at + 1], words[at + 2])"
     steps = {
         "hashed": """sort_array(transform(
             array_repeat(0, size(words) - 2),
-            (zero, at) -> shiftleft(xxhash64(words[at], words[at + 1], words[at + 2]), 32) | at))""",
+            (zero, at) -> shiftleft(xxhash64(words[at], words[at + 1], words[at + 2]), 32) | at
+        ))""",
         "suspects": """transform(
             filter(hashed, (key, i) -> shiftright(key ^ get(hashed, i - 1), 32) = 0
                                     OR shiftright(key ^ get(hashed, i + 1), 32) = 0),
             key -> int(key & 2147483647))""",
         "windows": f"""sort_array(transform(
-            suspects, at -> named_struct('words', {window.format("at")}, 'at', at)))""",
+            suspects, at -> named_struct('words', {window}, 'at', at)))""",
         "repeats": """filter(windows, (one, i) -> one.words = get(windows, i - 1).words
                                              OR one.words = get(windows, i + 1).words).at""",
     }

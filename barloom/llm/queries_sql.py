@@ -76,7 +76,8 @@ WITH split AS (
 ), numbered AS (
     SELECT doc_id, unnest(parts) AS line, generate_subscripts(parts, 1) AS place FROM split
 ), keyed AS (
-    SELECT *, regexp_replace({_LOWER("line")}, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g') AS key
+    SELECT *,
+        regexp_replace({_LOWER("line")}, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g') AS key
     FROM numbered
 ), judged AS (
     SELECT *, length(key) >= 40 AND count(DISTINCT doc_id) OVER same >= 5

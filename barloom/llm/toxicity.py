@@ -93,7 +93,8 @@ class Link:
             weights, rest = np.split(point, [len(chosen)])
             odds = np.bincount(doc, (weights * scales)[term], terms.docs) + dense @ rest + base_rate
             errors = (_sigmoid(odds) - truth) * known
-            gradient = np.append(np.bincount(term, errors[doc], len(chosen)) * scales, errors @ dense)
+            by_term = np.bincount(term, errors[doc], len(chosen)) * scales
+            gradient = np.append(by_term, errors @ dense)
             loss = (np.logaddexp(0, odds) - truth * odds) @ known
             return loss + _PENALTY / 2 * (point @ point), gradient + _PENALTY * point
 
@@ -115,7 +116,9 @@ class ClassifierChain:
     links: Sequence[Link]
 
     @classmethod
-    def fit(cls, terms: Terms, labels: dict[str, np.ndarray], fold: np.ndarray) -> "ClassifierChain":
+    def fit(
+        cls, terms: Terms, labels: dict[str, np.ndarray], fold: np.ndarray
+    ) -> "ClassifierChain":
         """Fit the links in turn, passing on predictions made without each document's ``fold``."""
         links, earlier = [], np.zeros((terms.docs, 0))
         for truth in labels.values():
@@ -132,7 +135,9 @@ class ClassifierChain:
         return scores
 
 
-def out_of_fold(terms: Terms, earlier: np.ndarray, labels: np.ndarray, fold: np.ndarray) -> np.ndarray:
+def out_of_fold(
+    terms: Terms, earlier: np.ndarray, labels: np.ndarray, fold: np.ndarray
+) -> np.ndarray:
     """Each document's probability by a link that was fitted without the labels of its fold."""
     scores = np.zeros(terms.docs)
     for held_out in (fold == number for number in np.unique(fold)):
@@ -151,7 +156,7 @@ def train_chain(
 ) -> ClassifierChain:
     """Fit a chain to ``labels``, which has a ``doc_id`` and a column of 0 or 1 for each category.
 
-    The driver fits it, on a reproducible sample of at most ``max_examples`` labelled documents with
+    It is fitted locally, on a fixed sample of at most ``max_examples`` labelled documents with
     at most ``max_terms`` terms together. A null label leaves a document out of that link, and of
     repeated labels a 1 wins. Labels without a document are ignored. Copies share their fold. A
     category without a positive example is never predicted.

@@ -53,7 +53,8 @@ class BlockedBloomFilter:
 
     def probe(self, rows: DataFrame, key: str) -> DataFrame:
         """Add ``possible``, which is false only for keys that the filter does not hold."""
-        tests = (F.col("words")[at].bitwiseAND(bit) != 0 for at, bit in enumerate(_bits(F.col(key))))
+        bits = enumerate(_bits(F.col(key)))
+        tests = (F.col("words")[word].bitwiseAND(bit) != 0 for word, bit in bits)
         return (
             rows.withColumn("block", _block(F.col(key), self.size))
             .join(F.broadcast(self.blocks), "block", "left")
@@ -80,10 +81,8 @@ def judge_urls(
     entries = materialize(entries.dropna().distinct(), "listed-urls")
     url = F.col("url").cast("string")
     added = ["host", "path", "canonical_url", "rule", "listed", "verdict"]
-    parsed = pages.drop(*added).select(
-        F.struct("*").alias("page"),
-        F.inline(F.array(F.struct(*_host_and_path(url), canonical_url(url).alias("canonical_url")))),
-    )
+    parts = F.struct(*_host_and_path(url), canonical_url(url).alias("canonical_url"))
+    parsed = pages.drop(*added).select(F.struct("*").alias("page"), F.inline(F.array(parts)))
     probed = BlockedBloomFilter.of(entries, bits_per_url, max_blocks).probe(parsed, "canonical_url")
     exact = entries.withColumn("listed", F.lit(True)).hint("shuffle_hash")
     checked = salted_join(probed.where("possible"), exact, ["canonical_url"], "left")

@@ -2,7 +2,7 @@
 
 An archive folder holds ``records/*.warc.gz`` and a Parquet ``index`` with the file, offset, length,
 URL and digest of every record. Each task attempt writes files under names of its own, and only the
-index rows of attempts that Spark commits count. So a lost or repeated task never damages an archive.
+index rows of attempts that Spark commits count. So a lost or repeated task does no damage.
 """
 
 from collections.abc import Iterable, Iterator

@@ -30,7 +30,7 @@ CLASHING = ["row", "row_id", "row_hash", "spans", "n_words", "clean_text", "coun
 
 
 def documents(spark: SparkSession, docs: Iterable[Doc], clashing: Sequence[str] = ()) -> DataFrame:
-    """A table in several partitions, with an extra column that says "mine" for each clashing name."""
+    """A table in several partitions, with a column that says "mine" for each clashing name."""
     rows = [{"doc_id": doc_id, "text": text} for doc_id, text in docs]
     table = pa.Table.from_pylist(rows, pa.schema({"doc_id": pa.int64(), "text": pa.string()}))
     extras = (F.lit("mine").alias(name) for name in [*CLASHING, *clashing])

@@ -49,7 +49,8 @@ def test_each_stage_acts_on_its_own_cases_and_on_nothing_else(spark, tmp_path):
         41: plain[40].upper(),
     }
     write_corpus(tmp_path, texts.items(), [(n, 1, int(n < 20)) for n in range(5, 100)], [(1, item)])
-    docs = documents(spark, [*texts.items(), *ODD_DOCS]).selectExpr("*", "length(text) + 0L n_chars")
+    docs = documents(spark, [*texts.items(), *ODD_DOCS])
+    docs = docs.selectExpr("*", "bigint(length(text)) AS n_chars")
     expected = [
         {n: None for n in range(20)},
         {n: plain[n] for n in range(20, 25)},

@@ -7,7 +7,12 @@ import pytest
 from xxhash import xxh64_intdigest
 
 from barloom.llm.hamming_trie import link_fingerprints
-from barloom.llm.simhash import drop_near_duplicates, hamming_links, near_duplicate_groups, trie_tops
+from barloom.llm.simhash import (
+    drop_near_duplicates,
+    hamming_links,
+    near_duplicate_groups,
+    trie_tops,
+)
 from tests.llm.corpus import ODD_DOCS, assert_rows, documents, prose
 
 
@@ -33,7 +38,7 @@ def close_pairs(values, budget):
 
 
 def wandering(random, count, bits):
-    """Fingerprints in chains and clusters, each a few of the lowest ``bits`` from an earlier one."""
+    """Chains and clusters: each differs from an earlier one in a few of the lowest ``bits``."""
     values = [random.getrandbits(64) for _ in range(3)]
     while len(values) < count:
         flips = random.sample(range(bits), random.randrange(8))
@@ -83,9 +88,10 @@ def corpus():
     docs += [(2000 + n, "many exact copies of it") for n in range(200)]
     prints = [fingerprint_of(text) for _, text in docs]
     groups = components(prints, close_pairs(set(prints), 4))
-    named = [(groups[value], doc_id) for value, (doc_id, _) in zip(prints, docs) if doc_id is not None]
+    rows = [(doc_id, value) for (doc_id, _), value in zip(docs, prints)]
+    named = [(groups[value], doc_id) for doc_id, value in rows if doc_id is not None]
     names = dict(sorted(named, reverse=True))
-    return docs, [(doc_id, value, names.get(groups[value])) for (doc_id, _), value in zip(docs, prints)]
+    return docs, [(doc_id, value, names.get(groups[value])) for doc_id, value in rows]
 
 
 def test_groups_equal_brute_force(spark, corpus):

@@ -61,7 +61,8 @@ def kept_words(docs, window):
 
 
 def assert_equals_brute_force(spark, docs, window, **options):
-    rows = remove_repeated_substrings(documents(spark, docs, ["wanted"]), window, **options).collect()
+    table = documents(spark, docs, ["wanted"])
+    rows = remove_repeated_substrings(table, window, **options).collect()
     actual = [(r.doc_id, r.n_words, r.n_removed, words_of(r.clean_text)) for r in rows]
     assert_rows(actual, kept_words(docs, window))
     assert all(r.clean_text == r.text for r in rows if not r.n_removed)

@@ -6,7 +6,14 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from barloom.llm.toxicity import ClassifierChain, Link, Terms, out_of_fold, score_toxicity, train_chain
+from barloom.llm.toxicity import (
+    ClassifierChain,
+    Link,
+    Terms,
+    out_of_fold,
+    score_toxicity,
+    train_chain,
+)
 from tests.llm.corpus import ODD_DOCS, assert_rows, documents, prose
 
 CATEGORIES = ["insult", "threat", "severe"]

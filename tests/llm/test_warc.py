@@ -31,7 +31,8 @@ PAGES = [
 
 
 def pages(spark, rows):
-    table = spark.createDataFrame([row[:3] for row in rows], "page_id long, url string, html string")
+    columns = "page_id long, url string, html string"
+    table = spark.createDataFrame([row[:3] for row in rows], columns)
     return table.withColumns({name: F.lit("mine") for name in ("payload", "offset", "id")})
 
 
