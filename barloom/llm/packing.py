@@ -21,8 +21,7 @@ from barloom.sources.scratch import materialize
 WINDOW = 2048
 END_OF_DOCUMENT = 1
 
-# Larger chunks repeat more of their words, each of which is encoded once.
-_ENCODE_BYTES = 32 << 20
+_ENCODE_BYTES = 3 << 20
 _PIECES_PER_GROUP = 50_000
 _PLACE = ["length", "first_rank", "end_rank", "copies", "first_sequence", "first_offset"]
 
@@ -104,7 +103,7 @@ def _cut(encoder: Encoder, window: int, end_id: int, docs: pa.RecordBatch) -> li
 
 
 def _places(spark: SparkSession, layouts: list[Layout]) -> DataFrame:
-    """For each length, the ranges of ranks that go to each layout. The window bounds their number."""
+    """Per length, the range of ranks that goes to each layout. The window bounds their number."""
     rows, ranks, sequence = [], {}, 0
     for parts, repeats in layouts:
         offset = 0

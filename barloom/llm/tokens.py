@@ -7,6 +7,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from barloom.llm.arrays import offsets_of
@@ -18,6 +19,7 @@ TOKEN = np.dtype("<u4")
 _STARTS_WORD = byte_class(rb"[^\x00-\x20\xC2\xE1-\xE3]")
 _WORDS_PER_STRING = 64
 _STRINGS_PER_CALL = 256
+_MAX_REMEMBERED_BYTES = 48 << 20
 
 
 def default_tokenizer_file() -> str:
@@ -31,7 +33,7 @@ class Encoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``.
 
     A plain byte-level tokenizer never merges across a space that starts a word. For those, each
-    distinct word of a batch is encoded once, which is several times faster and gives the same ids.
+    distinct word of a task is encoded once, which is several times faster and gives the same ids.
     The file is read here and travels with the tasks, so executors need not have it.
     """
 
@@ -47,17 +49,36 @@ class Encoder:
         self._starts_word = np.frombuffer(_STARTS_WORD, bool).copy()
         for added in self._tokenizer.get_added_tokens_decoder().values():
             self._starts_word[added.content.encode()[0]] = False
+        self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets between the texts. Null is empty."""
+        # A task has one core, so threads of the library's own would only cost memory.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         if not self._by_word:
             return self._encode_each(texts.fill_null(""))
         data, offsets = flat_bytes(texts)
         cuts = self._word_cuts(data, offsets)
         words = binary_array(data, cuts).dictionary_encode()
-        ids, ends = flat_bytes(self._encode_words(words.dictionary).take(words.indices))
+        ids, ends = flat_bytes(self._ids_of(words.dictionary).take(words.indices))
         return ids.view(TOKEN), ends[np.searchsorted(cuts, offsets)] // TOKEN.itemsize
 
+    def _forget(self) -> None:
+        self._known_words = self._known_ids = pa.array([], pa.large_binary())
+
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words. Those not met before are encoded and remembered."""
+        if self._known_words.nbytes + self._known_ids.nbytes > _MAX_REMEMBERED_BYTES:
+            self._forget()
+        wanted = pc.index_in(self._known_words, words).fill_null(-1).to_numpy()
+        places = np.full(len(words), -1)
+        places[wanted[wanted >= 0]] = np.flatnonzero(wanted >= 0)
+        new = words.filter(places < 0)
+        places[places < 0] = len(self._known_words) + np.arange(len(new))
+        self._known_words = pa.concat_arrays([self._known_words, new])
+        self._known_ids = pa.concat_arrays([self._known_ids, self._encode_words(new)])
+        return self._known_ids.take(places)
+
     def _word_cuts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         cuts = np.zeros(len(data) + 1, bool)
         cuts[:-2] = self._starts_word[data[1:]]

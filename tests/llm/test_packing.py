@@ -24,10 +24,11 @@ def test_encoding_by_word_gives_the_ids_of_the_library(name):
     scraps = [*"   \n\t\x1c\x85\u00a0\u2003\u3000'sé😀<1.", "the", " of", "'ll", "<|endoftext|>"]
     texts = ["".join(random.choices(scraps, k=random.randrange(25))) for _ in range(5000)]
     texts += [None, prose(random, 5000)]
-    ids, bounds = Encoder(file).encode(pa.array(texts))
-    library = Tokenizer.from_file(file)
-    expected = [library.encode(text or "", add_special_tokens=False).ids for text in texts]
-    assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == expected
+    encoder, library = Encoder(file), Tokenizer.from_file(file)
+    for batch in (texts[::2], texts, texts[:9], [None]):
+        ids, bounds = encoder.encode(pa.array(batch, pa.string()))
+        expected = [library.encode(text or "", add_special_tokens=False).ids for text in batch]
+        assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == expected
 
 
 def test_least_squares_meets_the_conditions_for_an_optimum():
