@@ -39,12 +39,14 @@ def salted_join(
     how: str = "inner",
     rows_per_task: int = ROWS_PER_TASK,
     counts: DataFrame | None = None,
+    by_hash: bool = False,
 ) -> DataFrame:
     """Join ``facts`` to a ``lookup`` with one row per key, spreading heavy keys over many tasks.
 
     Only the lookup rows of heavy keys are copied. Facts are salted by the partition they come
     from, which separates even identical rows and gives the same salt when a task is retried.
-    ``counts`` may give each key's ``count`` of facts, which saves a pass over them.
+    ``counts`` may give each key's ``count`` of facts, which saves a pass over them. With
+    ``by_hash``, each task builds a hash table of its part of the lookup instead of sorting.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat the copied lookup rows")
@@ -55,6 +57,7 @@ def salted_join(
     right = lookup.join(heavy, list(keys), "left").withColumn(
         "_salt", F.explode(F.sequence(F.lit(0), parts - 1))
     )
+    right = right.hint("shuffle_hash") if by_hash else right
     return left.drop("_parts").join(right.drop("_parts"), [*keys, "_salt"], how).drop("_salt")
 
 
