@@ -7,7 +7,7 @@ without words, of which the near-duplicate stage keeps one. That stage also keep
 rows. No rows give no rows.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barloom.llm.decontamination import remove_contamination
@@ -27,9 +27,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out the long lines that many documents share. Every document stays."""
-    cleaned = remove_common_lines(_wrapped(docs))
-    rows = cleaned.select(F.col("row").withField("text", F.col("clean_text")).alias("row"))
-    return _recounted(rows.select("row.*"))
+    return _unwrapped(remove_common_lines(_wrapped(docs)), F.col("clean_text"))
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,7 +37,8 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out passages of test items, and drop the documents that consist mostly of them."""
-    return _recounted(remove_contamination(docs, read_table(spark, sf_dir, "benchmark")))
+    cleaned = remove_contamination(_wrapped(docs), read_table(spark, sf_dir, "benchmark"))
+    return _unwrapped(cleaned, F.col("text"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -72,7 +71,11 @@ def _wrapped(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text", F.struct("*").alias("row"))
 
 
-def _recounted(docs: DataFrame) -> DataFrame:
-    if "n_chars" not in docs.columns:
-        return docs
-    return docs.withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars"))
+def _unwrapped(rows: DataFrame, text: Column) -> DataFrame:
+    """Each ``row`` with its new ``text``."""
+    row = F.col("row").withField("text", text)
+    if "n_chars" in rows.schema["row"].dataType.names:
+        unchanged = text.eqNullSafe(F.col("row.text"))
+        n_chars = F.when(unchanged, F.col("row.n_chars")).otherwise(F.length(text))
+        row = row.withField("n_chars", n_chars)
+    return rows.select(row.alias("row")).select("row.*")
