@@ -92,7 +92,8 @@ def remove_contamination(
     rows = docs.select("text", F.struct("*").alias("row"))
     cut = find_contamination(rows, benchmark, window, coverage)
     kept = cut.where(F.col("n_hit") <= max_hit_share * F.col("n_words"))
-    return kept.select(F.inline(F.array(F.col("row").withField("text", F.col("clean_text")))))
+    cleaned = F.col("row").withField("text", F.col("clean_text"))
+    return kept.select(cleaned.alias("row")).select("row.*")
 
 
 def _parts(benchmark: DataFrame, max_chars: int) -> Iterator[list[Row]]:

@@ -84,8 +84,8 @@ def judge_urls(
     parts = F.struct(*_host_and_path(url), canonical_url(url).alias("canonical_url"))
     parsed = pages.drop(*added).select(F.struct("*").alias("page"), F.inline(F.array(parts)))
     probed = BlockedBloomFilter.of(entries, bits_per_url, max_blocks).probe(parsed, "canonical_url")
-    exact = entries.withColumn("listed", F.lit(True)).hint("shuffle_hash")
-    checked = salted_join(probed.where("possible"), exact, ["canonical_url"], "left")
+    exact = entries.withColumn("listed", F.lit(True))
+    checked = salted_join(probed.where("possible"), exact, ["canonical_url"], "left", by_hash=True)
     judged = checked.unionByName(probed.where("NOT possible"), allowMissingColumns=True)
     return judged.withColumn("fit", _longest_rule(rules)).selectExpr(
         "page.*",
