@@ -55,7 +55,6 @@ def repeated_spans(docs: DataFrame, window: int, anchor_words: int, shard_size:
     """By row key, the ``spans`` of words that lie in repeated windows. They may overlap."""
     if min(window, anchor_words, shard_size) < 1:
         raise ValueError("window, anchor_words and shard_size must be positive")
-    docs = docs.select("doc_id", "text")
     passages = _candidates(docs, window, min(anchor_words, window), shard_size // 4 + 1)
     place = F.min(F.struct(*ROW_KEY, "start", "size")).alias("place")
     distinct = passages.groupBy(*_PASSAGE).agg(place, (F.count("*") > 1).alias("doubled"))
@@ -66,7 +65,8 @@ def repeated_spans(docs: DataFrame, window: int, anchor_words: int, shard_size:
     wanted = F.collect_list(F.struct(*_PASSAGE, "doubled", "start", "size")).alias("wanted")
     sources = attach(docs, distinct.groupBy(*ROW_KEY).agg(wanted))
     schema = "anchor long, digest long, doubled boolean, words binary"
-    texts = expand(sources.select(text().alias("text"), "wanted"), _fetch, schema)
+    # With the same columns as in the final join, Spark shuffles the documents once for both.
+    texts = expand(sources.select("doc_id", text().alias("text"), "wanted"), _fetch, schema)
 
     def search(shard: pa.Table) -> pa.Table:
         return _search_shard(shard, window)
@@ -82,7 +82,7 @@ def repeated_spans(docs: DataFrame, window: int, anchor_words: int, shard_size:
 
 
 def _candidates(docs: DataFrame, window: int, anchor_words: int, crowd: int) -> DataFrame:
-    """Where the passages lie that may hold a repeat. No anchor has over ``crowd`` different ones."""
+    """The passages that may hold a repeat. No anchor has over ``crowd`` different ones."""
     keyed = docs.select(*row_key(), text().alias("text"))
     schema = "row_id long, row_hash long, anchor long, digest long, start int, size int, hits int"
 
