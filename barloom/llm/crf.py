@@ -51,7 +51,7 @@ class Crf:
             gradient = np.append(by_weight, expected - seen) + penalty * point
             return log_total - gold + penalty / 2 * (point @ point), gradient
 
-        return unpack(minimize(objective, sum(shape) * shape[1], 1e-2).astype(np.float32))
+        return unpack(minimize(objective, sum(shape) * shape[1], 1e-3).astype(np.float32))
 
     def decode(self, features: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """The most probable labels of each sequence, by Viterbi. Ties go to the lower label."""

@@ -32,6 +32,8 @@ _SHAPE_OF_BYTE = bytes.maketrans(
     (ascii_uppercase + digits + ascii_lowercase).encode() + bytes(range(128, 256)),
     b"A" * 26 + b"9" * 10 + b"a" * (26 + 128),
 )
+_BIT_OF_SHAPE = np.full(256, 8, np.uint8)
+_BIT_OF_SHAPE[list(b"Aa9")] = 1, 2, 4
 # Lengths that are told apart. Beyond the short ones, they are those of common keys and hashes.
 _LENGTH_CLASS = np.searchsorted([1, 2, 3, 4, 5, 7, 9, 10, 11, 12, 15, 16, 19, 23, 31], range(33))
 
@@ -55,7 +57,7 @@ class Tokens:
     """The tokens of some texts, the ``lines`` that they form, and their attributes.
 
     ``shape`` is a token with each run of capitals, other letters or digits as one ``A``, ``a`` or
-    ``9``. ``makeup`` is its length and how often its shape changes, and ``gap`` the byte before it.
+    ``9``. ``makeup`` is its length and which of those it holds, and ``gap`` the byte before it.
     """
 
     words: Words
@@ -78,25 +80,34 @@ class Tokens:
         changes[words.ends] = True
         edges = np.column_stack([words.starts, words.ends]).ravel()
         edges = np.cumsum(changes, dtype=np.int32)[edges] - 1
-        shapes = binary_array(classes[changes], np.append(edges, changes.sum()))
+        collapsed = classes[changes]
+        shapes = binary_array(collapsed, np.append(edges, len(collapsed)))
+        held = np.bitwise_or.reduceat(_BIT_OF_SHAPE[collapsed], edges)[::2]
         lengths = _LENGTH_CLASS.take(words.ends - words.starts, mode="clip")
         attributes = {
             "word": words.values(lower=True),
             "shape": shapes.take(np.arange(0, len(edges), 2)),
-            "makeup": pa.array(8 * lengths + np.minimum(edges[1::2] - edges[::2], 7)),
+            "makeup": pa.array(16 * lengths + held),
             "gap": pa.array(data[words.starts - 1]),
         }
         return cls(words, np.unique(np.append(0, line_ends)), attributes)
 
-    def features(self, vocabularies: dict[str, pa.Array]) -> tuple[np.ndarray, int]:
+    def features(
+        self, vocabularies: dict[str, pa.Array], dropout: float = 0.0
+    ) -> tuple[np.ndarray, int]:
         """Each token's feature number for every template, and how many features there are.
 
         Within a template, 0 means that the line has no such neighbour and 1 an unknown value.
+        Training hides a ``dropout`` share of the values, so that being unknown is no clue.
         """
         values = {
             name: pc.index_in(self.attributes[name], vocabulary).fill_null(-1).to_numpy() + 2
             for name, vocabulary in vocabularies.items()
         }
+        if dropout:
+            random = np.random.default_rng(0)
+            for numbers in values.values():
+                numbers[random.random(len(numbers)) < dropout] = 1
         line = np.repeat(np.arange(1, len(self.lines)), np.diff(self.lines))
         firsts = offsets_of(np.array([len(vocabularies[name]) + 2 for name, _ in TEMPLATES]))
         rows = [
@@ -159,7 +170,7 @@ def train_tagger(
     kinds = sorted({span.kind for spans in marked for span in spans})
     tokens = Tokens.of(pa.array([row.text for row in rows], pa.string()))
     vocabularies = {name: _frequent(values) for name, values in tokens.attributes.items()}
-    features, count = tokens.features(vocabularies)
+    features, count = tokens.features(vocabularies, dropout=0.1)
     labels = _labels(tokens, marked, kinds)
     crf = Crf.fit(features, labels, tokens.lines, (count, 2 * len(kinds) + 1))
     crf.weights[:, 0] += caution / len(TEMPLATES)
