@@ -6,7 +6,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -16,6 +16,9 @@ CHUNK_BYTES = 1 << 20
 
 ROW_KEY = ["row_id", "row_hash"]
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 3 << 20
+
 
 def text() -> Column:
     """The ``text`` column, with any bytes that are not UTF-8 replaced."""
@@ -55,6 +58,7 @@ def annotate(
 
     Only the text and the ``inputs`` travel to Python, and nothing is shuffled.
     """
+    _prefer_small_batches(docs.sparkSession)
     fields = StructType.fromDDL(schema)
     arrow_fields = to_arrow_schema(fields)
 
@@ -78,6 +82,7 @@ def expand(
     chunk_bytes: int = CHUNK_BYTES,
 ) -> DataFrame:
     """Turn each chunk of ``rows`` with a ``text`` into any number of rows of ``schema``."""
+    _prefer_small_batches(rows.sparkSession)
     fields = StructType.fromDDL(schema)
     arrow_fields = to_arrow_schema(fields)
 
@@ -96,6 +101,15 @@ def attach(docs: DataFrame, results: DataFrame) -> DataFrame:
     return keyed.join(results, ROW_KEY, "left").select("row.*", *added)
 
 
+def _prefer_small_batches(spark: SparkSession) -> None:
+    """Spark's default batches of text are held several times over outside the heap, for no gain.
+
+    The setting is read when a job runs, so it stays on the session. One that is set is respected.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def _named(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
