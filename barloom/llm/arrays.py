@@ -1,7 +1,6 @@
-"""NumPy building blocks: ranges of positions, hashing and a bit vector with rank."""
+"""NumPy building blocks: ranges of positions, and a bit vector with rank."""
 
 import numpy as np
-import xxhash
 
 
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
@@ -38,20 +37,6 @@ def runs(flags: np.ndarray, breaks: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return np.flatnonzero(flags & ~joined[:-1]), np.flatnonzero(flags & ~joined[1:]) + 1
 
 
-def mix(values: np.ndarray) -> np.ndarray:
-    """Scramble unsigned 64-bit values one to one, with the finalizer of SplitMix64."""
-    values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ (values >> 27)) * np.uint64(0x94D049BB133111EB)
-    return values ^ (values >> 31)
-
-
-def hash_ranges(data: bytes, starts: np.ndarray, ends: np.ndarray, seed: int = 0) -> np.ndarray:
-    """The unsigned XXH64 of each range of bytes."""
-    digest = xxhash.xxh64_intdigest
-    hashes = [digest(data[start:end], seed) for start, end in zip(starts.tolist(), ends.tolist())]
-    return np.array(hashes, np.uint64)
-
-
 class BitVector:
     """Packed bits that count the ones before any position in constant time."""
 

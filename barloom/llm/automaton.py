@@ -5,7 +5,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 
-from barloom.llm.arrays import count_up, cut_ranges, offsets_of, runs
+from barloom.llm.arrays import count_up, cut_ranges, runs
 
 # A long stream is read in stretches side by side, so that one step advances many of them.
 _LANE_WORDS = 256

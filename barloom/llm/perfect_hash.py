@@ -6,7 +6,8 @@ Sets" (2017): every key is hashed to a bit of one level, and those that collide
 
 import numpy as np
 
-from barloom.llm.arrays import BitVector, mix, offsets_of
+from barloom.llm.arrays import BitVector, offsets_of
+from barloom.llm.hashing import mix
 
 
 class PerfectHash:

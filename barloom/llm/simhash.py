@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from barloom.functions.components import connected_components
 from barloom.functions.skew import salted_join, split_into_tiles
-from barloom.llm.arrays import count_up, cut_ranges, hash_ranges, offsets_of
+from barloom.llm.arrays import count_up, cut_ranges, offsets_of
 from barloom.llm.hamming_trie import link_fingerprints
+from barloom.llm.hashing import hash_ranges
 from barloom.llm.rows import ROW_KEY, annotate, row_key, shuffle_partitions
 from barloom.llm.texts import Words
 from barloom.sources.scratch import materialize

@@ -20,8 +20,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barloom.functions.skew import salted_join
-from barloom.llm.arrays import covered, cut_ranges, hash_ranges, mix, runs
+from barloom.llm.arrays import covered, cut_ranges, runs
 from barloom.llm.fm_index import FmIndex
+from barloom.llm.hashing import eight_bytes_at, hash_ranges, mix
 from barloom.llm.rows import ROW_KEY, annotate, attach, expand, row_key, text
 from barloom.llm.texts import SPANS, Words, list_array
 from barloom.sources.scratch import materialize
@@ -139,9 +140,8 @@ def _cut_passages(
 
 def _phrase_hashes(words: Words, size: int) -> np.ndarray:
     """A quick hash of the phrase at each word. A collision costs some work but no correctness."""
-    eights = np.ndarray(len(words.data) + 1, "<u8", words.data + bytes(8), strides=(1,))
     lengths = (words.ends - words.starts).view(np.uint64)
-    heads = eights[words.starts] << (64 - 8 * np.minimum(lengths, 8))
+    heads = eight_bytes_at(words.data)[words.starts] << (64 - 8 * np.minimum(lengths, 8))
     singles = mix(heads + lengths)
     phrases = singles.copy()
     for step in range(1, size):

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barloom.llm.arrays import hash_ranges
+from barloom.llm.hashing import hash_ranges
 from barloom.llm.optimize import minimize
 from barloom.llm.rows import annotate
 from barloom.llm.texts import LETTER_OR_DIGIT, Words, flat_bytes, list_array
