@@ -17,8 +17,10 @@ TOKEN = np.dtype("<u4")
 
 # The bytes that no white space starts with in UTF-8.
 _STARTS_WORD = byte_class(rb"[^\x00-\x20\xC2\xE1-\xE3]")
+_LETTER = byte_class(rb"[A-Za-z]")
+_PUNCTUATION = byte_class(rb"[!-/:-@]")
 _WORDS_PER_STRING = 64
-_STRINGS_PER_CALL = 256
+_STRINGS_PER_CALL = 32
 _MAX_REMEMBERED_BYTES = 48 << 20
 
 
@@ -32,8 +34,8 @@ def default_tokenizer_file() -> str:
 class Encoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``.
 
-    A plain byte-level tokenizer never merges across a space that starts a word. For those, each
-    distinct word of a task is encoded once, which is several times faster and gives the same ids.
+    A plain byte-level tokenizer never merges across a space that starts a word, or from a letter to
+    punctuation. For those, each distinct word of a task is encoded once, which gives the same ids.
     The file is read here and travels with the tasks, so executors need not have it.
     """
 
@@ -46,9 +48,11 @@ class Encoder:
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-        self._starts_word = np.frombuffer(_STARTS_WORD, bool).copy()
+        self._starts_word, self._ends_word = bytearray(_STARTS_WORD), bytearray(_PUNCTUATION)
         for added in self._tokenizer.get_added_tokens_decoder().values():
             self._starts_word[added.content.encode()[0]] = False
+            for byte in added.content.encode():
+                self._ends_word[byte] = False
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -81,8 +85,8 @@ class Encoder:
 
     def _word_cuts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         cuts = np.zeros(len(data) + 1, bool)
-        cuts[:-2] = self._starts_word[data[1:]]
-        cuts[:-1] &= data == ord(" ")
+        cuts[:-2] = (data[:-1] == ord(" ")) & _among(data[1:], self._starts_word)
+        cuts[1:-1] |= _among(data[:-1], _LETTER) & _among(data[1:], self._ends_word)
         cuts[offsets] = True
         return np.flatnonzero(cuts)
 
@@ -90,7 +94,7 @@ class Encoder:
         """Encode words many to a string, then tell their ids apart by the bytes they stand for."""
         data, offsets = flat_bytes(words)
         padded, starts = np.append(data, np.uint8(0)), offsets[:-1]
-        may_follow = (padded[starts] == ord(" ")) & self._starts_word[padded[starts + 1]]
+        may_follow = (padded[starts] == ord(" ")) & _among(padded[starts + 1], self._starts_word)
         may_follow &= np.diff(offsets) > 1
         may_follow[::_WORDS_PER_STRING] = False
         strings = binary_array(data, np.append(starts[~may_follow], len(data)))
@@ -108,6 +112,10 @@ class Encoder:
         return np.concatenate(parts), offsets_of(np.array(sizes, np.int64))
 
 
+def _among(data: np.ndarray, members: bytes | bytearray) -> np.ndarray:
+    return np.frombuffer(data.tobytes().translate(members), bool)
+
+
 def _encodes_words_alone(config: dict) -> bool:
     """Whether tokens stand for exactly their bytes, and none reaches over the start of a word."""
     splitter, model = config.get("pre_tokenizer") or {}, config["model"]
