@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from barloom.llm.arrays import offsets_of, runs
 from barloom.llm.crf import Crf
 from barloom.llm.pii_patterns import pattern_spans
-from barloom.llm.rows import annotate, text
+from barloom.llm.rows import annotate, fixed_sample, text
 from barloom.llm.texts import Words, binary_array, byte_class
 
 KIND_SPANS = "array<struct<kind: string, start: long, end: long>>"
@@ -162,10 +162,9 @@ def train_tagger(
     added to every token's log odds of lying outside a span.
     """
     drawn = examples.select(text().alias("text"), F.col("spans").cast(KIND_SPANS))
-    drawn = drawn.where(F.length("text") <= max_chars).withColumn("draw", F.xxhash64("*"))
+    drawn = fixed_sample(drawn.where(F.length("text") <= max_chars), max_examples, "text", "spans")
     so_far = F.expr("sum(length(text)) OVER (ORDER BY draw ROWS UNBOUNDED PRECEDING)")
-    sample = drawn.orderBy("draw").limit(max_examples).withColumn("so_far", so_far)
-    rows = sample.where(F.col("so_far") <= max_chars).collect()
+    rows = drawn.withColumn("so_far", so_far).where(F.col("so_far") <= max_chars).collect()
     marked = [[one for one in row.spans or () if one and None not in tuple(one)] for row in rows]
     kinds = sorted({span.kind for spans in marked for span in spans})
     tokens = Tokens.of(pa.array([row.text for row in rows], pa.string()))

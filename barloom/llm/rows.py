@@ -40,6 +40,16 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def fixed_sample(rows: DataFrame, size: int, *key: str) -> DataFrame:
+    """At most ``size`` rows, with the ``draw`` by a hash of their ``key`` that chose them.
+
+    Most rows are ruled out where they lie, so the final top-k does not grow with the partitions.
+    """
+    share = min((2 * size + 100) / max(rows.count(), 1), 1)
+    drawn = rows.withColumn("draw", F.shiftrightunsigned(F.xxhash64(*key), 2))
+    return drawn.where(F.col("draw") < int(share * 2**62)).orderBy("draw").limit(size)
+
+
 def chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> list[slice]:
     """Slices of whole texts. Only its last text takes a slice beyond ``chunk_bytes``."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64) + 1

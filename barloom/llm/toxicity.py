@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from barloom.llm.hashing import hash_ranges
 from barloom.llm.optimize import minimize
-from barloom.llm.rows import annotate
+from barloom.llm.rows import annotate, fixed_sample
 from barloom.llm.texts import LETTER_OR_DIGIT, Words, flat_bytes, list_array
 from barloom.sources.scratch import materialize
 
@@ -162,8 +162,7 @@ def train_chain(
     category without a positive example is never predicted.
     """
     marks = F.array(*(F.max(F.col(name).cast("double")) for name in categories)).alias("marks")
-    drawn = labels.groupBy("doc_id").agg(marks).withColumn("draw", F.xxhash64("doc_id"))
-    drawn = F.broadcast(drawn.orderBy("draw").limit(max_examples))
+    drawn = F.broadcast(fixed_sample(labels.groupBy("doc_id").agg(marks), max_examples, "doc_id"))
     examples = docs.select("doc_id", "text").join(drawn, "doc_id")
     examples = annotate(examples, _distinct_terms, "terms array<long>")
     examples = examples.select("draw", F.xxhash64("text").alias("content"), "marks", "terms")
