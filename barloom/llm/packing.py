@@ -1,18 +1,22 @@
 """Pack tokenized documents into training sequences with little padding.
 
-Only documents longer than a sequence are cut. The histogram of piece lengths goes to
-`barloom.llm.packing_plan`, and each piece then finds its place by its rank among equal lengths.
+The histogram of piece lengths goes to `barloom.llm.packing_plan`, and each piece then finds its
+place by its rank among equal lengths. A document that fits a sequence stays whole, unless a limit
+on padding cannot be met that way.
 """
 
+from collections import Counter
+from collections.abc import Sequence
 from functools import partial
+from itertools import accumulate, count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barloom.llm.arrays import cut_ranges
-from barloom.llm.packing_plan import Layout, plan_layouts
+from barloom.llm.packing_plan import Cut, Layout, plan_cuts, plan_layouts
 from barloom.llm.rows import expand, shuffle_partitions, text
 from barloom.llm.texts import binary_array
 from barloom.llm.tokens import TOKEN, Encoder, default_tokenizer_file
@@ -20,10 +24,13 @@ from barloom.sources.scratch import materialize
 
 WINDOW = 2048
 END_OF_DOCUMENT = 1
+# Ordinary corpora stay below this share of padding without any further cut.
+MAX_PADDING = 0.01
 
 _ENCODE_BYTES = 3 << 20
 _PIECES_PER_GROUP = 50_000
 _PLACE = ["length", "first_rank", "end_rank", "copies", "first_sequence", "first_offset"]
+_PART = ["whole", "first_draw", "end_draw", "skip", "size"]
 
 
 def pack_documents(
@@ -31,9 +38,11 @@ def pack_documents(
     tokenizer_file: str | None = None,
     window: int = WINDOW,
     end_id: int = END_OF_DOCUMENT,
+    max_padding: float | None = None,
 ) -> DataFrame:
     """The pieces of `cut_pieces` with the places that `place_pieces` gives them."""
-    return place_pieces(cut_pieces(docs, tokenizer_file, window, end_id), window)
+    pieces = cut_pieces(docs, tokenizer_file, window, end_id)
+    return place_pieces(pieces, window, max_padding=max_padding)
 
 
 def cut_pieces(
@@ -61,18 +70,37 @@ def cut_pieces(
     return materialize(pieces, "pieces")
 
 
-def place_pieces(pieces: DataFrame, window: int = WINDOW, depth: int = 3) -> DataFrame:
+def place_pieces(
+    pieces: DataFrame,
+    window: int = WINDOW,
+    depth: int = 3,
+    max_padding: float | None = None,
+    columns: Sequence[Column | str] = ("*",),
+) -> DataFrame:
     """Give each piece a ``sequence_id`` and an ``offset``, both without gaps from 0.
 
     Least squares combines up to ``depth`` lengths in a sequence; what it leaves over is packed at
     any depth. Pieces of equal length are ordered by a hash of their row, so the result does not
     depend on how the input is partitioned.
+
+    Some lengths fit together badly, as when many copies fill just over half a sequence. With
+    ``max_padding``, some such pieces are cut further and all are planned anew, until no more than
+    that share of the sequences, rounded up, is padding. Repeated rows are cut alike. ``columns``
+    are selected after any cut and before the shuffle, and must include ``length``.
     """
-    pieces = pieces.drop("sequence_id", "offset")
-    histogram = dict(pieces.groupBy("length").count().limit(window + 1).collect())
-    if not all(length and 0 < length <= window for length in histogram):
-        raise ValueError(f"pieces must hold 1 to {window} tokens")
-    places = _places(pieces.sparkSession, plan_layouts(histogram, window, depth))
+    if max_padding is not None and not 0 <= max_padding < 1:
+        raise ValueError("max_padding must be at least 0 and below 1")
+    pieces, histogram, misses = pieces.drop("sequence_id", "offset"), None, 0
+    for attempt in count():
+        previous, histogram = histogram, _histogram(pieces, window)
+        layouts = plan_layouts(histogram, window, depth)
+        if max_padding is None or not (cuts := plan_cuts(layouts, window, max_padding)):
+            break
+        # Repeated rows draw alike and may all miss, so each idle attempt doubles the chances.
+        misses = misses + 1 if histogram == previous else 0
+        draws = [max(histogram.get(length, 0) >> misses, 1) for length in range(window + 1)]
+        pieces = _cut_further(pieces, cuts, draws, attempt)
+    pieces, places = pieces.select(*columns), _places(pieces.sparkSession, layouts)
     placed = _ranked(pieces, histogram, window).join(F.broadcast(places), "length")
     return placed.where("rank >= first_rank AND rank < end_rank").selectExpr(
         "piece.*",
@@ -102,6 +130,40 @@ def _cut(encoder: Encoder, window: int, end_id: int, docs: pa.RecordBatch) -> li
     return [docs["doc_id"].take(doc), starts - bounds[doc], ends - starts, pieces, sizes[doc]]
 
 
+def _histogram(pieces: DataFrame, window: int) -> dict[int, int]:
+    histogram = dict(pieces.groupBy("length").count().limit(window + 1).collect())
+    if not all(length and 0 < length <= window for length in histogram):
+        raise ValueError(f"pieces must hold 1 to {window} tokens")
+    return histogram
+
+
+def _cut_further(pieces: DataFrame, cuts: list[Cut], draws: list[int], seed: int) -> DataFrame:
+    """Make each cut in about as many pieces as it asks for, without a shuffle.
+
+    A piece hashes to one of the ``draws`` of its length, and each cut takes a range of those.
+    """
+    rows, drawn = [], Counter()
+    for sizes, wanted in cuts:
+        whole = sum(sizes)
+        first, drawn[whole] = drawn[whole], drawn[whole] + wanted
+        skips = accumulate(sizes, initial=0)
+        rows += [(whole, first, drawn[whole], skip, size) for skip, size in zip(skips, sizes)]
+    parts = _integer_table(pieces.sparkSession, rows, _PART)
+    totals = ", ".join(map(str, draws))
+    draw = f"pmod(xxhash64(doc_id, start, {seed}), array({totals})[int(length)]) AS draw"
+    chosen = F.expr("piece.length = whole AND draw >= first_draw AND draw < end_draw")
+    skip, size = F.coalesce("skip", F.lit(0)), F.coalesce("size", "piece.length")
+    first_byte, n_bytes = skip * TOKEN.itemsize, size * TOKEN.itemsize
+    part = (
+        F.col("piece")
+        .withField("start", F.col("piece.start") + skip)
+        .withField("length", size)
+        .withField("ids", F.substring("piece.ids", first_byte + 1, n_bytes))
+    )
+    joined = pieces.selectExpr("struct(*) AS piece", draw).join(F.broadcast(parts), chosen, "left")
+    return joined.select(part.alias("piece")).select("piece.*")
+
+
 def _places(spark: SparkSession, layouts: list[Layout]) -> DataFrame:
     """Per length, the range of ranks that goes to each layout. The window bounds their number."""
     rows, ranks, sequence = [], {}, 0
@@ -113,8 +175,12 @@ def _places(spark: SparkSession, layouts: list[Layout]) -> DataFrame:
             rows.append((length, first, ranks[length], copies, sequence, offset))
             offset += length * copies
         sequence += repeats
-    columns = np.array(rows, np.int64).reshape(-1, len(_PLACE)).T
-    return spark.createDataFrame(pa.table(dict(zip(_PLACE, columns))))
+    return _integer_table(spark, rows, _PLACE)
+
+
+def _integer_table(spark: SparkSession, rows: list[tuple], names: list[str]) -> DataFrame:
+    columns = np.array(rows, np.int64).reshape(-1, len(names)).T
+    return spark.createDataFrame(pa.table(dict(zip(names, columns))))
 
 
 def _ranked(pieces: DataFrame, histogram: dict[int, int], window: int) -> DataFrame:

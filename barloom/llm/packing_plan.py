@@ -7,6 +7,7 @@ Cross-contamination" (2021). Its work and its result depend on the window, not o
 from bisect import bisect_left, insort
 from collections import Counter
 from collections.abc import Iterator
+from math import ceil
 from typing import NamedTuple
 
 import numpy as np
@@ -29,6 +30,13 @@ class Layout(NamedTuple):
         return sum(length * copies for length, copies in self.parts)
 
 
+class Cut(NamedTuple):
+    """``count`` pieces of one length, each to be cut into parts of these ``sizes``."""
+
+    sizes: tuple[int, ...]
+    count: int
+
+
 def plan_layouts(histogram: dict[int, int], window: int, depth: int = 3) -> list[Layout]:
     """Layouts with exactly one place for each piece that ``histogram`` counts by length."""
     left = Counter(histogram)
@@ -36,6 +44,27 @@ def plan_layouts(histogram: dict[int, int], window: int, depth: int = 3) -> list
     return whole + _best_fit(left, solve_layouts(left, window, depth), window)
 
 
+def plan_cuts(layouts: list[Layout], window: int, max_padding: float) -> list[Cut]:
+    """Cuts that let the pieces of the emptiest sequences fill the gaps of the others.
+
+    There are none unless whole sequences must go to bring the padding down to ``max_padding``.
+    They then aim for half of that, as the next plan will not find every place that they mean.
+    """
+    sequences = sum(layout.repeats for layout in layouts)
+    full = sum(layout.tokens * layout.repeats for layout in layouts) / window
+    if sequences <= ceil(full / (1 - max_padding)):
+        return []
+    surplus = sequences - ceil(full / (1 - max_padding / 2))
+    loose, gaps = Counter(), [0] * window
+    for layout in sorted(layouts, key=lambda layout: layout.tokens):
+        emptied = min(surplus, layout.repeats)
+        surplus -= emptied
+        gaps[window - layout.tokens] += layout.repeats - emptied
+        for length, copies in layout.parts:
+            loose[length] += copies * emptied
+    return list(_fill_gaps(+loose, gaps))
+
+
 def combinations_filling(total: int, depth: int, largest: int) -> Iterator[tuple[int, ...]]:
     """All descending ways to write ``total`` as ``depth`` terms from 0 to ``largest``."""
     if depth == 0:
@@ -91,3 +120,22 @@ def _best_fit(left: Counter, layouts: list[Layout], window: int) -> list[Layout]
                 insort(by_room, (room, Layout(layout.parts, layout.repeats - filled)))
             count -= filled * copies
     return [layout for _, layout in by_room]
+
+
+def _fill_gaps(loose: Counter, gaps: list[int]) -> Iterator[Cut]:
+    """Put the longest rest of a piece into the widest of the ``gaps``, which count by width."""
+    rests = sorted((length, (), count) for length, count in loose.items())
+    room = len(gaps) - 1
+    while rests:
+        rest, sizes, count = rests.pop()
+        while not gaps[room]:
+            room -= 1
+        moved, size = min(count, gaps[room]), min(rest, room)
+        gaps[room] -= moved
+        gaps[room - size] += moved
+        if count > moved:
+            rests.append((rest, sizes, count - moved))
+        if rest > size:
+            insort(rests, (rest - size, (*sizes, size), moved))
+        elif sizes:
+            yield Cut((*sizes, size), moved)

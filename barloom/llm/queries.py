@@ -37,8 +37,8 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
     pieces = packing.cut_pieces(read_table(spark, folder, "documents"))
-    checksum = F.crc32("ids").alias("ids_crc32")
-    return packing.place_pieces(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"))
+    columns = ["doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"]
+    return packing.place_pieces(pieces, max_padding=packing.MAX_PADDING, columns=columns)
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:

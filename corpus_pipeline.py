@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from barloom.llm.decontamination import remove_contamination
 from barloom.llm.lines import remove_common_lines
-from barloom.llm.packing import pack_documents
+from barloom.llm.packing import MAX_PADDING, pack_documents
 from barloom.llm.queries import read_table, toxicity_chain
 from barloom.llm.simhash import drop_near_duplicates
 from barloom.llm.toxicity import score_toxicity
@@ -43,7 +43,7 @@ def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize and pack. Returns each piece's ids with their checksum, sequence and offset."""
-    pieces = pack_documents(docs).withColumn("ids_crc32", F.crc32("ids"))
+    pieces = pack_documents(docs, max_padding=MAX_PADDING).withColumn("ids_crc32", F.crc32("ids"))
     return pieces.select(
         "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "ids"
     )

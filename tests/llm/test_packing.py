@@ -2,6 +2,7 @@
 
 import os
 from collections import Counter
+from math import ceil
 from random import Random
 
 import numpy as np
@@ -13,7 +14,7 @@ from tokenizers import Tokenizer
 
 from barloom.llm.optimize import nonnegative_least_squares
 from barloom.llm.packing import assemble_sequences, pack_documents, place_pieces
-from barloom.llm.packing_plan import combinations_filling, plan_layouts, solve_layouts
+from barloom.llm.packing_plan import combinations_filling, plan_cuts, plan_layouts, solve_layouts
 from barloom.llm.tokens import Encoder, default_tokenizer_file
 from tests.llm.corpus import ODD_DOCS, assert_rows, documents, prose
 
@@ -84,6 +85,46 @@ def test_every_id_lies_in_exactly_one_place_of_one_sequence(spark):
     assert len(sequences) <= 1.01 * max(filled.total() / window, over_half)
 
 
+@settings(deadline=None, database=None, max_examples=40)
+@given(
+    st.dictionaries(st.integers(1, 37), st.integers(1, 10**9), max_size=6),
+    st.sampled_from([0, 0.01, 0.2]),
+)
+def test_further_cuts_keep_every_token_and_meet_the_limit_on_padding(histogram, max_padding):
+    left, tokens = Counter(histogram), sum(length * n for length, n in histogram.items())
+    while cuts := plan_cuts(layouts := plan_layouts(+left, 37), 37, max_padding):
+        for sizes, count in cuts:
+            assert len(sizes) > 1 and min(sizes) > 0 and 0 < count <= left[sum(sizes)]
+            left[sum(sizes)] -= count
+            for size in sizes:
+                left[size] += count
+    assert sum(layout.tokens * layout.repeats for layout in layouts) == tokens
+    assert sum(layout.repeats for layout in layouts) <= ceil(tokens / 37 / (1 - max_padding))
+
+
+def test_pieces_that_fit_together_are_not_cut_further():
+    assert plan_cuts(plan_layouts({7: 1000, 3: 1000, 2: 1}, 10), 10, 0.01) == []
+
+
+def test_copies_that_fill_just_over_half_a_sequence_are_cut_to_fit(spark):
+    window, copy = 64, " the" * 35
+    docs = [*((n, copy) for n in range(900)), *[(900, copy)] * 50, *ODD_DOCS]
+    placed = pack_documents(documents(spark, docs), window=window, max_padding=0.02)
+    library, expected = Tokenizer.from_file(default_tokenizer_file()), Counter()
+    for doc_id, text in docs:
+        ids = [*library.encode(text or "", add_special_tokens=False).ids, 1]
+        expected.update((doc_id, len(ids), *token) for token in enumerate(ids))
+    found, filled, whole = Counter(), Counter(), 0
+    for piece in placed.orderBy("offset").collect():
+        ids = np.frombuffer(piece.ids, "<u4").tolist()
+        assert piece.offset == filled[piece.sequence_id] and piece.length == len(ids)
+        found.update((piece.doc_id, piece.doc_tokens, *at) for at in enumerate(ids, piece.start))
+        filled[piece.sequence_id] += piece.length
+        whole += piece.length == piece.doc_tokens
+    assert found == expected and max(filled.values()) <= window
+    assert len(filled) <= ceil(expected.total() / window / 0.98) and whole > len(docs) / 2
+
+
 def test_no_documents_give_no_pieces(spark):
     assert pack_documents(documents(spark, [])).isEmpty()
 
