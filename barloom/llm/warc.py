@@ -3,12 +3,15 @@
 An archive folder holds ``records/*.warc.gz`` and a Parquet ``index`` with the file, offset, length,
 URL and digest of every record. Each task attempt writes files under names of its own, and only the
 index rows of attempts that Spark commits count. So a lost or repeated task does no damage.
+Archives from elsewhere get the same index from `index_warc`.
 """
 
+import zlib
 from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
 from functools import partial
 from itertools import batched
+from urllib.parse import unquote
 from uuid import uuid4
 
 import pyarrow as pa
@@ -18,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from barloom.functions.skew import salted_join
-from barloom.llm.warc_format import Record, decode_record, encode_record
+from barloom.llm.warc_format import Record, decode_record, encode_record, gzip_members, parse_record
 from barloom.sources import files
 from barloom.sources.scratch import materialize
 
@@ -73,6 +76,19 @@ def read_index(spark: SparkSession, folder: str) -> DataFrame:
     return index.withColumn("file", F.concat(F.lit(f"{folder}/records/"), "file"))
 
 
+def index_warc(spark: SparkSession, folder: str) -> DataFrame:
+    """Scan all ``*.warc.gz`` files under a folder once, and return an index for `read_records`.
+
+    Each file is streamed by one task, a record at a time, and no payload leaves that task. Records
+    of every type are listed; those that `write_warc` did not write have null page ids. A digest is
+    the declared one, and is verified only when its record is read. A file that is damaged, or not
+    compressed record by record, fails the job with its name. No files give an empty index.
+    """
+    options = {"pathGlobFilter": "*.warc.gz", "recursiveFileLookup": True}
+    paths = spark.read.load(folder, "binaryFile", **options).select("path")
+    return materialize(paths.mapInArrow(_index_files, from_arrow_schema(_INDEX)), "warc-index")
+
+
 def read_records(
     selected: DataFrame, max_gap_bytes: int = MAX_GAP_BYTES, max_read_bytes: int = MAX_READ_BYTES
 ) -> DataFrame:
@@ -91,13 +107,14 @@ def read_records(
 
 
 def follow_revisits(records: DataFrame, responses: DataFrame, *columns: str) -> DataFrame:
-    """Give each revisit among ``records`` the ``columns`` of its response, such as the payload."""
-    originals = responses.where("record_type = 'response'").groupBy(
-        F.col("page_id").alias("refers_to"), "payload_digest"
-    )
+    """Give each revisit among ``records`` the ``columns`` of a response with its digest.
+
+    They should describe the payload, which all those responses share. Without one they are null.
+    """
+    originals = responses.where("record_type = 'response'").groupBy("payload_digest")
     originals = originals.agg(*(F.first(name).alias(name) for name in columns))
     revisits = records.where("record_type = 'revisit'").drop(*columns)
-    followed = salted_join(revisits, originals, ["refers_to", "payload_digest"], "left")
+    followed = salted_join(revisits, originals, ["payload_digest"], "left")
     return records.where("record_type != 'revisit'").unionByName(followed)
 
 
@@ -162,6 +179,21 @@ def _write_files(
         yield _batch(some, _INDEX)
 
 
+def _index_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for (uri,) in _tuples(batches):
+        name = unquote(uri)
+        system, path = _locate(name)
+        with system.open_input_stream(path, None, buffer_size=MAX_READ_BYTES) as file:
+            entries = (
+                (*parse_record(data, verify=False)[:-1], name, offset, length)
+                for offset, length, data in gzip_members(file)
+            )
+            try:
+                yield from (_batch(some, _INDEX) for some in batched(entries, 10_000))
+            except (KeyError, ValueError, zlib.error) as error:
+                raise ValueError(f"cannot index {name}: {error}") from error
+
+
 def _read_places(
     max_gap: int, max_size: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:

@@ -1,15 +1,24 @@
-"""WARC 1.1 records (ISO 28500), each compressed as a gzip member of its own."""
+"""WARC records (ISO 28500), each compressed as a gzip member of its own.
+
+Version 1.1 is written. Versions 1.0 and 1.1 are read, whichever crawler wrote them.
+"""
 
 import gzip
 import hashlib
 import re
-from typing import NamedTuple
+import zlib
+from base64 import b32decode
+from collections.abc import Iterator
+from typing import BinaryIO, NamedTuple
 from uuid import NAMESPACE_URL, uuid5
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _NO_URL = "about:invalid"
 _END_OF_HEADER = b"\r\n\r\n"
 _UNSAFE_IN_URL = re.compile(r"[\x00-\x20\x7F]")
+# Some servers end the lines of their headers with a bare line feed.
+_BLANK_LINE = re.compile(rb"\n\r?\n")
+_GZIP = 16 + zlib.MAX_WBITS
 
 
 class Record(NamedTuple):
@@ -19,8 +28,8 @@ class Record(NamedTuple):
     url: str | None
     record_type: str
     refers_to: int | None
-    payload_digest: str
-    payload_bytes: int
+    payload_digest: str | None
+    payload_bytes: int | None
     payload: bytes | None
 
 
@@ -50,20 +59,67 @@ def encode_record(record: Record, date: str, level: int = 4) -> bytes:
 
 def decode_record(member: bytes | memoryview) -> Record:
     """The record in one gzip member. Raises if its payload does not have its digest."""
-    fields, rest = _split_header(gzip.decompress(member), "WARC/1.")
-    http, payload = _split_header(rest[: int(fields["content-length"])], "HTTP/")
-    digest = fields["warc-payload-digest"].removeprefix("sha256:")
-    if fields["warc-type"] == "revisit":
-        payload = None
-    elif hashlib.sha256(payload).hexdigest() != digest:
+    return parse_record(gzip.decompress(member))
+
+
+def parse_record(data: bytes, verify: bool = True) -> Record:
+    """One uncompressed record. Its payload is the body of an HTTP message, or else its whole block.
+
+    The digest is the declared one in hexadecimal, or SHA-256 where none is declared. A revisit has
+    the size that its HTTP header states, if any.
+    """
+    if not data.startswith(b"WARC/1."):
+        raise ValueError(f"expected a WARC record, found {data[:40]!r}")
+    fields, rest = _split_header(data)
+    length, kind = int(fields["content-length"]), fields["warc-type"]
+    if len(rest) < length or rest[length:].strip():
+        raise ValueError("a gzip member must hold exactly one whole record")
+    http, payload = {}, rest[:length]
+    if fields.get("content-type", "").startswith("application/http"):
+        http, payload = _split_header(payload)
+    algorithm, digest = _declared_digest(fields.get("warc-payload-digest"))
+    size = len(payload)
+    if kind == "revisit":
+        payload, size = None, _integer(http.get("content-length"))
+    elif digest is None:
+        digest = hashlib.new(algorithm, payload).hexdigest()
+    elif verify and hashlib.new(algorithm, payload).hexdigest() != digest:
         raise ValueError(f"the payload of {fields['warc-record-id']} does not have its digest")
-    page_id, refers_to = (
-        int(fields[name]) if name in fields else None
-        for name in ("warc-page-id", "warc-refers-to-page-id")
-    )
-    url = None if fields["warc-target-uri"] == _NO_URL else fields["warc-target-uri"]
-    size = int(http["content-length"])
-    return Record(page_id, url, fields["warc-type"], refers_to, digest, size, payload)
+    url = fields.get("warc-target-uri", _NO_URL)
+    if data.startswith(b"WARC/1.0"):
+        url = url.removeprefix("<").removesuffix(">")
+    page_id, refers_to = map(fields.get, ("warc-page-id", "warc-refers-to-page-id"))
+    url = None if url == _NO_URL else url
+    return Record(_integer(page_id), url, kind, _integer(refers_to), digest, size, payload)
+
+
+def gzip_members(file: BinaryIO, step: int = 1 << 16) -> Iterator[tuple[int, int, bytes]]:
+    """The offset, length and content of each member. Raises if the file ends within one."""
+    offset, ahead = 0, b""
+    while ahead := ahead or file.read(step):
+        inflater, parts, length = zlib.decompressobj(_GZIP), [], 0
+        while not inflater.eof:
+            if not (ahead := ahead or file.read(step)):
+                raise ValueError(f"the record at byte {offset} is cut off")
+            parts.append(inflater.decompress(ahead))
+            length += len(ahead) - len(inflater.unused_data)
+            ahead = inflater.unused_data
+        yield offset, length, b"".join(parts)
+        offset += length
+
+
+def _declared_digest(labelled: str | None) -> tuple[str, str | None]:
+    """The algorithm and the hexadecimal value of a digest, which crawlers also give in base 32."""
+    if not labelled:
+        return "sha256", None
+    algorithm, _, value = labelled.lower().replace("-", "").partition(":")
+    if len(value.rstrip("=")) != 2 * hashlib.new(algorithm).digest_size:
+        value = b32decode(value + "=" * (-len(value) % 8), casefold=True).hex()
+    return algorithm, value
+
+
+def _integer(value: str | None) -> int | None:
+    return int(value) if value and re.fullmatch("-?[0-9]+", value) else None
 
 
 def _record_id(page_id: int | None, digest: str, date: str) -> str:
@@ -76,10 +132,7 @@ def _header(first_line: str, fields: dict) -> bytes:
     return "\r\n".join([first_line, *lines]).encode() + _END_OF_HEADER
 
 
-def _split_header(data: bytes, protocol: str) -> tuple[dict[str, str], bytes]:
-    header, _, rest = data.partition(_END_OF_HEADER)
-    first_line, *lines = header.decode().split("\r\n")
-    if not first_line.startswith(protocol):
-        raise ValueError(f"expected {protocol}, found {first_line[:40]!r}")
-    pairs = (line.partition(":") for line in lines)
-    return {name.lower(): value.strip(" \t") for name, _, value in pairs}, rest
+def _split_header(data: bytes) -> tuple[dict[str, str], bytes]:
+    header, *rest = _BLANK_LINE.split(data, maxsplit=1)
+    pairs = (line.partition(":") for line in header.decode(errors="replace").split("\n")[1:])
+    return {name.lower(): value.strip(" \t\r") for name, _, value in pairs}, b"".join(rest)

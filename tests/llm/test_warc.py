@@ -3,13 +3,16 @@
 import gzip
 import hashlib
 import re
+from base64 import b32encode
+from io import BytesIO
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
-from barloom.llm.warc import coalesce_places, follow_revisits, read_records, write_warc
-from barloom.llm.warc_format import Record, decode_record, encode_record
+from barloom.llm.warc import coalesce_places, follow_revisits, index_warc, read_records, write_warc
+from barloom.llm.warc_format import Record, decode_record, encode_record, gzip_members, parse_record
 from tests.llm.corpus import assert_rows
 
 SHARED = "é" * 50
@@ -79,5 +82,58 @@ def test_a_url_cannot_add_header_lines_and_a_wrong_payload_is_noticed():
         decode_record(encode_record(record._replace(payload=b"wrong"), "2024-01-01T00:00:00Z"))
 
 
+def test_scanning_the_files_gives_the_index_that_was_written(spark, archive):
+    folder, index = archive
+    assert_rows(index_warc(spark, str(folder)), map(tuple, index.collect()))
+
+
+def crawled(kind, block, *fields):
+    lines = ["WARC/1.0", f"WARC-Type: {kind}", *fields, f"Content-Length: {len(block)}"]
+    return "\r\n".join(lines).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
+
+
+def test_the_archives_of_another_crawler_are_indexed_and_read(spark, tmp_path):
+    body, http = b"\xff\n\n<p>page</p>", "Content-Type: application/http; msgtype=response"
+    sha1, url = hashlib.sha1(body), "WARC-Target-URI: <http://a.test/>"
+    digest = f"WARC-Payload-Digest: sha1:{b32encode(sha1.digest()).decode()}"
+    records = [
+        crawled("warcinfo", b"software: none"),
+        crawled("response", b"HTTP/1.0 200 OK\nServer: caf\xe9\n\n" + body, http, url, digest),
+        crawled("revisit", b"", http, url, digest),
+    ]
+    (tmp_path / "crawl.warc.gz").write_bytes(b"".join(map(gzip.compress, records)))
+    (tmp_path / "empty.warc.gz").touch()
+    read = read_records(index_warc(spark, str(tmp_path)))
+    read = follow_revisits(read, read, "payload")
+    assert_rows(
+        read.select("record_type", "url", "payload_digest", "payload"),
+        [
+            ("warcinfo", None, hashlib.sha256(b"software: none").hexdigest(), b"software: none"),
+            ("response", "http://a.test/", sha1.hexdigest(), body),
+            ("revisit", "http://a.test/", sha1.hexdigest(), body),
+        ],
+    )
+
+
+@pytest.mark.parametrize("step", [1, 7, 23, 1000])
+def test_members_are_found_wherever_the_reads_end(step):
+    one, other = gzip.compress(b"one"), gzip.compress(b"other" * 99)
+    found = list(gzip_members(BytesIO(one + other), step))
+    assert found == [(0, len(one), b"one"), (len(one), len(other), b"other" * 99)]
+
+
+def test_a_damaged_archive_is_named_instead_of_being_read_in_part(spark, tmp_path):
+    record = crawled("resource", b"text")
+    with pytest.raises(ValueError, match="exactly one whole record"):
+        parse_record(record * 2)
+    (tmp_path / "short.warc.gz").write_bytes((gzip.compress(record) * 2)[:-3])
+    with pytest.raises(PythonException, match="short.warc.gz: the record at byte .* is cut off"):
+        index_warc(spark, str(tmp_path))
+
+
+def test_no_files_give_an_empty_index(spark, tmp_path):
+    assert index_warc(spark, str(tmp_path)).isEmpty()
+
+
 def test_no_pages_give_an_empty_archive(spark, tmp_path):
     assert read_records(write_warc(pages(spark, []), str(tmp_path))).isEmpty()
