@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from barloom.schemas import BAR_HISTORY, DAMAGED_LINE, HISTORY_FILES, QUOTE_PAYLOADS, TEXT
+from barloom.sources.splits import dealt_out
 
 # Text formats would otherwise cut times to milliseconds and confuse empty text with null.
 _MICROSECONDS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
@@ -70,7 +71,8 @@ class Landing:
         """All rows landed so far, or those of some of the `files`."""
         paths = self.path if files is None else [_GLOB.sub(r"\\\g<0>", path) for path in files]
         reader = spark.read.options(**self._read_options())
-        return self._blanked(reader.load(paths, self.file_format, self._read_schema()))
+        rows = reader.load(paths, self.file_format, self._read_schema())
+        return dealt_out(rows) if self.file_format == "parquet" else self._blanked(rows)
 
     def stream(self, spark: SparkSession, max_bytes_per_batch: int | None = None) -> DataFrame:
         """The rows as a stream, the oldest files first. No file is skipped for its age."""

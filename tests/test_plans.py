@@ -10,6 +10,7 @@ from barloom.operators.market import top_movers
 from barloom.operators.quote_feed import check_quotes
 from barloom.operators.selection import only_tickers_of
 from barloom.plans.catalog import publish_views
+from barloom.sources.splits import dealt_out
 from tests.builders import bar, bars
 from tests.compare import physical_plan
 
@@ -109,6 +110,18 @@ def test_a_reply_is_parsed_once(sample):
     assert physical_plan(check_quotes(sample.quote_payloads()).valid).count("aggregate(") == 1
 
 
+def test_one_costly_file_is_dealt_out_and_still_filtered_in_the_scan(spark, tmp_path):
+    if spark.sparkContext.defaultParallelism < 3:
+        pytest.skip("too few cores to deal anything out")
+    folder = str(tmp_path / "replies 100%")
+    spark.range(1_000, numPartitions=1).write.parquet(folder)
+    rows = spark.read.parquet(folder)
+    assert dealt_out(rows) is rows
+    spread = dealt_out(rows, bytes_per_task=100).where("id >= 10")
+    assert shuffles(spread) == 1 and "GreaterThanOrEqual(id,10)" in physical_plan(spread)
+    assert sorted(row.id for row in spread.collect()) == list(range(10, 1_000))
+
+
 def test_only_listed_tickers_reach_the_windows_of_a_correlation(sample):
     plan = physical_plan(correlations.watchlist_correlations(sample.silver(), sample.watchlists()))
     assert "LeftSemi" in plan.rpartition("Window [")[2].partition("Exchange hashpartitioning")[2]
