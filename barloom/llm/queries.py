@@ -18,20 +18,13 @@ from barloom.llm import (
     toxicity,
     warc,
 )
-from barloom.sources import files
 from barloom.sources.scratch import materialize, scratch_folder
-
-# Bytes of Parquet that are too much work for one task, yet may well be a single row group.
-_WORTH_DEALING_OUT = range(4 << 20, 128 << 20)
+from barloom.sources.splits import dealt_out
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One table of a corpus folder. A few small files are dealt out, or cores would stay idle."""
-    path, cores = f"{folder}/{name}.parquet", spark.sparkContext.defaultParallelism
-    table = spark.read.parquet(path)
-    if len(table.inputFiles()) >= cores or files.size(spark, path) not in _WORTH_DEALING_OUT:
-        return table
-    return table.repartition(cores)
+    return dealt_out(spark.read.parquet(f"{folder}/{name}.parquet"))
 
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
