@@ -2,7 +2,7 @@
 
 The label model is that of Dawid and Skene (1979). Given whether a document is good, the rules vote
 independently, each with its own chances of approving, abstaining and objecting. Everything here is
-DataFrame and SQL functions; no text is shuffled.
+DataFrame and SQL functions, and scoring shuffles no text.
 """
 
 import math
@@ -14,6 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barloom.llm.rows import ROW_KEY, row_key
 from barloom.sources.scratch import cached, materialize
 
 MIN_WORDS = 50
@@ -101,6 +102,19 @@ def score_quality(
     return scored.withColumn("kept", ~F.col("base_failed") & (F.col("p_good") >= threshold))
 
 
+def drop_low_quality(
+    docs: DataFrame, rules: Sequence[Rule] = RULES, threshold: float = 0.5
+) -> DataFrame:
+    """The rows that `score_quality` keeps, with all their columns.
+
+    Rows that share an id, or have none, are told apart by their text. Repeats of a kept row stay.
+    """
+    keyed = docs.select(F.struct(*row_key()).alias("doc_id"), "text")
+    rejected = score_quality(keyed, rules, threshold).where("NOT kept").select("doc_id.*")
+    rows = docs.select(*row_key(), F.struct("*").alias("row"))
+    return rows.join(rejected.distinct(), ROW_KEY, "left_anti").select("row.*")
+
+
 def votes(rules: Sequence[Rule]) -> Column:
     """Each rule's vote on a row of signals: -1 to object, 1 to approve, or 0."""
     cases = (

@@ -6,7 +6,7 @@ from random import Random
 import numpy as np
 import pyarrow as pa
 
-from barloom.llm.quality import fit_label_model, score_quality, text_signals
+from barloom.llm.quality import drop_low_quality, fit_label_model, score_quality, text_signals
 from tests.compare import physical_plan
 from tests.llm.corpus import ODD_DOCS, assert_rows, documents, prose, words_of
 
@@ -70,3 +70,12 @@ def test_junk_goes_while_one_objection_is_outvoted(spark):
 
 def test_no_documents_give_no_verdicts(spark):
     assert score_quality(documents(spark, [])).isEmpty()
+
+
+def test_filtering_keeps_whole_rows_and_tells_texts_under_one_id_apart(spark):
+    good = f"the of and to {prose(Random(3), 200)}"
+    kept = [(1, good), (1, good), (None, good)]
+    table = documents(spark, [*kept, (1, "buy now " * 100), *ODD_DOCS], ["kept", "votes"])
+    filtered = drop_low_quality(table)
+    assert filtered.dtypes == table.dtypes
+    assert_rows(filtered.select("doc_id", "text", "kept"), [(*row, "mine") for row in kept])
