@@ -40,6 +40,7 @@ def salted_join(
     rows_per_task: int = ROWS_PER_TASK,
     counts: DataFrame | None = None,
     by_hash: bool = False,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Join ``facts`` to a ``lookup`` with one row per key, spreading heavy keys over many tasks.
 
@@ -47,6 +48,7 @@ def salted_join(
     from, which separates even identical rows and gives the same salt when a task is retried.
     ``counts`` may give each key's ``count`` of facts, which saves a pass over them. With
     ``by_hash``, each task builds a hash table of its part of the lookup instead of sorting.
+    ``tasks`` fixes the number of tasks, and keeps heavy keys spread even if a side is broadcast.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat the copied lookup rows")
@@ -57,6 +59,8 @@ def salted_join(
     right = lookup.join(heavy, list(keys), "left").withColumn(
         "_salt", F.explode(F.sequence(F.lit(0), parts - 1))
     )
+    if tasks:
+        left, right = (side.repartition(tasks, *keys, "_salt") for side in (left, right))
     right = right.hint("shuffle_hash") if by_hash else right
     return left.drop("_parts").join(right.drop("_parts"), [*keys, "_salt"], how).drop("_salt")
 
@@ -66,6 +70,17 @@ def with_merger(rows: DataFrame, mergers: int = 256) -> DataFrame:
     return rows.withColumn("merger", F.spark_partition_id() % mergers)
 
 
+def split_into_parts(
+    members: DataFrame, group: Sequence[str], member: str, part_size: int
+) -> DataFrame:
+    """Hash each member to a ``part`` of about ``part_size``, one of its group's ``_parts``."""
+    return (
+        members.join(heavy_keys(members, group, part_size), list(group), "left")
+        .withColumn("_parts", F.coalesce("_parts", F.lit(1)))
+        .withColumn("part", F.pmod(F.xxhash64(member), "_parts").cast("int"))
+    )
+
+
 def split_into_tiles(
     members: DataFrame, group: Sequence[str], member: str, part_size: int
 ) -> DataFrame:
@@ -75,11 +90,9 @@ def split_into_tiles(
     to the tile that its ``part`` forms with every part. Two members belong to the tile whose
     ``low_part`` and ``high_part`` are their two parts. A small group is a single tile.
     """
-    parts = F.coalesce("_parts", F.lit(1))
     return (
-        members.join(heavy_keys(members, group, part_size), list(group), "left")
-        .withColumn("part", F.pmod(F.xxhash64(member), parts).cast("int"))
-        .withColumn("_other", F.explode(F.sequence(F.lit(0), parts - 1)))
+        split_into_parts(members, group, member, part_size)
+        .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)))
         .withColumns(
             {"low_part": F.least("part", "_other"), "high_part": F.greatest("part", "_other")}
         )

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from barloom.functions import indicators
 from barloom.functions.ranking import with_positions
-from barloom.functions.skew import ROWS_PER_TASK, salted_join
+from barloom.functions.series import collect_series
+from barloom.functions.skew import ROWS_PER_TASK, salted_join, split_into_parts
 from barloom.functions.windows import with_indicators
 from barloom.operators.features import GOLD_INPUTS, by_ticker, daily_returns
 from barloom.operators.selection import keep_tickers
@@ -72,22 +73,29 @@ def _rebalancing_calendar(silver: DataFrame) -> DataFrame:
 
 
 def watchlist_value_at_risk(
-    silver: DataFrame, watchlists: DataFrame, frame_days: int = 250, min_days: int = 20
+    silver: DataFrame,
+    watchlists: DataFrame,
+    frame_days: int = 250,
+    min_days: int = 20,
+    part_size: int = 1000,
+    rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
     """Per list and day, the loss that its own past exceeded one day in twenty, and their mean.
 
     A list is an equally weighted portfolio. The frame ends on the day before, so ``breached``
     compares each return with what could have been known in advance.
+
+    A bar counts once for every list that holds its ticker. The number of tasks follows that total,
+    so more lists or bars mean more tasks rather than larger ones.
     """
-    returns = daily_returns(keep_tickers(silver, watchlists))
-    series = returns.groupBy("ticker").agg(F.collect_list(F.struct("dt", "ret")).alias("days"))
+    bars = keep_tickers(silver, watchlists)
     entries = watchlists.select("list_id", "ticker").distinct()
+    cores = silver.sparkSession.sparkContext.defaultParallelism
+    tasks = max(_held_bars(bars, entries) // rows_per_task + 1, cores)
+    series = collect_series(daily_returns(bars.repartition(tasks, "ticker")), "ret")
     past = Window.partitionBy("list_id").orderBy("dt").rowsBetween(-frame_days, -1)
     return (
-        salted_join(entries, series, ["ticker"], rows_per_task=_SERIES_PER_TASK)
-        .select("list_id", F.inline("days"))
-        .groupBy("list_id", "dt")
-        .agg(F.count("*").cast("int").alias("member_count"), F.avg("ret").alias("ret"))
+        _list_returns(entries, series, part_size, tasks)
         .withColumn("frame", F.collect_list("ret").over(past))
         .withColumn("frame_days", F.size("frame"))
         .where(F.col("frame_days") >= min_days)
@@ -97,3 +105,32 @@ def watchlist_value_at_risk(
         .withColumn("breached", F.expr("ret + var_95 < -1e-9"))
         .drop("frame", "worst")
     )
+
+
+def _held_bars(bars: DataFrame, entries: DataFrame) -> int:
+    """The number of bars, each counted once for every list that holds its ticker."""
+    holders = entries.groupBy("ticker").agg(F.count("*").alias("lists"))
+    held = bars.groupBy("ticker").count().join(holders, "ticker")
+    return held.agg(F.sum(F.col("count") * F.col("lists"))).first()[0] or 0
+
+
+def _list_returns(entries: DataFrame, series: DataFrame, part_size: int, tasks: int) -> DataFrame:
+    """Each list's daily ``member_count`` and mean return ``ret``, partitioned by list.
+
+    A list's series meet in one task before they are unpacked, so a task keeps sums only for the
+    days of its own few lists. A long list is summed in parts of about ``part_size`` tickers.
+    """
+    parts = split_into_parts(entries, ["list_id"], "ticker", part_size).drop("_parts")
+    # The join salts by partition, so the entries of a popular ticker must lie in many.
+    parts = parts.repartition(tasks, "list_id", "part")
+    count = F.sum("count")
+    return (
+        salted_join(parts, series, ["ticker"], rows_per_task=_SERIES_PER_TASK, tasks=tasks)
+        .repartition(tasks, "list_id", "part")
+        .select("list_id", "part", F.inline(F.arrays_zip("dt", "ret")))
+        .groupBy("list_id", "part", "dt")
+        .agg(F.count("*").alias("count"), F.sum("ret").alias("total"))
+        .repartition(tasks, "list_id")
+        .groupBy("list_id", "dt")
+        .agg(count.cast("int").alias("member_count"), (F.sum("total") / count).alias("ret"))
+    )

@@ -14,6 +14,7 @@ from barloom.functions.skew import broadcast_if_small, salted_join
 from barloom.operators import market
 from barloom.operators.clean_quotes import judge_quotes
 from barloom.operators.correlations import watchlist_correlations
+from barloom.operators.portfolios import watchlist_value_at_risk
 from barloom.operators.quote_log import rolling_quote_features
 from barloom.operators.selection import keep_tickers
 from tests.builders import bars, series
@@ -42,6 +43,26 @@ def largest_share(rows) -> float:
     return tasks.value_counts(normalize=True).max()
 
 
+def most_groups(rows) -> int:
+    """The most groups that the tasks of one hash aggregation keep in memory between them."""
+    rows.collect()
+    most, nodes = 0, [rows._jdf.queryExecution().executedPlan().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName() == "HashAggregate":
+            most = max(most, node.metrics().apply("numOutputRows").value())
+        if node.nodeName().endswith("QueryStage"):
+            nodes.append(node.plan())
+        nodes.extend(node.children().apply(index) for index in range(node.children().size()))
+    return most
+
+
+def swinging_bars(spark, tickers: int, days: int):
+    """Bars of tickers named by number, each with closes of its own and one of three first days."""
+    closes = ([50 + (n + 3) * day % 41 for day in range(n % 3, days)] for n in range(tickers))
+    return bars(spark, *chain(*(series(str(n), own, start=n % 3) for n, own in enumerate(closes))))
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one(awkward, how):
     facts = awkward.quote_payloads()
@@ -57,6 +78,14 @@ def test_a_salted_join_spreads_even_identical_rows(spark, as_on_a_cluster):
     assert largest_share(salted_join(facts, lookup, ["key"], rows_per_task=500)) < 0.12
 
 
+def test_a_salted_join_of_fixed_tasks_stays_spread_where_sides_may_be_broadcast(spark):
+    facts = spark.range(30_000, numPartitions=30).selectExpr("IF(id % 2 = 0, 0, id) AS key")
+    lookup = spark.range(30_000).selectExpr("id AS key", "string(id) AS value")
+    salted = salted_join(facts, lookup, ["key"], rows_per_task=500, tasks=32)
+    assert largest_share(salted) < 0.12
+    assert_same_rows(salted, facts.join(lookup, "key"))
+
+
 @pytest.mark.parametrize("count", [5, 6])
 def test_rows_are_kept_whole_and_broadcast_only_if_few(spark, as_on_a_cluster, count):
     joined = spark.range(100).join(broadcast_if_small(spark.range(count), max_rows=5), "id")
@@ -149,6 +178,28 @@ def test_a_long_watchlist_is_correlated_alike_in_tiles(sample):
     assert_same_rows(tiled, watchlist_correlations(silver, lists))
 
 
+def test_value_at_risk_keeps_one_sum_per_list_and_day(spark, as_on_a_cluster):
+    lists = spark.range(30 * 20).selectExpr("id DIV 20 AS list_id", "string(id % 20) AS ticker")
+    risk = watchlist_value_at_risk(swinging_bars(spark, tickers=20, days=41), lists)
+    assert most_groups(risk) == 30 * 40
+
+
+def test_more_watchlists_make_more_tasks_rather_than_larger_ones(spark):
+    lists = spark.range(4 * 600).selectExpr("id DIV 4 AS list_id", "string(id % 4) AS ticker")
+    silver = swinging_bars(spark, tickers=4, days=30)
+    spread = watchlist_value_at_risk(silver, lists, rows_per_task=2000)
+    assert largest_share(spread) < 0.06
+    assert_same_rows(spread, watchlist_value_at_risk(silver, lists))
+
+
+def test_a_long_watchlist_has_the_same_risk_in_parts(spark):
+    entries = [(1, str(n)) for n in range(20)] + [(1, "0"), (1, None), (1, "none"), (2, "5")]
+    lists = spark.createDataFrame(entries, "list_id long, ticker string")
+    silver = swinging_bars(spark, tickers=20, days=41)
+    in_parts = watchlist_value_at_risk(silver, lists, part_size=3)
+    assert_same_rows(in_parts, watchlist_value_at_risk(silver, lists))
+
+
 def test_a_busy_day_is_judged_alike_in_chunks(awkward):
     assert_same_rows(judge_quotes(awkward.quotes(), chunk_size=30), judge_quotes(awkward.quotes()))
 
