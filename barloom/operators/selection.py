market_run_scheduled: stop reading the same rows again

Symptom: Each run parsed its JSON files twice, scanned every stored bar to find six new ones, and sized the ticker list once per feed, even with nothing to load.
Evidence: On 0.13 GB, the JSON scans read 6.8 million rows for 3.4 million landed, because damaged lines came from a second scan, and the four samples read 8.6 million bars.
Fix: Keep damaged lines in the scan that selects the tickers, look for the newest bars from the last period backwards, and size the list once, only when there are new files.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1684 -> 1487 s, shuffle 1.03 -> 1.02 GB, spill 0.00 -> 0.00 GB, read 18.99 -> 12.80 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 243 -> 243 MB; at 6 GB of input CPU 6874 -> 6239 s, shuffle 6.21 -> 6.16 GB, spill 1.99 -> 2.00 GB, read 109.90 -> 74.48 GB, longest task 49 -> 45 s, peak JVM execution memory of a task 822 -> 822 MB; with hot keys, at 1 GB of input CPU 1603 -> 1474 s, shuffle 0.99 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 19.15 -> 12.98 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 243 -> 243 MB.

@@ -1,6 +1,7 @@
 """Narrow rows down to a list of tickers and a range of dates."""
 
 from collections.abc import Collection
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,25 +30,55 @@ def _symbols(tickers: Collection[str]) -> list[str]:
     return list(tickers)
 
 
+@dataclass(frozen=True)
+class MeasuredTickers:
+    """A `ticker_table` with the ``size`` in bytes that it would take to broadcast."""
+
+    rows: DataFrame
+    size: int
+
+
+def measured(tickers: Tickers | MeasuredTickers) -> Collection[str] | MeasuredTickers:
+    """Measure a table of tickers now, so that several selections need not each do so."""
+    if not isinstance(tickers, DataFrame):
+        return tickers
+    listed = ticker_table(tickers.sparkSession, tickers)
+    size = listed.agg(F.sum(F.octet_length("ticker") + _ROW_OVERHEAD_BYTES)).first()[0] or 0
+    return MeasuredTickers(listed, size)
+
+
 def keep_tickers(
-    rows: DataFrame, tickers: Tickers, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
+    rows: DataFrame,
+    tickers: Tickers | MeasuredTickers,
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
+    also: Column | None = None,
 ) -> DataFrame:
-    """The rows whose ticker is listed, compared exactly.
+    """The rows whose ticker is listed, compared exactly, and any others for which ``also`` holds.
 
     A Python collection becomes a filter that reaches the scan. A table is measured first: it is
     broadcast if it is small, and joined with heavy tickers salted if it is not.
     """
-    if not isinstance(tickers, DataFrame):
-        return rows.where(F.col("ticker").isin(_symbols(tickers)))
-    listed = ticker_table(rows.sparkSession, tickers)
-    size = listed.agg(F.sum(F.octet_length("ticker") + _ROW_OVERHEAD_BYTES)).first()[0] or 0
-    if size <= max_broadcast_bytes:
-        kept = rows.join(F.broadcast(listed), "ticker", "left_semi")
+    listed = measured(tickers)
+    if not isinstance(listed, MeasuredTickers):
+        return rows.where(_either(F.col("ticker").isin(_symbols(listed)), also))
+    if listed.size > max_broadcast_bytes:
+        kept = salted_join(rows, listed.rows, ["ticker"], "left_semi")
+        if also is not None:
+            # An outer join would save this scan, but send all rows without a ticker to one task.
+            kept = kept.where(~also.eqNullSafe(True)).unionByName(rows.where(also))
+    elif also is None:
+        kept = rows.join(F.broadcast(listed.rows), "ticker", "left_semi")
     else:
-        kept = salted_join(rows, listed, ["ticker"], "left_semi")
+        symbols = F.broadcast(listed.rows.toDF("_listed"))
+        matched = rows.join(symbols, F.col("ticker") == F.col("_listed"), "left")
+        kept = matched.where(F.col("_listed").isNotNull() | also)
     return kept.select(*rows.columns)
 
 
+def _either(wanted: Column, also: Column | None) -> Column:
+    return wanted if also is None else wanted | also
+
+
 def only_tickers_of(bars: DataFrame, batch: DataFrame) -> DataFrame:
     """The bars of the tickers in ``batch``. The calendar bounds each ticker, so no key is heavy.
 
@@ -74,6 +105,16 @@ def in_range(day: Column, start: date, end: date) -> Column:
     return (day >= F.lit(start)) & (day < F.lit(end))
 
 
-def select_history(history: DataFrame, tickers: Tickers, start: date, end: date) -> DataFrame:
-    """The landed bars of the listed tickers from ``start`` up to but excluding ``end``."""
-    return keep_tickers(history.where(in_range(F.col("bar_ts").cast("date"), start, end)), tickers)
+def select_history(
+    history: DataFrame,
+    tickers: Tickers | MeasuredTickers,
+    start: date,
+    end: date,
+    also: Column | None = None,
+) -> DataFrame:
+    """The landed bars of the listed tickers from ``start`` up to but excluding ``end``.
+
+    Rows for which ``also`` holds are kept whatever their ticker and date.
+    """
+    dated = history.where(_either(in_range(F.col("bar_ts").cast("date"), start, end), also))
+    return keep_tickers(dated, tickers, also=also)

@@ -1,6 +1,6 @@
 """The scheduled runs: load both feeds for a list of tickers, then publish the features."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
@@ -13,13 +13,20 @@ from pyspark.sql import functions as F
 from barloom.concurrency import run_together
 from barloom.operators.bar_feed import check_bars
 from barloom.operators.contracts import Checked
+from barloom.operators.features import silver_bars
 from barloom.operators.quote_feed import QUOTE_SOURCE, check_quotes
 from barloom.operators.screens import SAMPLE_COLUMNS, SAMPLE_SIZE, newest
-from barloom.operators.selection import Tickers, keep_tickers, select_history, ticker_table
+from barloom.operators.selection import (
+    Tickers,
+    keep_tickers,
+    measured,
+    select_history,
+    ticker_table,
+)
 from barloom.plans.catalog import publish_views
 from barloom.plans.loads import Load, LoadSummary, Progress, load_bars, load_quotes
 from barloom.plans.refresh import refresh_features
-from barloom.schemas import DAMAGED_LINE
+from barloom.schemas import BAR_KEY, DAMAGED_LINE
 from barloom.sources.landing import Landing
 from barloom.sources.scratch import cached, materialize
 from barloom.sources.warehouse import Warehouse
@@ -63,15 +70,17 @@ def _loaded_feeds(
     warehouse: Warehouse, request: RunRequest, progress: Progress | None
 ) -> Iterator[_Loaded]:
     """Load both feeds, and keep their checked rows cached for the block, which ends the run."""
-    spark, tickers = warehouse.spark, request.tickers
+    spark = warehouse.spark
     landings = {"quotes": request.quotes, "bars": request.history}
     new = {
         feed: _new_files(warehouse, feed, landing) if request.new_files_only else None
         for feed, landing in landings.items()
     }
+    idle = request.new_files_only and not any(new.values())
+    tickers = [] if idle else measured(request.tickers)
     payloads, history = (landing.read(spark, new[feed]) for feed, landing in landings.items())
-    payloads = _with_damaged(keep_tickers(payloads, tickers), payloads)
-    history = _with_damaged(select_history(history, tickers, request.start, request.end), history)
+    payloads = _with_damaged(keep_tickers, payloads, tickers)
+    history = _with_damaged(select_history, history, tickers, request.start, request.end)
     quotes, bars = check_quotes(payloads, request.source), check_bars(history)
     with cached(quotes.rows), cached(bars.rows):
         if request.strict:
@@ -96,11 +105,10 @@ def _new_files(warehouse: Warehouse, feed: str, landing: Landing) -> list[str]:
     return sorted(row.path for row in new.collect())
 
 
-def _with_damaged(selected: DataFrame, landed: DataFrame) -> DataFrame:
+def _with_damaged(select: Callable[..., DataFrame], landed: DataFrame, *criteria) -> DataFrame:
     """A damaged line names no ticker to be selected by, but must still reach the quarantine."""
-    if DAMAGED_LINE not in landed.columns:
-        return selected
-    return selected.unionByName(landed.where(F.col(DAMAGED_LINE).isNotNull()))
+    damaged = F.col(DAMAGED_LINE).isNotNull() if DAMAGED_LINE in landed.columns else None
+    return select(landed, *criteria, also=damaged)
 
 
 def run_ingest(
@@ -151,6 +159,15 @@ def newest_from_view(warehouse: Warehouse, n: int) -> DataFrame:
     Their tickers, ``n`` at most, are looked up first, because a filter on ticker passes through the
     view's windows and prunes buckets, which a limit cannot.
     """
-    spark = warehouse.spark
-    tickers = {row.ticker for row in newest(spark.table(warehouse.silver_view), n).collect()}
-    return newest(keep_tickers(spark.table(warehouse.gold_view), tickers), n)
+    tickers = _newest_tickers(warehouse, n)
+    return newest(keep_tickers(warehouse.spark.table(warehouse.gold_view), tickers), n)
+
+
+def _newest_tickers(warehouse: Warehouse, n: int) -> set[str]:
+    """The tickers of the ``n`` newest usable bars. Older periods are opened only if needed."""
+    periods, step, found = sorted(warehouse.bar_table.folders(), reverse=True), 1, []
+    while periods and len(found) < n:
+        keys = silver_bars(warehouse.bars(periods[:step])).select(*BAR_KEY)
+        found += newest(keys, n - len(found)).collect()
+        periods, step = periods[step:], 2 * step
+    return {row.ticker for row in found}

@@ -9,11 +9,12 @@ import pytest
 from barloom.functions.periods import periods_in
 from barloom.operators.bar_feed import check_bars
 from barloom.operators.features import gold_features, silver_bars
-from barloom.operators.screens import signals
+from barloom.operators.screens import newest, signals
 from barloom.plans.catalog import publish_views
 from barloom.plans.corrections import rebuild_histories, upsert_latest_bars
 from barloom.plans.loads import load_bars
 from barloom.plans.refresh import refresh_features, refresh_signals, signal_table, store_features
+from barloom.plans.runs import newest_from_view
 from barloom.schemas import DAY, INT, record
 from barloom.sources import bar_table, files
 from barloom.sources.keyed_table import KeyedTable
@@ -71,6 +72,21 @@ def test_a_new_day_and_an_old_backfill_open_only_the_periods_near_them(spark, wa
     assert_features_are_current(warehouse)
 
 
+def test_the_newest_tickers_are_looked_up_in_the_newest_periods(spark, warehouse):
+    publish_views(warehouse)
+    assert newest_from_view(warehouse, 6).isEmpty()
+    stray = bars(spark, bar("UNUSABLE", 9000, 0), bar("Z", 5000, 1), bar("Z", 4000, 2))
+    warehouse.take_over(bars=market(spark, 9, 900).unionByName(stray))
+    folders = [folder for _, folder in sorted(warehouse.bar_table.folders().items())]
+
+    with unreadable(*folders[:3]):
+        sample = newest_from_view(warehouse, 6)
+    assert [row.ticker for row in sample.collect()] == ["Z", "Z", "0", "1", "2", "3"]
+    gold = spark.table(warehouse.gold_view)
+    assert_same_rows(sample, newest(gold, 6))
+    assert_same_rows(newest_from_view(warehouse, 10_000), gold)
+
+
 def test_halted_tickers_reach_as_far_as_their_frames_do(spark, warehouse, tmp_path):
     closes = [10 + n % 7 + n // 5 for n in range(150)]
     warehouse.append_bars(bars(spark, *series("OLD", closes, start=-5000), *series("LATE", closes)))

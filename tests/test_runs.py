@@ -1,13 +1,17 @@
 """Whole runs, the views and the export."""
 
 from dataclasses import replace
+from unittest.mock import Mock
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from barloom.operators.contracts import ContractViolation
 from barloom.operators.features import gold_features, silver_bars
+from barloom.operators.selection import MAX_BROADCAST_BYTES, keep_tickers
+from barloom.plans import runs
 from barloom.plans.catalog import publish_clean_quotes, publish_views
 from barloom.plans.export import export_features, read_export
 from barloom.plans.refresh import store_features
@@ -16,7 +20,7 @@ from barloom.queries.runs import bronze_compact
 from barloom.queries.runs_sql import BRONZE_TOTALS
 from barloom.sources.landing import Landing
 from tests.builders import bars, day, history, landed, quote, quotes, replies, reply, series, tuples
-from tests.compare import assert_same_rows, run_sql
+from tests.compare import assert_same_rows, physical_plan, run_sql
 
 TICKERS = list("ABCDEFGH")
 
@@ -83,6 +87,52 @@ def test_a_scheduled_run_takes_each_file_and_damaged_line_once(spark, warehouse,
     assert damaged == [('{"ticker":"A","payl', "line")]
 
 
+def ticker_list(spark, *tickers):
+    return spark.createDataFrame(pa.table({"ticker": tickers}))
+
+
+def test_one_scan_of_a_text_feed_gives_both_the_listed_rows_and_the_damaged_lines(
+    spark, warehouse, tmp_path, monkeypatch
+):
+    polls = Landing.quotes(f"{tmp_path}/quotes")
+    downloads = Landing.history(f"{tmp_path}/bars", "json")
+    polls.land(replies(spark, *(reply(ticker, '{"c":2}') for ticker in ["A", "A", "B", "", None])))
+    keys = [("A", 0), ("A", 0), ("A", 9), ("B", 0), (None, 0)]
+    downloads.land(history(spark, *(landed(seq, *key, 1.0) for seq, key in enumerate(keys))))
+    for feed in ("quotes", "bars"):
+        # These broken lines are made up for the test.
+        (tmp_path / feed / "cut.json").write_text('{"ticker":"A","bar\n' * 2)
+    checks = {name: Mock(wraps=getattr(runs, name)) for name in ("check_quotes", "check_bars")}
+    for name, check in checks.items():
+        monkeypatch.setattr(runs, name, check)
+
+    tickers = ticker_list(spark, "A", "A", "", None)
+    run_market(warehouse, RunRequest(tickers, day(0), day(9), polls, downloads))
+    assert tuples(warehouse.quotes(), "ticker") == [("",), ("A",), ("A",)]
+    assert tuples(warehouse.bars(), "ticker", "dt") == [("A", day(0))]
+    for feed in ("quotes", "bars"):
+        assert tuples(warehouse.quarantined(feed), "reasons") == [("line",)] * 2
+    for check in checks.values():
+        assert physical_plan(check.call_args.args[0]).count("FileScan json") == 1
+
+
+@pytest.mark.parametrize("limit", [None, MAX_BROADCAST_BYTES, 0])
+def test_a_row_that_is_both_listed_and_asked_for_is_kept_once(spark, limit):
+    kept = [("A", "yes"), ("A", "no"), ("A", None), ("A", None), ("B", "yes"), (None, "yes")]
+    others = [("B", "no"), ("B", None), (None, None)]
+    rows = replies(spark, *(reply(*row) for row in kept + others))
+    tickers = ["A"] if limit is None else ticker_list(spark, "A", "A", None)
+    selected = keep_tickers(rows, tickers, limit, also=F.col("payload") == "yes")
+    assert_same_rows(selected, replies(spark, *(reply(*row) for row in kept)))
+
+
+def test_a_run_without_new_files_does_not_read_the_ticker_list(spark, warehouse, run_request):
+    request = replace(run_request, new_files_only=True)
+    sample = run_market(warehouse, request).collect()
+    unreadable = ticker_list(spark, "A").where(F.raise_error("read").isNull())
+    assert run_market(warehouse, replace(request, tickers=unreadable)).collect() == sample
+
+
 def test_a_strict_run_checks_the_bars_before_it_writes_the_quotes(warehouse, run_request):
     with pytest.raises(ContractViolation):
         run_market(warehouse, replace(run_request, strict=True))
