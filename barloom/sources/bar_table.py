@@ -79,8 +79,7 @@ class BarTable:
     def read(self, periods: Collection[int] | None = None) -> DataFrame:
         """The bars as they are now, or those of some periods without opening the others."""
         self._follow()
-        bars = self.spark.table(self.name)
-        return (bars if periods is None else bars.where(is_one_of(periods))).drop("period")
+        return self._scan(periods)
 
     def read_files(self) -> DataFrame:
         """The bars in today's files. Unlike `read`, this needs no catalog and uses no buckets."""
@@ -92,8 +91,14 @@ class BarTable:
         changes = {note["number"]: note["change"] for note in notes}
         if any(change["kind"] == "replace" for change in changes.values()):
             return None
+        # The note that names an append's files supersedes the one that announced it.
+        changes = {n: x for n, x in changes.items() if "files" not in changes.get(n + 1, {})}
         appends = [change for change in changes.values() if change["kind"] == "append"]
         keys = self.read({period for change in appends for period in change["periods"]})
+        # Spark skips no file by its stamps. Names do, unless an append stopped or bars moved.
+        if all("files" in change for change in changes.values()):
+            names = [name for change in appends for name in change["files"]]
+            keys = keys.where(F.col("_metadata.file_name").isin(names))
         if None not in (stamps := {change["stamp"] for change in appends}):
             loads = [F.lit(stamp).cast("timestamp_ntz") for stamp in sorted(stamps)]
             keys = keys.where(F.col("loaded_at").isin(loads))
@@ -108,12 +113,15 @@ class BarTable:
     ) -> None:
         """Append stamped bars whose keys the caller knows to be unique and not yet stored.
 
-        A caller that knows their ``periods`` saves a pass over them. If they share one ``stamp``,
-        derived tables redo only these bars, and otherwise all bars of their periods.
+        A caller that knows their ``periods`` saves a pass over them. Derived tables find the bars
+        by their files, or else by the ``stamp`` that they share, or else redo their whole periods.
         """
         periods = periods_in(bars) if periods is None else sorted(periods)
+        self._follow()
+        earlier = self._file_names(periods)
         with self._noted({"kind": "append", "periods": periods, "stamp": stamp}) as note:
             _insert(bars, self.name, note["buckets"])
+            note["change"]["files"] = sorted(self._file_names(periods) - earlier)
         self._declared = self._note()
 
     def settle(self) -> None:
@@ -121,8 +129,8 @@ class BarTable:
         note = self._note()
         folder = self._rows_folder(note["base"])
         if files.is_unsettled(self.spark, folder):
-            known = note["change"]["kind"] == "append"
-            with self._noted(note["change"] if known else {"kind": "replace"}):
+            change = {key: value for key, value in note["change"].items() if key != "files"}
+            with self._noted(change if change["kind"] == "append" else {"kind": "replace"}):
                 files.settle(self.spark, folder)
 
     def revise(self, new: DataFrame, dropped: DataFrame | None = None) -> None:
@@ -179,6 +187,15 @@ class BarTable:
         homes.update(note["moved"])
         return {period: f"{self._rows_folder(n)}/period={period}" for period, n in homes.items()}
 
+    def _scan(self, periods: Collection[int] | None) -> DataFrame:
+        bars = self.spark.table(self.name)
+        return (bars if periods is None else bars.where(is_one_of(periods))).drop("period")
+
+    def _file_names(self, periods: Collection[int]) -> set[str]:
+        """Listed afresh, since a stream writes through a session of its own."""
+        self.spark.catalog.refreshTable(self.name)
+        return {path.rpartition("/")[2] for path in self._scan(periods).inputFiles()}
+
     def _revised_keys(self, *numbers: int) -> DataFrame:
         folders = (f"{self.commits.folder(number)}/keys" for number in numbers)
         return self.spark.read.schema("ticker string, dt date").parquet(*folders)

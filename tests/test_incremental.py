@@ -44,10 +44,14 @@ def total_size(paths):
     return sum(path.stat().st_size for path in paths)
 
 
-@contextmanager
 def unreadable(*folders):
+    return unreadable_files(parquet_files(*folders))
+
+
+@contextmanager
+def unreadable_files(paths):
     """Spoil the test's own files for a while, so that any job which opens them fails."""
-    contents = {file: file.read_bytes() for file in parquet_files(*folders)}
+    contents = {file: file.read_bytes() for file in paths}
     assert contents
     for file, data in contents.items():
         file.write_bytes(bytes(len(data)))
@@ -87,6 +91,49 @@ def test_the_newest_tickers_are_looked_up_in_the_newest_periods(spark, warehouse
     assert_same_rows(newest_from_view(warehouse, 10_000), gold)
 
 
+def test_the_keys_of_new_loads_are_read_from_their_own_files(spark, warehouse):
+    table = warehouse.bar_table
+    warehouse.take_over(bars=market(spark, 3, 300))
+    table.revise(bars(spark, bar("0", -3, 7)))
+    store_features(warehouse)
+    version, earlier = table.version(), parquet_files(table.commits.path)
+    repeated = [("0", 0, 1.0), ("0", 0, 2.0), ("0", -3, 1.0)]
+    odd = [(None, 0, 1.0), ("1", 0, None), ("", -200, 1.0), ("2", 400, 0.0)]
+    for rows in (repeated, [], odd, repeated):
+        batch = history(spark, *(landed(seq, *row) for seq, row in enumerate(rows)))
+        load_bars(warehouse, check_bars(batch))
+
+    with unreadable_files(earlier):
+        keys = tuples(table.changes_since(version).keys)
+    assert keys == [("", day(-200)), ("0", day(0)), ("2", day(400))]
+    refresh_features(warehouse)
+    assert_features_are_current(warehouse)
+
+
+@pytest.mark.parametrize("then", ["compact", "revise", "stop"])
+def test_new_bars_are_found_even_if_no_note_names_their_files(spark, warehouse, then):
+    table, insert = warehouse.bar_table, bar_table._insert
+
+    def stop_after_insert(*arguments):
+        insert(*arguments)
+        raise InterruptedError
+
+    version = table.version()
+    table.append(bars(spark, bar("A", 0, 1)))
+    last = bars(spark, bar("B", 1, 1), bar("B", 500, 1))
+    if then == "compact":
+        table.append(last)
+        table.compact()
+    elif then == "revise":
+        table.revise(last)
+    else:
+        with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
+            patch.setattr(bar_table, "_insert", stop_after_insert)
+            table.append(last)
+    keys = tuples(table.changes_since(version).keys)
+    assert keys == [("A", day(0)), ("B", day(1)), ("B", day(500))]
+
+
 def test_halted_tickers_reach_as_far_as_their_frames_do(spark, warehouse, tmp_path):
     closes = [10 + n % 7 + n // 5 for n in range(150)]
     warehouse.append_bars(bars(spark, *series("OLD", closes, start=-5000), *series("LATE", closes)))
