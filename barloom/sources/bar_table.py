@@ -11,14 +11,14 @@ from math import ceil
 from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barloom.functions.periods import is_one_of, period_of, periods_in
 from barloom.schemas import BAR_KEY, BRONZE_BARS
 from barloom.sources import files
 from barloom.sources.commits import Commits
-from barloom.sources.tables import declare_table, quoted, require_same_rows
+from barloom.sources.tables import checksum, declare_table, quoted, require_same_rows
 
 # About a gigabyte of Parquet, which one task sorts to compute the features of a bucket.
 BARS_PER_BUCKET = 50_000_000
@@ -93,12 +93,15 @@ class BarTable:
             return None
         # The note that names an append's files supersedes the one that announced it.
         changes = {n: x for n, x in changes.items() if "files" not in changes.get(n + 1, {})}
+        for change in changes.values():
+            # An append that stopped before it learnt its periods may have touched any.
+            if change["periods"] is None:
+                change["periods"] = list(self.folders())
         appends = [change for change in changes.values() if change["kind"] == "append"]
         keys = self.read({period for change in appends for period in change["periods"]})
         # Spark skips no file by its stamps. Names do, unless an append stopped or bars moved.
         if all("files" in change for change in changes.values()):
-            names = [name for change in appends for name in change["files"]]
-            keys = keys.where(F.col("_metadata.file_name").isin(names))
+            keys = keys.where(_in_files([name for change in appends for name in change["files"]]))
         if None not in (stamps := {change["stamp"] for change in appends}):
             loads = [F.lit(stamp).cast("timestamp_ntz") for stamp in sorted(stamps)]
             keys = keys.where(F.col("loaded_at").isin(loads))
@@ -113,15 +116,18 @@ class BarTable:
     ) -> None:
         """Append stamped bars whose keys the caller knows to be unique and not yet stored.
 
-        A caller that knows their ``periods`` saves a pass over them. Derived tables find the bars
-        by their files, or else by the ``stamp`` that they share, or else redo their whole periods.
+        Unless given, their ``periods`` are read from the new files. Derived tables find the bars by
+        those files, or else by the ``stamp`` that they share, or else redo their whole periods.
         """
-        periods = periods_in(bars) if periods is None else sorted(periods)
+        periods = None if periods is None else sorted(periods)
         self._follow()
         earlier = self._file_names(periods)
         with self._noted({"kind": "append", "periods": periods, "stamp": stamp}) as note:
             _insert(bars, self.name, note["buckets"])
-            note["change"]["files"] = sorted(self._file_names(periods) - earlier)
+            names = sorted(self._file_names(periods) - earlier)
+            if periods is None:
+                periods = periods_in(self._scan().where(_in_files(names)))
+            note["change"].update(periods=periods, files=names)
         self._declared = self._note()
 
     def settle(self) -> None:
@@ -166,10 +172,11 @@ class BarTable:
         """Rewrite the bars into one file per period and bucket, by default as many as they need."""
         self.settle()
         bars = self.read()
-        base, buckets = self.commits.begin(), buckets or self.buckets_for(bars.count())
+        totals = checksum(bars).first()
+        base, buckets = self.commits.begin(), buckets or self.buckets_for(totals.rows)
         self._write(base, buckets, bars)
         written = self.spark.read.schema(BRONZE_BARS).parquet(self._rows_folder(base))
-        require_same_rows(bars, written)
+        require_same_rows(bars, written, totals)
         self._switch(base, buckets, _NO_CHANGE)
 
     def _note(self) -> dict:
@@ -187,11 +194,11 @@ class BarTable:
         homes.update(note["moved"])
         return {period: f"{self._rows_folder(n)}/period={period}" for period, n in homes.items()}
 
-    def _scan(self, periods: Collection[int] | None) -> DataFrame:
+    def _scan(self, periods: Collection[int] | None = None) -> DataFrame:
         bars = self.spark.table(self.name)
         return (bars if periods is None else bars.where(is_one_of(periods))).drop("period")
 
-    def _file_names(self, periods: Collection[int]) -> set[str]:
+    def _file_names(self, periods: Collection[int] | None) -> set[str]:
         """Listed afresh, since a stream writes through a session of its own."""
         self.spark.catalog.refreshTable(self.name)
         return {path.rpartition("/")[2] for path in self._scan(periods).inputFiles()}
@@ -250,6 +257,10 @@ class BarTable:
         return note
 
 
+def _in_files(names: list[str]) -> Column:
+    return F.col("_metadata.file_name").isin(names)
+
+
 def _insert(bars: DataFrame, table: str, buckets: int) -> None:
     one_task_per_bucket = bars.select(*BRONZE_BARS.names).repartition(buckets, "ticker")
     one_task_per_bucket.select("*", period_of()).write.insertInto(table)

@@ -1,6 +1,6 @@
 """Catalog entries for folders of Parquet files."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from barloom.sources import files
@@ -30,12 +30,15 @@ def quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def require_same_rows(old: DataFrame, new: DataFrame) -> None:
-    """Raise unless two tables agree in their number of rows and the sum of their rows' hashes."""
+def checksum(table: DataFrame) -> DataFrame:
+    """One row with the number of a table's ``rows`` and the sum of their ``hashes``."""
+    hashes = F.sum(F.xxhash64(*table.columns).cast("decimal(38,0)"))
+    return table.agg(F.count("*").alias("rows"), hashes.alias("hashes"))
 
-    def checksum(rows: DataFrame) -> DataFrame:
-        return rows.agg(F.count("*"), F.sum(F.xxhash64(*old.columns).cast("decimal(38,0)")))
 
-    one, other = checksum(old).union(checksum(new)).collect()
+def require_same_rows(old: DataFrame, new: DataFrame, known: Row | None = None) -> None:
+    """Raise unless two tables agree in their `checksum`. A ``known`` one spares reading ``old``."""
+    written = checksum(new.select(*old.columns))
+    one, other = (known, written.first()) if known else checksum(old).union(written).collect()
     if one != other:
         raise OSError("the rewritten files differ from the old ones, which stay in use")

@@ -1,6 +1,6 @@
 """A batch or a correction must cost what it touches, and be safe to interrupt at every write."""
 
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from itertools import count
 from pathlib import Path
 
@@ -192,6 +192,30 @@ def test_a_correction_writes_one_period_and_compaction_changes_the_buckets(spark
     assert not table.changes_since(version).periods
 
 
+def test_compaction_checks_the_new_files_without_opening_the_old_ones_again(
+    spark, warehouse, monkeypatch
+):
+    table, insert = warehouse.bar_table, bar_table._insert
+    rows = bars(spark, *series("A", [1, 0, 3]), bar("B", 400, 2, loaded_at=None))
+    table.append(rows)
+    old = table.folders()
+
+    monkeypatch.setattr(bar_table, "_insert", lambda rows, *rest: insert(rows.limit(3), *rest))
+    with pytest.raises(OSError, match="differ"):
+        table.compact()
+    assert table.folders() == old
+
+    with ExitStack() as spoiled:
+
+        def insert_and_spoil(*arguments):
+            insert(*arguments)
+            spoiled.enter_context(unreadable(*old.values()))
+
+        monkeypatch.setattr(bar_table, "_insert", insert_and_spoil)
+        table.compact()
+        assert_same_rows(table.read(), rows)
+
+
 def test_buckets_are_sized_from_the_bars(spark, warehouse, monkeypatch):
     monkeypatch.setattr(bar_table, "BARS_PER_BUCKET", 1)
     cores = spark.sparkContext.defaultParallelism

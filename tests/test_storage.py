@@ -8,11 +8,13 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from barloom.functions.periods import periods_in
 from barloom.schemas import BRONZE_BARS, BRONZE_QUOTES, INT, TEXT, record
 from barloom.sources.keyed_table import KeyedTable
 from barloom.sources.scratch import cached, materialize, shared_folder
 from barloom.sources.warehouse import Warehouse, trial_warehouse
 from tests.builders import bar, bars, frame, tuples
+from tests.compare import assert_same_rows
 
 PAIRS = record(key=TEXT, value=INT)
 
@@ -57,6 +59,29 @@ def test_a_failed_replacement_leaves_the_bars_as_they_were(spark, warehouse):
     assert tuples(warehouse.create().bars(), "ticker") == [("A",)]
 
 
+@pytest.mark.parametrize(
+    "rows",
+    [[], [bar("A", 0, 1), bar("A", 0, 1), bar(None, 300, 0), bar("", -9, 1, loaded_at=None)]],
+)
+def test_an_append_computes_its_bars_once_and_notes_their_periods(spark, warehouse, rows):
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def counted(ticker):
+        computed.add(1)
+        return True
+
+    table, new = warehouse.bar_table, bars(spark, *rows)
+    table.append(bars(spark, bar("OLD", -900, 1)))
+    version = table.version()
+    table.append(new.where(counted("ticker")))
+    assert computed.value == len(rows)
+    changes = table.changes_since(version)
+    assert changes.periods == periods_in(new)
+    assert_same_rows(changes.keys, new.select("ticker", "dt"))
+    assert_same_rows(table.read(changes.periods), new)
+
+
 def test_a_trial_leaves_no_namespace_but_its_results_stay_readable(spark):
     with trial_warehouse(spark, bars=bars(spark, bar("A", 0, 1))) as warehouse:
         result = warehouse.bar_table.read_files()
